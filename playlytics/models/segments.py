@@ -12,20 +12,21 @@ BLOCK_HOURS = 4
 
 
 def listener_segments(listens: DataFrame, segments: int = 4) -> DataFrame:
-    """Each listener's shares of listens in the day's four-hour blocks, and a k-means ``segment``."""
-    hour = utc.hour_of_day("event_ts")
+    """Each listener's shares of listens per four-hour block, and a k-means ``segment`` of those."""
+    hour, total = utc.hour_of_day("event_ts"), F.count("*")
     shares = {
-        f"share_{start:02d}": F.count_if(hour.between(start, start + BLOCK_HOURS - 1)) / F.count("*")
+        f"share_{start:02d}": F.count_if(hour.between(start, start + BLOCK_HOURS - 1)) / total
         for start in range(0, 24, BLOCK_HOURS)
     }
+    point = F.array(*shares)
     habits, found = checkpoint_measuring(
         listens.dropna(subset=["username", "event_ts"])
         .groupBy("username")
-        .agg(F.count("*").alias("listens"), *(share.alias(name) for name, share in shares.items())),
-        listeners=F.count("*"),
+        .agg(total.alias("listens"), *(share.alias(name) for name, share in shares.items())),
+        any_differ=F.min(point) != F.max(point),
     )
-    if found["listeners"] == 0:
+    if not found["any_differ"]:
         return habits.withColumn("segment", F.lit(0))
-    points = habits.withColumn("features", array_to_vector(F.array(*shares)))
+    points = habits.withColumn("features", array_to_vector(point))
     model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=0).fit(points)
     return model.transform(points).drop("features")

@@ -1,4 +1,4 @@
-"""A snapshot of all three layers in one folder."""
+"""All three layers, read from one folder."""
 
 from dataclasses import dataclass
 
@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.functions import utc
 from playlytics.sources.broker import MESSAGE_SCHEMA, replay_messages
+from playlytics.sources.files import Location
+from playlytics.sources.stage import Stage
+from playlytics.sources.warehouse import Warehouse
 from playlytics.topics import EVENT_DATE, Topic
 
+STAGE_FOLDER = "stage"
+WAREHOUSE_FOLDER = "warehouse"
+
 _REPLAY_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with one Parquet table, a file or a folder, per layer and topic.
+    """A folder with one Parquet table, a file or a folder, per layer and topic. It is only read.
 
     The tables are named ``topic_listens.parquet``, ``stage_page_views.parquet``,
-    ``core_auth.parquet`` and so on. A dataset is only ever read.
+    ``core_auth.parquet`` and so on. Where one is absent, the folders ``stage`` and ``warehouse`` of
+    a running deployment take its place, so every query runs on snapshots and on live data alike.
     """
 
     spark: SparkSession
     folder: str
 
     def messages(self, topic: Topic) -> DataFrame:
-        """The raw messages of ``topic``."""
-        path = f"{self.folder}/topic_{topic.short_name}.parquet"
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+        """The archived raw messages of ``topic``."""
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._snapshot("topic", topic))
 
     def replay(self, topic: Topic) -> DataFrame:
-        """The raw messages of ``topic`` as a stream, in batches sized to the cluster."""
+        """The archived raw messages of ``topic`` as a stream, in batches sized to the cluster."""
         # The file source refuses the path of a single file, but takes a glob that matches one.
         glob = f"{self.folder}/{{topic_{topic.short_name}.parquet}}"
         batch_bytes = _REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -36,11 +42,21 @@ class Dataset:
 
     def staged(self, topic: Topic) -> DataFrame:
         """The staged events of ``topic``."""
-        path = f"{self.folder}/stage_{topic.short_name}.parquet"
-        return self.spark.read.schema(topic.stage_schema).parquet(path)
+        snapshot, deployed = self._snapshot("stage", topic), f"{self.folder}/{STAGE_FOLDER}"
+        if not self._exists(snapshot) and self._exists(deployed):
+            return Stage(self.spark, deployed).read(topic)
+        return self.spark.read.schema(topic.stage_schema).parquet(snapshot)
 
     def core(self, topic: Topic) -> DataFrame:
         """The warehouse rows of ``topic``, with the partition column of a warehouse table."""
-        path = f"{self.folder}/core_{topic.short_name}.parquet"
-        rows = self.spark.read.schema(topic.core_schema).parquet(path)
+        snapshot, deployed = self._snapshot("core", topic), f"{self.folder}/{WAREHOUSE_FOLDER}"
+        if not self._exists(snapshot) and self._exists(deployed):
+            return Warehouse(self.spark, deployed).table(topic).read()
+        rows = self.spark.read.schema(topic.core_schema).parquet(snapshot)
         return rows.withColumn(EVENT_DATE, utc.date(topic.time_column))
+
+    def _snapshot(self, layer: str, topic: Topic) -> str:
+        return f"{self.folder}/{layer}_{topic.short_name}.parquet"
+
+    def _exists(self, path: str) -> bool:
+        return Location(self.spark, path).exists()

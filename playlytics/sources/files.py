@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,14 +9,16 @@ class Location:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path.getFileSystem(hadoop_conf)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._hadoop_path.suffix(f"/{name}")
+        return child
 
     @property
     def uri(self) -> str:
@@ -32,11 +36,6 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def overlaps(self, other: "Location") -> bool:
-        """Whether the two paths are the same or one lies inside the other."""
-        mine, theirs = f"{self.uri}/", f"{other.uri}/"
-        return mine.startswith(theirs) or theirs.startswith(mine)
-
     def touch(self) -> None:
         """Create an empty marker file, and its parent folders, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)

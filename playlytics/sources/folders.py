@@ -64,14 +64,23 @@ class ParquetFolder:
             nothing.write.mode("overwrite").parquet(self._partition_path(partition))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if (self.location / "_spark_metadata").exists():
-            raise ValueError(f"{self.location.path} belongs to a stream; work on a copy of it")
+        self._refuse_foreign_content()
         rows = rows.select(*self.schema.names)
         if self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode(mode).options(**options).partitionBy(*self.partition_by)
         writer.parquet(self.location.path)
 
+    def _refuse_foreign_content(self) -> None:
+        """Make sure that a wrong path cannot cost anyone their files, or a stream its log."""
+        names = self.location.names()
+        if "_spark_metadata" in names:
+            raise ValueError(f"{self.location.path} belongs to a stream; work on a copy of it")
+        own_prefix = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        for name in names:
+            if not name.startswith((own_prefix, "_", ".")):
+                raise ValueError(f"{self.location.path} holds {name}, which is not of this table")
+
     def _partitions_without(self, rows: DataFrame, scope: Column) -> list[Row]:
         stored = self.read().where(scope).select(*self.partition_by).distinct()
         return stored.subtract(rows.select(*self.partition_by).distinct()).collect()

@@ -92,7 +92,9 @@ class Inbox:
 
     def deliver_table(self, table: pa.Table) -> None:
         """Add the messages of ``table``."""
-        pq.write_table(table, self._folder / f"{self._delivered:09d}.parquet")
+        unfinished = self._folder / "_unfinished"
+        pq.write_table(table, unfinished)
+        unfinished.rename(self._folder / f"{self._delivered:09d}.parquet")
         self._delivered += len(table)
 
     def stream(self, topic: Topic | None = None) -> DataFrame:
