@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playlytics.functions import utc
 from playlytics.functions.events import heard_ratio
 from playlytics.functions.geo import great_circle_km
+from playlytics.functions.nulls import present
 from playlytics.graph.components import connected_components
 from playlytics.operators.combine import union_all
 from playlytics.operators.plays import streams
@@ -20,7 +21,7 @@ def impossible_travel(
 ) -> DataFrame:
     """Per account and day, the times it turned up far from where it was seen shortly before."""
     lat, lon = F.col("lat"), F.col("lon")
-    views = staged_views.dropna(subset=["userId", "ts"])
+    views = staged_views.where(present("userId", "ts"))
     sightings = views.where(lat.between(-90, 90) & lon.between(-180, 180))
     return (
         distinct_steps(sightings, ["userId"], ["ts", "lat", "lon"])
@@ -64,7 +65,7 @@ def repeat_play_suspects(
 def linked_accounts(*staged: DataFrame) -> DataFrame:
     """Group the accounts that share device sessions, directly or through others."""
     sightings = union_all(events.select("userId", "sessionId") for events in staged)
-    uses = checkpoint(sightings.where(F.isnotnull("userId")).distinct())
+    uses = checkpoint(sightings.where(present("userId")).distinct())
     # Linking each account to its session's smallest connects as much as linking all pairs would.
     shared_sessions = (
         uses.groupBy("sessionId")
@@ -82,7 +83,7 @@ def similar_listeners(
     staged_listens: DataFrame, threshold: float = 0.5, min_songs: int = 5
 ) -> DataFrame:
     """Pairs of accounts that play nearly the same songs. Fewer than one in a hundred is missed."""
-    songs = staged_listens.dropna(subset=["userId", "artist", "song"]).select(
+    songs = staged_listens.where(present("userId", "artist", "song")).select(
         F.col("userId").alias("set_id"), F.struct("artist", "song").alias("element")
     )
     pairs = similar_sets(songs, threshold, min_songs)

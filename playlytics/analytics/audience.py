@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.operators.combine import union_all
 from playlytics.operators.plays import streams
 from playlytics.operators.skew import join_per_key
@@ -26,7 +27,7 @@ def rolling_active_users(listens: DataFrame) -> DataFrame:
     next_active = F.lead(EVENT_DATE).over(Window.partitionBy("username").orderBy(EVENT_DATE))
     pauses = (
         listens.select("username", EVENT_DATE)
-        .dropna()
+        .where(present("username", EVENT_DATE))
         .distinct()
         .withColumn("pause", F.least(F.datediff(next_active, EVENT_DATE), F.lit(longest)))
         .groupBy(EVENT_DATE, "pause")
@@ -68,13 +69,13 @@ def cohort_retention(staged_listens: DataFrame) -> DataFrame:
     """The share of each registration week's accounts that listened in each later week."""
     registered = F.min(utc.from_millis(F.col("registration")))
     accounts = (
-        staged_listens.where(F.isnotnull("userId"))
+        staged_listens.where(present("userId"))
         .groupBy("userId")
         .agg(
             utc.week_start(registered).alias("cohort_week"),
             F.collect_set(utc.week_start("ts")).alias("weeks"),
         )
-        .where(F.isnotnull("cohort_week"))
+        .where(present("cohort_week"))
     )
     # Every account also counts under a null week, whose count is then the size of the cohort.
     weeks = (
@@ -100,7 +101,7 @@ def level_history(staged_views: DataFrame) -> DataFrame:
     """
     level = F.lower("level")
     views = (
-        staged_views.dropna(subset=["userId", "ts"])
+        staged_views.where(present("userId", "ts"))
         .where(level.isin("free", "paid"))
         .select("userId", "ts", (level == "paid").alias("is_paid"))
     )
@@ -116,7 +117,7 @@ def level_history(staged_views: DataFrame) -> DataFrame:
 
 def upgrade_funnel(staged_views: DataFrame) -> DataFrame:
     """Per day, the free accounts that first saw the plans, and how far they got within a week."""
-    views = staged_views.dropna(subset=["userId", "ts"])
+    views = staged_views.where(present("userId", "ts"))
     page = F.col("page")
     entered = (
         views.where((page == "Plans") & (F.col("level") == "free"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions.events import heard_ratio, is_qualified
+from playlytics.functions.nulls import present
 from playlytics.operators.itemsets import frequent_sets
 from playlytics.operators.pairs import both_ways, cooccurrences
 from playlytics.operators.plays import measured_plays, streams
@@ -20,7 +21,7 @@ def song_catalog(staged_listens: DataFrame) -> DataFrame:
     Clients disagree about lengths. The most frequent sensible one stands, the shortest on a tie.
     """
     song = ["artist", "song"]
-    listens = staged_listens.dropna(subset=song)
+    listens = staged_listens.where(present(*song))
     duration = F.col("duration")
     usual_lengths = (
         listens.where((duration > 0) & (duration < float("inf")))
@@ -46,7 +47,7 @@ def song_skip_rates(listens: DataFrame) -> DataFrame:
     skips = F.count_if(~is_qualified())
     return (
         measured_plays(listens)
-        .dropna(subset=["artist", "song"])
+        .where(present("artist", "song"))
         .groupBy("artist", "song")
         .agg(
             F.count("*").alias("listens"),

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
 from playlytics.operators.plays import streams
 from playlytics.topics import EVENT_DATE
 
@@ -30,7 +31,7 @@ def daily_users(listens: DataFrame) -> DataFrame:
 def artist_day_sketches(listens: DataFrame) -> DataFrame:
     """Per day and artist, the number of listens and a mergeable sketch of the listeners."""
     return (
-        listens.dropna(subset=[EVENT_DATE, "artist", "username"])
+        listens.where(present(EVENT_DATE, "artist", "username"))
         .groupBy(F.col(EVENT_DATE).alias("t_date"), "artist")
         .agg(F.count("*").alias("listens"), _listener_sketch().alias("listeners"))
     )
@@ -92,7 +93,7 @@ def heavy_songs(listens: DataFrame, share: float = 0.002) -> DataFrame:
 
 def audience_overlap(listens: DataFrame, artists: int = 50) -> DataFrame:
     """The listeners that each two of the most played ``artists`` have together and in common."""
-    plays = listens.select("artist", "username").dropna()
+    plays = listens.where(present("artist", "username"))
     biggest = plays.groupBy("artist").count().orderBy(F.desc("count"), "artist").limit(artists)
     audiences = (
         plays.join(F.broadcast(biggest), "artist", "left_semi")
@@ -117,7 +118,7 @@ def audience_overlap(listens: DataFrame, artists: int = 50) -> DataFrame:
 
 def _listener() -> Column:
     """The username as a number, because sketches would skip an empty text."""
-    return F.when(F.isnotnull("username"), F.xxhash64("username"))
+    return F.when(present("username"), F.xxhash64("username"))
 
 
 def _listener_sketch() -> Column:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.events import state_code
+from playlytics.functions.nulls import present
 from playlytics.operators.combine import union_all
 from playlytics.operators.runs import merge_into_runs
-from playlytics.operators.skew import join_per_key
+from playlytics.operators.skew import apply_by_key, join_per_key
 
 FIRST_LISTEN_SECONDS = 30 * utc.MINUTE
 
@@ -19,7 +20,7 @@ def login_success_rates(staged_logins: DataFrame) -> DataFrame:
     """Login success per day and state, and the accounts that failed there and never got in."""
     success, successes, failures = F.col("success"), F.sum("successes"), F.sum("failures")
     accounts = (
-        staged_logins.where(F.isnotnull("ts"))
+        staged_logins.where(present("ts"))
         .distinct()
         .groupBy(utc.date("ts").alias("t_date"), state_code().alias("state_code"), "userId")
         .agg(
@@ -28,7 +29,7 @@ def login_success_rates(staged_logins: DataFrame) -> DataFrame:
             F.count_if(~success).alias("failures"),
         )
     )
-    locked_out = F.isnotnull("userId") & (F.col("failures") > 0) & (F.col("successes") == 0)
+    locked_out = present("userId") & (F.col("failures") > 0) & (F.col("successes") == 0)
     return accounts.groupBy("t_date", "state_code").agg(
         F.sum("attempts").alias("attempts"),
         successes.alias("successes"),
@@ -52,18 +53,11 @@ def login_to_first_listen(staged_logins: DataFrame, staged_listens: DataFrame) -
     listens = staged_listens.select(
         "userId", "ts", period.alias("period"), "artist", "song", F.lit(True).alias("is_listen")
     )
-    events = union_all([logins, listens]).dropna(subset=["userId", "ts"]).distinct()
-    backwards = (
-        Window.partitionBy("userId", "period")
-        .orderBy(F.desc("ts"), F.desc("is_listen"), *map(F.desc_nulls_first, ["artist", "song"]))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    listen = F.when(F.col("is_listen"), F.struct("ts", "artist", "song"))
+    events = union_all([logins, listens]).where(present("userId", "ts"))
     in_time = utc.seconds_between("ts", "listen.ts") <= FIRST_LISTEN_SECONDS
     wait_micros = F.unix_micros("listen.ts") - F.unix_micros("ts")
     return (
-        events.withColumn("listen", F.last(listen, ignorenulls=True).over(backwards))
-        .where(F.isnull("is_listen"))
+        apply_by_key(events, ["userId", "period"], _logins_with_next_listen)
         .groupBy("userId", "ts")
         .agg(F.min(F.when(in_time, F.col("listen"))).alias("listen"))
         .select(
@@ -82,7 +76,7 @@ def failed_login_bursts(staged_logins: DataFrame) -> DataFrame:
 
     ``got_in`` says whether a login worked during the run or in the five minutes after it.
     """
-    attempts = staged_logins.dropna(subset=["userId", "ts", "success"])
+    attempts = staged_logins.where(present("userId", "ts", "success"))
     failures = attempts.where(~F.col("success")).select("userId", "ts").distinct()
     spans = failures.withColumns({"started": F.col("ts"), "ended": F.col("ts"), "failures": F.lit(1)})
     runs = merge_into_runs(spans, ["userId"], BURST_PAUSE_SECONDS, ["failures"])
@@ -105,3 +99,18 @@ def failed_login_bursts(staged_logins: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"started": "first_ts", "ended": "last_ts"})
     )
+
+
+def _logins_with_next_listen(events: DataFrame) -> DataFrame:
+    """Going backwards through a period, the last listen passed is the first after a login."""
+    backwards = (
+        Window.partitionBy("userId", "period")
+        .orderBy(F.desc("ts"), F.desc("is_listen"), *map(F.desc_nulls_first, ["artist", "song"]))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    listen = F.when(F.col("is_listen"), F.struct("ts", "artist", "song"))
+    return (
+        events.distinct()
+        .withColumn("listen", F.last(listen, ignorenulls=True).over(backwards))
+        .where(F.isnull("is_listen"))
+    )

@@ -4,30 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by, last_by
 from playlytics.functions.text import client_app, client_device
 from playlytics.graph.markov import reach_probabilities
 from playlytics.operators.sessions import VIEW_ORDER, page_moves
+from playlytics.operators.skew import apply_by_key
 
 
 def session_summary(staged_views: DataFrame) -> DataFrame:
     """One row per session: its span, activity and errors, and its entry and exit pages."""
-    views = staged_views.dropna(subset=["sessionId", "ts", "page"])
-    return (
-        views.select("sessionId", *VIEW_ORDER, "status", "userId")
-        .distinct()
-        .groupBy("sessionId")
-        .agg(
-            F.min("ts").alias("started"),
-            F.max("ts").alias("ended"),
-            F.count("*").alias("page_views"),
-            F.count_if(F.col("page") == "Play").alias("plays"),
-            F.count_if(F.col("status") >= 400).alias("errors"),
-            F.count_distinct("userId").alias("accounts"),
-            first_by("page", VIEW_ORDER).alias("entry_page"),
-            last_by("page", VIEW_ORDER).alias("exit_page"),
-        )
-    )
+    views = staged_views.where(present("sessionId", "ts", "page"))
+    views = views.select("sessionId", *VIEW_ORDER, "status", "userId")
+    return apply_by_key(views, ["sessionId"], _summarise_sessions)
 
 
 def page_transitions(staged_views: DataFrame) -> DataFrame:
@@ -37,7 +26,7 @@ def page_transitions(staged_views: DataFrame) -> DataFrame:
     # Every view is left once, so the views that no move leads to are the starts of sessions.
     starts = (
         moves.select(F.stack(F.lit(2), "from_page", count, "to_page", -count).alias("page", "left"))
-        .where(F.isnotnull("page"))
+        .where(present("page"))
         .groupBy(F.col("page").alias("to_page"))
         .agg(F.sum("left").alias("transitions"))
         .where(count > 0)
@@ -78,7 +67,7 @@ def page_error_rates(staged_views: DataFrame) -> DataFrame:
     status = F.col("status")
     failed = status.between(400, 599)
     return (
-        staged_views.where(F.isnotnull("ts"))
+        staged_views.where(present("ts"))
         .groupBy(utc.hour_start("ts").alias("hour_start"), "page")
         .agg(
             F.count("*").alias("page_views"),
@@ -88,3 +77,17 @@ def page_error_rates(staged_views: DataFrame) -> DataFrame:
             F.count_distinct(F.when(failed, F.col("userId"))).alias("affected_users"),
         )
     )
+
+
+def _summarise_sessions(views: DataFrame) -> DataFrame:
+    sessions = views.distinct().groupBy("sessionId")
+    return sessions.agg(
+        F.min("ts").alias("started"),
+        F.max("ts").alias("ended"),
+        F.count("*").alias("page_views"),
+        F.count_if(F.col("page") == "Play").alias("plays"),
+        F.count_if(F.col("status") >= 400).alias("errors"),
+        F.count_distinct("userId").alias("accounts"),
+        first_by("page", VIEW_ORDER).alias("entry_page"),
+        last_by("page", VIEW_ORDER).alias("exit_page"),
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
+
 STREAM_RATIO = 0.3
 """A listen counts as a stream once strictly more than this share of the song was heard."""
 
@@ -23,7 +25,7 @@ def is_qualified(ratio: float = STREAM_RATIO) -> Column:
 
 def is_stream() -> Column:
     """Whether a warehouse listen adds to the stream counts: it is qualified and has a key."""
-    return F.col("sk").isNotNull() & is_qualified()
+    return present("sk") & is_qualified()
 
 
 def state_code() -> Column:

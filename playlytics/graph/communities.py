@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.graph.components import connected_components
-from playlytics.operators.skew import join_per_key
+from playlytics.graph.edges import resident_edges
+from playlytics.operators.numbering import with_dense_id
+from playlytics.operators.skew import broadcast_if_small, join_per_key
 from playlytics.session import checkpoint, checkpoint_measuring
 
 # If all nodes moved at once, neighbours would swap communities for ever. One in this many rests.
@@ -29,54 +31,65 @@ def modularity_communities(
         named after its smallest node.
     """
     edges, graph = checkpoint_measuring(edges, weight=F.sum("weight"))
-    members = checkpoint(
-        edges.groupBy(F.col("source").alias("node"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("community", F.col("node"))
+    total_weight = graph["weight"] or 1
+    strengths = edges.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("strength"))
+    nodes, count = with_dense_id(strengths, "node")
+    for end in ("source", "target"):
+        edges = edges.join(nodes.select(F.col("name").alias(end), "node"), end)
+        edges = edges.drop(end).withColumnRenamed("node", end)
+    # Weights become shares of the whole. The idle loops make staying put an option for every node.
+    links = edges.select("source", "target", (F.col("weight") / total_weight).alias("weight"))
+    links = links.union(nodes.select("node", "node", F.lit(0.0)))
+    members = nodes.select(
+        "node",
+        (F.col("strength") / total_weight).alias("mass"),
+        F.col("node").alias("community"),
+        F.xxhash64("name").alias("dice"),
     )
-    for number in range(max_passes if graph["weight"] else 0):
-        moved, measured = checkpoint_measuring(
-            _move(members, edges, graph["weight"], number), gain=F.sum("gain")
-        )
-        members = moved.drop("gain")
-        if measured["gain"] < tolerance:
-            break
-    # A node that moves away may have been all that held its old community together.
-    pieces = connected_components(members.drop("community"), _inner_edges(members, edges))
-    return pieces.withColumnRenamed("component", "community")
+
+    with resident_edges(links, "source") as links:
+        for _ in range(max_passes):
+            members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
+            if (moves["gain"] or 0) < tolerance:
+                break
+        # A node that moves away may have been all that held its old community together.
+        pieces = checkpoint(connected_components(nodes, _inner_links(members, count, links)))
+    names = pieces.groupBy("component").agg(F.min("name").alias("community"))
+    named = join_per_key(pieces, names, ["component"])
+    return named.select(F.col("name").alias("node"), "strength", "community")
 
 
-def _move(members: DataFrame, edges: DataFrame, total_weight: float, number: int) -> DataFrame:
+def _move(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
     """Let each node join the neighbouring community that adds most modularity, its ``gain``."""
-    neighbours = edges.join(members.withColumnRenamed("node", "target"), "target").select(
-        F.col("source").alias("node"), "community", "weight"
-    )
-    staying = members.select("node", "community", F.lit(0).alias("weight"))
-    options = (
-        neighbours.unionByName(staying)
-        .groupBy("node", F.col("community").alias("option"))
-        .agg(F.sum("weight").alias("attraction"))
-    )
-    volumes = members.groupBy(F.col("community").alias("option")).agg(
-        F.sum("strength").alias("volume")
-    )
-    strength, stays = F.col("strength"), F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    merit = 2 * (F.col("attraction") - strength * (others / total_weight)) / total_weight
-    rests = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(_REST_ONE_IN)) == 0
-    best_option = F.max(F.struct(merit, stays, "option"))["option"]
+    labels = members.select(F.col("node").alias("target"), F.col("community").alias("option"))
+    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("mass").alias("volume"))
+    mass, stays = F.col("mass"), F.col("option") == F.col("community")
+    others = F.col("volume") - F.when(stays, mass).otherwise(0)
+    merit = 2 * (F.col("attraction") - mass * others)
+    rests = F.col("dice") % _REST_ONE_IN == 0
     return (
-        join_per_key(options, volumes, ["option"])
-        .join(members, "node")
-        .groupBy("node", "strength", "community")
-        .agg(best_option.alias("best"), (F.max(merit) - F.max(F.when(stays, merit))).alias("gain"))
-        .withColumn("community", F.when(rests, F.col("community")).otherwise(F.col("best")))
-        .drop("best")
+        links.join(broadcast_if_small(labels, count), "target")
+        .groupBy(F.col("source").alias("node"), "option")
+        .agg(F.sum("weight").alias("attraction"))
+        .join(broadcast_if_small(volumes, count), "option")
+        .join(broadcast_if_small(members, count), "node")
+        .groupBy("node", "mass", "community", "dice")
+        .agg(
+            F.max(F.struct(merit, stays, "option"))["option"].alias("best"),
+            (F.max(merit) - F.max(F.when(stays, merit))).alias("gain"),
+        )
+        .select(
+            "node",
+            "mass",
+            F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community"),
+            F.xxhash64("dice").alias("dice"),
+            "gain",
+        )
     )
 
 
-def _inner_edges(members: DataFrame, edges: DataFrame) -> DataFrame:
-    labels = members.select("node", "community")
-    return edges.join(labels.toDF("source", "community"), "source").join(
+def _inner_links(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    labels = broadcast_if_small(members.select("node", "community"), count)
+    return links.join(labels.toDF("source", "community"), "source").join(
         labels.toDF("target", "community"), ["target", "community"]
     )

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
 from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint, checkpoint_measuring
 from playlytics.sources.literals import literal_rows
@@ -29,7 +30,7 @@ def reach_probabilities(
     states, chain = checkpoint_measuring(
         moves.groupBy("state").agg(F.sum("count").alias("visits")), states=F.count("*")
     )
-    onward = moves.where((F.col("state") != goal) & F.isnotnull("successor"))
+    onward = moves.where((F.col("state") != goal) & present("successor"))
     steps = join_per_key(onward, states, ["state"]).select(
         "state", "successor", (F.col("count") / F.col("visits")).alias("share")
     )

@@ -3,32 +3,58 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.skew import join_per_key
+from playlytics.graph.edges import resident_edges
+from playlytics.operators.skew import broadcast_if_small
 from playlytics.session import checkpoint, checkpoint_measuring
+from playlytics.sources.literals import literal_rows
+
+# An extra node whose score is that of all dead ends together. With it, an iteration is one join and
+# one sum, and needs no total to be collected in between.
+_DEAD_ENDS = -1
+
+_CHECKPOINT_EVERY = 5
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of iterations. Scores sum to 1.
+    """The ``score`` of each ``node``, an integer from 0, after ``iterations``. Scores sum to 1.
 
     A node passes its score along ``edges`` from ``source`` to ``target`` in proportion to their
-    ``weight``, or evenly to all nodes if it has no outgoing edge.
+    ``weight``, or evenly to all nodes if it is a dead end. ``edges`` is read several times.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = join_per_key(edges, totals, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    nodes, found = checkpoint_measuring(
+        nodes.join(totals, "node", "left"), nodes=F.count("*"), dead=F.count_if(F.isnull("total"))
+    )
+    count = max(found["nodes"], 1)
+    pool = literal_rows(nodes.sparkSession, [(_DEAD_ENDS,)], "node int")
+    even_share = F.when(F.col("node") == _DEAD_ENDS, found["dead"]).otherwise(1) / count
+    scores = nodes.select("node").union(pool).withColumn("score", even_share)
+    # The idle loop keeps the extra node alive even if there are no dead ends.
+    flows = _flows(nodes, count, edges).union(pool.select("node", "node", F.lit(0.0)))
+    received = F.sum(F.col("score") * F.col("share"))
+    with resident_edges(flows, "target") as flows:
+        for iteration in range(1, iterations + 1):
+            scores = (
+                flows.join(broadcast_if_small(scores.toDF("source", "score"), count), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg(received.alias("score"))
+                .withColumn("score", damping * F.col("score") + (1 - damping) * even_share)
+            )
+            if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
+                scores = checkpoint(scores)
+    return scores.where(F.col("node") != _DEAD_ENDS)
+
+
+def _flows(nodes: DataFrame, count: int, edges: DataFrame) -> DataFrame:
+    """The ``share`` of each ``source``'s score that reaches each ``target``."""
+    totals = broadcast_if_small(nodes, count)
+    along_edges = edges.join(totals.toDF("source", "total"), "source").select(
+        "source", "target", (F.col("weight") / F.col("total")).alias("share")
+    )
+    from_dead_ends = nodes.select(F.lit(_DEAD_ENDS), "node", F.lit(1 / count))
+    also_pooled = F.array_compact(F.array("target", F.when(F.isnull("total"), _DEAD_ENDS)))
+    return (
+        along_edges.union(from_dead_ends)
+        .join(totals.toDF("target", "total"), "target")
+        .select("source", F.explode(also_pooled).alias("target"), "share")
     )
-    # An idle loop at every node keeps those that nothing leads to, and saves a join per iteration.
-    flows = checkpoint(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    node_count = max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        received, measured = checkpoint_measuring(
-            flows.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score")),
-            passed_on=F.coalesce(F.sum("score"), F.lit(0.0)),
-        )
-        # What did not travel along an edge, by a random jump or from a dead end, is spread evenly.
-        even_share = (1 - measured["passed_on"]) / node_count
-        scores = received.withColumn("score", F.col("score") + even_share)
-    return scores

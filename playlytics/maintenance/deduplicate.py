@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
 from playlytics.sources.folders import ParquetFolder, save_table
 from playlytics.topics import DAY_COLUMNS
@@ -15,7 +16,7 @@ def distinct_listens(staged: DataFrame) -> DataFrame:
 
     A row without a session or a step cannot be matched with any other, and is kept as it is.
     """
-    has_step = F.isnotnull("sessionId") & F.isnotnull("itemInSession")
+    has_step = present("sessionId", "itemInSession")
     matched = (
         staged.where(has_step)
         .groupBy("sessionId", "itemInSession")

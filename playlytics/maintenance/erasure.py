@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
+from playlytics.operators.skew import MAX_BROADCAST_ROWS
 from playlytics.session import run_concurrently
 from playlytics.sources.folders import ParquetFolder
 from playlytics.sources.stage import Stage
-from playlytics.topics import PAGE_VIEWS, TOPICS
+from playlytics.topics import DAY_COLUMNS, PAGE_VIEWS, TOPICS
 
 CLOSING_PAGE = "Close Account"
 
@@ -22,20 +24,32 @@ def erase_closed_accounts(stage: Stage) -> None:
     ``stage`` must be a copy, such as a compacted one, and not the folder that a stream writes to.
     """
     closed = _register_closed_accounts(stage)
-    run_concurrently(stage.spark, lambda topic: _erase(stage.folder(topic), closed), TOPICS)
+    # With a broadcast register the events never leave their task, and so need no rebalancing.
+    is_small = closed.count() <= MAX_BROADCAST_ROWS
+    closed = F.broadcast(closed) if is_small else closed
+    folders = [stage.folder(topic, rebalance=not is_small) for topic in TOPICS]
+    run_concurrently(stage.spark, lambda folder: _erase(folder, closed), folders)
 
 
 def _register_closed_accounts(stage: Stage) -> DataFrame:
     path = f"{stage.root}/closed_accounts"
     register = ParquetFolder(stage.spark, path, StructType.fromDDL("userId bigint"))
     closing = stage.read(PAGE_VIEWS).where(F.col("page") == CLOSING_PAGE)
-    register.append(closing.select("userId").dropna().subtract(register.read()))
+    register.append(closing.where(present("userId")).select("userId").subtract(register.read()))
     return register.read()
 
 
 def _erase(folder: ParquetFolder, closed: DataFrame) -> None:
-    events, day = folder.read(), utc.staged_day_name()
-    affected = events.join(closed, "userId", "left_semi").select(day).distinct().collect()
-    if affected:
-        scope = day.isin([name for (name,) in affected])
-        folder.replace_partitions(events.where(scope).join(closed, "userId", "left_anti"), scope)
+    events, is_closed = folder.read(), present("is_closed")
+    affected_days = (
+        events.join(closed.withColumn("is_closed", F.lit(True)), "userId", "left")
+        .groupBy(*DAY_COLUMNS)
+        .agg(F.bool_or(is_closed).alias("loses_any"), F.bool_and(is_closed).alias("loses_all"))
+        .where("loses_any")
+        .withColumn("name", utc.staged_day_name())
+        .collect()
+    )
+    if affected_days:
+        affected = events.where(utc.staged_day_name().isin([day.name for day in affected_days]))
+        kept = affected.join(closed, "userId", "left_anti")
+        folder.replace_partitions(kept, [day for day in affected_days if day.loses_all])

@@ -31,7 +31,7 @@ class ArtistDayMart:
         Distinct listeners do not add up, so those days are computed anew from ``listens``, the
         table with the new rows in it.
         """
-        days = [day for (day,) in arrived.select(EVENT_DATE).dropna().distinct().collect()]
+        days = [day for (day,) in arrived.select(EVENT_DATE).distinct().collect()]
         changed = listens.where(F.col(EVENT_DATE).isin(days))
         self._folder.replace_partitions(_artist_days(changed, refreshed=True))
 

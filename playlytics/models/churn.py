@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.session import checkpoint_measuring
 
 LOOKBACK = dt.timedelta(days=14)
@@ -27,7 +28,7 @@ def churn_examples(staged_listens: DataFrame, cutoff: dt.date) -> DataFrame:
     paid_share = F.try_divide(F.count_if(is_past & (F.col("level") == "paid")), F.count_if(is_past))
     features = [F.log1p(F.count_if(is_past)), F.log1p(active_days), F.min(days_ago), paid_share]
     return (
-        staged_listens.where(F.isnotnull("userId"))
+        staged_listens.where(present("userId"))
         .where((ts >= utc.midnight(cutoff - LOOKBACK)) & (ts < utc.midnight(cutoff + HORIZON)))
         .groupBy("userId")
         .agg(

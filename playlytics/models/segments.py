@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.session import checkpoint_measuring
 
 BLOCK_HOURS = 4
@@ -20,7 +21,7 @@ def listener_segments(listens: DataFrame, segments: int = 4) -> DataFrame:
     }
     point = F.array(*shares)
     habits, found = checkpoint_measuring(
-        listens.dropna(subset=["username", "event_ts"])
+        listens.where(present("username", "event_ts"))
         .groupBy("username")
         .agg(total.alias("listens"), *(share.alias(name) for name, share in shares.items())),
         any_differ=F.min(point) != F.max(point),

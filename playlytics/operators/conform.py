@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.events import full_name, surrogate_key, whole_seconds
+from playlytics.functions.nulls import present
 from playlytics.operators.timelines import along_timelines
 from playlytics.topics import AUTH, DAY_COLUMNS, EVENT_DATE, LISTENS, PAGE_VIEWS, Topic
 
-SESSION_DAY = ("userId", "sessionId", EVENT_DATE)
+SESSION_DAY = ("sessionId", "userId", EVENT_DATE)
 """Only listens that agree in these can cut each other short.
 
 The day is among them so that loading day by day equals loading many days at once.
@@ -43,11 +44,14 @@ def with_durations(listens: DataFrame, keys: tuple[str, ...] = SESSION_DAY) -> D
     until the next listen with the same ``keys``, whichever comes first. A listen without an
     account, a session or a time has no next listen.
     """
-    in_session = F.col("userId").isNotNull() & F.col("sessionId").isNotNull()
+    in_session = present("userId", "sessionId")
     # Listens outside any session are spread by their time, or they would pile up under one key.
     spread = listens.withColumn("_apart", F.when(~in_session, F.col("ts")))
     ordered = along_timelines(
-        spread, [*keys, "_apart"], lambda rows, timelines: timelines.with_next(rows, LISTEN_ORDER)
+        spread,
+        [*keys, "_apart"],
+        lambda rows, sessions: sessions.with_next(rows, LISTEN_ORDER),
+        has_copies=True,
     )
     length = whole_seconds(F.col("duration"))
     until_next = F.floor(utc.seconds_between("ts", "next.ts"))

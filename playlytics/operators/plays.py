@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.functions.events import STREAM_RATIO, is_qualified, is_stream
+from playlytics.functions.events import STREAM_RATIO, is_qualified
+from playlytics.functions.nulls import present
 from playlytics.topics import EVENT_DATE
 
 
@@ -14,7 +15,7 @@ def qualified_plays(listens: DataFrame, ratio: float = STREAM_RATIO) -> DataFram
 
 def measured_plays(listens: DataFrame) -> DataFrame:
     """The listens of which it is known how much of the song was heard."""
-    return listens.where(F.isnotnull("listen_duration") & (F.col("song_duration") > 0))
+    return listens.where(present("listen_duration") & (F.col("song_duration") > 0))
 
 
 def streams(listens: DataFrame, *required: str) -> DataFrame:
@@ -22,5 +23,5 @@ def streams(listens: DataFrame, *required: str) -> DataFrame:
 
     Streams with a null in any of the ``required`` columns are left out.
     """
-    counted = listens.where(is_stream()).withColumnRenamed(EVENT_DATE, "t_date")
-    return counted.dropna(subset=required) if required else counted
+    qualified = qualified_plays(listens).withColumnRenamed(EVENT_DATE, "t_date")
+    return qualified.where(present("sk", *required))

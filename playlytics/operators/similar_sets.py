@@ -43,12 +43,13 @@ def similar_sets(
     Returns:
         ``set_a``, the greater ``set_b``, the number of ``shared`` elements and the ``similarity``.
     """
-    tasks = shuffle_tasks(elements.sparkSession)
-    elements = checkpoint(elements.distinct().repartition(tasks, "set_id", "element"))
+    elements = checkpoint(elements.distinct())
     bands = F.sequence(F.lit(1), F.lit(bands_needed(threshold, band_hashes, miss_rate)))
     minima = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(band_hashes))
+    # Ranges keep an ordinary set in one task, where its minima combine, and split a huge one.
     buckets = (
         elements.select("set_id", F.xxhash64("element").alias("digest"))
+        .repartitionByRange(shuffle_tasks(elements.sparkSession), "set_id", "digest")
         .withColumn("band", F.explode(bands))
         .groupBy("set_id", "band")
         .agg(F.xxhash64(*minima).alias("group"), F.count("*").alias("size"))

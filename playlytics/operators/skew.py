@@ -1,6 +1,6 @@
 """Coping with keys that hold a large share of all rows: shared accounts, bots, hit songs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS_SETTING = "spark.playlytics.minHotKeyRows"
 """Session setting: a key with no more rows than this is never worth splitting."""
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
 
@@ -35,6 +37,30 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return bucket.isin(hot_buckets) if hot_buckets else None
 
 
+def apply_by_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame], DataFrame],
+    hot_job: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply ``job``, whose steps all stay within a key, behind a single shuffle where that is safe.
+
+    Ordinary keys are partitioned once, and all steps reuse that partitioning. Hot keys, if there
+    are any, go to ``hot_job`` unpartitioned. It defaults to ``job``, whose aggregates then combine
+    them before each shuffle. Looking for hot keys runs a Spark job straight away.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    if is_hot is None:
+        return job(rows.repartition(*keys))
+    ordinary = job(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName((hot_job or job)(rows.where(is_hot)))
+
+
+def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Mark a frame of a few numeric columns for broadcast, if its known ``row_count`` allows it."""
+    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else narrow
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,30 +1,36 @@
 """Following each session or account through time, however many rows one of them holds.
 
 A window sorts all rows of a key in one task. That is the cheapest plan for ordinary keys and a
-hopeless one for a bot's session. :func:`along_timelines` therefore runs a job twice over: on the
-ordinary keys with plain windows behind a single shuffle, and on the hot keys, if there are any,
-minute by minute.
+hopeless one for a bot's session. :func:`along_timelines` therefore gives the ordinary keys plain
+windows behind a single shuffle, and follows the hot keys, if there are any, minute by minute.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
-from playlytics.operators.skew import find_hot_keys
+from playlytics.functions.nulls import present
+from playlytics.operators.skew import apply_by_key
 
 SLICE_SECONDS = utc.MINUTE
 
 
+@dataclass(frozen=True)
 class Timelines:
     """Order-dependent columns for keys that each fit in a task.
 
     ``order`` always names a timestamp and then its tie-breakers, all ascending with nulls last.
+
+    Attributes:
+        keys: The columns that tell one timeline from another.
+        has_copies: Whether rows of a key can be equal in the whole order.
     """
 
-    def __init__(self, keys: Sequence[str]):
-        self.keys = list(keys)
+    keys: Sequence[str]
+    has_copies: bool = False
 
     def with_next(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add the struct ``next``: the ``order`` columns of the key's next row, if it has one."""
@@ -52,17 +58,17 @@ class SlicedTimelines(Timelines):
     """The same columns for keys of any size.
 
     Rows are ordered within short slices of time, and the slices are stitched together through at
-    most two rows each. The largest group is thus bounded by the calendar, not by the traffic.
+    most two rows each. What one task sees of a key thus grows with the calendar, not the traffic.
     """
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column, time: str) -> DataFrame:
-        slice_keys = [*self.keys, "_slice"]
+        slice_keys = ["_slice", *self.keys]
         sliced = rows.withColumn("_slice", utc.slot(time, SLICE_SECONDS))
-        total = F.col("_total")
+        earlier_slices = _sum_so_far(F.col("_total"), self.keys, "_slice") - F.col("_total")
         carried = (
             sliced.groupBy(*slice_keys)
             .agg(F.sum(value).alias("_total"))
-            .select(*slice_keys, (_sum_so_far(total, self.keys, "_slice") - total).alias("_carried"))
+            .select(*slice_keys, earlier_slices.alias("_carried"))
         )
         return (
             sliced.join(carried, slice_keys)
@@ -76,38 +82,43 @@ class SlicedTimelines(Timelines):
         # Each pass orders an unbroken stretch of a timeline: the copies of one event that share an
         # input partition, then a slice, then the whole key. A row with neighbours on both sides is
         # settled, and is parked apart so that only the stretch's two ends meet in the next pass.
-        copies = [*order, "_lane"]
-        stretches = [copies, [utc.slot(order[0], SLICE_SECONDS)], []]
-        rows = rows.withColumns(
-            {"_lane": F.spark_partition_id(), "_parked": F.lit(None), name: F.lit(None)}
-        )
+        place, stretches = list(order), [[utc.slot(order[0], SLICE_SECONDS)], []]
+        if self.has_copies:
+            rows = rows.withColumn("_lane", F.spark_partition_id())
+            place.append("_lane")
+            stretches.insert(0, place)
+        is_inside = (F.col("_index") > 1) & present("_neighbour")
+        settled = {
+            name: F.coalesce(name, "_neighbour"),
+            "_parked": F.coalesce("_parked", F.when(is_inside, F.xxhash64(*place))),
+        }
+        rows = rows.withColumns({"_parked": F.lit(None), name: F.lit(None)})
         for stretch in stretches:
-            window = Window.partitionBy(*self.keys, *stretch, "_parked").orderBy(
-                *map(direction, copies), F.isnull(name)
-            )
-            is_inside = F.lag(F.lit(True)).over(window) & F.lead(F.lit(True)).over(window)
-            rows = rows.withColumns(
-                {
-                    name: F.coalesce(name, F.lead(F.struct(*order)).over(window)),
-                    "_parked": F.coalesce("_parked", F.when(is_inside, F.xxhash64(*copies))),
-                }
+            window = Window.partitionBy(*stretch, "_parked", *self.keys).orderBy(
+                *map(direction, place), F.isnull(name)
             )
-        return rows.drop("_lane", "_parked")
+            seen = {"_index": F.row_number(), "_neighbour": F.lead(F.struct(*order))}
+            rows = rows.withColumns({column: value.over(window) for column, value in seen.items()})
+            rows = rows.withColumns(settled)
+        return rows.drop("_lane", "_parked", "_index", "_neighbour")
 
 
 def along_timelines(
-    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Timelines], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame, Timelines], DataFrame],
+    has_copies: bool = False,
 ) -> DataFrame:
     """Apply ``job`` to all ``rows``, handing it the :class:`Timelines` that suit their keys' size.
 
     ``job`` must treat each key on its own. Looking for hot keys runs a Spark job straight away.
     """
-    is_hot = find_hot_keys(rows, keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    result = job(ordinary.repartition(*keys), Timelines(keys))
-    if is_hot is None:
-        return result
-    return result.unionByName(job(rows.where(is_hot), SlicedTimelines(keys)))
+    return apply_by_key(
+        rows,
+        keys,
+        lambda ordinary: job(ordinary, Timelines(keys, has_copies)),
+        lambda hot: job(hot, SlicedTimelines(keys, has_copies)),
+    )
 
 
 def distinct_steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.events import full_name
+from playlytics.functions.nulls import present
 from playlytics.functions.text import normal_spelling
 
 
@@ -33,7 +34,7 @@ def username_collisions(staged_listens: DataFrame) -> DataFrame:
     """The names that several accounts share, and on how many days the users mart merged them."""
     account_days = (
         staged_listens.select(full_name().alias("username"), "userId", utc.date("ts").alias("date"))
-        .dropna(subset=["username", "userId"])
+        .where(present("username", "userId"))
         .groupBy("username", "userId", "date")
         .count()
     )
@@ -44,7 +45,7 @@ def username_collisions(staged_listens: DataFrame) -> DataFrame:
     )
     shared_days = (
         account_days.groupBy("username", "date")
-        .agg((F.isnotnull("date") & (F.count("*") > 1)).alias("is_shared"))
+        .agg((present("date") & (F.count("*") > 1)).alias("is_shared"))
         .groupBy("username")
         .agg(F.count_if("is_shared").alias("shared_days"))
     )

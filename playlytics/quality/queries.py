@@ -16,8 +16,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from each topic."""
-    data = Dataset(spark, data_dir)
-    return across_topics(lambda topic: messages.offset_gaps(data.messages(topic)))
+    return messages.offset_gaps(across_topics(Dataset(spark, data_dir).messages))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

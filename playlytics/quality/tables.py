@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.operators.combine import union_all
 from playlytics.topics import DAY_COLUMNS, EVENT_DATE
 
@@ -42,7 +43,7 @@ def listen_audit(listens: DataFrame) -> DataFrame:
     key_faults = keys.select(
         "t_date",
         rows_where(F.isnull("sk")).alias("null_keys"),
-        rows_where(F.isnotnull("sk") & (uses > 1)).alias("repeated_keys"),
+        rows_where(present("sk") & (uses > 1)).alias("repeated_keys"),
     )
     counts = ["row_count", "null_keys", "repeated_keys", "surplus_events"]
     counts += ["bad_song_duration", "bad_listen_duration", "anonymous"]
@@ -59,7 +60,7 @@ def play_reconciliation(listens: DataFrame, page_views: DataFrame) -> DataFrame:
     )
     heard, viewed = F.col("heard"), F.col("viewed")
     return (
-        sightings.dropna()
+        sightings.where(present(*step, "ts"))
         .groupBy(*step)
         .agg(
             utc.date(F.min("ts")).alias("t_date"),
@@ -77,11 +78,8 @@ def play_reconciliation(listens: DataFrame, page_views: DataFrame) -> DataFrame:
 
 
 def _completeness(field: StructField) -> Column:
-    value = F.col(field.name)
-    is_empty = value == "" if isinstance(field.dataType, StringType) else F.lit(False)
-    return F.struct(
-        F.lit(field.name).alias("field"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(value)).alias("null_count"),
-        F.count_if(is_empty).alias("empty_count"),
+    is_empty = f"`{field.name}` = ''" if isinstance(field.dataType, StringType) else "false"
+    return F.expr(
+        f"struct('{field.name}' AS field, count(*) AS row_count, "
+        f"count(*) - count(`{field.name}`) AS null_count, count_if({is_empty}) AS empty_count)"
     )

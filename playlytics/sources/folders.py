@@ -1,8 +1,8 @@
 """Parquet folders with a known schema, usually partitioned by day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from playlytics.sources.files import Location
@@ -11,6 +11,9 @@ from playlytics.sources.literals import no_rows
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 """How Spark spells a null partition value in a folder name."""
 
+Partition = Row | Mapping[str, object]
+"""The values of the partition columns, by name."""
+
 
 class ParquetFolder:
     """A table stored as a folder of Parquet files. One writer at a time is assumed.
@@ -38,10 +41,11 @@ class ParquetFolder:
 
         The folder is read from its root, so that a stream's uncommitted files stay invisible.
         """
-        if not self.location.exists():
-            return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.location.path)
-        return stored.select(*self.schema.names)
+        return self._read(self.location)
+
+    def read_partition(self, partition: Partition) -> DataFrame:
+        """The rows of one partition, without listing the files of any other."""
+        return self._read(self._locate(partition), basePath=self.location.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -51,17 +55,21 @@ class ParquetFolder:
         """Add ``rows`` to those stored."""
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, scope: Column | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, vacated: Iterable[Partition] = ()) -> None:
         """Replace each partition in which ``rows`` has a row, and leave the others as they are.
 
-        ``scope`` is a condition on the partition columns. A stored partition that meets it but
-        gets no row ends up empty.
+        Rows cannot show that a partition has lost its last one. Those in ``vacated`` end up empty.
         """
-        vacated = [] if scope is None else self._partitions_without(rows, scope)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         for partition in vacated:
-            nothing.write.mode("overwrite").parquet(self._partition_path(partition))
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(self._locate(partition).path)
+
+    def _read(self, folder: Location, **options: str) -> DataFrame:
+        if not folder.exists():
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.schema(self.schema).options(**options).parquet(folder.path)
+        return stored.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         self._refuse_foreign_content()
@@ -81,16 +89,12 @@ class ParquetFolder:
             if not name.startswith((own_prefix, "_", ".")):
                 raise ValueError(f"{self.location.path} holds {name}, which is not of this table")
 
-    def _partitions_without(self, rows: DataFrame, scope: Column) -> list[Row]:
-        stored = self.read().where(scope).select(*self.partition_by).distinct()
-        return stored.subtract(rows.select(*self.partition_by).distinct()).collect()
-
-    def _partition_path(self, partition: Row) -> str:
+    def _locate(self, partition: Partition) -> Location:
         folders = (
-            f"{name}={NULL_PARTITION if value is None else value}"
-            for name, value in partition.asDict().items()
+            f"{name}={NULL_PARTITION if partition[name] is None else partition[name]}"
+            for name in self.partition_by
         )
-        return "/".join([self.location.path, *folders])
+        return self.location / "/".join(folders)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetFolder:

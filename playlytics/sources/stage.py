@@ -27,9 +27,10 @@ class Stage:
         """Where the ingest of ``topic`` keeps its progress."""
         return f"{self.root}/{topic.name}/checkpoints"
 
-    def folder(self, topic: Topic) -> ParquetFolder:
+    def folder(self, topic: Topic, rebalance: bool = True) -> ParquetFolder:
         """The table of ``topic``."""
-        return ParquetFolder(self.spark, self.data_path(topic), topic.stage_schema, DAY_COLUMNS)
+        path = self.data_path(topic)
+        return ParquetFolder(self.spark, path, topic.stage_schema, DAY_COLUMNS, rebalance)
 
     def read(self, topic: Topic) -> DataFrame:
         """Every committed event of ``topic``."""

@@ -71,14 +71,14 @@ class CoreTable:
 
     def read_day(self, day: dt.date) -> DataFrame:
         """The rows of one partition."""
-        return self.read().where(F.col(EVENT_DATE) == day)
+        return self._folder.read_partition({EVENT_DATE: day})
 
     def high_water_mark(self) -> dt.date | None:
         """The latest date of any event in the table, or ``None``.
 
         Only the newest partition is read, unless it turns out to hold no event of its day.
         """
-        newest = max(self._partition_days(), default=None)
+        newest = max(filter(None, self._partitions()), default=None)
         if newest is None:
             return None
         mark = high_water_mark(self.read_day(newest), self._time_column).first().max_date
@@ -108,13 +108,17 @@ class CoreTable:
             f"USING parquet PARTITIONED BY ({EVENT_DATE}) LOCATION {{location}}",
             location=self._folder.location.uri,
         )
-        self._spark.catalog.recoverPartitions(self.name)
+        # Naming the day folders spares the catalog a search through all files in them.
+        days = [f"'{day}'" if day else "NULL" for day in self._partitions()]
+        if days:
+            partitions = " ".join(f"PARTITION ({EVENT_DATE} = {day})" for day in days)
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
-    def _partition_days(self) -> Iterator[dt.date]:
+    def _partitions(self) -> Iterator[dt.date | None]:
         for name in self._folder.location.names():
             column, _, value = name.partition("=")
-            if column == EVENT_DATE and value != NULL_PARTITION:
-                yield dt.date.fromisoformat(value)
+            if column == EVENT_DATE:
+                yield None if value == NULL_PARTITION else dt.date.fromisoformat(value)
 
 
 @dataclass(frozen=True)

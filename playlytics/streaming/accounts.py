@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
 from playlytics.operators.decode import decode
 from playlytics.operators.runs import merge_into_runs
@@ -26,7 +27,7 @@ def start_user_visits(messages: DataFrame, root: str, pace: Pace = Pace()) -> Li
 
     Open visits are stored too, and a late view extends or joins the visits around it.
     """
-    views = decode(messages, PAGE_VIEWS, ["userId", "ts", "page"]).dropna(subset=["userId", "ts"])
+    views = decode(messages, PAGE_VIEWS, ["userId", "ts", "page"]).where(present("userId", "ts"))
     single_view_visits = views.select(
         "userId",
         F.col("ts").alias("started"),
@@ -67,7 +68,8 @@ def start_artist_discoveries(
 
     The history is fixed when the job first starts.
     """
-    listens = decode(messages, LISTENS, ["userId", "artist", "ts"]).dropna()
+    fields = ["userId", "artist", "ts"]
+    listens = decode(messages, LISTENS, fields).where(present(*fields))
     return _Discoveries(messages.sparkSession, root, history, buckets).follow(listens, pace)
 
 
@@ -107,7 +109,7 @@ class _Discoveries(LiveTable):
         schema = "userId long, artist string, first_ts timestamp, listens long, new_account boolean"
         super().__init__(spark, root, StructType.fromDDL(schema), _by_account(buckets))
         artist_and_account = F.explode(F.array("artist", F.lit(None))).alias("artist")
-        known = history.where(F.col("userId").isNotNull()).select("userId", artist_and_account)
+        known = history.where(present("userId")).select("userId", artist_and_account)
         self._known = ParquetFolder(spark, f"{root}/known", known.schema)
         complete = self._known.location / "_complete"
         if not complete.exists():
@@ -139,7 +141,7 @@ def _by_account(buckets: int) -> dict[str, Column]:
 
 
 def _single_view_profiles(views: DataFrame) -> DataFrame:
-    return views.dropna(subset=["userId", "ts"]).select(
+    return views.where(present("userId", "ts")).select(
         "userId",
         F.col("ts").alias("first_seen"),
         F.col("ts").alias("last_seen"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
 from playlytics.functions.events import full_name, is_qualified, state_code
+from playlytics.functions.nulls import present
 from playlytics.operators.conform import LISTEN_ORDER, SESSION_DAY, with_durations
 from playlytics.operators.decode import decode
 from playlytics.operators.ranking import top_n_per_group
@@ -30,7 +31,7 @@ CHART_SIZE = 5
 def start_daily_users(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the exact number of distinct listeners per day, gender and account type."""
     listens = decode(messages, LISTENS, ["ts", "gender", "level", "firstName", "lastName"])
-    listeners = listens.where(F.col("ts").isNotNull()).select(
+    listeners = listens.where(present("ts")).select(
         utc.date("ts").alias("t_date"),
         "gender",
         F.col("level").alias("type"),
@@ -64,7 +65,7 @@ def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace
     """Keep the five most played artists of every hour that starts on a quarter hour."""
     counts = (
         decode(messages, LISTENS, ["ts", "artist"])
-        .dropna()
+        .where(present("ts", "artist"))
         .groupBy(F.window("ts", CHART_WINDOW, CHART_STEP), "artist")
         .agg(F.count("*").alias("listens"))
         .select(F.col("window.start").alias("window_start"), "artist", "listens")
@@ -75,7 +76,7 @@ def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace
 def start_artist_streams(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the number of listens, and of those that qualify as streams, per day and artist."""
     listens = decode(messages, LISTENS, ["userId", "sessionId", *LISTEN_ORDER])
-    dated = listens.where(F.col("ts").isNotNull()).withColumn(EVENT_DATE, utc.date("ts"))
+    dated = listens.where(present("ts")).withColumn(EVENT_DATE, utc.date("ts"))
     return _ArtistStreams(dated, root).follow(dated, pace)
 
 

@@ -1,8 +1,8 @@
 """An ingest of listens that drops redelivered messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
 from playlytics.operators.decode import decode
 from playlytics.streaming.live_table import append_by_day
 from playlytics.streaming.runner import LiveJob, Pace
@@ -21,7 +21,7 @@ def start_deduplicated_listens(
     listens. If producers never redeliver after ``redelivery_limit``, such as ``"7 days"``, older
     state is released. The limit is measured in broker time, which no device's clock can disturb.
     """
-    listens = decode(messages, LISTENS, keep=["broker_ts"]).where(F.col("ts").isNotNull())
+    listens = decode(messages, LISTENS, keep=["broker_ts"]).where(present("ts"))
     if redelivery_limit is None:
         distinct = listens.dropDuplicates(LISTEN_IDENTITY)
     else:

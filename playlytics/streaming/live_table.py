@@ -1,8 +1,8 @@
 """Plain Parquet tables that a stream appends to or revises, batch by batch and exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,9 +97,14 @@ class LiveTable:
             stored = self._data.read().where(scope).select(*self._schema.names)
             self._pending.overwrite(self._partitioned(self.merge(stored, changes)))
             prepared.touch()
-        self._data.replace_partitions(
-            self._pending.read(), scope if self.vacates_partitions else None
-        )
+        revised = self._pending.read()
+        self._data.replace_partitions(revised, self._vacated(revised, scope))
+
+    def _vacated(self, revised: DataFrame, scope: Column) -> list[Row]:
+        if not self.vacates_partitions:
+            return []
+        before = self._data.read().where(scope).select(*self._partitions).distinct()
+        return before.subtract(revised.select(*self._partitions).distinct()).collect()
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._partitions)

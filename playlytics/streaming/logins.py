@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
+from playlytics.functions.nulls import present
 from playlytics.operators.decode import decode
 from playlytics.streaming.live_table import append_by_day, upsert_by_day
 from playlytics.streaming.runner import LiveJob, Pace
@@ -21,10 +22,10 @@ def start_login_failure_alerts(messages: DataFrame, root: str, pace: Pace = Pace
     The state is the set of a window's failure times. It absorbs redelivered messages before the
     shuffle, and cannot hold more than the window has milliseconds.
     """
-    attempts = decode(messages, AUTH, ["sessionId", "ts", "success"]).dropna()
+    attempts = decode(messages, AUTH, ["sessionId", "ts", "success"])
     times = F.col("times")
     alerts = (
-        attempts.where(~F.col("success"))
+        attempts.where(present("sessionId", "ts") & ~F.col("success"))
         .groupBy("sessionId", utc.slot_start("ts", ALERT_WINDOW_SECONDS).alias("window_start"))
         .agg(F.sort_array(F.collect_set("ts")).alias("times"))
         .where(F.size(times) >= ALERT_FAILURES)
@@ -52,8 +53,7 @@ def start_login_listens(
     period = utc.slot("ts", LISTEN_WITHIN_SECONDS)
     logins = (
         decode(auth_messages, AUTH, [*session, "ts", "success"], keep=["msg_offset"])
-        .dropna()
-        .where("success")
+        .where(present(*session, "ts") & F.col("success"))
         .select(
             *session,
             F.col("msg_offset").alias("login_offset"),
@@ -63,7 +63,7 @@ def start_login_listens(
     )
     listens = (
         decode(listen_messages, LISTENS, [*session, "ts", "artist", "song"], keep=["msg_offset"])
-        .dropna(subset=[*session, "ts"])
+        .where(present(*session, "ts"))
         .withColumn("period", period)
         .withColumnsRenamed({"msg_offset": "listen_offset", "ts": "listen_ts"})
     )

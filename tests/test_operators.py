@@ -87,9 +87,10 @@ def test_neighbours_equal_those_of_a_plain_sort(spark, kind, side):
         expected.update((key, *row, other) for row, other in zip(line, [*line[1:], None]))
 
     rows = literal_rows(spark, events, "key int, ts timestamp, step int")
-    found = getattr(kind(["key"]), f"with_{side}")(rows, ["ts", "step"]).toArrow().to_pylist()
+    found = getattr(kind(["key"], has_copies=True), f"with_{side}")(rows, ["ts", "step"])
     assert expected == Counter(
-        (row["key"], row["ts"], row["step"], row[side] and tuple(row[side].values())) for row in found
+        (row["key"], row["ts"], row["step"], row[side] and tuple(row[side].values()))
+        for row in found.toArrow().to_pylist()
     )
 
 

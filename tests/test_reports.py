@@ -5,7 +5,6 @@ import pytest
 from playlytics.analytics import abuse, activity, audience, catalog, logins, traffic
 from playlytics.quality import messages as message_checks
 from playlytics.quality.names import artist_spelling_variants
-from playlytics.sources.broker import MESSAGE_SCHEMA
 from playlytics.sources.literals import literal_rows
 from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS
 from tests.support import at, core, march, messages, rows_of, staged
@@ -32,7 +31,8 @@ def test_json_types_follow_the_text_of_a_value(spark):
 
 def test_offset_gaps_are_found_across_blocks(spark):
     offsets = [-2, 0, 2**20 - 1, 2**20, 2**21 + 1, 2**40 - 1, 2**40, 2**63 - 1]
-    sent = literal_rows(spark, [(offset, at("12:00"), None) for offset in offsets], MESSAGE_SCHEMA)
+    rows = [("a", offset, at("12:00")) for offset in offsets] + [("b", 5, at("12:00"))]
+    sent = literal_rows(spark, rows, "topic string, msg_offset bigint, broker_ts timestamp")
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(offsets, offsets[1:]) if b - a > 1]
     gaps = message_checks.offset_gaps(sent)
     assert rows_of(gaps, "first_missing", "last_missing", "missing") == expected
