@@ -135,7 +135,7 @@ def _source(spark: SparkSession, args: Arguments) -> MessageSource:
 
 
 def _pace(args: Arguments) -> Pace:
-    return Pace(None if args.drain else args.interval)
+    return Pace(None if args.drain else args.interval, horizon=getattr(args, "horizon", None))
 
 
 def _stage(spark: SparkSession, args: Arguments, folder: str = STAGE_FOLDER) -> Stage:
@@ -198,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_ingest, stream).add_argument("--topic", type=topic, action="append", help="default: all")
-    command(_live, stream).add_argument("table", choices=_LIVE_TABLES)
+    live = command(_live, stream)
+    live.add_argument("table", choices=_LIVE_TABLES)
+    live.add_argument("--horizon", help="release state, and drop events, older than e.g. '7 days'")
 
     replacing = command(_create_tables).add_mutually_exclusive_group()
     replacing.add_argument("--replace", action="store_true", help="discard all rows")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
+from playlytics.operators.skew import apply_by_key
 from playlytics.sources.folders import ParquetFolder, save_table
 from playlytics.topics import DAY_COLUMNS
 
+_STEP = ("sessionId", "itemInSession")
 _PREFERENCE = ("ts", "userId", "artist", "song", "duration")
 
 
@@ -16,19 +18,17 @@ def distinct_listens(staged: DataFrame) -> DataFrame:
 
     A row without a session or a step cannot be matched with any other, and is kept as it is.
     """
-    has_step = present("sessionId", "itemInSession")
-    matched = (
-        staged.where(has_step)
-        .groupBy("sessionId", "itemInSession")
-        .agg(
-            first_by(F.struct(*staged.columns), _PREFERENCE).alias("kept"),
-            F.count("*").alias("copies"),
-        )
-        .select("kept.*", "copies")
-    )
+    has_step = present(*_STEP)
+    matched = apply_by_key(staged.where(has_step), _STEP, _first_of_each_step)
     return matched.unionByName(staged.where(~has_step).withColumn("copies", F.lit(1)))
 
 
 def write_distinct_listens(staged: DataFrame, path: str) -> ParquetFolder:
     """Store :func:`distinct_listens` at ``path``, partitioned like the stage."""
     return save_table(distinct_listens(staged), path, DAY_COLUMNS)
+
+
+def _first_of_each_step(listens: DataFrame) -> DataFrame:
+    kept = first_by(F.struct(*listens.columns), _PREFERENCE).alias("kept")
+    steps = listens.groupBy(*_STEP).agg(kept, F.count("*").alias("copies"))
+    return steps.select("kept.*", "copies")

@@ -1,6 +1,7 @@
 """From staged events to warehouse rows."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,9 @@ def with_surrogate_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sk", surrogate_key())
 
 
-def with_durations(listens: DataFrame, keys: tuple[str, ...] = SESSION_DAY) -> DataFrame:
+def with_durations(
+    listens: DataFrame, keys: Sequence[str] = SESSION_DAY, order: Sequence[str] = LISTEN_ORDER
+) -> DataFrame:
     """Add ``song_duration`` and ``listen_duration``, in whole seconds.
 
     Events say how long a song is, not how long it played. A song is taken to play to its end or
@@ -50,7 +53,7 @@ def with_durations(listens: DataFrame, keys: tuple[str, ...] = SESSION_DAY) -> D
     ordered = along_timelines(
         spread,
         [*keys, "_apart"],
-        lambda rows, sessions: sessions.with_next(rows, LISTEN_ORDER),
+        lambda rows, sessions: sessions.with_next(rows, order, ["ts"]),
         has_copies=True,
     )
     length = whole_seconds(F.col("duration"))
@@ -69,7 +72,9 @@ def core_listens(staged: DataFrame, username: Column | None = None) -> DataFrame
     if "listen_duration" in staged.columns:
         listens = listens.withColumn("song_duration", whole_seconds(F.col("duration")))
     else:
-        listens = with_durations(listens)
+        # Breaking every tie makes a repeated load give the same rows as the first.
+        order = [*LISTEN_ORDER, "state", "city", "username", "user_gender", "user_type"]
+        listens = with_durations(listens, order=order)
     return _declared_columns(listens, LISTENS)
 
 

@@ -17,6 +17,10 @@ from playlytics.operators.skew import apply_by_key
 
 SLICE_SECONDS = utc.MINUTE
 
+Names = Sequence[str]
+
+_DIRECTIONS = {"next": F.asc_nulls_last, "previous": F.desc_nulls_first}
+
 
 @dataclass(frozen=True)
 class Timelines:
@@ -29,16 +33,19 @@ class Timelines:
         has_copies: Whether rows of a key can be equal in the whole order.
     """
 
-    keys: Sequence[str]
+    keys: Names
     has_copies: bool = False
 
-    def with_next(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add the struct ``next``: the ``order`` columns of the key's next row, if it has one."""
-        return self._with_neighbour(rows, "next", order, F.asc_nulls_last)
+    def with_next(self, rows: DataFrame, order: Names, fields: Names = ()) -> DataFrame:
+        """Add the struct ``next``, which is null in a key's last row.
+
+        It holds the next row's ``order`` columns, or just those among them named in ``fields``.
+        """
+        return self._with_neighbour(rows, "next", order, F.struct(*(fields or order)))
 
-    def with_previous(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add the struct ``previous``: the ``order`` columns of the key's row before, if any."""
-        return self._with_neighbour(rows, "previous", order, F.desc_nulls_first)
+    def with_previous(self, rows: DataFrame, order: Names, fields: Names = ()) -> DataFrame:
+        """Add the struct ``previous``, like :meth:`with_next` but looking back."""
+        return self._with_neighbour(rows, "previous", order, F.struct(*(fields or order)))
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column, time: str) -> DataFrame:
         """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
@@ -47,11 +54,9 @@ class Timelines:
         """
         return rows.withColumn(name, _sum_so_far(value, self.keys, time))
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, order: Sequence[str], direction: Callable[[str], Column]
-    ) -> DataFrame:
-        timeline = Window.partitionBy(*self.keys).orderBy(*map(direction, order))
-        return rows.withColumn(name, F.lead(F.struct(*order)).over(timeline))
+    def _with_neighbour(self, rows: DataFrame, name: str, order: Names, value: Column) -> DataFrame:
+        timeline = Window.partitionBy(*self.keys).orderBy(*map(_DIRECTIONS[name], order))
+        return rows.withColumn(name, F.lead(value).over(timeline))
 
 
 class SlicedTimelines(Timelines):
@@ -76,9 +81,7 @@ class SlicedTimelines(Timelines):
             .drop("_slice", "_carried")
         )
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, order: Sequence[str], direction: Callable[[str], Column]
-    ) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, name: str, order: Names, value: Column) -> DataFrame:
         # Each pass orders an unbroken stretch of a timeline: the copies of one event that share an
         # input partition, then a slice, then the whole key. A row with neighbours on both sides is
         # settled, and is parked apart so that only the stretch's two ends meet in the next pass.
@@ -95,17 +98,16 @@ class SlicedTimelines(Timelines):
         rows = rows.withColumns({"_parked": F.lit(None), name: F.lit(None)})
         for stretch in stretches:
             window = Window.partitionBy(*stretch, "_parked", *self.keys).orderBy(
-                *map(direction, place), F.isnull(name)
+                *map(_DIRECTIONS[name], place), F.isnull(name)
             )
-            seen = {"_index": F.row_number(), "_neighbour": F.lead(F.struct(*order))}
-            rows = rows.withColumns({column: value.over(window) for column, value in seen.items()})
-            rows = rows.withColumns(settled)
+            seen = {"_index": F.row_number().over(window), "_neighbour": F.lead(value).over(window)}
+            rows = rows.withColumns(seen).withColumns(settled)
         return rows.drop("_lane", "_parked", "_index", "_neighbour")
 
 
 def along_timelines(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Names,
     job: Callable[[DataFrame, Timelines], DataFrame],
     has_copies: bool = False,
 ) -> DataFrame:
@@ -121,7 +123,7 @@ def along_timelines(
     )
 
 
-def distinct_steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def distinct_steps(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """The distinct values of ``keys`` and ``order``, each with the struct ``next`` that follows."""
     return along_timelines(
         rows.select(*keys, *order),
@@ -130,6 +132,6 @@ def distinct_steps(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def _sum_so_far(value: Column, keys: Sequence[str], order: str) -> Column:
+def _sum_so_far(value: Column, keys: Names, order: str) -> Column:
     ordered = Window.partitionBy(*keys).orderBy(order)
     return F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -6,7 +6,8 @@ WITH gaps AS (
     FROM stage_listens
     WINDOW session AS (
         PARTITION BY userId, sessionId, year, month, day
-        ORDER BY ts, itemInSession, artist, song, duration
+        ORDER BY ts, itemInSession, artist, song, duration, state, city,
+                 coalesce(firstName || ' ' || lastName, firstName, lastName), gender, level
     )
 )
 SELECT ts AS event_ts, artist, song,

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
-from playlytics.operators.decode import decode
 from playlytics.operators.runs import merge_into_runs
 from playlytics.sources.folders import ParquetFolder
+from playlytics.streaming.events import timed_events
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
 from playlytics.topics import LISTENS, PAGE_VIEWS
@@ -27,7 +27,7 @@ def start_user_visits(messages: DataFrame, root: str, pace: Pace = Pace()) -> Li
 
     Open visits are stored too, and a late view extends or joins the visits around it.
     """
-    views = decode(messages, PAGE_VIEWS, ["userId", "ts", "page"]).where(present("userId", "ts"))
+    views = timed_events(messages, PAGE_VIEWS, ["userId", "ts", "page"]).where(present("userId"))
     single_view_visits = views.select(
         "userId",
         F.col("ts").alias("started"),
@@ -51,7 +51,8 @@ def start_user_profiles(
 
     The profile follows event time, so a late, older view never overwrites a newer one.
     """
-    views = _single_view_profiles(decode(messages, PAGE_VIEWS, ["userId", "ts", *PROFILE_FIELDS]))
+    fields = ["userId", "ts", *PROFILE_FIELDS]
+    views = _single_view_profiles(timed_events(messages, PAGE_VIEWS, fields))
     profiles = _Profiles(messages.sparkSession, root, views.schema, _by_account(buckets))
     profiles.seed(_merge_profiles(_single_view_profiles(staged_views)))
     return profiles.follow(views, pace)
@@ -69,7 +70,7 @@ def start_artist_discoveries(
     The history is fixed when the job first starts.
     """
     fields = ["userId", "artist", "ts"]
-    listens = decode(messages, LISTENS, fields).where(present(*fields))
+    listens = timed_events(messages, LISTENS, fields).where(present(*fields))
     return _Discoveries(messages.sparkSession, root, history, buckets).follow(listens, pace)
 
 

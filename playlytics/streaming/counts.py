@@ -1,10 +1,9 @@
 """Live counts of listens and listeners.
 
-Each job takes a stream of raw listen messages and a folder of its own. None sets a watermark: one
-device with a wrong clock would move it years ahead and silence every honest event.
+Each job takes a stream of raw listen messages and a folder of its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,16 +11,15 @@ from playlytics.functions import utc
 from playlytics.functions.events import full_name, is_qualified, state_code
 from playlytics.functions.nulls import present
 from playlytics.operators.conform import LISTEN_ORDER, SESSION_DAY, with_durations
-from playlytics.operators.decode import decode
 from playlytics.operators.ranking import top_n_per_group
 from playlytics.operators.skew import join_per_key
 from playlytics.sources.folders import ParquetFolder
-from playlytics.streaming.live_table import LiveTable, upsert_by_day
+from playlytics.streaming.events import ALLOWED_CLOCK_LEAD_SECONDS, timed_events
+from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
 from playlytics.topics import EVENT_DATE, LISTENS
 
 ALLOWED_LATENESS_SECONDS = 2 * utc.HOUR
-ALLOWED_CLOCK_LEAD_SECONDS = 5 * utc.MINUTE
 
 CHART_WINDOW = "1 hour"
 CHART_STEP = "15 minutes"
@@ -30,16 +28,25 @@ CHART_SIZE = 5
 
 def start_daily_users(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the exact number of distinct listeners per day, gender and account type."""
-    listens = decode(messages, LISTENS, ["ts", "gender", "level", "firstName", "lastName"])
-    listeners = listens.where(present("ts")).select(
-        utc.date("ts").alias("t_date"),
-        "gender",
-        F.col("level").alias("type"),
-        full_name().alias("username"),
+    fields = ["ts", "gender", "level", "firstName", "lastName"]
+    # A listener is new while only one batch has seen them. Unlike dropDuplicates, an aggregate
+    # combines a shared account's listens before the shuffle.
+    new_listeners = (
+        timed_events(messages, LISTENS, fields, pace.horizon)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.window("ts", "1 day"), "gender", "level", full_name().alias("username"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(
+            utc.date("window.start").alias("t_date"),
+            "gender",
+            F.col("level").alias("type"),
+            present("username").cast("long").alias("amount"),
+        )
     )
-    key = ["t_date", "gender", "type"]
-    amounts = listeners.dropDuplicates().groupBy(*key).agg(F.count("username").alias("amount"))
-    return upsert_by_day(amounts, root, key, F.col("t_date"), pace)
+    key = "t_date date, gender string, type string"
+    amounts = _Totals(messages.sparkSession, root, key, ["amount"], F.col("t_date"))
+    return amounts.follow(new_listeners, pace)
 
 
 def start_hourly_state_listens(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
@@ -48,24 +55,27 @@ def start_hourly_state_listens(messages: DataFrame, root: str, pace: Pace = Pace
     Lateness is judged against each message's own broker time, so the counts do not depend on how
     the stream was batched.
     """
-    listens = decode(messages, LISTENS, ["ts", "state", "level"], keep=["broker_ts"])
     delay = utc.seconds_between("ts", "broker_ts")
-    counts = (
-        listens.where(delay.between(-ALLOWED_CLOCK_LEAD_SECONDS, ALLOWED_LATENESS_SECONDS))
-        .groupBy(utc.hour_start("ts").alias("hour_start"), state_code().alias("state_code"))
-        .agg(
-            F.count("*").alias("listens"),
-            F.count_if(F.col("level") == "paid").alias("paid_listens"),
+    on_time = (
+        timed_events(messages, LISTENS, ["ts", "state", "level"])
+        .where(delay.between(-ALLOWED_CLOCK_LEAD_SECONDS, ALLOWED_LATENESS_SECONDS))
+        .select(
+            utc.hour_start("ts").alias("hour_start"),
+            state_code().alias("state_code"),
+            F.lit(1).alias("listens"),
+            F.col("level").eqNullSafe("paid").cast("int").alias("paid_listens"),
         )
     )
-    return upsert_by_day(counts, root, ["hour_start", "state_code"], utc.date("hour_start"), pace)
+    key, totals = "hour_start timestamp, state_code string", ["listens", "paid_listens"]
+    counts = _Totals(messages.sparkSession, root, key, totals, utc.date("hour_start"))
+    return counts.follow(on_time, pace)
 
 
 def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the five most played artists of every hour that starts on a quarter hour."""
     counts = (
-        decode(messages, LISTENS, ["ts", "artist"])
-        .where(present("ts", "artist"))
+        timed_events(messages, LISTENS, ["ts", "artist"], pace.horizon)
+        .where(present("artist"))
         .groupBy(F.window("ts", CHART_WINDOW, CHART_STEP), "artist")
         .agg(F.count("*").alias("listens"))
         .select(F.col("window.start").alias("window_start"), "artist", "listens")
@@ -75,9 +85,25 @@ def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace
 
 def start_artist_streams(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the number of listens, and of those that qualify as streams, per day and artist."""
-    listens = decode(messages, LISTENS, ["userId", "sessionId", *LISTEN_ORDER])
-    dated = listens.where(present("ts")).withColumn(EVENT_DATE, utc.date("ts"))
-    return _ArtistStreams(dated, root).follow(dated, pace)
+    fields = ["userId", "sessionId", *LISTEN_ORDER]
+    events = timed_events(messages, LISTENS, fields)
+    listens = events.select(*fields, utc.date("ts").alias(EVENT_DATE))
+    return _ArtistStreams(listens, root).follow(listens, pace)
+
+
+class _Totals(LiveTable):
+    """Sums per key, partitioned by ``day``, to which each batch adds."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, totals: list[str], day: Column):
+        schema = StructType.fromDDL(key)
+        self._key, self._totals = schema.fieldNames(), totals
+        for name in totals:
+            schema.add(name, "long")
+        super().__init__(spark, root, schema, {"t_date": day})
+
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._totals)
+        return stored.unionByName(changes).groupBy(*self._key).agg(*sums)
 
 
 class _Charts(LiveTable):
@@ -94,7 +120,7 @@ class _Charts(LiveTable):
         return top_n_per_group(unchanged.unionByName(changes), ["window_start"], order, CHART_SIZE)
 
 
-class _ArtistStreams(LiveTable):
+class _ArtistStreams(_Totals):
     """A listen can cut short the one before it, however long ago that one arrived.
 
     The listens seen so far are therefore kept in a ledger. Each batch recounts only the sessions
@@ -102,9 +128,8 @@ class _ArtistStreams(LiveTable):
     """
 
     def __init__(self, listens: DataFrame, root: str):
-        spark = listens.sparkSession
-        schema = "t_date date, artist string, listens bigint, streams bigint"
-        super().__init__(spark, root, StructType.fromDDL(schema), {"t_date": F.col("t_date")})
+        spark, key = listens.sparkSession, "t_date date, artist string"
+        super().__init__(spark, root, key, ["listens", "streams"], F.col("t_date"))
         ledger_schema = StructType(list(listens.schema)).add("batch", "long")
         self._ledger = ParquetFolder(spark, f"{root}/ledger", ledger_schema, [EVENT_DATE, "batch"])
 
@@ -125,10 +150,3 @@ class _ArtistStreams(LiveTable):
             sign.alias("listens"),
             F.when(is_qualified(), sign).otherwise(0).alias("streams"),
         )
-
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy("t_date", "artist")
-            .agg(F.sum("listens").alias("listens"), F.sum("streams").alias("streams"))
-        )

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from playlytics.functions.nulls import present
-from playlytics.operators.decode import decode
+from playlytics.streaming.events import timed_events
 from playlytics.streaming.live_table import append_by_day
 from playlytics.streaming.runner import LiveJob, Pace
 from playlytics.topics import LISTENS
@@ -12,19 +11,8 @@ LISTEN_IDENTITY = ["sessionId", "itemInSession", "ts", "userId", "artist", "song
 """Two messages that agree in these fields, nulls included, report the same listen."""
 
 
-def start_deduplicated_listens(
-    messages: DataFrame, root: str, pace: Pace = Pace(), redelivery_limit: str | None = None
-) -> LiveJob:
-    """Stage each listen that has a time exactly once, across batches and restarts.
-
-    By default a copy is recognised however late it comes, and the state grows with the number of
-    listens. If producers never redeliver after ``redelivery_limit``, such as ``"7 days"``, older
-    state is released. The limit is measured in broker time, which no device's clock can disturb.
-    """
-    listens = decode(messages, LISTENS, keep=["broker_ts"]).where(present("ts"))
-    if redelivery_limit is None:
-        distinct = listens.dropDuplicates(LISTEN_IDENTITY)
-    else:
-        expiring = listens.withWatermark("broker_ts", redelivery_limit)
-        distinct = expiring.dropDuplicatesWithinWatermark(LISTEN_IDENTITY)
-    return append_by_day(distinct.drop("broker_ts"), root, "ts", pace)
+def start_deduplicated_listens(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
+    """Stage each listen that has a time exactly once, across batches and restarts."""
+    fields = LISTENS.event_schema.names
+    listens = timed_events(messages, LISTENS, fields, pace.horizon).select(*fields)
+    return append_by_day(listens.dropDuplicates(LISTEN_IDENTITY), root, "ts", pace)

@@ -110,25 +110,6 @@ class LiveTable:
         return rows.withColumns(self._partitions)
 
 
-class LatestRows(LiveTable):
-    """The sink of a streaming aggregate: a changed row replaces the stored one with its key."""
-
-    def __init__(self, aggregate: DataFrame, root: str, key: list[str], day: Column):
-        super().__init__(aggregate.sparkSession, root, aggregate.schema, {"t_date": day})
-        self._key = key
-
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[name].eqNullSafe(changes[name]) for name in self._key]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-
-def upsert_by_day(
-    aggregate: DataFrame, root: str, key: list[str], day: Column, pace: Pace
-) -> LiveJob:
-    """Keep the current rows of a streaming aggregate in a table partitioned by ``day``."""
-    return LatestRows(aggregate, root, key, day).follow(aggregate, pace)
-
-
 def append_by_day(rows: DataFrame, root: str, time: str, pace: Pace) -> LiveJob:
     """Append a stream to ``root/data``, partitioned like the stage by the day of ``time``."""
     dated = rows.withColumns(utc.calendar_parts(time))

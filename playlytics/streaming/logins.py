@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
-from playlytics.operators.decode import decode
-from playlytics.streaming.live_table import append_by_day, upsert_by_day
+from playlytics.streaming.events import timed_events
+from playlytics.streaming.live_table import LiveTable, append_by_day
 from playlytics.streaming.runner import LiveJob, Pace
 from playlytics.topics import AUTH, LISTENS
 
-ALERT_WINDOW_SECONDS = 10 * utc.MINUTE
+ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
 
 LISTEN_WITHIN_SECONDS = 10 * utc.MINUTE
@@ -22,23 +22,23 @@ def start_login_failure_alerts(messages: DataFrame, root: str, pace: Pace = Pace
     The state is the set of a window's failure times. It absorbs redelivered messages before the
     shuffle, and cannot hold more than the window has milliseconds.
     """
-    attempts = decode(messages, AUTH, ["sessionId", "ts", "success"])
     times = F.col("times")
     alerts = (
-        attempts.where(present("sessionId", "ts") & ~F.col("success"))
-        .groupBy("sessionId", utc.slot_start("ts", ALERT_WINDOW_SECONDS).alias("window_start"))
+        timed_events(messages, AUTH, ["sessionId", "ts", "success"], pace.horizon)
+        .where(present("sessionId") & ~F.col("success"))
+        .groupBy("sessionId", F.window("ts", ALERT_WINDOW))
         .agg(F.sort_array(F.collect_set("ts")).alias("times"))
         .where(F.size(times) >= ALERT_FAILURES)
         .select(
             "sessionId",
-            "window_start",
+            F.col("window.start").alias("window_start"),
             F.size(times).cast("long").alias("failures"),
             F.element_at(times, ALERT_FAILURES).alias("alert_ts"),
             F.element_at(times, -1).alias("last_ts"),
         )
     )
-    key = ["sessionId", "window_start"]
-    return upsert_by_day(alerts, root, key, utc.date("window_start"), pace)
+    by_day = {"t_date": utc.date("window_start")}
+    return _Alerts(messages.sparkSession, root, alerts.schema, by_day).follow(alerts, pace)
 
 
 def start_login_listens(
@@ -52,24 +52,27 @@ def start_login_listens(
     session = ["userId", "sessionId"]
     period = utc.slot("ts", LISTEN_WITHIN_SECONDS)
     logins = (
-        decode(auth_messages, AUTH, [*session, "ts", "success"], keep=["msg_offset"])
-        .where(present(*session, "ts") & F.col("success"))
-        .select(
-            *session,
-            F.col("msg_offset").alias("login_offset"),
-            F.col("ts").alias("login_ts"),
-            F.explode(F.array(period, period + 1)).alias("period"),
-        )
+        timed_events(auth_messages, AUTH, [*session, "ts", "success"], pace.horizon)
+        .where(present(*session) & F.col("success"))
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumnsRenamed({"msg_offset": "login_offset", "ts": "login_ts"})
     )
     listens = (
-        decode(listen_messages, LISTENS, [*session, "ts", "artist", "song"], keep=["msg_offset"])
-        .where(present(*session, "ts"))
+        timed_events(listen_messages, LISTENS, [*session, "ts", "artist", "song"], pace.horizon)
+        .where(present(*session))
         .withColumn("period", period)
         .withColumnsRenamed({"msg_offset": "listen_offset", "ts": "listen_ts"})
     )
+    login_ts = F.col("login_ts")
+    deadline = login_ts + F.make_dt_interval(secs=F.lit(LISTEN_WITHIN_SECONDS))
     pairs = (
         logins.join(listens, [*session, "period"])
-        .where(utc.seconds_between("login_ts", "listen_ts").between(0, LISTEN_WITHIN_SECONDS))
-        .select("login_offset", "listen_offset", *session, "login_ts", "listen_ts", "artist", "song")
+        .where(F.col("listen_ts").between(login_ts, deadline))
+        .select("login_offset", "listen_offset", *session, login_ts, "listen_ts", "artist", "song")
     )
     return append_by_day(pairs, root, "listen_ts", pace)
+
+
+class _Alerts(LiveTable):
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, ["sessionId", "window_start"], "left_anti").unionByName(changes)

@@ -19,6 +19,7 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,10 +31,13 @@ class Pace:
         interval: Time between micro-batches. ``None`` drains what is available and then stops.
         partitions: Shuffle and state partitions; by default the session's shuffle partitions. A
             checkpoint keeps the number that it was created with.
+        horizon: How late an event may be, such as ``"7 days"``, for jobs that keep state in Spark.
+            Older state is released and later events are dropped. By default nothing is.
     """
 
     interval: str | None = DEFAULT_INTERVAL
     partitions: int | None = None
+    horizon: str | None = None
 
     @classmethod
     def drain(cls, spark: SparkSession) -> "Pace":

@@ -83,11 +83,5 @@ def test_whole_stage_conforms_like_its_sql_with_distinct_keys(spark, request, da
     conformed = conform(Dataset(spark, data_dir).staged(topic), topic)
     assert conformed.columns == [*topic.core_schema.names, EVENT_DATE]
     expected = run_sql(data_dir, f"SELECT * FROM conformed_{topic.short_name}")
-    conformed = conformed.withColumnRenamed(EVENT_DATE, "staged_date")
-    copied = [name for name in expected.column_names if name != "listen_duration"]
-    assert_same(conformed.select(copied), expected.select(copied))
-    if topic is LISTENS:
-        # Of listens that tie in the whole order, but differ in place or name, any may come last.
-        timing = ["staged_date", "event_ts", "artist", "song", "song_duration", "listen_duration"]
-        assert_same(conformed.select(timing), expected.select(timing))
+    assert_same(conformed.drop("sk").withColumnRenamed(EVENT_DATE, "staged_date"), expected)
     assert len({uuid.UUID(key) for (key,) in rows_of(conformed, "sk")}) == len(expected)

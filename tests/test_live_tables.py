@@ -1,6 +1,7 @@
 """The live tables give one result, however their messages are ordered, batched or interrupted."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, hostile, tm
     [
         ("stream_user_profile_upsert", "page_views"),
         ("stream_artist_streams", "listens"),
-        ("stream_hourly_state_listens", "listens"),
+        ("stream_daily_users", "amount"),
     ],
 )
 def test_batch_replayed_after_a_crash_counts_once(
@@ -80,8 +81,8 @@ def test_batch_replayed_after_a_crash_counts_once(
     def run():
         return start(inbox.stream(), *(staged(spark, t, []) for t in history), root, DRAIN).result()
 
-    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:00")})
-    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:01")})
+    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:00"), "firstName": "Ada"})
+    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:01"), "firstName": "Bo"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(LiveTable, "apply", apply_and_crash)
         run()
@@ -150,9 +151,20 @@ def test_alert_is_raised_at_the_fifth_distinct_failure_and_then_revised(inbox, r
     assert alerts_after(0) == [(6, at("10:04"), at("10:09"))]
 
 
-def test_redelivery_limit_still_drops_copies_despite_wrong_clocks(inbox, root):
-    listen = {"sessionId": 1, "ts": millis("10:00")}
-    inbox.deliver(listen, {"ts": millis("2030-01-01")})
-    inbox.deliver(listen, {"ts": millis("09:00")}, arrival="13:00")
-    job = deduplicate.start_deduplicated_listens(inbox.stream(), root, DRAIN, "1 day")
-    assert rows_of(job.result(), "ts") == [(at("09:00"),), (at("10:00"),), (at("2030-01-01"),)]
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("stream_dedup_listens", 2),
+        ("stream_daily_users", 2),
+        ("stream_top_artists_sliding", 8),
+        ("stream_login_listens", 2),
+    ],
+)
+def test_horizon_releases_old_state_and_ignores_wrong_clocks(inbox, root, name, rows):
+    start, topics, _ = JOBS[name]
+    event = {"userId": 1, "sessionId": 1, "artist": "A", "success": True}
+    inbox.deliver(event | {"ts": millis("10:00")}, event | {"ts": millis("2030-01-01")})
+    inbox.deliver(event | {"ts": millis("2024-03-09")}, arrival="2024-03-09")
+    job = start(*map(inbox.stream, topics), root, replace(DRAIN, horizon="1 day"))
+    assert job.result().count() == rows
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in job.query.recentProgress) > 0
