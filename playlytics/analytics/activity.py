@@ -15,10 +15,10 @@ ANOMALY_SPREADS = 5
 
 def daily_overview(listens: DataFrame, page_views: DataFrame, logins: DataFrame) -> DataFrame:
     """Listens, streams, page views, logins and active users per day and state."""
-    place, counts = [EVENT_DATE, "state"], F.lit(True)
+    place, counts, streamed = [EVENT_DATE, "state"], F.lit(True), is_stream().alias("streams")
     events = union_all(
         [
-            listens.select(*place, "username", counts.alias("listens"), is_stream().alias("streams")),
+            listens.select(*place, "username", counts.alias("listens"), streamed),
             page_views.select(*place, "username", counts.alias("page_views")),
             logins.select(*place, counts.alias("login_attempts")),
         ]

@@ -54,7 +54,9 @@ def listening_streaks(listens: DataFrame) -> DataFrame:
     streaks = (
         active_days.withColumn("streak", F.date_sub("t_date", days_so_far))
         .groupBy("username", "streak")
-        .agg(F.count("*").alias("days"), F.min("t_date").alias("start"), F.max("t_date").alias("end"))
+        .agg(
+            F.count("*").alias("days"), F.min("t_date").alias("start"), F.max("t_date").alias("end")
+        )
     )
     return streaks.groupBy("username").agg(
         F.sum("days").alias("active_days"),

@@ -78,16 +78,16 @@ def failed_login_bursts(staged_logins: DataFrame) -> DataFrame:
     """
     attempts = staged_logins.where(present("userId", "ts", "success"))
     failures = attempts.where(~F.col("success")).select("userId", "ts").distinct()
-    spans = failures.withColumns({"started": F.col("ts"), "ended": F.col("ts"), "failures": F.lit(1)})
+    ts = F.col("ts")
+    spans = failures.withColumns({"started": ts, "ended": ts, "failures": F.lit(1)})
     runs = merge_into_runs(spans, ["userId"], BURST_PAUSE_SECONDS, ["failures"])
     # Attempts find their burst through five-minute periods, each of which meets at most two.
     periods = F.sequence(
         utc.slot("started", BURST_PAUSE_SECONDS), utc.slot("ended", BURST_PAUSE_SECONDS) + 1
     )
-    bursts = runs.where(F.col("failures") >= BURST_FAILURES).withColumn("period", F.explode(periods))
-    belongs = (F.col("ts") >= F.col("started")) & (
-        utc.seconds_between("ended", "ts") <= BURST_PAUSE_SECONDS
-    )
+    long_runs = runs.where(F.col("failures") >= BURST_FAILURES)
+    bursts = long_runs.withColumn("period", F.explode(periods))
+    belongs = (ts >= F.col("started")) & (utc.seconds_between("ended", ts) <= BURST_PAUSE_SECONDS)
     timed_attempts = attempts.withColumn("period", utc.slot("ts", BURST_PAUSE_SECONDS))
     return (
         join_per_key(timed_attempts, bursts, ["userId", "period"])

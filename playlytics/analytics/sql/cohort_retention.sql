@@ -7,7 +7,8 @@ WITH accounts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_week) AS cohort_size FROM accounts
 ), weeks AS (
     SELECT userId, cohort_week, cohort_size,
-           ((date_trunc('week', timezone('UTC', ts))::DATE - cohort_week) // 7)::INTEGER AS week_number
+           date_trunc('week', timezone('UTC', ts))::DATE AS active_week,
+           ((active_week - cohort_week) // 7)::INTEGER AS week_number
     FROM stage_listens
     JOIN cohorts USING (userId)
 )

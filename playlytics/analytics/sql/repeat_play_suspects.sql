@@ -1,4 +1,5 @@
-SELECT username, t_date, artist, (sum(count(*)) OVER (PARTITION BY username, t_date))::BIGINT AS streams,
+SELECT username, t_date, artist,
+       (sum(count(*)) OVER (PARTITION BY username, t_date))::BIGINT AS streams,
        count(*) AS artist_streams, count(DISTINCT song) AS songs,
        avg(listen_duration / song_duration) AS mean_ratio
 FROM counted_streams

@@ -5,7 +5,8 @@ WITH views AS (
 )
 SELECT sessionId, min(ts) AS started, max(ts) AS ended, count(*) AS page_views,
        count(*) FILTER (page = 'Play') AS plays, count(*) FILTER (status >= 400) AS errors,
-       count(DISTINCT userId) AS accounts, first(page ORDER BY ts, itemInSession, page) AS entry_page,
+       count(DISTINCT userId) AS accounts,
+       first(page ORDER BY ts, itemInSession, page) AS entry_page,
        last(page ORDER BY ts, itemInSession, page) AS exit_page
 FROM views
 GROUP BY ALL

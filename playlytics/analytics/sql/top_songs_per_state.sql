@@ -5,7 +5,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT 'US-' || state AS state_code,
-       row_number() OVER (PARTITION BY state ORDER BY streams DESC, artist, song)::INTEGER AS position,
+       row_number() OVER (PARTITION BY state ORDER BY streams DESC, artist, song)::INTEGER
+           AS position,
        artist, song, streams,
        (streams / sum(streams) OVER (PARTITION BY state))
            / (sum(streams) OVER (PARTITION BY artist, song) / sum(streams) OVER ()) AS lift

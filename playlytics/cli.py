@@ -20,28 +20,14 @@ from playlytics.sources.broker import KafkaBroker, MessageSource
 from playlytics.sources.dataset import STAGE_FOLDER, WAREHOUSE_FOLDER, Dataset
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CORE_DATABASE, Warehouse
-from playlytics.streaming import accounts, counts, deduplicate, logins
 from playlytics.streaming.ingest import ingest
+from playlytics.streaming.live_jobs import LIVE_JOBS
 from playlytics.streaming.runner import DEFAULT_INTERVAL, Pace
-from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS, TOPICS, topic_named
+from playlytics.topics import LISTENS, TOPICS, topic_named
 
 COMPACTED_FOLDER = "compacted"
 LIVE_FOLDER = "live"
 
-# For each live table: how to start it, the topics that it follows, and the staged history it needs.
-_LIVE_TABLES = {
-    "artist-chart": (counts.start_sliding_artist_chart, [LISTENS], []),
-    "artist-discoveries": (accounts.start_artist_discoveries, [LISTENS], [LISTENS]),
-    "artist-streams": (counts.start_artist_streams, [LISTENS], []),
-    "daily-users": (counts.start_daily_users, [LISTENS], []),
-    "distinct-listens": (deduplicate.start_deduplicated_listens, [LISTENS], []),
-    "hourly-state-listens": (counts.start_hourly_state_listens, [LISTENS], []),
-    "login-failure-alerts": (logins.start_login_failure_alerts, [AUTH], []),
-    "login-listens": (logins.start_login_listens, [AUTH, LISTENS], []),
-    "user-profiles": (accounts.start_user_profiles, [PAGE_VIEWS], [PAGE_VIEWS]),
-    "user-visits": (accounts.start_user_visits, [PAGE_VIEWS], []),
-}
-
 Arguments = argparse.Namespace
 Parsed = TypeVar("Parsed")
 
@@ -61,9 +47,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current in ROOT/live/TABLE/data."""
-    start, followed, history = _LIVE_TABLES[args.table]
-    inputs = [*map(_source(spark, args), followed), *map(_stage(spark, args).read, history)]
-    start(*inputs, f"{args.root}/{LIVE_FOLDER}/{args.table}", _pace(args)).result()
+    folder, pace = f"{args.root}/{LIVE_FOLDER}/{args.table}", _pace(args, args.horizon)
+    job = LIVE_JOBS[args.table].start(_source(spark, args), _stage(spark, args).read, folder, pace)
+    job.query.awaitTermination()
 
 
 def _create_tables(spark: SparkSession, args: Arguments) -> None:
@@ -114,7 +100,8 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Copy a period of the stage to ROOT/compacted, in large files."""
-    days = _stage(spark, args).read(args.topic).where(utc.staged_date().between(args.since, args.through))
+    in_period = utc.staged_date().between(args.since, args.through)
+    days = _stage(spark, args).read(args.topic).where(in_period)
     compact(days, _stage(spark, args, COMPACTED_FOLDER).data_path(args.topic), args.target_bytes)
 
 
@@ -134,8 +121,8 @@ def _source(spark: SparkSession, args: Arguments) -> MessageSource:
     return KafkaBroker(spark, args.brokers, args.starting_offsets, dict(args.option)).subscribe
 
 
-def _pace(args: Arguments) -> Pace:
-    return Pace(None if args.drain else args.interval, horizon=getattr(args, "horizon", None))
+def _pace(args: Arguments, horizon: str | None = None) -> Pace:
+    return Pace(None if args.drain else args.interval, horizon=horizon)
 
 
 def _stage(spark: SparkSession, args: Arguments, folder: str = STAGE_FOLDER) -> Stage:
@@ -172,7 +159,14 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--brokers", help="Kafka bootstrap servers, as HOST:PORT,...")
     origin.add_argument("--replay", metavar="DATASET", help="read archived messages instead")
     stream.add_argument("--starting-offsets", default="earliest", help="where to start at first")
-    stream.add_argument("--option", nargs=2, action="append", default=[], help="for the Kafka source")
+    stream.add_argument(
+        "--option",
+        nargs=2,
+        metavar=("KEY", "VALUE"),
+        action="append",
+        default=[],
+        help="an option of the Kafka source, such as minPartitions 64",
+    )
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
     stream.add_argument("--drain", action="store_true", help="stop once the source is drained")
 
@@ -197,9 +191,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_ingest, stream).add_argument("--topic", type=topic, action="append", help="default: all")
+    ingesting = command(_ingest, stream)
+    ingesting.add_argument("--topic", type=topic, action="append", help="default: all three")
     live = command(_live, stream)
-    live.add_argument("table", choices=_LIVE_TABLES)
+    live.add_argument("table", choices=LIVE_JOBS)
     live.add_argument("--horizon", help="release state, and drop events, older than e.g. '7 days'")
 
     replacing = command(_create_tables).add_mutually_exclusive_group()
@@ -221,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, result)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those below")
-    query.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
+    summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in QUERIES.items()}
+    query.epilog = "\n".join(f"{name}: {summary}" for name, summary in summaries.items())
     return parser
 
 

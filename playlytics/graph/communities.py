@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlytics.graph.components import connected_components
 from playlytics.graph.edges import resident_edges
 from playlytics.operators.numbering import with_dense_id
-from playlytics.operators.skew import broadcast_if_small, join_per_key
+from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint, checkpoint_measuring
 
 # If all nodes moved at once, neighbours would swap communities for ever. One in this many rests.
@@ -47,7 +47,7 @@ def modularity_communities(
         F.xxhash64("name").alias("dice"),
     )
 
-    with resident_edges(links, "source") as links:
+    with resident_edges(links, "source", count) as links:
         for _ in range(max_passes):
             members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
             if (moves["gain"] or 0) < tolerance:
@@ -67,12 +67,14 @@ def _move(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
     others = F.col("volume") - F.when(stays, mass).otherwise(0)
     merit = 2 * (F.col("attraction") - mass * others)
     rests = F.col("dice") % _REST_ONE_IN == 0
-    return (
-        links.join(broadcast_if_small(labels, count), "target")
+    options = (
+        join_per_key(links, labels, ["target"], key_count=count)
         .groupBy(F.col("source").alias("node"), "option")
         .agg(F.sum("weight").alias("attraction"))
-        .join(broadcast_if_small(volumes, count), "option")
-        .join(broadcast_if_small(members, count), "node")
+    )
+    options = join_per_key(options, volumes, ["option"], key_count=count)
+    return (
+        join_per_key(options, members, ["node"], key_count=count)
         .groupBy("node", "mass", "community", "dice")
         .agg(
             F.max(F.struct(merit, stays, "option"))["option"].alias("best"),
@@ -89,7 +91,7 @@ def _move(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
 
 
 def _inner_links(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
-    labels = broadcast_if_small(members.select("node", "community"), count)
-    return links.join(labels.toDF("source", "community"), "source").join(
-        labels.toDF("target", "community"), ["target", "community"]
-    )
+    labels = members.select("node", "community")
+    labelled = join_per_key(links, labels.toDF("source", "community"), ["source"], key_count=count)
+    far_end = ["target", "community"]
+    return join_per_key(labelled, labels.toDF(*far_end), far_end, key_count=count)

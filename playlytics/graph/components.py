@@ -48,5 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a link downwards has no other link."""
     ends = links.select(F.posexplode(F.array("lower", "node")).alias("is_upper_end", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper_end").alias("down"), F.count("*").alias("all"))
+    degrees = ends.groupBy("end").agg(
+        F.max("is_upper_end").alias("down"), F.count("*").alias("all")
+    )
     return degrees.where((F.col("down") == 1) & (F.col("all") > 1)).isEmpty()

@@ -7,20 +7,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.skew import shuffle_tasks
+from playlytics.operators.skew import fits_broadcast, shuffle_tasks
 from playlytics.session import checkpoint_measuring
 
 _MIN_EDGES_PER_TASK = 50_000
 
 
 @contextmanager
-def resident_edges(edges: DataFrame, end: str) -> Iterator[DataFrame]:
-    """Keep ``edges`` cached for the length of a block, partitioned by the column ``end``.
+def resident_edges(edges: DataFrame, end: str, node_count: int) -> Iterator[DataFrame]:
+    """Checkpoint ``edges`` for a block that gathers the nodes' state at the column ``end``.
 
-    While the nodes' state is small enough to be broadcast, a pass that gathers it at that end
-    shuffles nothing. The cache is backed by a checkpoint.
+    If the nodes are few enough to be broadcast, which bounds a hub's edges too, the edges are also
+    cached, partitioned by that end, and a pass shuffles nothing.
     """
     stored, measured = checkpoint_measuring(edges, edges=F.count("*"))
+    if not fits_broadcast(node_count):
+        yield stored
+        return
     tasks = math.ceil((measured["edges"] + 1) / _MIN_EDGES_PER_TASK)
     cached = stored.repartition(min(tasks, shuffle_tasks(edges.sparkSession)), end).persist()
     try:

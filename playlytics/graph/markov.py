@@ -13,6 +13,7 @@ MAX_DIRECT_STATES = 500
 """A chain with no more states than this is solved as one small linear system."""
 
 _TOLERANCE = 1e-13
+_SOLUTION_SCHEMA = "state string, probability double"
 
 
 def reach_probabilities(
@@ -52,13 +53,13 @@ def _solve_directly(steps: DataFrame, goal: str) -> DataFrame:
         elif successor in index:
             system[index[state], index[successor]] -= share
     solved = zip(index, np.linalg.solve(system, at_once).clip(0, 1).tolist())
-    return literal_rows(steps.sparkSession, [(goal, 1.0), *solved], "state string, probability double")
+    return literal_rows(steps.sparkSession, [(goal, 1.0), *solved], _SOLUTION_SCHEMA)
 
 
 def _solve_by_iteration(steps: DataFrame, goal: str) -> DataFrame:
     """Admit walks of one more step at a time, until neither new states nor probability appear."""
     steps = checkpoint(steps)
-    arrived = literal_rows(steps.sparkSession, [(goal, 1.0)], "state string, probability double")
+    arrived = literal_rows(steps.sparkSession, [(goal, 1.0)], _SOLUTION_SCHEMA)
     known, before = arrived, {"states": 1, "total": 1.0}
     while True:
         one_step_earlier = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.graph.edges import resident_edges
-from playlytics.operators.skew import broadcast_if_small
+from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint, checkpoint_measuring
 from playlytics.sources.literals import literal_rows
 
@@ -32,10 +32,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     # The idle loop keeps the extra node alive even if there are no dead ends.
     flows = _flows(nodes, count, edges).union(pool.select("node", "node", F.lit(0.0)))
     received = F.sum(F.col("score") * F.col("share"))
-    with resident_edges(flows, "target") as flows:
+    with resident_edges(flows, "target", count) as flows:
         for iteration in range(1, iterations + 1):
             scores = (
-                flows.join(broadcast_if_small(scores.toDF("source", "score"), count), "source")
+                join_per_key(flows, scores.toDF("source", "score"), ["source"], key_count=count)
                 .groupBy(F.col("target").alias("node"))
                 .agg(received.alias("score"))
                 .withColumn("score", damping * F.col("score") + (1 - damping) * even_share)
@@ -47,14 +47,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 
 def _flows(nodes: DataFrame, count: int, edges: DataFrame) -> DataFrame:
     """The ``share`` of each ``source``'s score that reaches each ``target``."""
-    totals = broadcast_if_small(nodes, count)
-    along_edges = edges.join(totals.toDF("source", "total"), "source").select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
+
+    def with_total(rows: DataFrame, end: str) -> DataFrame:
+        return join_per_key(rows, nodes.toDF(end, "total"), [end], key_count=count)
+
+    share = (F.col("weight") / F.col("total")).alias("share")
+    along_edges = with_total(edges, "source").select("source", "target", share)
     from_dead_ends = nodes.select(F.lit(_DEAD_ENDS), "node", F.lit(1 / count))
+    arrivals = with_total(along_edges.union(from_dead_ends), "target")
     also_pooled = F.array_compact(F.array("target", F.when(F.isnull("total"), _DEAD_ENDS)))
-    return (
-        along_edges.union(from_dead_ends)
-        .join(totals.toDF("target", "total"), "target")
-        .select("source", F.explode(also_pooled).alias("target"), "share")
-    )
+    return arrivals.select("source", F.explode(also_pooled).alias("target"), "share")

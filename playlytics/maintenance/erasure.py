@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
-from playlytics.operators.skew import MAX_BROADCAST_ROWS
+from playlytics.operators.skew import fits_broadcast
 from playlytics.session import run_concurrently
 from playlytics.sources.folders import ParquetFolder
 from playlytics.sources.stage import Stage
@@ -25,7 +25,7 @@ def erase_closed_accounts(stage: Stage) -> None:
     """
     closed = _register_closed_accounts(stage)
     # With a broadcast register the events never leave their task, and so need no rebalancing.
-    is_small = closed.count() <= MAX_BROADCAST_ROWS
+    is_small = fits_broadcast(closed.count())
     closed = F.broadcast(closed) if is_small else closed
     folders = [stage.folder(topic, rebalance=not is_small) for topic in TOPICS]
     run_concurrently(stage.spark, lambda folder: _erase(folder, closed), folders)

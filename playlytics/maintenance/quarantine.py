@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.combine import across_topics
 from playlytics.quality.messages import with_rejection_reason
-from playlytics.sources.folders import ParquetFolder, save_table
+from playlytics.sources.folders import ParquetFolder
 from playlytics.topics import Topic
 
 
@@ -19,6 +19,11 @@ def validate(messages: Callable[[Topic], DataFrame]) -> tuple[DataFrame, DataFra
 
 
 def quarantine(messages: Callable[[Topic], DataFrame], path: str) -> ParquetFolder:
-    """Store the rejected messages at ``path``, with their original bytes and the reason."""
+    """Add the rejected messages to the table at ``path``, with their bytes and the reason.
+
+    A message that is already there is not added again, and stays after the broker has dropped it.
+    """
     _, rejected = validate(messages)
-    return save_table(rejected, path, ["topic"])
+    folder = ParquetFolder(rejected.sparkSession, path, rejected.schema, ["topic"])
+    folder.append(rejected.join(folder.read(), ["topic", "msg_offset"], "left_anti"))
+    return folder

@@ -41,14 +41,13 @@ def forecast_hourly_streams(listens: DataFrame, cutoff: dt.date) -> DataFrame:
     hour_share = (F.col("by_hour")[hour] + prior) / (F.col("total") + _RHYTHM_PRIOR_STREAMS)
     state_share = F.col("total") / F.col("overall.total")
     day_volume = F.lit(_weekday_volumes(past))[weekday]
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_HOURS - 1)))
-    hour_start = F.timestamp_seconds(F.unix_seconds(utc.midnight(cutoff)) + F.col("ahead") * utc.HOUR)
+    first_hour = utc.slot(utc.midnight(cutoff), utc.HOUR)
     return (
         past.groupBy("state_code")
         .agg(*rhythm)
         .withColumn("overall", overall)
-        .withColumn("ahead", ahead)
-        .withColumn("hour_start", hour_start)
+        .withColumn("slot", F.explode(F.sequence(first_hour, first_hour + FORECAST_HOURS - 1)))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("slot") * utc.HOUR))
         .join(hours, ["state_code", "hour_start"], "left")
         .select(
             "state_code",
@@ -60,12 +59,8 @@ def forecast_hourly_streams(listens: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def _weekday_volumes(past: DataFrame) -> list[float]:
-    """The usual streams of a day, from Monday to Sunday; an unseen weekday gets the others' mean.
-
-    Days are weighted by their streams, so the odd day that a wrong clock invents has no say.
-    """
+    """The median streams of a day, from Monday to Sunday; an unseen weekday gets their mean."""
     days = past.groupBy(utc.date("hour_start").alias("day")).agg(F.sum("streams").alias("streams"))
-    usual = F.sum(F.pow("streams", 2)) / F.sum("streams")
-    volumes = dict(days.groupBy(F.weekday("day")).agg(usual).collect())
+    volumes = dict(days.groupBy(F.weekday("day")).agg(F.median("streams")).collect())
     fallback = sum(volumes.values()) / max(len(volumes), 1)
     return [volumes.get(weekday, fallback) for weekday in range(7)]

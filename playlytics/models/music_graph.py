@@ -8,7 +8,9 @@ from playlytics.operators.pairs import both_ways, cooccurrences
 from playlytics.operators.sessions import session_artists, song_graph
 
 
-def song_pagerank(staged_listens: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def song_pagerank(
+    staged_listens: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Score every song by how strongly sessions lead to it from other songs."""
     songs, changes = song_graph(staged_listens)
     scores = pagerank(songs.select("node"), changes, iterations, damping)

@@ -1,9 +1,11 @@
-"""The models over a dataset. A default cutoff holds out the last week of the table it applies to."""
+"""The models over a dataset. What happened from a cutoff on is held out from training."""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playlytics.functions.nulls import present
 from playlytics.models import churn, forecast, music_graph, recommendations, segments, skips
 from playlytics.sources.dataset import Dataset
 from playlytics.topics import LISTENS
@@ -31,9 +33,12 @@ def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.song_embeddings(Dataset(spark, data_dir).staged(LISTENS))
 
 
-def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each song's ten nearest neighbours among the song vectors."""
-    return recommendations.similar_songs(song_embeddings(spark, data_dir))
+def similar_songs(spark: SparkSession, data_dir: str, stations: int = 100) -> DataFrame:
+    """Radio stations for the most played songs: the ten nearest to each, in the whole catalogue."""
+    listens = Dataset(spark, data_dir).staged(LISTENS)
+    plays = listens.where(present("artist", "song")).groupBy("artist", "song").count()
+    hits = plays.orderBy(F.desc("count"), "artist", "song").limit(stations)
+    return recommendations.similar_songs(recommendations.song_embeddings(listens), hits)
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,9 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return music_graph.artist_communities(Dataset(spark, data_dir).staged(LISTENS))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cutoff: dt.date = STAGE_CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = STAGE_CUTOFF
+) -> DataFrame:
     """The chance that each recently active account does not listen in the coming week."""
     return churn.predict_churn(Dataset(spark, data_dir).staged(LISTENS), cutoff)
 

@@ -23,7 +23,7 @@ _SHRINKAGE = 3.0
 
 
 def predict_skips(listens: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each listen from ``cutoff`` on, whether it was ``skipped``, and the predicted ``probability``.
+    """Each listen from ``cutoff`` on, whether it was ``skipped``, and the ``probability`` of that.
 
     Only earlier listens are learnt from. An unknown listener or song has no effect of its own.
     """

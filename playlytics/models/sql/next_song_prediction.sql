@@ -6,8 +6,10 @@ WITH counts AS (
     GROUP BY artist, song, next_artist, next_song
 )
 SELECT artist, song,
-       row_number() OVER (origin ORDER BY train_count DESC, next_artist, next_song)::INTEGER AS position,
-       next_artist, next_song, train_count, train_count / sum(train_count) OVER origin AS probability,
+       row_number() OVER (origin ORDER BY train_count DESC, next_artist, next_song)::INTEGER
+           AS position,
+       next_artist, next_song, train_count,
+       train_count / sum(train_count) OVER origin AS probability,
        test_count
 FROM counts
 WHERE train_count > 0

@@ -28,8 +28,9 @@ def merge_into_runs(
     periods = spans.groupBy(*keys, utc.slot("started", max_pause_seconds)).agg(*merged)
     in_order = Window.partitionBy(*keys).orderBy("started")
     busy_until = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = utc.seconds_between(busy_until, "started")
     return (
-        periods.withColumn("_paused", utc.seconds_between(busy_until, "started") > max_pause_seconds)
+        periods.withColumn("_paused", pause > max_pause_seconds)
         .withColumn("_run", F.count_if("_paused").over(in_order))
         .groupBy(*keys, "_run")
         .agg(*merged)

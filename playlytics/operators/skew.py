@@ -56,18 +56,26 @@ def apply_by_key(
     return ordinary.unionByName((hot_job or job)(rows.where(is_hot)))
 
 
-def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
-    """Mark a frame of a few numeric columns for broadcast, if its known ``row_count`` allows it."""
-    return F.broadcast(narrow) if row_count <= MAX_BROADCAST_ROWS else narrow
+def fits_broadcast(row_count: int) -> bool:
+    """Whether that many rows of a few numeric columns may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_count: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key, in a form that survives a hot key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. An aggregate is already partitioned by its key and would be joined in place, so it is
     rebalanced first. If it turns out to be small, Spark broadcasts it instead.
+
+    A caller whose aggregate is numeric, and has at most ``key_count`` rows, can say so. If those
+    fit a broadcast, ``rows`` is not shuffled at all.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    is_small = key_count is not None and fits_broadcast(key_count)
+    return rows.join(per_key.hint("broadcast" if is_small else "rebalance"), list(keys), how)

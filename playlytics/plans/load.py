@@ -90,7 +90,7 @@ class Loader:
         return run_concurrently(spark, lambda topic: self.load_day(topic, day), topics)
 
     def catch_up(
-        self, topic: Topic, through: dt.date, since: dt.date = dt.date(1970, 1, 1)
+        self, topic: Topic, through: dt.date, since: dt.date | None = None
     ) -> list[dt.date]:
         """Load, in one pass, every day from ``since`` to ``through`` that the guard lets in.
 
@@ -100,12 +100,13 @@ class Loader:
         table = self.warehouse.table(topic)
         mark, unfinished = table.high_water_mark(), table.journal.unfinished_days()
         day = utc.staged_date()
-        is_open = _is_beyond(day, F.lit(mark)) | day.isin(unfinished)
-        missing = self.staged(topic).where(day.between(since, through) & is_open)
-        days = sorted(_rows_per_day(missing, day))
+        staged = self.staged(topic).where(day.between(since, through) if since else day <= through)
+        if mark is not None:
+            staged = staged.where(day >= min([mark, *unfinished]))
+        days = [date for date in _rows_per_day(staged, day) if should_load(date, mark, unfinished)]
         if days:
             with table.journal.recording(days[0], days[-1]):
-                self._write(topic, missing)
+                self._write(topic, staged.where(day.isin(days)))
         log.info("%s: caught up on %d days", topic.name, len(days))
         return days
 
@@ -122,7 +123,7 @@ class Loader:
         loaded, partition = self.warehouse.table(topic).read(), F.col(EVENT_DATE)
         staged_rows = _rows_per_day(staged.where(day.between(since, through)), day)
         loaded_rows = _rows_per_day(loaded.where(partition.between(since, through)), partition)
-        days = sorted(date for date, rows in staged_rows.items() if rows > loaded_rows.get(date, 0))
+        days = [date for date, rows in staged_rows.items() if rows > loaded_rows.get(date, 0)]
         if days:
             self._write(topic, staged.where(day.isin(days)))
         log.info("%s: reloaded %d days", topic.name, len(days))
@@ -138,20 +139,15 @@ class Loader:
 
 def backlog(staged: DataFrame, core: DataFrame, topic: Topic) -> DataFrame:
     """Rows per staged day, and whether the guard would let that day into the table ``core``."""
-    mark = high_water_mark(core, topic.time_column).scalar()
-    loadable = _is_beyond(F.col("staged_date"), F.col("high_water_mark"))
+    day, mark = F.col("staged_date"), F.col("high_water_mark")
     return (
         staged.groupBy(utc.staged_date().alias("staged_date"))
         .agg(F.count("*").alias("staged_rows"))
-        .withColumn("high_water_mark", mark)
-        .withColumn("should_load", loadable)
+        .withColumn("high_water_mark", high_water_mark(core, topic.time_column).scalar())
+        .withColumn("should_load", day.isNotNull() & (mark.isNull() | (mark < day)))
     )
 
 
-def _is_beyond(day: Column, mark: Column) -> Column:
-    return day.isNotNull() & (mark.isNull() | (mark < day))
-
-
 def _rows_per_day(rows: DataFrame, day: Column) -> dict[dt.date, int]:
-    """Count by a partition column, which takes only the files' footers."""
-    return dict(rows.groupBy(day).count().collect())
+    """The rows of each day, in order. Counting by partition takes only the files' footers."""
+    return dict(sorted(rows.groupBy(day).count().collect()))

@@ -57,10 +57,10 @@ class LoadJournal:
 class CoreTable:
     """The warehouse table of one topic. SQL reads it under :attr:`name`."""
 
-    def __init__(self, database: str, topic: Topic, folder: ParquetFolder):
-        self.name = f"{database}.{topic.name}"
+    def __init__(self, warehouse: "Warehouse", topic: Topic, folder: ParquetFolder):
+        self.name = f"{warehouse.database}.{topic.name}"
         self.journal = LoadJournal(folder.location / "_loads")
-        self._database = database
+        self._warehouse = warehouse
         self._time_column = topic.time_column
         self._folder = folder
         self._spark = folder.spark
@@ -102,7 +102,7 @@ class CoreTable:
         """Make the table and all its days known to the catalog, creating it if it is missing."""
         if not self._folder.location.exists():
             self._folder.overwrite(no_rows(self._spark, self._folder.schema))
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+        self._warehouse.create_database()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._folder.schema.toDDL()}) "
             f"USING parquet PARTITIONED BY ({EVENT_DATE}) LOCATION {{location}}",
@@ -139,12 +139,19 @@ class Warehouse:
         database = f"scratch_{uuid.uuid4().hex}"
         return cls(spark, scratch_folder(spark, "warehouse"), database, all_fields)
 
+    def create_database(self) -> None:
+        """Add the database to the catalog, unless it is there."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{location}}",
+            location=Location(self.spark, f"{self.root}/_database").uri,
+        )
+
     def table(self, topic: Topic) -> CoreTable:
         """The table of ``topic``, which need not exist yet."""
         columns = _all_fields(topic) if self.all_fields else topic.core_schema.fields
         schema = StructType([*columns, StructField(EVENT_DATE, DateType())])
         folder = ParquetFolder(self.spark, f"{self.root}/{topic.name}", schema, [EVENT_DATE])
-        return CoreTable(self.database, topic, folder)
+        return CoreTable(self, topic, folder)
 
 
 def _all_fields(topic: Topic) -> list[StructField]:

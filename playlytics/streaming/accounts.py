@@ -8,7 +8,7 @@ from playlytics.functions import utc
 from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
 from playlytics.operators.runs import merge_into_runs
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.folders import ParquetFolder, save_table
 from playlytics.streaming.events import timed_events
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
@@ -118,12 +118,14 @@ class _Discoveries(LiveTable):
             complete.touch()
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        known = self._known.read()
+        first_plays = [F.min("ts").alias("first_ts"), F.count("*").alias("listens")]
+        # Spark knows the size of a stored batch, and broadcasts a small one to the history.
+        pairs = batch.groupBy("userId", "artist").agg(*first_plays)
+        pairs = save_table(pairs, f"{self.root}/batch").read()
+        known = self._known.read().join(pairs, "userId", "left_semi")
         accounts = known.where(F.isnull("artist")).select("userId", F.lit(True).alias("known"))
         return (
-            batch.groupBy("userId", "artist")
-            .agg(F.min("ts").alias("first_ts"), F.count("*").alias("listens"))
-            .join(known, ["userId", "artist"], "left_anti")
+            pairs.join(known, ["userId", "artist"], "left_anti")
             .join(accounts, "userId", "left")
             .withColumn("new_account", F.isnull("known"))
             .drop("known")

@@ -137,12 +137,10 @@ class _ArtistStreams(_Totals):
         self._ledger.replace_partitions(batch.withColumn("batch", F.lit(batch_id)))
         ledger = self._ledger.read()
         new = ledger.where(F.col("batch") == batch_id)
-        days = [day for (day,) in new.select(EVENT_DATE).distinct().collect()]
-        earlier = ledger.where(F.col(EVENT_DATE).isin(days) & (F.col("batch") < batch_id))
-        affected = join_per_key(earlier, new.select(*SESSION_DAY).distinct(), SESSION_DAY)
-        entries = affected.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-            new.withColumn("sign", F.lit(1))
-        )
+        entries = new.withColumn("sign", F.lit(1))
+        if batch_id > 0:
+            affected = _in_sessions_of(ledger.where(F.col("batch") < batch_id), new)
+            entries = entries.unionByName(affected.withColumn("sign", F.explode(F.lit([-1, 1]))))
         sign = F.col("sign")
         return with_durations(entries, (*SESSION_DAY, "sign")).select(
             F.col(EVENT_DATE).alias("t_date"),
@@ -150,3 +148,11 @@ class _ArtistStreams(_Totals):
             sign.alias("listens"),
             F.when(is_qualified(), sign).otherwise(0).alias("streams"),
         )
+
+
+def _in_sessions_of(ledger: DataFrame, new: DataFrame) -> DataFrame:
+    """The listens of ``ledger`` that share a session and day with a ``new`` one."""
+    per_day = dict(new.groupBy(EVENT_DATE).count().collect())
+    same_days = ledger.where(F.col(EVENT_DATE).isin(list(per_day)))
+    sessions = new.select(*SESSION_DAY).distinct()
+    return join_per_key(same_days, sessions, SESSION_DAY, key_count=sum(per_day.values()))

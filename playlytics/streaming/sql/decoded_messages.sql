@@ -6,7 +6,7 @@ WITH messages AS (
 ), texts AS (
     SELECT *, try(decode(value)) AS body FROM messages
 ), objects AS (
-    SELECT *, (CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END)::JSON AS j
+    SELECT *, if(json_valid(body) AND regexp_matches(body, '^\s*\{'), body, NULL)::JSON AS j
     FROM texts
 ), fields AS (
     SELECT topic, msg_offset, broker_ts, value, j,
@@ -28,7 +28,7 @@ WITH messages AS (
                CASE WHEN topic = 'listen_events'
                     THEN try_cast(regexp_extract(j -> 'sessionid', '^-?\d+$') AS BIGINT) END
            ) AS sessionId,
-           CASE (j -> 'success')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS success
+           try_cast(regexp_extract(j -> 'success', '^(true|false)$') AS BOOLEAN) AS success
     FROM objects
 ), timed AS (
     SELECT *, epoch_ms(CASE WHEN millis BETWEEN 0 AND 253402300799999 THEN millis END) AS utc

@@ -6,7 +6,8 @@ WITH windowed AS (
     SELECT window_start, artist, count(*) AS listens FROM windowed GROUP BY ALL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY listens DESC, artist)::INTEGER AS position,
+       row_number() OVER (PARTITION BY window_start ORDER BY listens DESC, artist)::INTEGER
+           AS position,
        artist, listens
 FROM counts
 QUALIFY position <= 5

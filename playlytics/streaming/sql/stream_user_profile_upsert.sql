@@ -6,4 +6,6 @@ SELECT userId, min(ts) OVER account AS first_seen, ts AS last_seen,
 FROM views
 WHERE userId IS NOT NULL AND ts IS NOT NULL
 WINDOW account AS (PARTITION BY userId)
-QUALIFY row_number() OVER (account ORDER BY ts DESC, level, state, city, firstName, lastName, gender) = 1
+QUALIFY row_number() OVER (
+    account ORDER BY ts DESC, level, state, city, firstName, lastName, gender
+) = 1

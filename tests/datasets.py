@@ -44,7 +44,7 @@ def hostile(rows: list[dict]) -> list[dict]:
         rows += chance.sample(rows, len(rows) // 20)
         offsets = chance.sample(range(2 * len(rows)), len(rows))
         # Offsets run in dense stretches with gaps of every size between them.
-        stretches = (2 ** (20 * (2 * offset // len(rows))) + offset - len(rows) for offset in offsets)
+        stretches = (offset + 2 ** (20 * (2 * offset // len(rows))) for offset in offsets)
         return [row | {"msg_offset": offset} for row, offset in zip(rows, stretches)]
     flood = [rows[len(rows) // 2]] * (len(rows) // 2)
     rows = [_damaged(row, chance) for row in rows]

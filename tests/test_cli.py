@@ -62,7 +62,7 @@ def test_compacted_copy_can_be_erased_from(spark, run, usual, tmp_path):
 
 
 def test_live_table_is_plain_parquet(spark, run, usual, tmp_path):
-    run("live", "daily-users", "--replay", usual, "--drain")
-    stored = spark.read.parquet(str(tmp_path / "live/daily-users/data"))
+    run("live", "daily_users", "--replay", usual, "--drain")
+    stored = spark.read.parquet(str(tmp_path / "live/daily_users/data"))
     expected = run_sql(usual, "SELECT * FROM stream_daily_users")
     assert rows_of(stored, *expected.column_names) == rows_of(expected)

@@ -39,7 +39,8 @@ def test_daily_users(spark, data_dir):
         SELECT event_ts::DATE, user_gender, user_type, count(*), count(DISTINCT username)
         FROM core_listens GROUP BY ALL
     """
-    assert_last_column_estimates(queries.approx_daily_users(spark, data_dir), run_sql(data_dir, exact))
+    estimated = queries.approx_daily_users(spark, data_dir)
+    assert_last_column_estimates(estimated, run_sql(data_dir, exact))
 
 
 def test_empty_username_counts_and_a_null_one_does_not(spark):
@@ -49,11 +50,13 @@ def test_empty_username_counts_and_a_null_one_does_not(spark):
 
 def test_artist_reach(spark, data_dir):
     exact = """
-        SELECT period, date_trunc(period, event_ts)::DATE, artist, count(*), count(DISTINCT username)
+        SELECT period, date_trunc(period, event_ts)::DATE, artist, count(*),
+               count(DISTINCT username)
         FROM (SELECT event_ts, artist, username, unnest(['week', 'month']) period FROM core_listens)
         WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
     """
-    assert_last_column_estimates(queries.approx_artist_reach(spark, data_dir), run_sql(data_dir, exact))
+    estimated = queries.approx_artist_reach(spark, data_dir)
+    assert_last_column_estimates(estimated, run_sql(data_dir, exact))
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):

@@ -12,6 +12,7 @@ from playlytics.graph.communities import modularity_communities
 from playlytics.graph.components import connected_components
 from playlytics.graph.markov import reach_probabilities
 from playlytics.models.queries import artist_communities, song_pagerank
+from playlytics.operators import skew
 from playlytics.sources.literals import literal_rows
 from tests.support import rows_of, run_sql
 
@@ -29,8 +30,9 @@ def test_components_span_long_chains_and_hubs(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("dataset", ["usual", "hostile"])
-def test_pagerank_equals_the_power_iteration(spark, request, dataset):
+@pytest.mark.parametrize(("dataset", "broadcast_rows"), [("usual", 0), ("hostile", 10**6)])
+def test_pagerank_equals_the_power_iteration(spark, request, monkeypatch, dataset, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     data_dir = request.getfixturevalue(dataset)
     played = "SELECT DISTINCT artist, song FROM (SELECT sessionId, ts, artist, song "
     played += "FROM stage_listens) WHERE COLUMNS(*) IS NOT NULL"
@@ -49,11 +51,13 @@ def test_pagerank_equals_the_power_iteration(spark, request, dataset):
     assert [row[2] for row in found] == pytest.approx(scores, rel=1e-10)
 
 
-def test_two_cliques_with_a_bridge_are_two_communities(spark):
+def test_cliques_become_communities_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     links = [*combinations("abcd", 2), *combinations("wxyz", 2), ("d", "w"), ("m", "n")]
     edges = [(*ends, 2) for link in links for ends in (link, link[::-1])]
-    found = modularity_communities(literal_rows(spark, edges, "source string, target string, weight long"))
-    assert "".join(community for _, community in rows_of(found, "node", "community")) == "aaaammwwww"
+    graph = literal_rows(spark, edges, "source string, target string, weight long")
+    found = rows_of(modularity_communities(graph), "node", "community")
+    assert "".join(community for _, community in found) == "aaaammwwww"
 
 
 @pytest.mark.parametrize(("dataset", "least"), [("usual", 0.38), ("large", 0.38), ("hostile", 0.1)])

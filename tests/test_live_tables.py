@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,28 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlytics.sources.dataset import Dataset
-from playlytics.streaming import accounts, counts, deduplicate, logins
+from playlytics.streaming import accounts, counts, logins
+from playlytics.streaming.live_jobs import LIVE_JOBS
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import Pace
-from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS
+from playlytics.topics import PAGE_VIEWS
 from tests.support import Inbox, assert_same, at, march, millis, rows_of, run_sql, staged
 
 DRAIN = Pace(interval=None, partitions=2)
 
-# For the SQL that states a result: the job, the topics that it follows and the history it needs.
-JOBS = {
-    "stream_dedup_listens": (deduplicate.start_deduplicated_listens, [LISTENS], []),
-    "stream_daily_users": (counts.start_daily_users, [LISTENS], []),
-    "stream_hourly_state_listens": (counts.start_hourly_state_listens, [LISTENS], []),
-    "stream_top_artists_sliding": (counts.start_sliding_artist_chart, [LISTENS], []),
-    "stream_artist_streams": (counts.start_artist_streams, [LISTENS], []),
-    "stream_user_visits": (accounts.start_user_visits, [PAGE_VIEWS], []),
-    "stream_user_profile_upsert": (accounts.start_user_profiles, [PAGE_VIEWS], [PAGE_VIEWS]),
-    "stream_artist_discoveries": (accounts.start_artist_discoveries, [LISTENS], [LISTENS]),
-    "stream_login_failure_alerts": (logins.start_login_failure_alerts, [AUTH], []),
-    "stream_login_listens": (logins.start_login_listens, [AUTH, LISTENS], []),
-}
-
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -42,19 +30,18 @@ def root(tmp_path) -> str:
     return str(tmp_path / "table")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", LIVE_JOBS)
 def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, hostile, tmp_path, root, name):
-    start, topics, history = JOBS[name]
-    inboxes = {topic: Inbox(spark, tmp_path / topic.name) for topic in topics}
+    spec, history = LIVE_JOBS[name], Dataset(spark, hostile).staged
+    inboxes = {topic: Inbox(spark, tmp_path / topic.name) for topic in spec.topics}
     for thirds in ([0], [1, 2]):
         for topic, inbox in inboxes.items():
             table = pq.read_table(f"{hostile}/topic_{topic.short_name}.parquet")
             order = random.Random(0).sample(range(len(table)), len(table))
             for third in thirds:
                 inbox.deliver_table(table.take(order[third::3]))
-        streams = [inbox.stream() for inbox in inboxes.values()]
-        stored = start(*streams, *map(Dataset(spark, hostile).staged, history), root, DRAIN).result()
-    expected = run_sql(hostile, f"SELECT * FROM {name}")
+        stored = spec.start(lambda topic: inboxes[topic].stream(), history, root, DRAIN).result()
+    expected = run_sql(hostile, f"SELECT * FROM stream_{name}")
     assert_same(stored.select(expected.column_names), expected)
 
 
@@ -62,15 +49,14 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, hostile, tm
 @pytest.mark.parametrize(
     ("name", "counter"),
     [
-        ("stream_user_profile_upsert", "page_views"),
-        ("stream_artist_streams", "listens"),
-        ("stream_daily_users", "amount"),
+        ("user_profile_upsert", "page_views"),
+        ("artist_streams", "listens"),
+        ("daily_users", "amount"),
     ],
 )
 def test_batch_replayed_after_a_crash_counts_once(
     spark, inbox, root, monkeypatch, name, counter, crashing_batch
 ):
-    start, _, history = JOBS[name]
     apply = LiveTable.apply
 
     def apply_and_crash(table, batch, batch_id):
@@ -79,7 +65,8 @@ def test_batch_replayed_after_a_crash_counts_once(
             raise OSError("lost before the checkpoint")
 
     def run():
-        return start(inbox.stream(), *(staged(spark, t, []) for t in history), root, DRAIN).result()
+        no_history = partial(staged, spark, rows=[])
+        return LIVE_JOBS[name].start(inbox.stream, no_history, root, DRAIN).result()
 
     inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:00"), "firstName": "Ada"})
     inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:01"), "firstName": "Bo"})
@@ -142,7 +129,8 @@ def test_both_ends_of_the_lateness_allowance_count(inbox, root):
 
 def test_alert_is_raised_at_the_fifth_distinct_failure_and_then_revised(inbox, root):
     def alerts_after(*minutes: int):
-        inbox.deliver(*({"sessionId": 1, "success": False, "ts": millis(f"10:0{m}")} for m in minutes))
+        failure = {"sessionId": 1, "success": False}
+        inbox.deliver(*(failure | {"ts": millis(f"10:0{minute}")} for minute in minutes))
         result = logins.start_login_failure_alerts(inbox.stream(), root, DRAIN).result()
         return rows_of(result, "failures", "alert_ts", "last_ts")
 
@@ -154,17 +142,16 @@ def test_alert_is_raised_at_the_fifth_distinct_failure_and_then_revised(inbox, r
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
-        ("stream_dedup_listens", 2),
-        ("stream_daily_users", 2),
-        ("stream_top_artists_sliding", 8),
-        ("stream_login_listens", 2),
+        ("dedup_listens", 2),
+        ("daily_users", 2),
+        ("top_artists_sliding", 8),
+        ("login_listens", 2),
     ],
 )
 def test_horizon_releases_old_state_and_ignores_wrong_clocks(inbox, root, name, rows):
-    start, topics, _ = JOBS[name]
     event = {"userId": 1, "sessionId": 1, "artist": "A", "success": True}
     inbox.deliver(event | {"ts": millis("10:00")}, event | {"ts": millis("2030-01-01")})
     inbox.deliver(event | {"ts": millis("2024-03-09")}, arrival="2024-03-09")
-    job = start(*map(inbox.stream, topics), root, replace(DRAIN, horizon="1 day"))
+    job = LIVE_JOBS[name].start(inbox.stream, None, root, replace(DRAIN, horizon="1 day"))
     assert job.result().count() == rows
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in job.query.recentProgress) > 0

@@ -23,7 +23,7 @@ def files_in(folder: Path, pattern: str = "*") -> dict[Path, int]:
 
 @pytest.fixture
 def stage_with_a_closed_account(spark, tmp_path) -> Stage:
-    """Account 1 is closed. It shares the first day, has the second alone and is not in the third."""
+    """The closed account 1 shares the first day, has the second alone and is not in the third."""
     events = [
         {"userId": 1, "ts": at("2024-03-01"), "page": "Close Account"},
         {"userId": None, "ts": at("2024-03-01"), "page": "Close Account"},
@@ -43,6 +43,7 @@ def test_quarantine_keeps_the_bytes_and_the_first_reason(spark, tmp_path):
     rejects += [(b'{"TS":1,"a":{"ts":1}}', "missing_ts"), (b'{"ts":null}', "missing_ts")]
     rejects += [(b'{"ts":%s}' % ts, "bad_ts") for ts in (b'"1"', b'"null"', b"1.0", b"-1", b"{}")]
     sent = messages(spark, [value for value, _ in rejects] + [{"ts": 0, "userId": "odd"}])
+    quarantine(lambda topic: sent.limit(3), str(tmp_path))
     stored = quarantine(lambda topic: sent, str(tmp_path)).read()
     found = rows_of(stored.where("topic = 'auth_events'"), "msg_offset", "value", "reason")
     assert [row[1:] for row in found] == rejects

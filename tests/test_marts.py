@@ -15,7 +15,8 @@ from tests.support import at, core, march, plan_of, rows_of, staged
 
 def test_play_qualifies_strictly_above_three_tenths(spark):
     durations = [(30, 100), (31, 100), (150, 100), (10, 0), (None, 100), (10, None), (3, 10)]
-    listens = core(spark, LISTENS, [{"listen_duration": a, "song_duration": b} for a, b in durations])
+    plays = [{"listen_duration": heard, "song_duration": length} for heard, length in durations]
+    listens = core(spark, LISTENS, plays)
     assert rows_of(qualified_plays(listens), "listen_duration") == [(31,), (150,)]
     assert rows_of(qualified_plays(listens, ratio=1), "listen_duration") == [(150,)]
     assert rows_of(views.top_songs(listens), "streams") == [(2,)]

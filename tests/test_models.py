@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playlytics.expected_sql import has_expected_sql
 from playlytics.functions import utc
 from playlytics.models import churn, forecast, queries, recommendations, segments, skips
-from playlytics.models.factors import Vectors, best_matches
 from playlytics.models.queries import CORE_CUTOFF, STAGE_CUTOFF
+from playlytics.operators.best_matches import best_matches
 from playlytics.reports import QUERIES
 from playlytics.sources.dataset import Dataset
 from playlytics.sources.literals import literal_rows
@@ -40,23 +40,23 @@ def test_no_events_give_no_rows(spark, empty, name):
     assert rows_of(QUERIES[name](spark, empty)) == []
 
 
-@pytest.mark.parametrize("tile_size", [7, 1000])
-def test_best_matches_equal_a_full_ranking(spark, tile_size):
+@pytest.mark.parametrize(("leaders", "tile_size"), [(None, 7), (8, 5), (1000, 1000)])
+def test_best_matches_equal_a_full_ranking(spark, leaders, tile_size):
     chance = np.random.default_rng(0)
     left, right = chance.normal(size=(12, 4)), chance.normal(size=(20, 4))
+    right *= chance.pareto(2, size=(20, 1))
     is_excluded = chance.random((12, 20)) < np.linspace(0, 1, 12)[:, None]
     expected = [
         (row, position, column)
-        for row, scores in enumerate(left @ right.T)
-        for position, column in enumerate((c for c in (-scores).argsort() if not is_excluded[row, c]), 1)
-        if position <= 3
+        for row, ranking in enumerate((-left @ right.T).argsort(axis=1))
+        for position, column in enumerate(ranking[~is_excluded[row, ranking]][:3], start=1)
     ]
     rows, columns = (
-        Vectors(literal_rows(spark, enumerate(m.tolist()), "id int, features array<float>"), len(m))
-        for m in (left, right)
+        literal_rows(spark, enumerate(vectors.tolist()), "id int, features array<float>")
+        for vectors in (left, right)
     )
     excluded = literal_rows(spark, np.argwhere(is_excluded).tolist(), "row int, column int")
-    found = best_matches(rows, columns, excluded, 3, tile_size)
+    found = best_matches(rows, columns, excluded, 3, leaders, tile_size)
     assert rows_of(found, "row", "position", "column") == expected
 
 
@@ -107,8 +107,10 @@ def test_similar_songs_foresee_pairings_that_training_never_saw(spark, large):
     assert np.mean((first * second).sum(axis=1) > (first * shuffled).sum(axis=1)) >= 0.6
 
     matrix = np.array(list(vector.values()))
-    nearest = recommendations.similar_songs(embeddings, n=1)
-    for artist, song, _, *other, similarity in rows_of(nearest)[::200]:
+    seeds = literal_rows(spark, list(vector)[::200], "artist string, song string")
+    nearest = rows_of(recommendations.similar_songs(embeddings, seeds, n=1))
+    assert [row[:2] for row in nearest] == rows_of(seeds)
+    for artist, song, _, *other, similarity in nearest:
         assert similarity == pytest.approx(vector[artist, song] @ vector[tuple(other)], abs=1e-5)
         assert similarity == pytest.approx(np.sort(matrix @ vector[artist, song])[-2], abs=1e-5)
 
@@ -123,7 +125,7 @@ def test_churn_is_predicted_on_the_held_out_week(spark, large):
         GROUP BY userId HAVING recent > 0
     """
     result = queries.churn_prediction(spark, large)
-    assert rows_of(result, "userId", "recent_listens", "churned") == rows_of(run_sql(large, outcomes))
+    assert rows_of(result.drop("probability")) == rows_of(run_sql(large, outcomes))
     found = to_pandas(result)
     assert area_under_curve(found.churned, found.probability) >= 0.72
     assert found.probability.mean() == pytest.approx(found.churned.mean(), abs=0.05)
@@ -208,5 +210,5 @@ def test_forecast_beats_repeating_last_week(spark, large):
 def test_forecast_does_not_look_ahead(spark, hostile):
     listens = Dataset(spark, hostile).core(LISTENS)
     past = listens.where(F.col("event_ts") < utc.midnight(CORE_CUTOFF))
-    predictions = (forecast.forecast_hourly_streams(known, CORE_CUTOFF) for known in (listens, past))
+    predictions = (forecast.forecast_hourly_streams(seen, CORE_CUTOFF) for seen in (listens, past))
     assert_same_predictions(*predictions, "state_code", "hour_start", column="forecast")

@@ -38,7 +38,8 @@ def random_groups(sizes: list[int], items: int) -> list[set[int]]:
 def skewed_keys(spark, rows: int = 60_000):
     """A third of the rows under key 0, and one row under each other key."""
     row = F.col("id")
-    return spark.range(rows, numPartitions=8).withColumn("key", F.when(row % 3 > 0, row).otherwise(0))
+    key = F.when(row % 3 > 0, row).otherwise(0)
+    return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
 def test_only_keys_beyond_a_tasks_share_are_hot(spark):
@@ -100,7 +101,8 @@ def test_running_sums_carry_over_from_slice_to_slice(spark, kind):
     events = [(key, after(7 * i), value) for key in (1, 2) for i, value in enumerate(values)]
     rows = literal_rows(spark, events, "key int, ts timestamp, value int")
     summed = kind(["key"]).with_running_sum(rows, "total", F.col("value"), "ts")
-    assert [row[-1] for row in rows_of(summed, "key", "ts", "total")] == list(accumulate(values)) * 2
+    totals = [total for _, _, total in rows_of(summed, "key", "ts", "total")]
+    assert totals == list(accumulate(values)) * 2
 
 
 def test_spans_merge_when_they_overlap_or_pause_no_longer_than_allowed(spark):
@@ -144,7 +146,8 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark):
 
 
 def test_similar_sets_finds_pairs_right_at_the_threshold(spark):
-    sets = [set(range(start + shift, start + shift + 6)) for start in range(0, 4000, 20) for shift in (0, 2, 5)]
+    starts = [start + shift for start in range(0, 4000, 20) for shift in (0, 2, 5)]
+    sets = [set(range(start, start + 6)) for start in starts]
     elements = members_of(spark, [*sets, {-1}, {-1}]).toDF("set_id", "element")
     found = set(rows_of(similar_sets(elements.union(elements), 0.5, min_size=2)))
     assert found <= {(first, first + 1, 4, 0.5) for first in range(0, 600, 3)}

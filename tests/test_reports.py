@@ -80,9 +80,10 @@ def test_funnel_steps_are_strictly_ordered_and_end_after_a_week(spark):
 
 
 def test_first_listen_may_come_at_once_or_after_exactly_half_an_hour(spark):
-    attempts = [{"userId": 1, "success": True, "ts": at(t)} for t in ("10:09:59.999", "10:10", "10:40")]
+    times = ["10:09:59.999", "10:10", "10:40"]
+    attempts = staged(spark, AUTH, [{"userId": 1, "success": True, "ts": at(t)} for t in times])
     listens = [{"userId": 1, "ts": at("10:40"), "artist": artist} for artist in (None, "B", "A")]
-    found = logins.login_to_first_listen(staged(spark, AUTH, attempts), staged(spark, LISTENS, listens))
+    found = logins.login_to_first_listen(attempts, staged(spark, LISTENS, listens))
     assert rows_of(found, "wait_ms", "artist") == [(0, "A"), (1_800_000, "A"), (None, None)]
 
 
