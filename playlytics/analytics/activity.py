@@ -97,13 +97,13 @@ def peak_concurrent_listens(listens: DataFrame) -> DataFrame:
     end = F.timestamp_micros(F.unix_micros(start) + heard * utc.MICROS_PER_SECOND)
     instants = (
         listens.where(start.isNotNull() & (F.col("listen_duration") > 0))
-        .select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("ts", "change"))
+        .select(F.posexplode(F.array(start, end)).alias("is_end", "ts"))
         .groupBy("ts")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
+        .agg(F.sum(1 - F.col("is_end")).alias("started"), F.sum("is_end").alias("ended"))
     )
     return (
         SlicedTimelines(keys=[])
-        .with_running_sum(instants, "in_progress", F.col("change"), "ts")
+        .with_running_sum(instants, "in_progress", F.col("started") - F.col("ended"), "ts")
         .where(F.col("started") > 0)
         .groupBy(utc.hour_start("ts").alias("hour_start"))
         .agg(

@@ -117,6 +117,27 @@ def level_history(staged_views: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_movements(history: DataFrame) -> DataFrame:
+    """How each day changed the number of paying accounts, from their :func:`level_history`.
+
+    ``first_seen_paid`` counts accounts that were already paying when they first appeared, and
+    ``subscribers`` those whose latest known level is paid at the end of the day.
+    """
+    is_paid, is_first = F.col("level") == "paid", F.col("version") == 1
+    net_gain = F.col("first_seen_paid") + F.col("upgrades") - F.col("downgrades")
+    one_row_per_day = Window.orderBy("t_date")
+    return (
+        history.where(is_paid | ~is_first)
+        .groupBy(utc.date("valid_from").alias("t_date"))
+        .agg(
+            F.count_if(is_first).alias("first_seen_paid"),
+            F.count_if(is_paid & ~is_first).alias("upgrades"),
+            F.count_if(~is_paid).alias("downgrades"),
+        )
+        .withColumn("subscribers", F.sum(net_gain).over(one_row_per_day))
+    )
+
+
 def upgrade_funnel(staged_views: DataFrame) -> DataFrame:
     """Per day, the free accounts that first saw the plans, and how far they got within a week."""
     views = staged_views.where(present("userId", "ts"))

@@ -11,8 +11,9 @@ from playlytics.operators.itemsets import frequent_sets
 from playlytics.operators.pairs import both_ways, cooccurrences
 from playlytics.operators.plays import measured_plays, streams
 from playlytics.operators.ranking import top_n_per_group
-from playlytics.operators.sessions import session_artists
+from playlytics.operators.sessions import VIEW_ORDER, session_artists
 from playlytics.operators.skew import join_per_key
+from playlytics.operators.timelines import distinct_steps
 
 
 def song_catalog(staged_listens: DataFrame) -> DataFrame:
@@ -58,6 +59,19 @@ def song_skip_rates(listens: DataFrame) -> DataFrame:
     )
 
 
+def song_like_rates(staged_views: DataFrame) -> DataFrame:
+    """How often a play of each song is followed straight away by a like, which names no song."""
+    views = staged_views.where(present("sessionId", "ts", "page"))
+    likes = F.count_if(F.col("next.page") == "Like")
+    return (
+        distinct_steps(views, ["sessionId"], [*VIEW_ORDER, "artist", "song"])
+        .where((F.col("page") == "Play") & present("artist", "song"))
+        .groupBy("artist", "song")
+        .agg(F.count("*").alias("plays"), likes.alias("likes"))
+        .withColumn("like_rate", F.col("likes") / F.col("plays"))
+    )
+
+
 def artist_stream_shares(listens: DataFrame) -> DataFrame:
     """Each artist's share of a month's paid listening, under the two usual royalty models.
 

@@ -54,11 +54,16 @@ def login_to_first_listen(staged_logins: DataFrame, staged_listens: DataFrame) -
         "userId", "ts", period.alias("period"), "artist", "song", F.lit(True).alias("is_listen")
     )
     events = union_all([logins, listens]).where(present("userId", "ts"))
+    followed = apply_by_key(
+        events,
+        ["userId", "period"],
+        _logins_with_next_listen,
+        hot_job=lambda flood: _logins_with_next_listen(flood.distinct()),
+    )
     in_time = utc.seconds_between("ts", "listen.ts") <= FIRST_LISTEN_SECONDS
     wait_micros = F.unix_micros("listen.ts") - F.unix_micros("ts")
     return (
-        apply_by_key(events, ["userId", "period"], _logins_with_next_listen)
-        .groupBy("userId", "ts")
+        followed.groupBy("userId", "ts")
         .agg(F.min(F.when(in_time, F.col("listen"))).alias("listen"))
         .select(
             "userId",
@@ -109,8 +114,5 @@ def _logins_with_next_listen(events: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     listen = F.when(F.col("is_listen"), F.struct("ts", "artist", "song"))
-    return (
-        events.distinct()
-        .withColumn("listen", F.last(listen, ignorenulls=True).over(backwards))
-        .where(F.isnull("is_listen"))
-    )
+    followed = events.withColumn("listen", F.last(listen, ignorenulls=True).over(backwards))
+    return followed.where(F.isnull("is_listen"))

@@ -49,6 +49,11 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.song_skip_rates(Dataset(spark, data_dir).core(LISTENS))
 
 
+def song_like_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each song is liked right after it was played."""
+    return catalog.song_like_rates(Dataset(spark, data_dir).staged(PAGE_VIEWS))
+
+
 def artist_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's share of a month's paid listening, pooled and subscriber by subscriber."""
     return catalog.artist_stream_shares(Dataset(spark, data_dir).core(LISTENS))
@@ -85,6 +90,12 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(history, scratch_folder(spark, "level-history")).read()
 
 
+def subscriber_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upgrades, downgrades and the resulting number of paying accounts, day by day."""
+    history = audience.level_history(Dataset(spark, data_dir).staged(PAGE_VIEWS))
+    return audience.subscriber_movements(history)
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free accounts get from the plans page to an upgrade within a week."""
     return audience.upgrade_funnel(Dataset(spark, data_dir).staged(PAGE_VIEWS))

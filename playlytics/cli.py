@@ -5,6 +5,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from playlytics.marts.views import MART_DATABASE, publish_views
 from playlytics.plans.load import Loader, parse_day
 from playlytics.reports import QUERIES
 from playlytics.session import build_session
-from playlytics.sources.broker import KafkaBroker, MessageSource
+from playlytics.sources.broker import KafkaBroker, MessageSource, follow_json_lines
 from playlytics.sources.dataset import STAGE_FOLDER, WAREHOUSE_FOLDER, Dataset
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CORE_DATABASE, Warehouse
@@ -118,6 +119,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _source(spark: SparkSession, args: Arguments) -> MessageSource:
     if args.replay:
         return Dataset(spark, args.replay).replay
+    if args.json_lines:
+        return partial(follow_json_lines, spark, args.json_lines)
     return KafkaBroker(spark, args.brokers, args.starting_offsets, dict(args.option)).subscribe
 
 
@@ -158,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = stream.add_mutually_exclusive_group(required=True)
     origin.add_argument("--brokers", help="Kafka bootstrap servers, as HOST:PORT,...")
     origin.add_argument("--replay", metavar="DATASET", help="read archived messages instead")
+    origin.add_argument("--json-lines", metavar="FOLDER", help="read FOLDER/TOPIC/* instead")
     stream.add_argument("--starting-offsets", default="earliest", help="where to start at first")
     stream.add_argument(
         "--option",

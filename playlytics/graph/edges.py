@@ -5,10 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playlytics.operators.skew import fits_broadcast, shuffle_tasks
-from playlytics.session import checkpoint_measuring
+from playlytics.session import checkpoint
 
 _MIN_EDGES_PER_TASK = 50_000
 
@@ -20,11 +19,11 @@ def resident_edges(edges: DataFrame, end: str, node_count: int) -> Iterator[Data
     If the nodes are few enough to be broadcast, which bounds a hub's edges too, the edges are also
     cached, partitioned by that end, and a pass shuffles nothing.
     """
-    stored, measured = checkpoint_measuring(edges, edges=F.count("*"))
+    stored = checkpoint(edges)
     if not fits_broadcast(node_count):
         yield stored
         return
-    tasks = math.ceil((measured["edges"] + 1) / _MIN_EDGES_PER_TASK)
+    tasks = math.ceil((stored.count() + 1) / _MIN_EDGES_PER_TASK)
     cached = stored.repartition(min(tasks, shuffle_tasks(edges.sparkSession)), end).persist()
     try:
         cached.count()

@@ -36,8 +36,8 @@ def compact(
             max(1, sum(files.values())), F.col("_first_file") + F.pmod("_origin", "_files")
         )
     )
-    copy = ParquetFolder(spark, path, staged.schema, DAY_COLUMNS, rebalance=False)
-    copy.replace_partitions(arranged)
+    copy = ParquetFolder(spark, path, staged.schema, DAY_COLUMNS)
+    copy.replace_partitions(arranged, rebalance=False)
     return copy
 
 

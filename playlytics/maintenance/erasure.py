@@ -24,11 +24,9 @@ def erase_closed_accounts(stage: Stage) -> None:
     ``stage`` must be a copy, such as a compacted one, and not the folder that a stream writes to.
     """
     closed = _register_closed_accounts(stage)
-    # With a broadcast register the events never leave their task, and so need no rebalancing.
     is_small = fits_broadcast(closed.count())
-    closed = F.broadcast(closed) if is_small else closed
-    folders = [stage.folder(topic, rebalance=not is_small) for topic in TOPICS]
-    run_concurrently(stage.spark, lambda folder: _erase(folder, closed), folders)
+    folders = [stage.folder(topic) for topic in TOPICS]
+    run_concurrently(stage.spark, lambda folder: _erase(folder, closed, is_small), folders)
 
 
 def _register_closed_accounts(stage: Stage) -> DataFrame:
@@ -39,7 +37,8 @@ def _register_closed_accounts(stage: Stage) -> DataFrame:
     return register.read()
 
 
-def _erase(folder: ParquetFolder, closed: DataFrame) -> None:
+def _erase(folder: ParquetFolder, closed: DataFrame, broadcast: bool) -> None:
+    closed = F.broadcast(closed) if broadcast else closed
     events, is_closed = folder.read(), present("is_closed")
     affected_days = (
         events.join(closed.withColumn("is_closed", F.lit(True)), "userId", "left")
@@ -52,4 +51,6 @@ def _erase(folder: ParquetFolder, closed: DataFrame) -> None:
     if affected_days:
         affected = events.where(utc.staged_day_name().isin([day.name for day in affected_days]))
         kept = affected.join(closed, "userId", "left_anti")
-        folder.replace_partitions(kept, [day for day in affected_days if day.loses_all])
+        vacated = [day for day in affected_days if day.loses_all]
+        # With a broadcast register the events never leave the task that read their day.
+        folder.replace_partitions(kept, vacated, rebalance=not broadcast)

@@ -11,6 +11,8 @@ from playlytics.functions.events import STATE_CODE_PREFIX, STREAM_RATIO
 
 MART_DATABASE = "music_dm"
 
+TOP_ARTIST_DAYS = 10
+
 _QUALIFIED = f"try_divide(listen_duration, song_duration) > {STREAM_RATIO}D"
 
 VIEWS = {
@@ -32,7 +34,7 @@ VIEWS = {
         WHERE {_QUALIFIED}
         GROUP BY event_date, artist
         ORDER BY streams DESC, t_date NULLS LAST, artist NULLS LAST
-        LIMIT 10
+        LIMIT {{n}}
     """,
     "v_state_activeness": f"""
         SELECT event_date AS t_date, '{STATE_CODE_PREFIX}' || state AS state_code,
@@ -68,7 +70,8 @@ def publish_views(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         kind, names = "VIEW", {view: f"{database}.{view}" for view in VIEWS}
     for view, query in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {names[view]} AS {query.format(listens=listen_table)}")
+        definition = query.format(listens=listen_table, n=TOP_ARTIST_DAYS)
+        spark.sql(f"CREATE OR REPLACE {kind} {names[view]} AS {definition}")
     return names
 
 
@@ -82,9 +85,9 @@ def top_songs(listens: DataFrame) -> DataFrame:
     return _select("v_top_songs", listens)
 
 
-def top_artists(listens: DataFrame) -> DataFrame:
-    """The ten best days that any artist had, by streams; earlier days and names win ties."""
-    return _select("v_top_artists", listens)
+def top_artists(listens: DataFrame, n: int = TOP_ARTIST_DAYS) -> DataFrame:
+    """The ``n`` best days that any artist had, by streams; earlier days and names win ties."""
+    return _select("v_top_artists", listens, n=n)
 
 
 def state_activeness(listens: DataFrame) -> DataFrame:
@@ -97,5 +100,5 @@ def streams_by_hour(listens: DataFrame) -> DataFrame:
     return _select("v_streams_permutation", listens)
 
 
-def _select(view: str, listens: DataFrame) -> DataFrame:
-    return listens.sparkSession.sql(VIEWS[view], listens=listens)
+def _select(view: str, listens: DataFrame, **values: int) -> DataFrame:
+    return listens.sparkSession.sql(VIEWS[view], listens=listens, **values)

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.pairs import tiled_pairs
+from playlytics.operators.pairs import distinct_pairs
 from playlytics.operators.skew import shuffle_tasks
 from playlytics.session import checkpoint
 
@@ -47,7 +47,7 @@ def similar_sets(
     bands = F.sequence(F.lit(1), F.lit(bands_needed(threshold, band_hashes, miss_rate)))
     minima = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(band_hashes))
     # Ranges keep an ordinary set in one task, where its minima combine, and split a huge one.
-    buckets = (
+    buckets = checkpoint(
         elements.select("set_id", F.xxhash64("element").alias("digest"))
         .repartitionByRange(shuffle_tasks(elements.sparkSession), "set_id", "digest")
         .withColumn("band", F.explode(bands))
@@ -58,14 +58,13 @@ def similar_sets(
     )
     size_a, size_b, shared = F.col("item_a.size"), F.col("item_b.size"), F.col("shared")
     candidates = (
-        tiled_pairs(buckets)
+        distinct_pairs(buckets)
         .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
         .select(
             F.col("item_a.set_id").alias("set_a"),
             F.col("item_b.set_id").alias("set_b"),
             (size_a + size_b).alias("sizes"),
         )
-        .distinct()
     )
     return (
         candidates.join(elements.withColumnRenamed("set_id", "set_a"), "set_a")

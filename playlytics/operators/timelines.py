@@ -125,10 +125,13 @@ def along_timelines(
 
 def distinct_steps(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """The distinct values of ``keys`` and ``order``, each with the struct ``next`` that follows."""
-    return along_timelines(
+    # Sorting puts copies side by side, so ordinary keys need no aggregate to keep just the last.
+    is_last_copy = ~F.col("next").eqNullSafe(F.struct(*order))
+    return apply_by_key(
         rows.select(*keys, *order),
         keys,
-        lambda steps, timelines: timelines.with_next(steps.distinct(), order),
+        lambda ordinary: Timelines(keys).with_next(ordinary, order).where(is_last_copy),
+        lambda hot: SlicedTimelines(keys).with_next(hot.distinct(), order),
     )
 
 

@@ -71,8 +71,7 @@ class Loader:
         mark = table.high_water_mark()
         loaded = reload or should_load(day, mark, table.journal.unfinished_days())
         if loaded:
-            with table.journal.recording(day, day):
-                self._write(topic, day_slice(self.staged(topic), day))
+            self._write(topic, day_slice(self.staged(topic), day), [day])
         rows_added = table.read_day(day).count() if loaded else 0
         result = LoadResult(topic.name, day, mark, loaded, rows_added)
         log.info("%s", result)
@@ -105,8 +104,7 @@ class Loader:
             staged = staged.where(day >= min([mark, *unfinished]))
         days = [date for date in _rows_per_day(staged, day) if should_load(date, mark, unfinished)]
         if days:
-            with table.journal.recording(days[0], days[-1]):
-                self._write(topic, staged.where(day.isin(days)))
+            self._write(topic, staged.where(day.isin(days)), days)
         log.info("%s: caught up on %d days", topic.name, len(days))
         return days
 
@@ -125,16 +123,18 @@ class Loader:
         loaded_rows = _rows_per_day(loaded.where(partition.between(since, through)), partition)
         days = [date for date, rows in staged_rows.items() if rows > loaded_rows.get(date, 0)]
         if days:
-            self._write(topic, staged.where(day.isin(days)))
+            self._write(topic, staged.where(day.isin(days)), days)
         log.info("%s: reloaded %d days", topic.name, len(days))
         return days
 
-    def _write(self, topic: Topic, staged: DataFrame) -> None:
+    def _write(self, topic: Topic, staged: DataFrame, days: Sequence[dt.date]) -> None:
         if self.warehouse.all_fields:
             rows = with_surrogate_key(to_core_layout(staged, topic))
         else:
             rows = conform(staged, topic)
-        self.warehouse.table(topic).write_days(rows)
+        table = self.warehouse.table(topic)
+        with table.journal.recording(days):
+            table.write_days(rows, days)
 
 
 def backlog(staged: DataFrame, core: DataFrame, topic: Topic) -> DataFrame:

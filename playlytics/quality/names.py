@@ -38,15 +38,17 @@ def username_collisions(staged_listens: DataFrame) -> DataFrame:
         .groupBy("username", "userId", "date")
         .count()
     )
-    names = account_days.groupBy("username").agg(
-        F.count_distinct("userId").alias("accounts"),
-        F.min("userId").alias("first_user_id"),
-        F.sum("count").alias("listens"),
+    # A name gets one row per account, where the date is null, and one per date.
+    accounts_and_days = account_days.groupingSets(
+        [["username", "userId"], ["username", "date"]], "username", "userId", "date"
+    ).agg(F.sum("count").alias("listens"), F.count("*").alias("account_days"))
+    return (
+        accounts_and_days.groupBy("username")
+        .agg(
+            F.count("userId").alias("accounts"),
+            F.min("userId").alias("first_user_id"),
+            F.sum(F.when(present("userId"), F.col("listens"))).alias("listens"),
+            F.count_if(present("date") & (F.col("account_days") > 1)).alias("shared_days"),
+        )
+        .where(F.col("accounts") > 1)
     )
-    shared_days = (
-        account_days.groupBy("username", "date")
-        .agg((present("date") & (F.count("*") > 1)).alias("is_shared"))
-        .groupBy("username")
-        .agg(F.count_if("is_shared").alias("shared_days"))
-    )
-    return names.where(F.col("accounts") > 1).join(shared_days, "username")

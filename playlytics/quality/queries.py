@@ -25,6 +25,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_topics(lambda topic: messages.late_arrivals(data.messages(topic), topic))
 
 
+def topic_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each topic delivers more than once, and how long after the first time."""
+    data = Dataset(spark, data_dir)
+    return across_topics(lambda topic: messages.redeliveries(data.messages(topic)))
+
+
 def stage_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and empty values per topic, staged day and field."""
     data = Dataset(spark, data_dir)

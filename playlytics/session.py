@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playlytics.sources.files import Location
 
@@ -59,10 +59,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate the aggregates ``metrics`` over them in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    """Checkpoint ``rows``, and evaluate the aggregates ``metrics`` over what was stored."""
+    stored = checkpoint(rows)
+    measured = stored.agg(*(metric.alias(name) for name, metric in metrics.items()))
+    return stored, measured.first().asDict()
 
 
 def run_concurrently(

@@ -56,3 +56,15 @@ def replay_messages(spark: SparkSession, path: str, **options: str | int) -> Dat
     batch.
     """
     return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+
+
+def follow_json_lines(spark: SparkSession, root: str, topic: Topic) -> DataFrame:
+    """Stream the files that producers drop in ``root/TOPIC``, with one message on each line.
+
+    A message has no offset, and counts as having arrived when its file was written.
+    """
+    return spark.readStream.text(f"{root}/{topic.name}").select(
+        F.lit(None).cast("long").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("broker_ts"),
+        F.col("value").cast("binary"),
+    )

@@ -19,22 +19,16 @@ class ParquetFolder:
     """A table stored as a folder of Parquet files. One writer at a time is assumed.
 
     Rows are rebalanced on their way in, which gathers a small partition in one file and spreads a
-    large one over many tasks. A caller that arranges the rows itself turns ``rebalance`` off.
+    large one over many tasks.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        rebalance: bool = True,
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._rebalance = rebalance
 
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet.
@@ -55,12 +49,17 @@ class ParquetFolder:
         """Add ``rows`` to those stored."""
         self._write(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, vacated: Iterable[Partition] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, vacated: Iterable[Partition] = (), rebalance: bool = True
+    ) -> None:
         """Replace each partition in which ``rows`` has a row, and leave the others as they are.
 
-        Rows cannot show that a partition has lost its last one. Those in ``vacated`` end up empty.
+        Args:
+            rows: The whole new content of their partitions.
+            vacated: Partitions that have lost their last row, and so end up empty.
+            rebalance: Turn it off to save the shuffle if each task holds few partitions anyway.
         """
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", rebalance, partitionOverwriteMode="dynamic")
         for partition in vacated:
             nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
             nothing.write.mode("overwrite").parquet(self._locate(partition).path)
@@ -71,10 +70,10 @@ class ParquetFolder:
         stored = self.spark.read.schema(self.schema).options(**options).parquet(folder.path)
         return stored.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True, **options: str) -> None:
         self._refuse_foreign_content()
         rows = rows.select(*self.schema.names)
-        if self._rebalance:
+        if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode(mode).options(**options).partitionBy(*self.partition_by)
         writer.parquet(self.location.path)

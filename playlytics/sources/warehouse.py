@@ -2,8 +2,7 @@
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from playlytics.functions import utc
 from playlytics.session import scratch_folder
 from playlytics.sources.files import Location
 from playlytics.sources.folders import NULL_PARTITION, ParquetFolder
+from playlytics.sources.journal import LoadJournal
 from playlytics.sources.literals import no_rows
 from playlytics.topics import EVENT_DATE, Topic
 
@@ -25,35 +25,6 @@ def high_water_mark(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.agg(utc.date(F.max(time_column)).alias("max_date"))
 
 
-class LoadJournal:
-    """Marker files that tell a finished load from one that was cut off.
-
-    A Parquet commit moves day folders into place one by one. After a crash the table can look as
-    if it had reached a day that is incomplete, or whose predecessors are missing.
-    """
-
-    def __init__(self, folder: Location):
-        self._folder = folder
-
-    @contextmanager
-    def recording(self, first: dt.date, last: dt.date) -> Iterator[None]:
-        """Count the days from ``first`` to ``last`` as unfinished until the block has succeeded."""
-        entry = f"{len(self._folder.names()):09d}_{first}_{last}"
-        (self._folder / f"{entry}_begun").touch()
-        yield
-        (self._folder / f"{entry}_finished").touch()
-
-    def unfinished_days(self) -> set[dt.date]:
-        """The days whose latest load began but did not finish."""
-        unfinished: set[dt.date] = set()
-        for name in self._folder.names():
-            _, first, last, event = name.split("_")
-            ordinals = range(_ordinal(first), _ordinal(last) + 1)
-            days = set(map(dt.date.fromordinal, ordinals))
-            unfinished = unfinished | days if event == "begun" else unfinished - days
-        return unfinished
-
-
 class CoreTable:
     """The warehouse table of one topic. SQL reads it under :attr:`name`."""
 
@@ -93,9 +64,9 @@ class CoreTable:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.register()
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Store whole days. Writing a day again replaces it, so a retry cannot double it."""
-        self._folder.replace_partitions(rows)
+    def write_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
+        """Store all ``rows`` of ``days``. A day written again is replaced, and never doubled."""
+        self._folder.replace_partitions(rows, rebalance=len(days) > 1)
         self.register()
 
     def register(self) -> None:
@@ -160,7 +131,3 @@ def _all_fields(topic: Topic) -> list[StructField]:
         for column in topic.event_schema
     ]
     return [*renamed, StructField("sk", StringType())]
-
-
-def _ordinal(iso_date: str) -> int:
-    return dt.date.fromisoformat(iso_date).toordinal()

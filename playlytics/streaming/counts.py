@@ -13,7 +13,6 @@ from playlytics.functions.nulls import present
 from playlytics.operators.conform import LISTEN_ORDER, SESSION_DAY, with_durations
 from playlytics.operators.ranking import top_n_per_group
 from playlytics.operators.skew import join_per_key
-from playlytics.sources.folders import ParquetFolder
 from playlytics.streaming.events import ALLOWED_CLOCK_LEAD_SECONDS, timed_events
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
@@ -25,6 +24,8 @@ CHART_WINDOW = "1 hour"
 CHART_STEP = "15 minutes"
 CHART_SIZE = 5
 
+_LEDGER_SHELVES = 32
+
 
 def start_daily_users(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the exact number of distinct listeners per day, gender and account type."""
@@ -120,6 +121,11 @@ class _Charts(LiveTable):
         return top_n_per_group(unchanged.unionByName(changes), ["window_start"], order, CHART_SIZE)
 
 
+class _Ledger(LiveTable):
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes)
+
+
 class _ArtistStreams(_Totals):
     """A listen can cut short the one before it, however long ago that one arrived.
 
@@ -131,10 +137,12 @@ class _ArtistStreams(_Totals):
         spark, key = listens.sparkSession, "t_date date, artist string"
         super().__init__(spark, root, key, ["listens", "streams"], F.col("t_date"))
         ledger_schema = StructType(list(listens.schema)).add("batch", "long")
-        self._ledger = ParquetFolder(spark, f"{root}/ledger", ledger_schema, [EVENT_DATE, "batch"])
+        # Batches take turns at a day's shelves, which bounds both its files and what is rewritten.
+        shelves = {EVENT_DATE: F.col(EVENT_DATE), "shelf": F.col("batch") % _LEDGER_SHELVES}
+        self._ledger = _Ledger(spark, f"{root}/ledger", ledger_schema, shelves)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self._ledger.replace_partitions(batch.withColumn("batch", F.lit(batch_id)))
+        self._ledger.apply(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         ledger = self._ledger.read()
         new = ledger.where(F.col("batch") == batch_id)
         entries = new.withColumn("sign", F.lit(1))

@@ -1,6 +1,9 @@
 """Plain Parquet tables that a stream appends to or revises, batch by batch and exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +16,18 @@ from playlytics.streaming.runner import LiveJob, Pace, append_parquet, for_each_
 from playlytics.topics import DAY_COLUMNS
 
 
-class LiveTable:
+class LiveTable(ABC):
     """Readers find the current rows in ``root/data``. A batch rewrites only what it touches.
 
     The revised partitions are first written aside, to ``root/pending``, and only then published.
     If the stream stops in between, the replayed batch publishes the same rows again rather than
     merging itself into a table that already holds part of it.
 
-    A subclass defines :meth:`merge`.
-
     Args:
         spark: The session that reads and writes.
         root: A folder of the table's own, which also holds the stream's checkpoint.
         schema: The columns that readers get.
-        partitions: The partition columns, as expressions over those columns.
+        partitions: The partition columns, as expressions over those columns that are never null.
     """
 
     vacates_partitions = False
@@ -44,9 +45,9 @@ class LiveTable:
         self._pending = ParquetFolder(spark, f"{root}/pending", stored_schema)
         self._seeded = self._data.location / "_seeded"
 
+    @abstractmethod
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The new rows of the touched partitions, given their ``stored`` rows."""
-        raise NotImplementedError
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What a batch contributes to :meth:`merge`; by default the batch itself."""
@@ -57,9 +58,9 @@ class LiveTable:
 
         By default these are the partitions that the changed rows themselves belong to.
         """
-        ((name, expression),) = self._partitions.items()
-        touched = changes.select(expression).distinct().collect()
-        return F.col(name).isin([value for (value,) in touched])
+        touched = changes.agg(*map(F.collect_set, self._partitions.values())).first()
+        conditions = (F.col(name).isin(values) for name, values in zip(self._partitions, touched))
+        return reduce(and_, conditions)
 
     def read(self) -> DataFrame:
         """The current rows."""

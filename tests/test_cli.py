@@ -19,7 +19,7 @@ def run(spark, tmp_path):
         (["load", "listen_events"], "required: day"),
         (["load", "songs", "01.03.2024"], "unknown topic"),
         (["load", "listen_events", "2024-03-01"], "dd.mm.yyyy"),
-        (["ingest"], "--brokers --replay is required"),
+        (["ingest"], "--brokers --replay --json-lines is required"),
         (["query", "nothing"], "invalid choice"),
     ],
 )
@@ -66,3 +66,13 @@ def test_live_table_is_plain_parquet(spark, run, usual, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "live/daily_users/data"))
     expected = run_sql(usual, "SELECT * FROM stream_daily_users")
     assert rows_of(stored, *expected.column_names) == rows_of(expected)
+
+
+def test_json_lines_stand_in_for_the_broker(spark, run, tmp_path):
+    folder = tmp_path / "lines" / PAGE_VIEWS.name
+    folder.mkdir(parents=True)
+    # The cut-off second line is made up for the test.
+    (folder / "events.json").write_text('{"ts": 0, "page": "Home"}\n{"ts": 0, "pa\n')
+    run("ingest", "--json-lines", folder.parent, "--drain", "--topic", PAGE_VIEWS.name)
+    staged = Stage(spark, str(tmp_path / "stage")).read(PAGE_VIEWS)
+    assert rows_of(staged, "page", "year") == [("Home", 1970), (None, None)]

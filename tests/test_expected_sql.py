@@ -4,14 +4,26 @@ import pytest
 
 from playlytics.expected_sql import has_expected_sql
 from playlytics.reports import QUERIES
+from playlytics.session import run_concurrently
 from tests.support import assert_same, plan_of, run_sql
 
 
-@pytest.mark.parametrize("dataset", ["usual", "hostile", "empty"])
+@pytest.fixture(scope="module")
+def sessions(spark, usual, hostile, empty):
+    """For each dataset a session with views of its own, so that all can be checked at once."""
+    return {data_dir: spark.newSession() for data_dir in (usual, hostile, empty)}
+
+
 @pytest.mark.parametrize("name", list(filter(has_expected_sql, QUERIES)))
-def test_query_equals_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    result = QUERIES[name](spark, data_dir)
-    assert_same(result, run_sql(data_dir, f"SELECT * FROM {name}"))
-    assert "CartesianProduct" not in plan_of(result)
-    assert "BroadcastNestedLoopJoin" not in plan_of(result)
+def test_query_equals_its_sql_on_usual_hostile_and_empty_data(spark, sessions, name):
+    def check(data_dir: str) -> None:
+        try:
+            result = QUERIES[name](sessions[data_dir], data_dir)
+            assert_same(result, run_sql(data_dir, f"SELECT * FROM {name}"))
+            assert "CartesianProduct" not in plan_of(result)
+            assert "BroadcastNestedLoopJoin" not in plan_of(result)
+        except Exception as failure:
+            failure.add_note(f"on the dataset {data_dir}")
+            raise
+
+    run_concurrently(spark, check, sessions)

@@ -39,9 +39,9 @@ def crash_after_writing(monkeypatch, part):
     """Make the next write store only ``part(rows)`` and then fail."""
     write_days = CoreTable.write_days
 
-    def interrupted(table, rows):
+    def interrupted(table, rows, days):
         monkeypatch.undo()
-        write_days(table, part(rows))
+        write_days(table, part(rows), days)
         raise OSError("lost the cluster")
 
     monkeypatch.setattr(CoreTable, "write_days", interrupted)

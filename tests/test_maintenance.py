@@ -107,10 +107,10 @@ def test_erasure_rewrites_only_the_days_of_closed_accounts(stage_with_a_closed_a
 def test_erasure_resumes_after_the_closing_view_is_gone(stage_with_a_closed_account, monkeypatch):
     stage, replace_partitions = stage_with_a_closed_account, ParquetFolder.replace_partitions
 
-    def only_page_views(folder, *arguments):
+    def only_page_views(folder, *arguments, **options):
         if folder.location.path != stage.data_path(PAGE_VIEWS):
             raise OSError("lost the cluster")
-        replace_partitions(folder, *arguments)
+        replace_partitions(folder, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
         patch.setattr(ParquetFolder, "replace_partitions", only_page_views)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.itemsets import frequent_sets
 from playlytics.operators.numbering import with_dense_id
-from playlytics.operators.pairs import cooccurrences, tiled_pairs
+from playlytics.operators.pairs import cooccurrences, distinct_pairs
 from playlytics.operators.ranking import top_n_per_group
 from playlytics.operators.runs import merge_into_runs
 from playlytics.operators.similar_sets import similar_sets
@@ -121,7 +121,7 @@ def test_pair_counts_are_exact_whatever_counts_as_oversized(spark, tile_size):
     groups = random_groups([60, 25, 25, 12, 8, *[1, 2, 3, 5] * 15], items=60)
     expected = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     members = members_of(spark, groups)
-    assert Counter(rows_of(tiled_pairs(members, tile_size))) == expected
+    assert rows_of(distinct_pairs(members_of(spark, groups * 2), tile_size)) == sorted(expected)
     for least in (2, 3):
         frequent = sorted((*pair, shared) for pair, shared in expected.items() if shared >= least)
         assert rows_of(cooccurrences(members, least, tile_size)) == frequent
