@@ -19,6 +19,7 @@ from playlytics.reports import QUERIES
 from playlytics.session import build_session
 from playlytics.sources.broker import KafkaBroker, MessageSource, follow_json_lines
 from playlytics.sources.dataset import STAGE_FOLDER, WAREHOUSE_FOLDER, Dataset
+from playlytics.sources.files import Location
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CORE_DATABASE, Warehouse
 from playlytics.streaming.ingest import ingest
@@ -55,6 +56,9 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 def _create_tables(spark: SparkSession, args: Arguments) -> None:
     """Create the warehouse tables that are missing, or replace all three."""
+    root = Location(spark, args.root).uri
+    if args.replace_with and Location(spark, args.replace_with).uri == root:
+        raise SystemExit("the tables cannot be replaced with themselves")
     for topic in TOPICS:
         table = _warehouse(spark, args).table(topic)
         if args.replace_with:

@@ -1,6 +1,7 @@
 """The warehouse: one day-partitioned Parquet table per topic, registered in Spark's catalog."""
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -73,18 +74,29 @@ class CoreTable:
         """Make the table and all its days known to the catalog, creating it if it is missing."""
         if not self._folder.location.exists():
             self._folder.overwrite(no_rows(self._spark, self._folder.schema))
-        self._warehouse.create_database()
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._folder.schema.toDDL()}) "
-            f"USING parquet PARTITIONED BY ({EVENT_DATE}) LOCATION {{location}}",
-            location=self._folder.location.uri,
-        )
+        if not self._is_registered():
+            self._warehouse.create_database()
+            self._spark.sql(
+                f"CREATE TABLE {self.name} ({self._folder.schema.toDDL()}) "
+                f"USING parquet PARTITIONED BY ({EVENT_DATE}) LOCATION {{location}}",
+                location=self._folder.location.uri,
+            )
         # Naming the day folders spares the catalog a search through all files in them.
         days = [f"'{day}'" if day else "NULL" for day in self._partitions()]
         if days:
             partitions = " ".join(f"PARTITION ({EVENT_DATE} = {day})" for day in days)
             self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
+    def _is_registered(self) -> bool:
+        """Whether the catalog knows the table. Its name must not be taken by another one."""
+        if not self._spark.catalog.tableExists(self.name):
+            return False
+        (details,) = self._spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        registered = Location(self._spark, json.loads(details)["location"])
+        if registered.uri != self._folder.location.uri:
+            raise ValueError(f"{self.name} is the table at {registered.uri}; use another database")
+        return True
+
     def _partitions(self) -> Iterator[dt.date | None]:
         for name in self._folder.location.names():
             column, _, value = name.partition("=")

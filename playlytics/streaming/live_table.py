@@ -25,7 +25,8 @@ class LiveTable(ABC):
 
     Args:
         spark: The session that reads and writes.
-        root: A folder of the table's own, which also holds the stream's checkpoint.
+        root: A folder of the table's own, which also holds the stream's checkpoint. The two belong
+            together: to start over, take a new folder.
         schema: The columns that readers get.
         partitions: The partition columns, as expressions over those columns that are never null.
     """

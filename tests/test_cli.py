@@ -44,6 +44,8 @@ def test_commands_take_messages_to_the_marts(spark, run, usual, tmp_path, capsys
 
     run("query", "high_water_marks")
     assert "|auth_events     |2024-03-31|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="with themselves"):
+        run("create-tables", "--replace-with", tmp_path)
     run("create-tables", "--replace")
     assert spark.table("music_dm.v_top_songs").isEmpty()
 

@@ -147,6 +147,12 @@ def test_replacing_a_table_discards_its_days(spark, warehouse):
     assert spark.table(table.name).drop(EVENT_DATE).schema == AUTH.core_schema
 
 
+def test_two_warehouses_cannot_share_a_database(spark, warehouse, tmp_path):
+    warehouse.table(AUTH).register()
+    with pytest.raises(ValueError, match="use another database"):
+        Warehouse(spark, str(tmp_path), warehouse.database).table(AUTH).register()
+
+
 def test_day_slice_reads_only_its_folder(spark, tmp_path):
     stage = Stage(spark, str(tmp_path))
     stage.folder(AUTH).overwrite(staged(spark, AUTH, on_days(1, 2)))
