@@ -14,7 +14,7 @@ from playlytics.topics import EVENT_DATE
 ACTIVITY_SPANS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 """The calendar days over which each count of active users looks back."""
 
-FUNNEL_SECONDS = utc.WEEK
+FUNNEL_DAYS = 7
 
 
 def rolling_active_users(listens: DataFrame) -> DataFrame:
@@ -167,9 +167,12 @@ def _periods(views: DataFrame, accounts: Timelines) -> DataFrame:
 
 def _next_funnel_step(accounts: DataFrame, views: DataFrame) -> DataFrame:
     """The ``accounts`` with one of ``views`` after their last step and within the time allowed."""
-    in_time = utc.seconds_between("entered_ts", "ts") <= FUNNEL_SECONDS
+    in_time = utc.seconds_between("entered_ts", "ts") <= FUNNEL_DAYS * utc.DAY
+    # Joining day by day spreads a busy account's views, and drops those outside its week early.
+    first_day = utc.slot("entered_ts", utc.DAY)
+    days = accounts.withColumn("slot", F.explode(F.sequence(first_day, first_day + FUNNEL_DAYS)))
     return (
-        join_per_key(views, accounts, ["userId"])
+        join_per_key(views.withColumn("slot", utc.slot("ts", utc.DAY)), days, ["userId", "slot"])
         .where((F.col("ts") > F.col("reached_ts")) & in_time)
         .groupBy("userId", "entered_ts")
         .agg(F.min("ts").alias("reached_ts"))

@@ -13,9 +13,9 @@ from playlytics.topics import Topic
 
 def validate(messages: Callable[[Topic], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Split the ``messages`` of all topics into the passed and the rejected; each is in one."""
-    judged = across_topics(lambda topic: with_rejection_reason(messages(topic), topic))
+    checked = across_topics(lambda topic: with_rejection_reason(messages(topic), topic))
     passes = F.isnull("reason")
-    return judged.where(passes).drop("reason"), judged.where(~passes)
+    return checked.where(passes).drop("reason"), checked.where(~passes)
 
 
 def quarantine(messages: Callable[[Topic], DataFrame], path: str) -> ParquetFolder:

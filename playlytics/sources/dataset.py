@@ -35,6 +35,8 @@ class Dataset:
 
     def replay(self, topic: Topic) -> DataFrame:
         """The archived raw messages of ``topic`` as a stream, in batches sized to the cluster."""
+        if not self._exists(self._snapshot("topic", topic)):
+            raise FileNotFoundError(self._snapshot("topic", topic))
         # The file source refuses the path of a single file, but takes a glob that matches one.
         glob = f"{self.folder}/{{topic_{topic.short_name}.parquet}}"
         batch_bytes = _REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism

@@ -96,6 +96,8 @@ class _Visits(LiveTable):
 
 
 class _Profiles(LiveTable):
+    """A view is a profile of its own, so inserts and updates are one and the same aggregate."""
+
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _merge_profiles(stored.unionByName(changes))
 

@@ -53,8 +53,8 @@ def start_daily_users(messages: DataFrame, root: str, pace: Pace = Pace()) -> Li
 def start_hourly_state_listens(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the number of listens, and of paid ones, per hour and state.
 
-    Lateness is judged against each message's own broker time, so the counts do not depend on how
-    the stream was batched.
+    Lateness is measured against each message's own broker time, so the counts do not depend on
+    how the stream was batched.
     """
     delay = utc.seconds_between("ts", "broker_ts")
     on_time = (
@@ -122,6 +122,8 @@ class _Charts(LiveTable):
 
 
 class _Ledger(LiveTable):
+    """Every row of every batch."""
+
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.unionByName(changes)
 

@@ -74,5 +74,7 @@ def start_login_listens(
 
 
 class _Alerts(LiveTable):
+    """A revised alert replaces the stored one."""
+
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, ["sessionId", "window_start"], "left_anti").unionByName(changes)

@@ -46,7 +46,7 @@ def usual(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large(data_root: Path) -> str:
-    """A dataset with enough accounts to judge a model by."""
+    """A dataset with enough accounts to score a model on."""
     return str(data_root / "sf0.1")
 
 

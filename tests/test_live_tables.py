@@ -113,6 +113,17 @@ def test_late_view_joins_two_visits_across_midnight(inbox, root):
     ]
 
 
+def test_batch_does_not_read_visits_out_of_its_reach(inbox, root):
+    inbox.deliver({"userId": 1, "ts": millis("10:00")})
+    accounts.start_user_visits(inbox.stream(), root, DRAIN).result()
+    (first_day,) = Path(root).glob("data/*/*/*.parquet")
+    # Garbage made up for the test: reading this file would fail.
+    first_day.write_bytes(b"not parquet")
+    inbox.deliver({"userId": 1, "ts": 0}, {"userId": 1, "ts": millis("2024-03-02 00:31")})
+    stored = accounts.start_user_visits(inbox.stream(), root, DRAIN).result()
+    assert len(stored.inputFiles()) == 3
+
+
 def test_older_view_does_not_overwrite_the_profile(spark, inbox, root):
     history = staged(spark, PAGE_VIEWS, [{"userId": 1, "ts": at("11:00"), "level": "paid"}])
     inbox.deliver({"userId": 1, "ts": millis("10:00"), "level": "free", "city": "Oslo"})

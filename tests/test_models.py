@@ -1,4 +1,4 @@
-"""The models are judged on held-out weeks, and must not learn from them."""
+"""The models are scored on held-out weeks, and must not learn from them."""
 
 import datetime as dt
 from collections import Counter, defaultdict
