@@ -5,11 +5,11 @@ See Broder, "On the resemblance and containment of documents" (1997).
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.pairs import distinct_pairs
-from playlytics.operators.skew import shuffle_tasks
+from playlytics.operators.skew import join_per_key, shuffle_tasks
 from playlytics.session import checkpoint
 
 
@@ -33,7 +33,8 @@ def similar_sets(
     with a chance of ``miss_rate``, a more similar one far more rarely.
 
     Args:
-        elements: Non-null rows of a ``set_id`` and an ``element``; repeats do not matter.
+        elements: Non-null rows of a ``set_id`` and an ``element``; repeats do not matter. Elements
+            are told apart by a 64-bit hash.
         threshold: The least similarity, above 0.
         min_size: Smaller sets are ignored.
         band_hashes: Hashes that must all agree to make two sets a candidate. More of them mean
@@ -43,34 +44,56 @@ def similar_sets(
     Returns:
         ``set_a``, the greater ``set_b``, the number of ``shared`` elements and the ``similarity``.
     """
-    elements = checkpoint(elements.distinct())
-    bands = F.sequence(F.lit(1), F.lit(bands_needed(threshold, band_hashes, miss_rate)))
+    digest = F.xxhash64("element").alias("digest")
+    digests = checkpoint(elements.select("set_id", digest).distinct())
+    content = F.struct(F.count("*").alias("size"), F.bit_xor("digest").alias("fingerprint"))
+    sets = checkpoint(
+        digests.groupBy("set_id").agg(content.alias("content")).where(_size("content") >= min_size)
+    )
+    # Equal sets, such as those of a farm of bots, are searched and verified only once.
+    originals = sets.groupBy("content").agg(F.min("set_id").alias("set_id"))
+    contents = checkpoint(join_per_key(digests, originals, ["set_id"]).select("content", "digest"))
+    candidates = _candidates(contents, bands_needed(threshold, band_hashes, miss_rate), band_hashes)
+    near = (
+        _verified(candidates, contents, threshold)
+        .join(sets.toDF("one", "item_a"), "item_a")
+        .join(sets.toDF("other", "item_b"), "item_b")
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
+    )
+    copies = sets.select("content", F.struct("set_id", "content.size")).toDF("group", "item")
+    equal = distinct_pairs(copies).select("item_a.set_id", "item_b.*", F.lit(1.0))
+    return near.union(equal).toDF("set_a", "set_b", "shared", "similarity")
+
+
+def _size(content: str) -> Column:
+    return F.col(content)["size"]
+
+
+def _candidates(contents: DataFrame, bands: int, band_hashes: int) -> DataFrame:
+    """The pairs of contents whose smallest hashes all agree in at least one band."""
     minima = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(band_hashes))
     # Ranges keep an ordinary set in one task, where its minima combine, and split a huge one.
-    buckets = checkpoint(
-        elements.select("set_id", F.xxhash64("element").alias("digest"))
-        .repartitionByRange(shuffle_tasks(elements.sparkSession), "set_id", "digest")
-        .withColumn("band", F.explode(bands))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64(*minima).alias("group"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-        .select("group", F.struct("set_id", "size").alias("item"))
-    )
-    size_a, size_b, shared = F.col("item_a.size"), F.col("item_b.size"), F.col("shared")
-    candidates = (
-        distinct_pairs(buckets)
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-        .select(
-            F.col("item_a.set_id").alias("set_a"),
-            F.col("item_b.set_id").alias("set_b"),
-            (size_a + size_b).alias("sizes"),
-        )
+    buckets = (
+        contents.select("content.*", "digest")
+        .repartitionByRange(shuffle_tasks(contents.sparkSession), "fingerprint", "digest")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("size", "fingerprint", "band")
+        .agg(F.xxhash64(*minima).alias("group"))
+        .select("group", F.struct("size", "fingerprint").alias("item"))
     )
+    return distinct_pairs(checkpoint(buckets))
+
+
+def _verified(candidates: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach ``threshold``, with ``shared`` and ``similarity`` counted out."""
+    size_a, size_b, shared = _size("item_a"), _size("item_b"), F.col("shared")
+    # Contents sort by size, so item_a is the smaller set and the cheaper one to go through.
     return (
-        candidates.join(elements.withColumnRenamed("set_id", "set_a"), "set_a")
-        .join(elements.withColumnRenamed("set_id", "set_b"), ["set_b", "element"], "left_semi")
-        .groupBy("set_a", "set_b", "sizes")
+        candidates.where(size_a / size_b >= threshold)
+        .join(contents.toDF("item_a", "digest"), "item_a")
+        .join(contents.toDF("item_b", "digest"), ["item_b", "digest"], "left_semi")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared"))
-        .select("set_a", "set_b", shared, (shared / (F.col("sizes") - shared)).alias("similarity"))
+        .withColumn("similarity", shared / (size_a + size_b - shared))
         .where(F.col("similarity") >= threshold)
     )

@@ -154,6 +154,15 @@ def test_similar_sets_finds_pairs_right_at_the_threshold(spark):
     assert len(found) >= 0.96 * 200
 
 
+def test_copies_of_a_set_pair_up_with_each_other_and_with_its_neighbours(spark):
+    sets = [set(range(10)), set(range(9)), set(range(10))] * 150
+    found = similar_sets(members_of(spark, sets).toDF("set_id", "element"), 0.5)
+    assert rows_of(found) == [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+    ]
+
+
 def test_dense_ids_have_no_gaps(spark):
     numbered, count = with_dense_id(spark.range(900, numPartitions=9).where("id % 300 < 70"), "n")
     assert rows_of(numbered, "n") == [(number,) for number in range(count)]
