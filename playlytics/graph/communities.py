@@ -17,14 +17,14 @@ _REST_ONE_IN = 5
 
 
 def modularity_communities(
-    edges: DataFrame, max_passes: int = 30, tolerance: float = 0.005
+    edges: DataFrame, max_passes: int = 30, tolerance: float = 0.02
 ) -> DataFrame:
     """Divide a weighted graph into communities, each connected by its own edges.
 
     Args:
         edges: ``source``, ``target`` and a positive ``weight``, with each edge in both directions.
         max_passes: The most passes in which nodes may move.
-        tolerance: Stop once all moves that are still open would add less modularity than this.
+        tolerance: Stop once the open moves promise no more than this share of the best pass's gain.
 
     Returns:
         Each ``node``, its ``strength`` (the sum of its weights) and its ``community``, which is
@@ -47,10 +47,12 @@ def modularity_communities(
         F.xxhash64("name").alias("dice"),
     )
 
+    gains = []
     with resident_edges(links, "source", count) as links:
         for _ in range(max_passes):
             members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
-            if (moves["gain"] or 0) < tolerance:
+            gains.append(moves["gain"] or 0)
+            if gains[-1] <= tolerance * max(gains):
                 break
         # A node that moves away may have been all that held its old community together.
         pieces = checkpoint(connected_components(nodes, _inner_links(members, count, links)))

@@ -61,8 +61,10 @@ class CoreTable:
     def create_or_replace(self, history: DataFrame | None = None) -> None:
         """Start the table afresh, empty or with the warehouse rows ``history``."""
         rows = no_rows(self._spark, self._folder.schema) if history is None else history
+        was_registered = self._is_registered()
         self._folder.overwrite(rows.withColumn(EVENT_DATE, utc.date(self._time_column)))
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if was_registered:
+            self._spark.sql(f"DROP TABLE {self.name}")
         self.register()
 
     def write_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:

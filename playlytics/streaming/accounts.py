@@ -80,14 +80,15 @@ class _Visits(LiveTable):
     vacates_partitions = True
 
     def scope(self, changes: DataFrame) -> Column:
+        # Days are numbered, because the reach of a wrong clock can leave Python's calendar.
         reach = (
-            utc.date(F.timestamp_seconds(F.unix_seconds("started") + offset))
+            F.floor((F.unix_seconds("started") + offset) / utc.DAY)
             for offset in (-VISIT_IDLE_SECONDS, VISIT_IDLE_SECONDS)
         )
         days = changes.select(F.explode(F.array(*reach))).distinct().collect()
         return F.exists(
-            F.lit([day for (day,) in days]).cast("array<date>"),
-            lambda day: day.between(F.col("first_day"), F.col("last_day")),
+            F.lit([day for (day,) in days]).cast("array<int>"),
+            lambda day: day.between(F.unix_date("first_day"), F.unix_date("last_day")),
         )
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

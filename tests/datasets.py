@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from playlytics.functions.utc import LAST_MILLI
 from playlytics.topics import TOPICS
 
 TABLES = [f"{layer}_{topic.short_name}" for layer in ("topic", "stage", "core") for topic in TOPICS]
@@ -70,4 +71,8 @@ def _damaged_message(value: bytes | None, chance: random.Random) -> bytes | None
         event = json.loads(value)
     except (TypeError, ValueError):
         return value
-    return json.dumps(_damaged(event, chance)).encode() if isinstance(event, dict) else value
+    if not isinstance(event, dict):
+        return value
+    if chance.random() < 0.005:
+        event["ts"] = chance.choice([0, LAST_MILLI])
+    return json.dumps(_damaged(event, chance)).encode()
