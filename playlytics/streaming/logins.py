@@ -15,6 +15,8 @@ ALERT_FAILURES = 5
 
 LISTEN_WITHIN_SECONDS = 10 * utc.MINUTE
 
+_JOIN_PERIOD_SECONDS = 30 * utc.MINUTE
+
 
 def start_login_failure_alerts(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Store an alert once a session has failed to log in five times in a ten-minute window.
@@ -42,32 +44,40 @@ def start_login_failure_alerts(messages: DataFrame, root: str, pace: Pace = Pace
 
 
 def start_login_listens(
-    auth_messages: DataFrame, listen_messages: DataFrame, root: str, pace: Pace = Pace()
+    auth_messages: DataFrame,
+    listen_messages: DataFrame,
+    root: str,
+    pace: Pace = Pace(),
+    salts: int = 4,
 ) -> LiveJob:
     """Append each pair of a login and a listen of its session within the next ten minutes.
 
-    The ten-minute period is part of the join key, so even an endless session is spread over the
-    state partitions and each listen meets only the logins near it.
+    The half hour is part of the join key, so even an endless session is spread over the state
+    partitions and each listen meets only the logins near it. A flood of copies within one half hour
+    is spread over ``salts`` keys, to each of which the logins are sent. That number is fixed once
+    the job has a checkpoint.
     """
     session = ["userId", "sessionId"]
-    period = utc.slot("ts", LISTEN_WITHIN_SECONDS)
+    allowance = F.make_dt_interval(secs=F.lit(LISTEN_WITHIN_SECONDS))
+    period = utc.slot("ts", _JOIN_PERIOD_SECONDS)
+    last_period = utc.slot(F.col("ts") + allowance, _JOIN_PERIOD_SECONDS)
     logins = (
         timed_events(auth_messages, AUTH, [*session, "ts", "success"], pace.horizon)
         .where(present(*session) & F.col("success"))
-        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("period", F.explode(F.sequence(period, last_period)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .withColumnsRenamed({"msg_offset": "login_offset", "ts": "login_ts"})
     )
     listens = (
         timed_events(listen_messages, LISTENS, [*session, "ts", "artist", "song"], pace.horizon)
         .where(present(*session))
-        .withColumn("period", period)
+        .withColumns({"period": period, "salt": F.pmod(F.hash("msg_offset"), F.lit(salts))})
         .withColumnsRenamed({"msg_offset": "listen_offset", "ts": "listen_ts"})
     )
     login_ts = F.col("login_ts")
-    deadline = login_ts + F.make_dt_interval(secs=F.lit(LISTEN_WITHIN_SECONDS))
     pairs = (
-        logins.join(listens, [*session, "period"])
-        .where(F.col("listen_ts").between(login_ts, deadline))
+        logins.join(listens, [*session, "period", "salt"])
+        .where(F.col("listen_ts").between(login_ts, login_ts + allowance))
         .select("login_offset", "listen_offset", *session, login_ts, "listen_ts", "artist", "song")
     )
     return append_by_day(pairs, root, "listen_ts", pace)

@@ -13,13 +13,14 @@ DEFAULT_INTERVAL = "120 seconds"
 
 _POLL_SECONDS = 0.5
 
-# Unless the session says otherwise, state lives on disk, where it may outgrow the heap.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session names a state store, state lives in RocksDB, where it may outgrow the heap.
+_STATE_DEFAULTS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -88,11 +89,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    settings = {
-        name: value
-        for name, value in _STATE_STORE_DEFAULTS.items()
-        if spark.conf.get(name, None) is None
-    }
+    chosen = spark.conf.getAll
+    defaults = {} if _STATE_STORE in chosen else _STATE_DEFAULTS
+    settings = {name: value for name, value in defaults.items() if name not in chosen}
     if pace.partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(pace.partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -150,6 +150,16 @@ def test_alert_is_raised_at_the_fifth_distinct_failure_and_then_revised(inbox, r
     assert alerts_after(0) == [(6, at("10:04"), at("10:09"))]
 
 
+def test_late_login_finds_the_listens_of_its_next_ten_minutes(spark, inbox, root, tmp_path):
+    session, attempts = {"userId": 1, "sessionId": 1}, Inbox(spark, tmp_path / "attempts")
+    times = ["10:19:59.999", "10:20", "10:30", "10:30", "10:30:00.001"]
+    inbox.deliver(*(session | {"ts": millis(time)} for time in times))
+    attempts.deliver(session | {"ts": millis("10:20"), "success": False})
+    attempts.deliver(session | {"ts": millis("10:20"), "success": True})
+    pairs = logins.start_login_listens(attempts.stream(), inbox.stream(), root, DRAIN).result()
+    assert rows_of(pairs, "login_offset", "listen_offset") == [(1, 1), (1, 2), (1, 3)]
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
