@@ -1,8 +1,12 @@
 """The command line, from raw messages to reports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from playlytics.cli import main
+from playlytics.reports import QUERIES
 from playlytics.sources.stage import Stage
 from playlytics.topics import PAGE_VIEWS
 from tests.support import assert_same, rows_of, run_sql
@@ -78,3 +82,8 @@ def test_json_lines_stand_in_for_the_broker(spark, run, tmp_path):
     run("ingest", "--json-lines", folder.parent, "--drain", "--topic", PAGE_VIEWS.name)
     staged = Stage(spark, str(tmp_path / "stage")).read(PAGE_VIEWS)
     assert rows_of(staged, "page", "year") == [("Home", 1970), (None, None)]
+
+
+def test_every_query_is_listed_for_users():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)
