@@ -1,4 +1,4 @@
-"""The command line. Each command is one Spark job, ready for ``spark-submit`` and any scheduler."""
+"""The command line. Each command is one Spark job, ready for spark-submit and any scheduler."""
 
 import argparse
 import datetime as dt
@@ -155,37 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlytics", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     day, topic = _checked(parse_day), _checked(topic_named)
-
-    place = argparse.ArgumentParser(add_help=False)
-    place.add_argument("--root", required=True, help="the folder with the stage and the warehouse")
-    place.add_argument("--core-database", default=CORE_DATABASE, help="database of the tables")
-    place.add_argument("--mart-database", default=MART_DATABASE, help="database of the views")
-
-    stream = argparse.ArgumentParser(add_help=False)
-    origin = stream.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--brokers", help="Kafka bootstrap servers, as HOST:PORT,...")
-    origin.add_argument("--replay", metavar="DATASET", help="read archived messages instead")
-    origin.add_argument("--json-lines", metavar="FOLDER", help="read FOLDER/TOPIC/* instead")
-    stream.add_argument("--starting-offsets", default="earliest", help="where to start at first")
-    stream.add_argument(
-        "--option",
-        nargs=2,
-        metavar=("KEY", "VALUE"),
-        action="append",
-        default=[],
-        help="an option of the Kafka source, such as minPartitions 64",
-    )
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
-    stream.add_argument("--drain", action="store_true", help="stop once the source is drained")
-
-    period = argparse.ArgumentParser(add_help=False)
-    period.add_argument("topic", type=topic)
-    period.add_argument("since", type=day, help="the first day, as dd.mm.yyyy")
-    period.add_argument("through", type=day, help="the last day, as dd.mm.yyyy")
-
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    stream, period, result = _stream_options(), _period_options(), _result_options()
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = run.__name__.strip("_").replace("_", "-"), inspect.getdoc(run)
@@ -193,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
             name,
             help=summary,
             description=summary,
-            parents=[place, *shared],
+            parents=[_place_options(), *shared],
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         added.set_defaults(run=run)
@@ -229,6 +199,49 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _place_options() -> argparse.ArgumentParser:
+    place = argparse.ArgumentParser(add_help=False)
+    place.add_argument("--root", required=True, help="the folder with the stage and the warehouse")
+    place.add_argument("--core-database", default=CORE_DATABASE, help="database of the tables")
+    place.add_argument("--mart-database", default=MART_DATABASE, help="database of the views")
+    return place
+
+
+def _stream_options() -> argparse.ArgumentParser:
+    stream = argparse.ArgumentParser(add_help=False)
+    origin = stream.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--brokers", help="Kafka bootstrap servers, as HOST:PORT,...")
+    origin.add_argument("--replay", metavar="DATASET", help="read archived messages instead")
+    origin.add_argument("--json-lines", metavar="FOLDER", help="read FOLDER/TOPIC/* instead")
+    stream.add_argument("--starting-offsets", default="earliest", help="where to start at first")
+    stream.add_argument(
+        "--option",
+        nargs=2,
+        metavar=("KEY", "VALUE"),
+        action="append",
+        default=[],
+        help="an option of the Kafka source, such as minPartitions 64",
+    )
+    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
+    stream.add_argument("--drain", action="store_true", help="stop once the source is drained")
+    return stream
+
+
+def _period_options() -> argparse.ArgumentParser:
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("topic", type=_checked(topic_named))
+    period.add_argument("since", type=_checked(parse_day), help="the first day, as dd.mm.yyyy")
+    period.add_argument("through", type=_checked(parse_day), help="the last day, as dd.mm.yyyy")
+    return period
+
+
+def _result_options() -> argparse.ArgumentParser:
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    return result
+
+
 def _checked(parse: Callable[[str], Parsed]) -> Callable[[str], Parsed]:
     """Have argparse show why ``parse`` refused an argument."""
 

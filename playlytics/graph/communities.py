@@ -10,11 +10,16 @@ from playlytics.graph.components import connected_components
 from playlytics.graph.edges import resident_edges
 from playlytics.operators.numbering import with_dense_id
 from playlytics.operators.skew import join_per_key
-from playlytics.session import checkpoint, checkpoint_measuring
+from playlytics.session import checkpoint, checkpoint_measuring, scratch_folder
+from playlytics.sources.folders import save_table
 
 # If all nodes moved at once, neighbours would swap communities for ever. One in this many rests.
 _REST_ONE_IN = 5
 
+# A checkpoint keeps Spark's size estimate, which each pass multiplies by itself until planning
+# takes longer than the work. A written table starts again from its true size.
+_STORE_EVERY = 8
+
 
 def modularity_communities(
     edges: DataFrame, max_passes: int = 30, tolerance: float = 0.02
@@ -47,13 +52,8 @@ def modularity_communities(
         F.xxhash64("name").alias("dice"),
     )
 
-    gains = []
     with resident_edges(links, "source", count) as links:
-        for _ in range(max_passes):
-            members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
-            gains.append(moves["gain"] or 0)
-            if gains[-1] <= tolerance * max(gains):
-                break
+        members = _settle(members, count, links, max_passes, tolerance)
         # A node that moves away may have been all that held its old community together.
         pieces = checkpoint(connected_components(nodes, _inner_links(members, count, links)))
     names = pieces.groupBy("component").agg(F.min("name").alias("community"))
@@ -61,6 +61,21 @@ def modularity_communities(
     return named.select(F.col("name").alias("node"), "strength", "community")
 
 
+def _settle(
+    members: DataFrame, count: int, links: DataFrame, max_passes: int, tolerance: float
+) -> DataFrame:
+    """Let the nodes move until little is left to gain."""
+    gains = []
+    for number in range(1, max_passes + 1):
+        members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
+        gains.append(moves["gain"] or 0)
+        if gains[-1] <= tolerance * max(gains):
+            break
+        if number % _STORE_EVERY == 0:
+            members = save_table(members, scratch_folder(links.sparkSession, "communities")).read()
+    return members
+
+
 def _move(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
     """Let each node join the neighbouring community that adds most modularity, its ``gain``."""
     labels = members.select(F.col("node").alias("target"), F.col("community").alias("option"))

@@ -101,4 +101,5 @@ def streams_by_hour(listens: DataFrame) -> DataFrame:
 
 
 def _select(view: str, listens: DataFrame, **values: int) -> DataFrame:
-    return listens.sparkSession.sql(VIEWS[view], listens=listens, **values)
+    # Spark uncaches the frame that it is given here, so it must not be the caller's own.
+    return listens.sparkSession.sql(VIEWS[view], listens=listens.where("true"), **values)

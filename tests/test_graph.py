@@ -60,6 +60,14 @@ def test_cliques_become_communities_without_any_broadcast(spark, monkeypatch):
     assert "".join(community for _, community in found) == "aaaammwwww"
 
 
+def test_ring_is_cut_into_arcs_however_many_passes_run(spark):
+    ring = [(node, (node + step) % 60, 1) for node in range(60) for step in (1, -1)]
+    graph = literal_rows(spark, ring, "source int, target int, weight long")
+    found = modularity_communities(graph, max_passes=26, tolerance=-1)
+    names = [name for _, name in rows_of(found, "node", "community")]
+    assert 1 < len(set(names)) == sum(a != b for a, b in pairwise([*names, names[0]])) <= 30
+
+
 @pytest.mark.parametrize(("dataset", "least"), [("usual", 0.38), ("large", 0.38), ("hostile", 0.1)])
 def test_artist_communities_are_connected_and_modular(spark, request, dataset, least):
     data_dir = request.getfixturevalue(dataset)

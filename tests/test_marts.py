@@ -56,6 +56,13 @@ def test_hours_are_labelled_by_the_event(spark):
     assert labels == [("09:00:00",), ("10:00:00",), ("23:00:00",), (None,)]
 
 
+def test_mart_leaves_the_callers_cache_in_place(spark):
+    listens = core(spark, LISTENS, [{}]).cache()
+    views.users(listens)
+    assert listens.storageLevel.useMemory
+    listens.unpersist()
+
+
 def test_marts_agree_on_each_days_streams(spark, usual):
     listens = Dataset(spark, usual).core(LISTENS)
     expected = rows_of(qualified_plays(listens).groupBy(EVENT_DATE).agg(F.count("sk")))
