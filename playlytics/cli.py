@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topics into the stage."""
-    ingest(_source(spark, args), _stage(spark, args), args.topic or TOPICS, _pace(args))
+    stage = Stage(spark, f"{args.root}/{STAGE_FOLDER}", args.retention)
+    ingest(_source(spark, args), stage, args.topic or TOPICS, _pace(args))
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingesting = command(_ingest, stream)
     ingesting.add_argument("--topic", type=topic, action="append", help="default: all three")
+    ingesting.add_argument("--retention", help="forget staged files older than e.g. 30d")
     live = command(_live, stream)
     live.add_argument("table", choices=LIVE_JOBS)
     live.add_argument("--horizon", help="release state, and drop events, older than e.g. '7 days'")

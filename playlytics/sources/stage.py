@@ -14,10 +14,15 @@ StagedSource = Callable[[Topic], DataFrame]
 
 @dataclass(frozen=True)
 class Stage:
-    """The layout below ``root``: ``TOPIC/data`` and the stream's ``TOPIC/checkpoints``."""
+    """The layout below ``root``: ``TOPIC/data`` and the stream's ``TOPIC/checkpoints``.
+
+    The ingest logs every file that it writes, and readers go by that log. Where storage expires old
+    files, a ``retention`` no longer than that, such as ``"30d"``, makes the log forget them too.
+    """
 
     spark: SparkSession
     root: str
+    retention: str | None = None
 
     def data_path(self, topic: Topic) -> str:
         """Where the events of ``topic`` lie."""

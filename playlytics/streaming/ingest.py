@@ -12,16 +12,15 @@ from playlytics.operators.decode import to_staged
 from playlytics.sources.broker import MessageSource
 from playlytics.sources.stage import Stage
 from playlytics.streaming.runner import LiveJob, Pace, append_parquet, await_all
-from playlytics.topics import DAY_COLUMNS, TOPICS, Topic
+from playlytics.topics import TOPICS, Topic
 
 
 def start_ingest(source: MessageSource, stage: Stage, topic: Topic, pace: Pace = Pace()) -> LiveJob:
     """Start staging one topic, from its checkpoint if it has one."""
-    events = to_staged(source(topic), topic)
-    query = append_parquet(
-        events, stage.data_path(topic), DAY_COLUMNS, stage.checkpoint_path(topic), pace
-    )
-    return LiveJob(query, stage.folder(topic).read)
+    events, folder = to_staged(source(topic), topic), stage.folder(topic)
+    options = {"retention": stage.retention} if stage.retention else {}
+    query = append_parquet(events, folder, stage.checkpoint_path(topic), pace, **options)
+    return LiveJob(query, folder.read)
 
 
 def ingest(

@@ -116,5 +116,5 @@ def append_by_day(rows: DataFrame, root: str, time: str, pace: Pace) -> LiveJob:
     """Append a stream to ``root/data``, partitioned like the stage by the day of ``time``."""
     dated = rows.withColumns(utc.calendar_parts(time))
     folder = ParquetFolder(rows.sparkSession, f"{root}/data", dated.schema, DAY_COLUMNS)
-    query = append_parquet(dated, folder.location.path, DAY_COLUMNS, f"{root}/checkpoints", pace)
+    query = append_parquet(dated, folder, f"{root}/checkpoints", pace)
     return LiveJob(query, lambda: folder.read().drop(*DAY_COLUMNS))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlytics.operators.skew import shuffle_tasks
+from playlytics.sources.folders import ParquetFolder
 
 DEFAULT_INTERVAL = "120 seconds"
 
@@ -60,11 +61,12 @@ class LiveJob:
 
 
 def append_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str], checkpoint: str, pace: Pace
+    rows: DataFrame, folder: ParquetFolder, checkpoint: str, pace: Pace, **options: str
 ) -> StreamingQuery:
     """Append a stream to a partitioned Parquet folder. Readers see only committed batches."""
-    writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-    return _start(rows.sparkSession, writer.outputMode("append"), checkpoint, pace)
+    writer = rows.writeStream.format("parquet").outputMode("append")
+    writer = writer.partitionBy(*folder.partition_by).options(path=folder.location.path, **options)
+    return _start(rows.sparkSession, writer, checkpoint, pace)
 
 
 def for_each_batch(

@@ -15,7 +15,7 @@ from playlytics.sources.warehouse import Warehouse
 from playlytics.streaming.ingest import ingest, start_ingest
 from playlytics.streaming.runner import Pace
 from playlytics.topics import AUTH, LISTENS, TOPICS
-from tests.support import Inbox, at, march, messages, millis, rows_of
+from tests.support import Inbox, at, march, messages, millis, rows_of, settings
 
 
 @pytest.fixture
@@ -51,6 +51,16 @@ def test_readers_do_not_see_files_of_an_uncommitted_batch(spark, inbox, stage, t
     assert stage.read(AUTH).count() == 1
 
 
+def test_log_forgets_files_beyond_the_retention_but_deletes_none(spark, inbox, tmp_path):
+    stage = Stage(spark, str(tmp_path / "stage"), retention="1ms")
+    for city in ("first", "second"):
+        inbox.deliver({"city": city})
+    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        ingest(inbox.stream, stage, [AUTH], Pace.drain(spark))
+    assert ("first",) not in rows_of(stage.read(AUTH), "city")
+    assert len(list((tmp_path / "stage").rglob("*.parquet"))) == 2
+
+
 def test_unbounded_ingest_keeps_picking_up_messages(inbox, stage):
     assert Pace().interval == "120 seconds"
     job = start_ingest(inbox.stream, stage, AUTH, Pace("100 milliseconds"))
