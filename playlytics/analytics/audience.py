@@ -49,7 +49,7 @@ def rolling_active_users(listens: DataFrame) -> DataFrame:
 def listening_streaks(listens: DataFrame) -> DataFrame:
     """Each listener's days with a stream, and the longest run of such days."""
     active_days = streams(listens, "username", "t_date").select("username", "t_date").distinct()
-    # Within a streak, the date and the number of active days so far rise in step.
+    # A listener has one row per day. Within a streak, the date and the row number rise in step.
     days_so_far = F.row_number().over(Window.partitionBy("username").orderBy("t_date"))
     streaks = (
         active_days.withColumn("streak", F.date_sub("t_date", days_so_far))

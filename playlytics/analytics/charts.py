@@ -62,8 +62,8 @@ def trending_artists(listens: DataFrame, n: int = 10) -> DataFrame:
     week of the history has nothing to be compared with and is left out.
     """
     counts = _count(streams(listens, "t_date", "artist"), "t_date", "artist")
-    by_day = Window.partitionBy("artist").orderBy(F.unix_date("t_date"))
-    prior_streams = F.sum("streams").over(by_day.rangeBetween(-TREND_DAYS, -1))
+    one_row_per_day = Window.partitionBy("artist").orderBy(F.unix_date("t_date"))
+    prior_streams = F.sum("streams").over(one_row_per_day.rangeBetween(-TREND_DAYS, -1))
     first_day = counts.agg(F.min("t_date")).scalar()
     trends = (
         counts.withColumn("prior_streams", F.coalesce(prior_streams, F.lit(0)))

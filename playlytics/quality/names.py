@@ -17,6 +17,7 @@ def artist_spelling_variants(listens: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listens"))
         .withColumn("normal_form", normal_spelling("artist"))
     )
+    # The window sees one row per spelling, however often the artist was played.
     variants = (
         Window.partitionBy("normal_form")
         .orderBy(F.desc("listens"), "artist")

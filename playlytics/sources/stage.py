@@ -37,5 +37,8 @@ class Stage:
         return ParquetFolder(self.spark, self.data_path(topic), topic.stage_schema, DAY_COLUMNS)
 
     def read(self, topic: Topic) -> DataFrame:
-        """Every committed event of ``topic``."""
-        return self.folder(topic).read()
+        """Every committed event of ``topic``. A wrong root must not pass for a quiet day."""
+        folder = self.folder(topic)
+        if not folder.location.exists():
+            raise FileNotFoundError(f"nothing was ever staged in {folder.location.path}")
+        return folder.read()

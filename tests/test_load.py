@@ -69,6 +69,11 @@ def test_bad_arguments_are_refused(warehouse, topic, day):
         loader_of(warehouse, []).load_day(topic, day)
 
 
+def test_load_from_a_stage_that_does_not_exist_fails(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing was ever staged"):
+        Loader(Stage(spark, str(tmp_path)).read, warehouse).load_day(AUTH, march(1))
+
+
 def test_empty_day_and_undated_rows_do_not_move_the_mark(spark, warehouse):
     warehouse.table(AUTH).create_or_replace(core(spark, AUTH, [{"registration_ts": None}]))
     loader = loader_of(warehouse, on_days(1))
