@@ -1,5 +1,9 @@
 """An ingest of listens that drops redelivered messages."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from playlytics.streaming.events import timed_events
@@ -14,5 +18,19 @@ LISTEN_IDENTITY = ["sessionId", "itemInSession", "ts", "userId", "artist", "song
 def start_deduplicated_listens(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Stage each listen that has a time exactly once, across batches and restarts."""
     fields = LISTENS.event_schema.names
-    listens = timed_events(messages, LISTENS, fields, pace.horizon).select(*fields)
+    listens = timed_events(_thinned(messages), LISTENS, fields, pace.horizon).select(*fields)
     return append_by_day(listens.dropDuplicates(LISTEN_IDENTITY), root, "ts", pace)
+
+
+def _thinned(messages: DataFrame) -> DataFrame:
+    """Drop byte-for-byte copies that lie close together, before they are parsed or shuffled.
+
+    On a stream, ``dropDuplicates`` does not combine rows ahead of its shuffle, so a flood of copies
+    would all meet in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["value"]), batch["value"]))
+
+    return messages.mapInArrow(first_of_each, messages.schema)
