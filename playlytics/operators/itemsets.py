@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.combine import union_all
-from playlytics.operators.skew import shuffle_tasks
+from playlytics.operators.skew import fan_out_tasks
 from playlytics.session import checkpoint
 
 
@@ -56,7 +56,7 @@ def frequent_sets(
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Make each occurring set the prefix of its later siblings in the same basket."""
     siblings = (
-        occurrences.repartition(shuffle_tasks(occurrences.sparkSession), "group", "prefix")
+        occurrences.repartition(fan_out_tasks(occurrences.sparkSession), "group", "prefix")
         .groupBy("group", "prefix")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)

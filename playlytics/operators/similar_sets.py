@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.pairs import distinct_pairs
-from playlytics.operators.skew import join_per_key, shuffle_tasks
+from playlytics.operators.skew import fan_out_tasks, join_per_key
 from playlytics.session import checkpoint
 
 
@@ -75,7 +75,7 @@ def _candidates(contents: DataFrame, bands: int, band_hashes: int) -> DataFrame:
     # Ranges keep an ordinary set in one task, where its minima combine, and split a huge one.
     buckets = (
         contents.select("content.*", "digest")
-        .repartitionByRange(shuffle_tasks(contents.sparkSession), "fingerprint", "digest")
+        .repartitionByRange(fan_out_tasks(contents.sparkSession), "fingerprint", "digest")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("size", "fingerprint", "band")
         .agg(F.xxhash64(*minima).alias("group"))

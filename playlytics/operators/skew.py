@@ -12,6 +12,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
+_TASKS_PER_CORE = 3
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -19,6 +20,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fan_out_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a step whose output dwarfs its input.
+
+    Adaptive execution would size them by the small input and leave most cores idle.
+    """
+    return min(shuffle_tasks(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every key with more than one task's fair share of ``rows``.
 
