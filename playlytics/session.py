@@ -1,9 +1,13 @@
 """The Spark session, and the shared scratch space in which jobs keep intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +17,9 @@ from playlytics.sources.files import Location
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE_ARCHIVE = "playlytics-sources.zip"
+_SHIPPING = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,6 +59,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether it is installed there or not."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        shipped = any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles)
+        # A package that is no folder came in an archive, which spark-submit has shipped already.
+        if shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        target = Location(spark, scratch_folder(spark, "code")) / _PACKAGE_ARCHIVE
+        target.write(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

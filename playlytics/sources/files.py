@@ -40,6 +40,14 @@ class Location:
         """Create an empty marker file, and its parent folders, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def write(self, content: bytes) -> None:
+        """Create a small file that did not exist."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, and have it removed when the application exits."""
         if self.exists():
