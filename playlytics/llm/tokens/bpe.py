@@ -89,6 +89,7 @@ class Encoder:
         expected = library.encode(_PROBE, add_special_tokens=False).ids
         if not plain or self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
             raise ValueError(f"{tokenizer_path} splits words by rules that are not supported")
+        del self._cached_split  # A cache cannot be pickled; each worker starts its own.
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
