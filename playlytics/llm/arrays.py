@@ -103,3 +103,15 @@ def factorize(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
     encoded = (values if isinstance(values, pa.Array) else pa.array(values)).dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+
+
+def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest one that the links ``left``-``right`` lead to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.llm.tables import read_texts
+from playlytics.llm.classify.language import fit_language_model, identify_language
+from playlytics.llm.classify.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from playlytics.llm.dedup.embeddings import embedding_classes
+from playlytics.llm.dedup.near_copies import Similarity, near_duplicate_classes
+from playlytics.llm.dedup.passages import remove_repeated_passages
+from playlytics.llm.mixing import Mix, cyclic_weights, plan_mix
+from playlytics.llm.tables import read_table, read_texts
 from playlytics.llm.tokens import bpe
 from playlytics.llm.tokens.counting import count_tokens
 from playlytics.llm.tokens.vocabularies import vocabulary_path
@@ -36,5 +42,60 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter is held out of training, to judge it by."""
+    held_out = _in_fold(2, of=4)
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_language(read_texts(spark, data_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A third of the labels is held out of training, to judge it by."""
+    scored = score_toxicity(read_texts(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the folder's labelled documents teach, less the held-out third."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of embeddings that share a label and are linked by cosines of 0.93 or more."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes of documents that are linked by sharing 80% of their word pairs."""
+    return near_duplicate_classes(read_texts(spark, data_dir), Similarity(shingle_words=2))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of those that stay."""
+    cleaned = remove_repeated_passages(read_texts(spark, data_dir))
+    spaced = F.coalesce("text", F.lit(""))
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    kept = F.trim(F.regexp_replace(spaced, "  +", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    planned = training_mix(read_texts(spark, data_dir)).documents
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def training_mix(documents: DataFrame) -> Mix:
+    """One and a half epochs, with the sources weighing 5, 2 and 1 in turn and none seen thrice."""
+    return plan_mix(documents, cyclic_weights(5, 2, 1), volume=1.5, max_epochs=2)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)

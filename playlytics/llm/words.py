@@ -12,6 +12,11 @@ from playlytics.llm import arrays
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 """A word, for Spark's regular expressions."""
 
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+
+BEFORE_WORDS = np.outer(_IS_SPACE, ~_IS_SPACE)
+"""Cuts that leave each word the white space behind it."""
+
 
 @dataclass(frozen=True)
 class Words:
