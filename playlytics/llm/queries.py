@@ -8,7 +8,9 @@ from playlytics.llm.classify.toxicity import ToxicityModel, fit_toxicity_model,
 from playlytics.llm.dedup.embeddings import embedding_classes
 from playlytics.llm.dedup.near_copies import Similarity, near_duplicate_classes
 from playlytics.llm.dedup.passages import remove_repeated_passages
+from playlytics.llm.html.extraction import extract_main_text
 from playlytics.llm.mixing import Mix, cyclic_weights, plan_mix
+from playlytics.llm.quality import judge_quality
 from playlytics.llm.tables import read_table, read_texts
 from playlytics.llm.tokens import bpe
 from playlytics.llm.tokens.counting import count_tokens
@@ -16,6 +18,7 @@ from playlytics.llm.tokens.vocabularies import vocabulary_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 
 
@@ -42,6 +45,22 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on every page, as plain text."""
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth training on, with the counts and measures that decide it."""
+    vocabularies = [vocabulary_path(PIECE_VOCABULARY), vocabulary_path(MULTILINGUAL_VOCABULARY)]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measures = ["chars_per_token", "byte_fallback_share", "token_entropy"]
+    reasons = F.array_join("rejected_for", ",").alias("rejected_for")
+    judged = judge_quality(read_texts(spark, data_dir), vocabularies)
+    return judged.select("doc_id", *counts, "base_failed", "kept", *measures, reasons)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is held out of training, to judge it by."""
     held_out = _in_fold(2, of=4)
