@@ -72,6 +72,10 @@ def node_features(forest: Forest) -> np.ndarray:
     place = [outline.depths(), has_title[page] & (titles == titles[page]) & ~has_title]
     place += [has_article[page] & ~is_article[article] & ~has_article]
     place += [has_content[page] & ~is_content[content] & ~has_content]
+    holds_body = (plain_share > 0.5) & (runs > 1)
+    for holds in (holds_body, holds_body & has_title):
+        is_tightest = holds & (outline.subtree_sums(holds) == 1)
+        place += [holds[page] & ~holds & ~is_tightest[outline.nearest(is_tightest)]]
     for above in (parent, parent[parent]):
         place += [link_density[above], plain_share[above], chars_per_run[above], has_title[above]]
     element = np.where(is_text, parent, np.arange(len(parent)))

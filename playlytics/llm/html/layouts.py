@@ -20,6 +20,7 @@ _MARKINGS = {
     "form": (["form"], ["newsletter", "search"]),
     "comments": ([], ["comments", "discussion", "post-comments"]),
 }
+_STYLES = [(1, 1), (1, 1), (0.9, 0.7), (0.5, 0.9), (0, 1), (0, 0.5), (0, 0)]
 _WORDS = ["".join(random.Random(n).choices("etaoinshrdlu", k=1 + n % 9)) for n in range(300)]
 
 
@@ -34,19 +35,21 @@ class _Layout:
 
     def __init__(self, rng: random.Random):
         self._rng, self._main_blocks = rng, []
-        self._semantic, self._named = rng.choice([(1, 1), (0.9, 0.7), (0.5, 0.9), (0, 0.9), (0, 0)])
+        self._semantic, self._named = rng.choice(_STYLES)
         self._paragraph_words = rng.choice([8, 30, 60, 100, 200])
         self._paragraph_tag = rng.choice(["p"] * 6 + ["div"])
 
     def compose(self) -> tuple[str, str]:
         middle = self._article() + self._some(0.2, self._advert, self._sidebar, self._form)
-        middle += self._some(0.3, self._comments)
+        middle += self._some(0.4, self._comments)
         if self._chance(0.4):
             middle = self._mark("main", self._some(0.15, self._menu, self._advert) + middle)
         top = self._some(0.5, self._header, self._menu, self._notice, self._advert)
         top += self._some(0.15, self._sidebar)
         bottom = self._some(0.2, self._sidebar, self._notice) + self._some(0.8, self._footer)
-        body = middle if self._chance(0.05) else top + self._nest(middle) + bottom
+        frames = ["{}{}{}", "{1}", "<table><tr><td>{}<td>{}<tr><td>{}</table>"]
+        (frame,) = self._rng.choices(frames, [0.87, 0.05, 0.08])
+        body = frame.format(top, self._nest(middle), bottom)
         if self._chance(0.08):
             wrapper = self._rng.choice(["<form>{}</form>", '<div class="has-sidebar">{}</div>'])
             body = wrapper.format(body)
@@ -109,13 +112,15 @@ class _Layout:
         return self._mark("form", f"{self._remark(20)}<label>{self._prose(3)}</label><input>")
 
     def _comments(self) -> str:
-        tag = self._rng.choice(["div", "li", "article"] if self._named == 1 else ["div", "li"])
-        name = ' class="comment"' if self._chance(0.7 * self._named) else ""
-        comments = (
-            f"<{tag}{name}><b>{self._prose(2)}</b> {self._remark(80)}</{tag}>"
-            for _ in range(self._rng.choice([1, 2, 4, 12]))
-        )
-        return self._mark("comments", f"<h3>{self._prose(2)}</h3>{''.join(comments)}")
+        tag = self._rng.choice(["div", "li", "p", "article" if self._named == 1 else "div"])
+        name = ' class="comment"' if self._chance(0.5 * self._named) else ""
+        is_signed, words = self._chance(0.6), self._rng.choice([20, 80])
+        comments = [self._some(0.7, lambda: f"<h3>{self._prose(2)}</h3>")]
+        for _ in range(self._rng.choice([1, 2, 4, 12, 40] if self._named == 1 else [1, 2, 4])):
+            author = f"<b>{self._prose(2)}</b> " if is_signed else ""
+            opinion = self._prose(words) if tag == "p" else self._remark(words)
+            comments.append(f"<{tag}{name}>{author}{opinion}</{tag}>")
+        return self._mark("comments", "".join(comments))
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._rng.randint(2, 7))]
