@@ -49,7 +49,7 @@ def fit_extractor(
 @cache
 def general_model() -> BoostedTrees:
     """Trees for pages of no particular site, fitted on generated layouts."""
-    return fit_extractor(example_pages(count=800, seed=0))
+    return fit_extractor(example_pages(count=1500, seed=0))
 
 
 def main_texts(pages: Iterable[str], model: BoostedTrees) -> list[str]:

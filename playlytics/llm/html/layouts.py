@@ -36,7 +36,8 @@ class _Layout:
     def __init__(self, rng: random.Random):
         self._rng, self._main_blocks = rng, []
         self._semantic, self._named = rng.choice(_STYLES)
-        self._paragraph_words = rng.choice([8, 30, 60, 100, 200])
+        self._unmarked = rng.choice([(), (), (), ("article", "main")])
+        self._paragraph_words = rng.choice([8, 20, 30, 60, 100, 200])
         self._paragraph_tag = rng.choice(["p"] * 6 + ["div"])
 
     def compose(self) -> tuple[str, str]:
@@ -140,7 +141,7 @@ class _Layout:
         return text + self._rng.choice(["", "."])
 
     def _mark(self, part: str, inner: str) -> str:
-        tags, names = _MARKINGS[part]
+        tags, names = ([], ["box"]) if part in self._unmarked else _MARKINGS[part]
         if tags and self._chance(self._semantic):
             return f"<{tags[0]}>{self._nest(inner)}</{tags[0]}>"
         name = self._rng.choice(names) if self._chance(self._named) else "box"
