@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from playlytics.graph.components import connected_components
 from playlytics.llm import arrays
-from playlytics.llm.batches import whole_text, with_computed
+from playlytics.llm.batches import slices, whole_text, with_computed
 from playlytics.llm.dedup import setsketch
 from playlytics.llm.dedup.shingles import Shingles
 from playlytics.operators.skew import join_per_key, shuffle_tasks
 from playlytics.session import checkpoint, checkpoint_measuring
 
+_SEATS_PER_SLICE = 2**12
 _PAIRS_PER_STEP = 2**14
 _SHINGLES_PER_PLACE = 512
 
@@ -176,17 +177,22 @@ def _likely_meetings(seats: DataFrame, rule: Similarity) -> DataFrame:
 
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _estimate_tiles(batch["seats"], rule)
+            for part in slices(batch["seats"], _SEATS_PER_SLICE):
+                yield _estimate_tiles(batch["seats"][part], rule)
 
     seat = F.struct("doc_id", "side", "component", "block", "n_shingles", "registers")
     dealt = seats.repartition(shuffle_tasks(seats.sparkSession), "tile")
     tiles = dealt.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
     occupied = tiles.where(F.size("seats") > 1).select("seats")
-    return occupied.mapInArrow(meetings, "doc_id long, low long, high long").distinct()
+    found = occupied.mapInArrow(meetings, "doc_id long, block long, others array<long>")
+    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    wanted = found.groupBy("doc_id", "block").agg(others).withColumn("other", F.explode("others"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return wanted.select("doc_id", low.alias("low"), high.alias("high"))
 
 
-def _estimate_tiles(tiles: pa.ListArray, rule: Similarity) -> Iterator[pa.RecordBatch]:
-    """Test the pairs of each tile that differ in side and in class, a bounded number at a time."""
+def _estimate_tiles(tiles: pa.ListArray, rule: Similarity) -> pa.RecordBatch:
+    """For each document, the blocks of its likely partners of another side and class in a tile."""
     seats, counts = tiles.flatten(), pc.list_value_length(tiles).to_numpy()
     names = ("doc_id", "side", "component", "block", "n_shingles")
     ids, sides, classes, blocks, sizes = (seats.field(name).to_numpy() for name in names)
@@ -195,6 +201,9 @@ def _estimate_tiles(tiles: pa.ListArray, rule: Similarity) -> Iterator[pa.Record
     following = np.arange(1, len(seats) + 1)
     partners = np.repeat(counts.cumsum(), counts) - following
     steps = arrays.run_starts(arrays.offsets_of(partners)[:-1] // _PAIRS_PER_STEP)
+    known_ids, numbers = np.unique(ids, return_inverse=True)
+    known_blocks, block_numbers = np.unique(blocks, return_inverse=True)
+    wishes = []
     for start, end in pairwise([*steps, len(seats)]):
         a = start + arrays.owners(partners[start:end])
         b = arrays.ranges(following[start:end], partners[start:end])
@@ -203,9 +212,17 @@ def _estimate_tiles(tiles: pa.ListArray, rule: Similarity) -> Iterator[pa.Record
         joint = setsketch.JointLikelihood(registers[a], registers[b], sizes[a], sizes[b])
         likely = joint.allows(rule.threshold)
         a, b = np.append(a[likely], b[likely]), np.append(b[likely], a[likely])
-        low, high = np.minimum(blocks[a], blocks[b]), np.maximum(blocks[a], blocks[b])
-        wanted = pa.table({"doc_id": ids[a].astype(np.int64), "low": low, "high": high})
-        yield from wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).to_batches()
+        wishes.append(np.unique(numbers[a] * len(known_blocks) + block_numbers[b]))
+    wishing, wished = np.divmod(np.unique(np.concatenate(wishes)), len(known_blocks))
+    firsts, own_blocks = arrays.run_starts(wishing), np.empty(len(known_ids), np.int64)
+    own_blocks[numbers] = blocks
+    return pa.record_batch(
+        {
+            "doc_id": known_ids[wishing[firsts]].astype(np.int64),
+            "block": own_blocks[wishing[firsts]],
+            "others": arrays.lists_from(known_blocks[wished], np.append(firsts, len(wished))),
+        }
+    )
 
 
 def _verify(meetings: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
