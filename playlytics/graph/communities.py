@@ -1,35 +1,33 @@
-"""Communities of high modularity, by the local moves of the Louvain method run in parallel.
+"""Communities of high modularity, by the Louvain method with its local moves run in parallel.
 
 See Blondel et al., "Fast unfolding of communities in large networks" (2008).
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.graph.components import connected_components
 from playlytics.graph.edges import resident_edges
+from playlytics.graph.passes import keep_as_table, keep_pass
 from playlytics.operators.numbering import with_dense_id
 from playlytics.operators.skew import join_per_key
-from playlytics.session import checkpoint, checkpoint_measuring, scratch_folder
-from playlytics.sources.folders import save_table
-
-# If all nodes moved at once, neighbours would swap communities for ever. One in this many rests.
-_REST_ONE_IN = 5
+from playlytics.session import checkpoint, checkpoint_measuring
 
-# A checkpoint keeps Spark's size estimate, which each pass multiplies by itself until planning
-# takes longer than the work. A written table starts again from its true size.
-_STORE_EVERY = 8
+# If all nodes moved at once, neighbours would swap communities for ever.
+_MOVING_SHARE = 0.8
 
 
-def modularity_communities(
-    edges: DataFrame, max_passes: int = 30, tolerance: float = 0.02
-) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Divide a weighted graph into communities, each connected by its own edges.
 
+    Nodes move between communities while that pays. The communities then become the nodes of a
+    coarser graph, and so on until a whole level gains nothing. There is no limit on the passes.
+
     Args:
         edges: ``source``, ``target`` and a positive ``weight``, with each edge in both directions.
-        max_passes: The most passes in which nodes may move.
-        tolerance: Stop once the open moves promise no more than this share of the best pass's gain.
+        tolerance: The gain in modularity, above zero, that is not worth another pass.
 
     Returns:
         Each ``node``, its ``strength`` (the sum of its weights) and its ``community``, which is
@@ -42,73 +40,89 @@ def modularity_communities(
     for end in ("source", "target"):
         edges = edges.join(nodes.select(F.col("name").alias(end), "node"), end)
         edges = edges.drop(end).withColumnRenamed("node", end)
-    # Weights become shares of the whole. The idle loops make staying put an option for every node.
-    links = edges.select("source", "target", (F.col("weight") / total_weight).alias("weight"))
-    links = links.union(nodes.select("node", "node", F.lit(0.0)))
-    members = nodes.select(
-        "node",
-        (F.col("strength") / total_weight).alias("mass"),
-        F.col("node").alias("community"),
-        F.xxhash64("name").alias("dice"),
-    )
-
-    with resident_edges(links, "source", count) as links:
-        members = _settle(members, count, links, max_passes, tolerance)
-        # A node that moves away may have been all that held its old community together.
-        pieces = checkpoint(connected_components(nodes, _inner_links(members, count, links)))
+    links = checkpoint(edges.withColumn("weight", F.col("weight") / total_weight))
+    mass = (F.col("strength") / total_weight).alias("mass")
+    masses = nodes.select("node", mass, F.xxhash64("name").alias("dice"))
+    labels = _unfold(masses, count, links, tolerance)
+    # A node that moves away may have been all that held its old community together.
+    pieces = checkpoint(connected_components(nodes, _inner_links(labels, count, links)))
     names = pieces.groupBy("component").agg(F.min("name").alias("community"))
     named = join_per_key(pieces, names, ["component"])
     return named.select(F.col("name").alias("node"), "strength", "community")
 
 
+def _unfold(nodes: DataFrame, count: int, links: DataFrame, tolerance: float) -> DataFrame:
+    """Each ``node`` with its ``community`` after this level and all coarser ones."""
+    # The idle loops make staying put an option for every node. Real loops move along with it.
+    between = links.where(F.col("source") != F.col("target")).select("source", "target", "weight")
+    options = between.union(nodes.select("node", "node", F.lit(0.0)))
+    alone = nodes.withColumn("community", F.col("node"))
+    with resident_edges(options, "source", count) as options:
+        members, gain = _settle(alone, count, options, tolerance)
+    labels = members.select("node", "community")
+    if gain <= tolerance:
+        return labels
+    groups = members.groupBy(F.col("community").alias("node"))
+    groups = keep_as_table(groups.agg(F.sum("mass").alias("mass"), F.bit_xor("dice").alias("dice")))
+    for end in ("source", "target"):
+        between = join_per_key(between, labels.toDF(end, "community"), [end], key_count=count)
+        between = between.drop(end).withColumnRenamed("community", end)
+    coarse = keep_as_table(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    merged = _unfold(groups, groups.count(), coarse, tolerance).toDF("group", "community")
+    grouped = labels.toDF("node", "group")
+    return join_per_key(grouped, merged, ["group"], key_count=count).drop("group")
+
+
 def _settle(
-    members: DataFrame, count: int, links: DataFrame, max_passes: int, tolerance: float
-) -> DataFrame:
-    """Let the nodes move until little is left to gain."""
-    gains = []
-    for number in range(1, max_passes + 1):
-        members, moves = checkpoint_measuring(_move(members, count, links), gain=F.sum("gain"))
-        gains.append(moves["gain"] or 0)
-        if gains[-1] <= tolerance * max(gains):
-            break
-        if number % _STORE_EVERY == 0:
-            members = save_table(members, scratch_folder(links.sparkSession, "communities")).read()
-    return members
-
-
-def _move(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
-    """Let each node join the neighbouring community that adds most modularity, its ``gain``."""
+    members: DataFrame, count: int, links: DataFrame, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The best division that moving single nodes leads to, and the modularity that it gains.
+
+    Simultaneous moves can undo each other. After a pass that does not pay, half as many nodes move,
+    so each pass either raises the modularity, which is bounded, or halves what the next may gain.
+    """
+    best, reached, promised, moving = None, [], 0.0, _MOVING_SHARE
+    for number in itertools.count(1):
+        rated = keep_pass(_rate_moves(members, count, links), number)
+        modularity, open_gain = (x or 0 for x in rated.agg(F.sum("worth"), F.sum("gain")).first())
+        if reached and modularity <= reached[-1] + tolerance:
+            moving /= 2
+        if not reached or modularity > reached[-1]:
+            best, promised = rated, open_gain
+            reached.append(modularity)
+        if promised * moving <= tolerance:
+            return best, reached[-1] - reached[0]
+        moves = F.pmod(F.xxhash64("dice", F.lit(number)), F.lit(2**30)) < moving * 2**30
+        chosen = F.when(moves, F.col("best")).otherwise(F.col("community"))
+        members = best.withColumn("community", chosen)
+
+
+def _rate_moves(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    """Each node's part of the modularity, its ``worth``, and the ``gain`` of its ``best`` move."""
     labels = members.select(F.col("node").alias("target"), F.col("community").alias("option"))
     volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("mass").alias("volume"))
     mass, stays = F.col("mass"), F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, mass).otherwise(0)
-    merit = 2 * (F.col("attraction") - mass * others)
-    rests = F.col("dice") % _REST_ONE_IN == 0
+    merit = F.col("attraction") - mass * others
     options = (
         join_per_key(links, labels, ["target"], key_count=count)
         .groupBy(F.col("source").alias("node"), "option")
         .agg(F.sum("weight").alias("attraction"))
     )
-    options = join_per_key(options, volumes, ["option"], key_count=count)
+    # Spark splits a hub's share of a join only if the next step needs another partitioning anyway.
+    options = join_per_key(options, members, ["node"], key_count=count)
     return (
-        join_per_key(options, members, ["node"], key_count=count)
+        join_per_key(options, volumes, ["option"], key_count=count)
         .groupBy("node", "mass", "community", "dice")
         .agg(
             F.max(F.struct(merit, stays, "option"))["option"].alias("best"),
-            (F.max(merit) - F.max(F.when(stays, merit))).alias("gain"),
-        )
-        .select(
-            "node",
-            "mass",
-            F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community"),
-            F.xxhash64("dice").alias("dice"),
-            "gain",
+            F.max(F.when(stays, merit)).alias("worth"),
+            (2 * (F.max(merit) - F.max(F.when(stays, merit)))).alias("gain"),
         )
     )
 
 
-def _inner_links(members: DataFrame, count: int, links: DataFrame) -> DataFrame:
-    labels = members.select("node", "community")
+def _inner_links(labels: DataFrame, count: int, links: DataFrame) -> DataFrame:
     labelled = join_per_key(links, labels.toDF("source", "community"), ["source"], key_count=count)
     far_end = ["target", "community"]
     return join_per_key(labelled, labels.toDF(*far_end), far_end, key_count=count)

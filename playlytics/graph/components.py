@@ -4,9 +4,12 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 grows with the logarithm of a component's size, not with its diameter.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlytics.graph.passes import keep_pass
 from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint
 
@@ -20,8 +23,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
     )
     links = checkpoint(links.distinct())
+    passes = count(1)
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = keep_pass(_small_star(_large_star(links)), next(passes))
     labelled = nodes.join(links, "node", "left")
     return labelled.withColumn("component", F.coalesce("lower", "node")).drop("lower")
 

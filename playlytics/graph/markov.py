@@ -1,76 +1,70 @@
 """The chance that a Markov chain reaches a goal before it ends."""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlytics.functions.nulls import present
+from playlytics.graph.passes import keep_pass
 from playlytics.operators.skew import join_per_key
-from playlytics.session import checkpoint, checkpoint_measuring
-from playlytics.sources.literals import literal_rows
-
-MAX_DIRECT_STATES = 500
-"""A chain with no more states than this is solved as one small linear system."""
+from playlytics.session import checkpoint
 
-_TOLERANCE = 1e-13
-_SOLUTION_SCHEMA = "state string, probability double"
+_TOLERANCE = 1e-15
+_NEGLIGIBLE_SHARE = 1e-30
+_WIDE_OVER_MEAN = 4
 
 
-def reach_probabilities(
-    moves: DataFrame, goal: str, max_direct_states: int = MAX_DIRECT_STATES
-) -> DataFrame:
+def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """Each ``state``, its ``visits`` and the ``probability`` of getting from it to ``goal``.
 
+    Each pass replaces the moves to a state by that state's own moves, which doubles the steps that
+    they cover, and folds the loops that this closes into the remaining moves. It ends once next to
+    no probability is still under way. A hub with far more successors than usual waits until those
+    have been bypassed, so that it does not connect every state with every other.
+
     Args:
         moves: The ``count`` of observed moves from each text ``state`` to each ``successor``, which
             is null where a walk ended. As they stem from finite walks, every state leads to an end.
         goal: The state to reach.
-        max_direct_states: See :data:`MAX_DIRECT_STATES`. Larger chains are solved by iteration.
     """
     moves = checkpoint(moves)
-    states, chain = checkpoint_measuring(
-        moves.groupBy("state").agg(F.sum("count").alias("visits")), states=F.count("*")
-    )
-    onward = moves.where((F.col("state") != goal) & present("successor"))
-    steps = join_per_key(onward, states, ["state"]).select(
-        "state", "successor", (F.col("count") / F.col("visits")).alias("share")
-    )
-    solve = _solve_directly if chain["states"] <= max_direct_states else _solve_by_iteration
-    return states.join(solve(steps, goal), "state", "left").fillna({"probability": 0.0})
+    steps = moves.where(F.col("state") != goal).withColumnRenamed("count", "share")
+    for number in count(1):
+        steps = keep_pass(_without_loops(steps, goal), number)
+        arrivals = steps.groupBy("successor").max("share").toDF("state", "mass")
+        ahead = arrivals.join(steps.select("state", "width").distinct(), "state")
+        under_way, mean_width = ahead.agg(F.sum("mass"), F.avg("width")).first()
+        if (under_way or 0) < _TOLERANCE:
+            break
+        steps = _bypass(steps, steps.where(F.col("width") <= _WIDE_OVER_MEAN * mean_width))
+    reached = steps.where(F.col("successor") == goal).select("state", "share")
+    visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
+    probability = F.coalesce("share", (F.col("state") == goal).cast("double")).alias("probability")
+    return visits.join(reached, "state", "left").select("state", "visits", probability)
 
 
-def _solve_directly(steps: DataFrame, goal: str) -> DataFrame:
-    shares = steps.collect()
-    # States that cannot reach the goal are left out, so that theirs is an exact zero.
-    reaching = {goal}
-    while found := {step.state for step in shares if step.successor in reaching} - reaching:
-        reaching |= found
-    index = {state: number for number, state in enumerate(sorted(reaching - {goal}))}
-    system, at_once = np.eye(len(index)), np.zeros(len(index))
-    for state, successor, share in shares:
-        if successor == goal:
-            at_once[index[state]] = share
-        elif successor in index:
-            system[index[state], index[successor]] -= share
-    solved = zip(index, np.linalg.solve(system, at_once).clip(0, 1).tolist())
-    return literal_rows(steps.sparkSession, [(goal, 1.0), *solved], _SOLUTION_SCHEMA)
+def _without_loops(steps: DataFrame, goal: str) -> DataFrame:
+    """Where each state leads once it is left, and to how many places: its ``width``.
+
+    Dividing by the sum of the other shares equals dividing by one less the loop's, and stays exact
+    when the loop has nearly all.
+    """
+    own, successor = Window.partitionBy("state"), F.col("successor")
+    leaving = steps.where(~successor.eqNullSafe(F.col("state")))
+    summed = leaving.groupBy("state", "successor").agg(F.sum("share").alias("share"))
+    relevant = summed.where((F.col("share") > _NEGLIGIBLE_SHARE) | (successor == goal))
+    share = F.col("share") / F.sum("share").over(own)
+    return relevant.withColumns({"share": share, "width": F.count("*").over(own)})
 
 
-def _solve_by_iteration(steps: DataFrame, goal: str) -> DataFrame:
-    """Admit walks of one more step at a time, until neither new states nor probability appear."""
-    steps = checkpoint(steps)
-    arrived = literal_rows(steps.sparkSession, [(goal, 1.0)], _SOLUTION_SCHEMA)
-    known, before = arrived, {"states": 1, "total": 1.0}
-    while True:
-        one_step_earlier = (
-            steps.join(known.withColumnRenamed("state", "successor"), "successor")
-            .groupBy("state")
-            .agg(F.sum(F.col("share") * F.col("probability")).alias("probability"))
-        )
-        known, after = checkpoint_measuring(
-            one_step_earlier.unionByName(arrived), states=F.count("*"), total=F.sum("probability")
-        )
-        growth = after["total"] / before["total"] - 1
-        if after["states"] == before["states"] and growth < _TOLERANCE:
-            return known
-        before = after
+def _bypass(steps: DataFrame, passed: DataFrame) -> DataFrame:
+    """Continue each step that ends where one of the steps ``passed`` begins."""
+    onward = passed.select(
+        F.struct("successor", "share").alias("then"), F.col("state").alias("successor")
+    )
+    goes_on = F.col("then").isNotNull()
+    return join_per_key(steps, onward, ["successor"], "left").select(
+        "state",
+        F.when(goes_on, F.col("then.successor")).otherwise(F.col("successor")).alias("successor"),
+        (F.col("share") * F.coalesce("then.share", F.lit(1.0))).alias("share"),
+    )

@@ -3,9 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlytics.functions.nulls import present
 from playlytics.models import churn, forecast, music_graph, recommendations, segments, skips
 from playlytics.sources.dataset import Dataset
 from playlytics.topics import LISTENS
@@ -33,12 +31,9 @@ def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.song_embeddings(Dataset(spark, data_dir).staged(LISTENS))
 
 
-def similar_songs(spark: SparkSession, data_dir: str, stations: int = 100) -> DataFrame:
-    """Radio stations for the most played songs: the ten nearest to each, in the whole catalogue."""
-    listens = Dataset(spark, data_dir).staged(LISTENS)
-    plays = listens.where(present("artist", "song")).groupBy("artist", "song").count()
-    hits = plays.orderBy(F.desc("count"), "artist", "song").limit(stations)
-    return recommendations.similar_songs(recommendations.song_embeddings(listens), hits)
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A radio station for every song: the ten songs whose vectors lie nearest."""
+    return recommendations.similar_songs(song_embeddings(spark, data_dir))
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
-_TASKS_PER_CORE = 3
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+    """The number of tasks over which the session spreads a shuffle.
 
-def fan_out_tasks(spark: SparkSession) -> int:
-    """The number of tasks for a step whose output dwarfs its input.
-
-    Adaptive execution would size them by the small input and leave most cores idle.
+    Name it for a step whose work dwarfs its input. Adaptive execution would size the tasks by that
+    small input and leave most cores idle.
     """
-    return min(shuffle_tasks(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

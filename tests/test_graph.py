@@ -3,18 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from playlytics.analytics.queries import page_upgrade_probability
+from playlytics.graph import communities, markov
 from playlytics.graph.communities import modularity_communities
 from playlytics.graph.components import connected_components
 from playlytics.graph.markov import reach_probabilities
 from playlytics.models.queries import artist_communities, song_pagerank
 from playlytics.operators import skew
 from playlytics.sources.literals import literal_rows
-from tests.support import rows_of, run_sql
+from tests.support import TINY_SKEW_LIMITS, plan_of, rows_of, run_sql, settings
 
 
 def test_components_span_long_chains_and_hubs(spark):
@@ -60,12 +62,25 @@ def test_cliques_become_communities_without_any_broadcast(spark, monkeypatch):
     assert "".join(community for _, community in found) == "aaaammwwww"
 
 
-def test_ring_is_cut_into_arcs_however_many_passes_run(spark):
+def test_ring_is_cut_into_long_arcs_by_merging_communities(spark):
     ring = [(node, (node + step) % 60, 1) for node in range(60) for step in (1, -1)]
     graph = literal_rows(spark, ring, "source int, target int, weight long")
-    found = modularity_communities(graph, max_passes=26, tolerance=-1)
-    names = [name for _, name in rows_of(found, "node", "community")]
-    assert 1 < len(set(names)) == sum(a != b for a, b in pairwise([*names, names[0]])) <= 30
+    names = [name for _, name in rows_of(modularity_communities(graph), "node", "community")]
+    assert 4 < len(set(names)) == sum(a != b for a, b in pairwise([*names, names[0]])) <= 12
+
+
+def test_a_hubs_options_are_split_without_forcing_spark_to(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    nodes = spark.range(20_000).selectExpr(
+        "id AS node", "id AS community", "id AS dice", "1e-4 AS mass"
+    )
+    links = nodes.selectExpr(
+        "if(node % 4 = 0, node, 0) AS source", "node AS target", "1e-4 AS weight"
+    )
+    with settings(spark, TINY_SKEW_LIMITS):
+        rated = communities._rate_moves(nodes, 20_000, links)
+        rated.collect()
+    assert "Join(skew=true) [node#" in plan_of(rated)
 
 
 @pytest.mark.parametrize(("dataset", "least"), [("usual", 0.38), ("large", 0.38), ("hostile", 0.1)])
@@ -93,21 +108,34 @@ def test_artist_communities_are_connected_and_modular(spark, request, dataset, l
     assert inner_weight / total - sum((part / total) ** 2 for part in volume.values()) >= least
 
 
-@pytest.mark.parametrize("max_direct_states", [0, 500])
-def test_both_solvers_find_the_chance_of_reaching_the_goal(spark, max_direct_states):
+def test_chance_of_reaching_the_goal(spark):
     moves = [("a", "b", 1), ("a", "c", 1), ("a", None, 2), ("b", "a", 1), ("b", "goal", 9)]
     moves += [("c", "c", 5), ("c", None, 1), ("goal", "a", 3)]
     chain = literal_rows(spark, moves, "state string, successor string, count long")
-    assert rows_of(reach_probabilities(chain, "goal", max_direct_states)) == [
+    assert rows_of(reach_probabilities(chain, "goal")) == [
         ("a", 4, pytest.approx(3 / 13, rel=1e-12)),
         ("b", 10, pytest.approx(12 / 13, rel=1e-12)),
         ("c", 6, 0.0),
         ("goal", 3, 1.0),
     ]
-    unreachable = reach_probabilities(chain, "nowhere", max_direct_states)
+    unreachable = reach_probabilities(chain, "nowhere")
     assert rows_of(unreachable, "probability") == [(0.0,)] * 4
 
 
+def test_thousands_of_sticky_states_in_a_line_and_around_a_hub_take_few_passes(spark, monkeypatch):
+    line = [None, *map(str, range(1, 2000)), "goal"]
+    spokes = [f"spoke {number}" for number in range(1000)]
+    moves = [(line[at], line[at + step], 1 if step else 10**6) for at in range(1, 2000) for step in (-1, 0, 1)]
+    moves += [move for spoke in spokes for move in (("hub", spoke, 9), (spoke, "hub", 9))]
+    moves += [("hub", "goal", 1), ("hub", None, 3), ("goal", None, 1)]
+    monkeypatch.setattr(markov, "keep_pass", passes := mock.Mock(wraps=markov.keep_pass))
+    chain = literal_rows(spark, moves, "state string, successor string, count long")
+    found = dict(rows_of(reach_probabilities(chain, "goal"), "state", "probability"))
+    expected = {line[at]: at / 2000 for at in range(1, 2001)} | dict.fromkeys(["hub", *spokes], 0.25)
+    assert found == pytest.approx(expected, rel=1e-9)
+    assert passes.call_count < 20
+
+
 @pytest.mark.parametrize("dataset", ["usual", "hostile"])
 def test_upgrade_probability_is_the_mean_over_each_pages_successors(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -12,7 +12,7 @@ from playlytics.expected_sql import has_expected_sql
 from playlytics.functions import utc
 from playlytics.models import churn, forecast, queries, recommendations, segments, skips
 from playlytics.models.queries import CORE_CUTOFF, STAGE_CUTOFF
-from playlytics.operators.best_matches import best_matches
+from playlytics.operators.best_matches import PROBES, CellIndex, best_matches
 from playlytics.reports import QUERIES
 from playlytics.sources.dataset import Dataset
 from playlytics.sources.literals import literal_rows
@@ -40,8 +40,8 @@ def test_no_events_give_no_rows(spark, empty, name):
     assert rows_of(QUERIES[name](spark, empty)) == []
 
 
-@pytest.mark.parametrize(("leaders", "tile_size"), [(None, 7), (8, 5), (1000, 1000)])
-def test_best_matches_equal_a_full_ranking(spark, leaders, tile_size):
+@pytest.mark.parametrize(("probes", "tile_size"), [(4, 3), (1, 1000)])
+def test_best_matches_serve_every_row_and_are_exact_in_all_cells(spark, probes, tile_size):
     chance = np.random.default_rng(0)
     left, right = chance.normal(size=(12, 4)), chance.normal(size=(20, 4))
     right *= chance.pareto(2, size=(20, 1))
@@ -56,8 +56,22 @@ def test_best_matches_equal_a_full_ranking(spark, leaders, tile_size):
         for vectors in (left, right)
     )
     excluded = literal_rows(spark, np.argwhere(is_excluded).tolist(), "row int, column int")
-    found = best_matches(rows, columns, excluded, 3, leaders, tile_size)
-    assert rows_of(found, "row", "position", "column") == expected
+    found = best_matches(rows, columns, excluded, 3, probes, tile_size)
+    assert rows_of(found, "row", "position") == [match[:2] for match in expected]
+    assert not any(is_excluded[pair] for pair in rows_of(found, "row", "column"))
+    assert probes == 1 or rows_of(found, "row", "position", "column") == expected
+
+
+def test_pairs_scored_grow_far_more_slowly_than_rows_times_columns(spark):
+    def pairs_per_row(count: int) -> float:
+        features = F.array(*(F.randn(1000 * seed).cast("float") for seed in range(8)))
+        vectors = spark.range(count).select(F.col("id").cast("int"), features.alias("features"))
+        index = CellIndex(vectors, count)
+        sizes = index.members.groupBy("cell").count()
+        visits = index.probe(vectors, PROBES).join(sizes, "cell")
+        return visits.agg(F.sum("count")).first()[0] / count
+
+    assert pairs_per_row(64_000) < 10 * pairs_per_row(1000) < 0.1 * 64_000
 
 
 def test_recommendations_beat_the_most_popular_artists(spark, large):
@@ -94,7 +108,8 @@ def test_account_gets_only_the_training_artists_that_it_has_left(spark):
 def test_similar_songs_foresee_pairings_that_training_never_saw(spark, large):
     listens = Dataset(spark, large).staged(LISTENS).where(F.col("ts") < utc.midnight(STAGE_CUTOFF))
     embeddings = recommendations.song_embeddings(listens)
-    vector = {(artist, song): np.array(values) for artist, song, values in rows_of(embeddings)}
+    vector = {(artist, song): np.array(values) for artist, song, values, _ in rows_of(embeddings)}
+    assert list(vector) == rows_of(listens.select("artist", "song").dropna().distinct())
     assert np.linalg.norm(list(vector.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
     seen, unseen = set(), set()
@@ -106,13 +121,21 @@ def test_similar_songs_foresee_pairings_that_training_never_saw(spark, large):
     shuffled = np.random.default_rng(0).permutation(second)
     assert np.mean((first * second).sum(axis=1) > (first * shuffled).sum(axis=1)) >= 0.6
 
-    matrix = np.array(list(vector.values()))
-    seeds = literal_rows(spark, list(vector)[::200], "artist string, song string")
-    nearest = rows_of(recommendations.similar_songs(embeddings, seeds, n=1))
-    assert [row[:2] for row in nearest] == rows_of(seeds)
-    for artist, song, _, *other, similarity in nearest:
-        assert similarity == pytest.approx(vector[artist, song] @ vector[tuple(other)], abs=1e-5)
-        assert similarity == pytest.approx(np.sort(matrix @ vector[artist, song])[-2], abs=1e-5)
+    matrix, place = np.array(list(vector.values())), {song: at for at, song in enumerate(vector)}
+    nearest = rows_of(recommendations.similar_songs(embeddings))
+    assert [row[:3] for row in nearest] == [(*song, at) for song in vector for at in range(1, 11)]
+    among_the_best = []
+    for artist, song, _, *other, similarity in nearest[::37]:
+        cosines = matrix @ vector[artist, song]
+        assert similarity == pytest.approx(cosines[place[tuple(other)]], abs=1e-5)
+        among_the_best.append(similarity >= np.sort(cosines)[-11] - 1e-5)
+    assert np.mean(among_the_best) >= 0.95
+
+
+def test_every_played_song_gets_a_station_even_if_it_was_played_alone(spark, hostile):
+    played = "SELECT DISTINCT artist, song, 10 FROM stage_listens WHERE artist || song IS NOT NULL"
+    stations = queries.similar_songs(spark, hostile).groupBy("artist", "song").count()
+    assert rows_of(stations) == rows_of(run_sql(hostile, played))
 
 
 def test_churn_is_predicted_on_the_held_out_week(spark, large):
