@@ -17,6 +17,7 @@ QUANTILE_RANK_ERROR = 0.0005
 
 # A frequent-items sketch that tracks k items errs by at most about 3 / k of the total.
 _TRACKED_PER_HEAVY_ITEM = 24
+_MERGE_BRANCHES = 1024
 
 
 def daily_users(listens: DataFrame) -> DataFrame:
@@ -70,16 +71,25 @@ def listen_quantiles(listens: DataFrame) -> DataFrame:
 def heavy_songs(listens: DataFrame, share: float = 0.002) -> DataFrame:
     """Every song with at least ``share`` of all streams, and none with less than half of that.
 
-    It takes one pass and shuffles one sketch per task. The estimates of ``streams`` are off by no
-    more than an eighth of ``share`` of the total.
+    It takes one pass and shuffles one sketch per task. Sketches are merged in two levels, so that
+    no task receives them all. The estimates of ``streams`` are off by no more than an eighth of
+    ``share`` of the total.
     """
-    tracked = math.ceil(_TRACKED_PER_HEAVY_ITEM / share)
-    song = F.to_json(F.array("artist", "song"))
-    hits = F.call_function("approx_top_k", song, F.lit(math.ceil(2 / share)), F.lit(tracked))
+    tracked = F.lit(math.ceil(_TRACKED_PER_HEAVY_ITEM / share))
+    sketch = F.call_function(
+        "approx_top_k_accumulate", F.to_json(F.array("artist", "song")), tracked
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    hits = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     names = F.from_json("item", "array<string>")
     return (
         streams(listens, "artist", "song")
-        .agg(hits.alias("hits"), F.count("*").alias("total_streams"))
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("streams"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("streams").alias("total_streams"))
+        .withColumn("hits", hits)
         .select(F.inline("hits"), "total_streams")
         .where(F.col("count") >= 0.75 * share * F.col("total_streams"))
         .select(

@@ -1,11 +1,14 @@
 """Logins: whether they work, what follows them, and who is being attacked."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.events import state_code
 from playlytics.functions.nulls import present
+from playlytics.functions.ordering import first_by
 from playlytics.operators.combine import union_all
 from playlytics.operators.runs import merge_into_runs
 from playlytics.operators.skew import apply_by_key, join_per_key
@@ -15,6 +18,8 @@ FIRST_LISTEN_SECONDS = 30 * utc.MINUTE
 BURST_PAUSE_SECONDS = 5 * utc.MINUTE
 BURST_FAILURES = 5
 
+_PERIOD = ("userId", "period")
+
 
 def login_success_rates(staged_logins: DataFrame) -> DataFrame:
     """Login success per day and state, and the accounts that failed there and never got in."""
@@ -54,12 +59,7 @@ def login_to_first_listen(staged_logins: DataFrame, staged_listens: DataFrame) -
         "userId", "ts", period.alias("period"), "artist", "song", F.lit(True).alias("is_listen")
     )
     events = union_all([logins, listens]).where(present("userId", "ts"))
-    followed = apply_by_key(
-        events,
-        ["userId", "period"],
-        _logins_with_next_listen,
-        hot_job=lambda flood: _logins_with_next_listen(flood.distinct()),
-    )
+    followed = apply_by_key(events, _PERIOD, _logins_with_next_listen, _second_by_second)
     in_time = utc.seconds_between("ts", "listen.ts") <= FIRST_LISTEN_SECONDS
     wait_micros = F.unix_micros("listen.ts") - F.unix_micros("ts")
     return (
@@ -106,10 +106,28 @@ def failed_login_bursts(staged_logins: DataFrame) -> DataFrame:
     )
 
 
-def _logins_with_next_listen(events: DataFrame) -> DataFrame:
+def _second_by_second(events: DataFrame) -> DataFrame:
+    """Two rows for each login of a flooded period: its next listen in that second, and after it.
+
+    Only a second's events are sorted together. Across the period, each second is represented by
+    its first listen and by one stand-in for its logins, placed where the second ends.
+    """
+    second = [*_PERIOD, "second"]
+    sliced = events.distinct().withColumn("second", utc.slot("ts", 1))
+    logins = sliced.where(F.isnull("is_listen"))
+    first = first_by(F.struct("ts", "artist", "song", "is_listen"), ["ts", "artist", "song"])
+    firsts = sliced.where("is_listen").groupBy(*second).agg(first.alias("first"))
+    stand_ins = logins.select(*second, F.timestamp_seconds(F.col("second") + 1).alias("ts"))
+    outline = union_all([firsts.select(*second, "first.*"), stand_ins.distinct()])
+    later = _logins_with_next_listen(outline).select(*second, "listen")
+    at_once = _logins_with_next_listen(sliced, second)
+    return at_once.unionByName(join_per_key(logins, later, second)).drop("second")
+
+
+def _logins_with_next_listen(events: DataFrame, keys: Sequence[str] = _PERIOD) -> DataFrame:
     """Going backwards through a period, the last listen passed is the first after a login."""
     backwards = (
-        Window.partitionBy("userId", "period")
+        Window.partitionBy(*keys)
         .orderBy(F.desc("ts"), F.desc("is_listen"), *map(F.desc_nulls_first, ["artist", "song"]))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

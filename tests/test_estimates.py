@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlytics.analytics import estimates, queries
 from playlytics.topics import LISTENS
-from tests.support import core, rows_of, run_sql
+from tests.support import core, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(params=["large", "hostile"])
@@ -85,6 +85,11 @@ def test_heavy_songs(spark, data_dir):
         assert abs(streams - exact[song]) <= 0.00025 * total
 
 
+def test_heavy_songs_merge_their_sketches_in_two_levels(crowd):
+    plan = plan_of(estimates.heavy_songs(crowd))
+    assert plan.index("partial_approx_top_k_combine") < plan.index("hashpartitioning(branch")
+
+
 def test_audience_overlap(spark, data_dir):
     biggest = """
         SELECT artist, list(username) FROM core_listens WHERE artist || username IS NOT NULL
