@@ -1,11 +1,14 @@
 """A stored mart of streams and listeners per day and artist, refreshed one day at a time."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlytics.functions import utc
 from playlytics.operators.plays import streams
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.folders import TableFolder
 from playlytics.topics import EVENT_DATE
 
 _SCHEMA = "t_date date, artist string, streams bigint, listeners bigint, refreshed boolean"
@@ -15,7 +18,7 @@ class ArtistDayMart:
     """The mart at ``path``. Its column ``refreshed`` marks the days redone since the last build."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = ParquetFolder(spark, path, StructType.fromDDL(_SCHEMA), ["t_date"])
+        self._folder = TableFolder(spark, path, StructType.fromDDL(_SCHEMA), ["t_date"])
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -31,8 +34,13 @@ class ArtistDayMart:
         Distinct listeners do not add up, so those days are computed anew from ``listens``, the
         table with the new rows in it.
         """
-        days = [day for (day,) in arrived.select(EVENT_DATE).distinct().collect()]
-        changed = listens.where(F.col(EVENT_DATE).isin(days))
+        days = [day for (day,) in arrived.select(EVENT_DATE).dropna().distinct().collect()]
+        if not days:
+            return
+        # The days prune a partitioned table, and the range of times a flat one.
+        last_instant = dt.datetime.combine(max(days), dt.time.max, dt.UTC)
+        in_range = F.col("event_ts").between(utc.midnight(min(days)), last_instant)
+        changed = listens.where(F.col(EVENT_DATE).isin(days) & in_range)
         self._folder.replace_partitions(_artist_days(changed, refreshed=True))
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from playlytics.marts import views
 from playlytics.marts.artist_days import ArtistDayMart
+from playlytics.marts.star import build_star
 from playlytics.operators import plays
 from playlytics.operators.combine import union_all
 from playlytics.session import scratch_folder
 from playlytics.sources.dataset import Dataset
-from playlytics.topics import EVENT_DATE, LISTENS
+from playlytics.topics import EVENT_DATE, LISTENS, PAGE_VIEWS
 
 
 def qualified_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,14 @@ def mart_incremental_refresh(
     mart.build(listens.where(F.col("event_ts") < built_at))
     mart.refresh(listens, arrived=listens.where(F.col("event_ts") >= built_at))
     return mart.read()
+
+
+def listen_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the listens as facts with three dimensions, and read each back with its members."""
+    data = Dataset(spark, data_dir)
+    star = build_star(data.staged(LISTENS), data.staged(PAGE_VIEWS), scratch_folder(spark, "star"))
+    facts = described = star.pop("listen").drop(EVENT_DATE)
+    for name, dimension in star.items():
+        described = described.join(dimension, f"{name}_key")
+    attributes = "artist song duration userId version level state city zip".split()
+    return described.select(*facts.columns, *attributes)

@@ -1,7 +1,8 @@
 """From staged events to warehouse rows."""
 
 import datetime as dt
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from playlytics.functions import utc
 from playlytics.functions.events import full_name, surrogate_key, whole_seconds
 from playlytics.functions.nulls import present
 from playlytics.operators.timelines import along_timelines
-from playlytics.topics import AUTH, DAY_COLUMNS, EVENT_DATE, LISTENS, PAGE_VIEWS, Topic
+from playlytics.topics import AUTH, DAY_COLUMNS, EVENT_DATE, LISTENS, PAGE_VIEWS, STAGED_DATE, Topic
 
-SESSION_DAY = ("sessionId", "userId", EVENT_DATE)
+SESSION_DAY = ("sessionId", "userId", STAGED_DATE)
 """Only listens that agree in these can cut each other short.
 
 The day is among them so that loading day by day equals loading many days at once.
@@ -28,9 +29,24 @@ def day_slice(staged: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
+def period_slice(staged: DataFrame, since: dt.date, through: dt.date) -> DataFrame:
+    """The rows of the staged days from ``since`` to ``through``.
+
+    The bounds are also spelt out on the stored columns, where Parquet can skip data by them.
+    """
+    year, month, day = map(F.col, DAY_COLUMNS)
+
+    def is_beyond(bound: dt.date, beyond: Callable[[Column, int], Column]) -> Column:
+        in_year = beyond(month, bound.month) | ((month == bound.month) & beyond(day, bound.day))
+        return beyond(year, bound.year) | ((year == bound.year) & in_year)
+
+    is_outside = is_beyond(since, operator.lt) | is_beyond(through, operator.gt)
+    return staged.where(~is_outside & utc.staged_date().isNotNull())
+
+
 def to_core_layout(staged: DataFrame, topic: Topic) -> DataFrame:
     """Keep every event field, under the warehouse's time and partition columns."""
-    return _with_event_date(staged).withColumnRenamed("ts", topic.time_column)
+    return _with_dates(staged).withColumnRenamed("ts", topic.time_column)
 
 
 def with_surrogate_key(rows: DataFrame) -> DataFrame:
@@ -68,7 +84,7 @@ def core_listens(staged: DataFrame, username: Column | None = None) -> DataFrame
 
     ``username`` defaults to the full name, under which namesakes count as one listener.
     """
-    listens = _with_listener(_with_event_date(staged), username)
+    listens = _with_listener(_with_dates(staged), username)
     if "listen_duration" in staged.columns:
         listens = listens.withColumn("song_duration", whole_seconds(F.col("duration")))
     else:
@@ -80,7 +96,7 @@ def core_listens(staged: DataFrame, username: Column | None = None) -> DataFrame
 
 def core_page_views(staged: DataFrame, username: Column | None = None) -> DataFrame:
     """Conform staged page views. ``username`` is as in :func:`core_listens`."""
-    views = _with_listener(_with_event_date(staged), username)
+    views = _with_listener(_with_dates(staged), username)
     views = views.withColumn("duration", whole_seconds(F.col("duration")))
     return _declared_columns(views, PAGE_VIEWS)
 
@@ -90,16 +106,17 @@ def core_auth(staged: DataFrame) -> DataFrame:
 
     Despite its name, ``registration_ts`` is the time of the attempt. Logins have no ``artist``.
     """
-    return _declared_columns(_with_event_date(staged).withColumn("artist", F.lit(None)), AUTH)
+    return _declared_columns(_with_dates(staged).withColumn("artist", F.lit(None)), AUTH)
 
 
 def conform(staged: DataFrame, topic: Topic) -> DataFrame:
-    """The rows of ``topic``'s warehouse table, with fresh surrogate keys and their partition."""
+    """The rows of ``topic``'s warehouse table, with fresh surrogate keys and their partitions."""
     return {LISTENS: core_listens, PAGE_VIEWS: core_page_views, AUTH: core_auth}[topic](staged)
 
 
-def _with_event_date(staged: DataFrame) -> DataFrame:
-    return staged.withColumn(EVENT_DATE, utc.staged_date()).drop(*DAY_COLUMNS)
+def _with_dates(staged: DataFrame) -> DataFrame:
+    dates = {EVENT_DATE: utc.date("ts"), STAGED_DATE: utc.staged_date()}
+    return staged.withColumns(dates).drop(*DAY_COLUMNS)
 
 
 def _with_listener(events: DataFrame, username: Column | None) -> DataFrame:
@@ -110,4 +127,4 @@ def _with_listener(events: DataFrame, username: Column | None) -> DataFrame:
 def _declared_columns(events: DataFrame, topic: Topic) -> DataFrame:
     keyed = with_surrogate_key(events.withColumnRenamed("ts", topic.time_column))
     declared = (F.col(column.name).cast(column.dataType) for column in topic.core_schema)
-    return keyed.select(*declared, EVENT_DATE)
+    return keyed.select(*declared, EVENT_DATE, STAGED_DATE)

@@ -52,9 +52,9 @@ def with_day_columns(events: DataFrame) -> DataFrame:
     return events.withColumns(utc.calendar_parts("ts"))
 
 
-def to_staged(messages: DataFrame, topic: Topic) -> DataFrame:
-    """The stage row of each message."""
-    return with_day_columns(decode(messages, topic))
+def to_staged(messages: DataFrame, topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
+    """The stage row of each message, behind those of its own columns that are named in ``keep``."""
+    return with_day_columns(decode(messages, topic, keep=keep))
 
 
 def _parse(value: Column, topic: Topic, fields: Sequence[str]) -> Column:

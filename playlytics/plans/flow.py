@@ -10,7 +10,7 @@ from playlytics.sources.broker import MessageSource
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import Warehouse
 from playlytics.streaming.ingest import ingest
-from playlytics.streaming.runner import Pace
+from playlytics.streaming.runner import DRAIN
 from playlytics.topics import LISTENS, TOPICS, Topic
 
 
@@ -31,7 +31,7 @@ def run_flow(
         For each mart, the name by which SQL finds it.
     """
     spark = warehouse.spark
-    ingest(source, stage, topics, Pace.drain(spark))
+    ingest(source, stage, topics, DRAIN)
     listen_table = warehouse.table(LISTENS)
     listen_table.register()
     loader = Loader(stage.read, warehouse)

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
-from playlytics.operators.conform import conform, day_slice, to_core_layout, with_surrogate_key
+from playlytics.operators.conform import (
+    conform,
+    day_slice,
+    period_slice,
+    to_core_layout,
+    with_surrogate_key,
+)
 from playlytics.session import run_concurrently
 from playlytics.sources.stage import StagedSource
-from playlytics.sources.warehouse import Warehouse, high_water_mark
-from playlytics.topics import EVENT_DATE, TOPICS, Topic, topic_named
+from playlytics.sources.warehouse import Warehouse
+from playlytics.topics import STAGED_DATE, TOPICS, Topic, topic_named
 
 log = logging.getLogger(__name__)
 
@@ -98,10 +104,9 @@ class Loader:
         """
         table = self.warehouse.table(topic)
         mark, unfinished = table.high_water_mark(), table.journal.unfinished_days()
+        open_since = dt.date.min if mark is None else min([mark, *unfinished])
+        staged = period_slice(self.staged(topic), max(open_since, since or dt.date.min), through)
         day = utc.staged_date()
-        staged = self.staged(topic).where(day.between(since, through) if since else day <= through)
-        if mark is not None:
-            staged = staged.where(day >= min([mark, *unfinished]))
         days = [date for date in _rows_per_day(staged, day) if should_load(date, mark, unfinished)]
         if days:
             self._write(topic, staged.where(day.isin(days)), days)
@@ -117,9 +122,9 @@ class Loader:
         Returns:
             The days that were replaced.
         """
-        staged, day = self.staged(topic), utc.staged_date()
-        loaded, partition = self.warehouse.table(topic).read(), F.col(EVENT_DATE)
-        staged_rows = _rows_per_day(staged.where(day.between(since, through)), day)
+        staged, day = period_slice(self.staged(topic), since, through), utc.staged_date()
+        loaded, partition = self.warehouse.table(topic).read(), F.col(STAGED_DATE)
+        staged_rows = _rows_per_day(staged, day)
         loaded_rows = _rows_per_day(loaded.where(partition.between(since, through)), partition)
         days = [date for date, rows in staged_rows.items() if rows > loaded_rows.get(date, 0)]
         if days:
@@ -137,13 +142,13 @@ class Loader:
             table.write_days(rows, days)
 
 
-def backlog(staged: DataFrame, core: DataFrame, topic: Topic) -> DataFrame:
-    """Rows per staged day, and whether the guard would let that day into the table ``core``."""
+def backlog(staged: DataFrame, high_water_mark: DataFrame) -> DataFrame:
+    """Rows per staged day, and whether the guard would let it into a table with that mark."""
     day, mark = F.col("staged_date"), F.col("high_water_mark")
     return (
         staged.groupBy(utc.staged_date().alias("staged_date"))
         .agg(F.count("*").alias("staged_rows"))
-        .withColumn("high_water_mark", high_water_mark(core, topic.time_column).scalar())
+        .withColumn("high_water_mark", high_water_mark.scalar())
         .withColumn("should_load", day.isNotNull() & (mark.isNull() | (mark < day)))
     )
 

@@ -1,24 +1,27 @@
 """The loads, run from a dataset into a scratch warehouse. Each returns what it wrote, read back."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
-from playlytics.operators.combine import across_topics
+from playlytics.marts.views import VIEWS
+from playlytics.operators.combine import across_topics, union_all
+from playlytics.plans.catalog import publish, reopen, unpublish
 from playlytics.plans.flow import run_flow
 from playlytics.plans.load import Loader, backlog
+from playlytics.plans.migration import migrate
 from playlytics.session import checkpoint, run_concurrently, scratch_folder
 from playlytics.sources.dataset import Dataset
 from playlytics.sources.literals import literal_rows
 from playlytics.sources.stage import Stage
-from playlytics.sources.warehouse import Warehouse, high_water_mark
+from playlytics.sources.warehouse import Warehouse
 from playlytics.streaming.ingest import start_ingest
-from playlytics.streaming.runner import Pace
-from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, TOPICS, Topic
+from playlytics.streaming.runner import DRAIN
+from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, STAGED_DATE, TOPICS, Topic
 
 _RUN_LOG_SCHEMA = (
     "run_no int, topic string, load_date date, mark_before date, loaded boolean, "
@@ -29,13 +32,8 @@ _RUN_LOG_SCHEMA = (
 def create_core_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the three warehouse tables, restore their history and summarise each day of it."""
     warehouse = _restored(Dataset(spark, data_dir), TOPICS)
-
-    def keys_and_times(topic: Topic) -> DataFrame:
-        table = spark.table(warehouse.table(topic).name)
-        return table.select(EVENT_DATE, "sk", F.col(topic.time_column).alias("ts"))
-
     return (
-        across_topics(keys_and_times, label="table_name")
+        _keys_and_times(lambda topic: spark.table(warehouse.table(topic).name))
         .groupBy("table_name", EVENT_DATE)
         .agg(
             F.count("*").alias("row_count"),
@@ -48,14 +46,13 @@ def create_core_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day that each warehouse table has reached."""
-    data = Dataset(spark, data_dir)
-    return across_topics(lambda topic: high_water_mark(data.core(topic), topic.time_column))
+    return across_topics(Dataset(spark, data_dir).high_water_mark)
 
 
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged days can still be loaded, and which the warehouse has already passed."""
     data = Dataset(spark, data_dir)
-    return across_topics(lambda topic: backlog(data.staged(topic), data.core(topic), topic))
+    return across_topics(lambda topic: backlog(data.staged(topic), data.high_water_mark(topic)))
 
 
 def load_listens_day(spark: SparkSession, data_dir: str, day: str = "29.02.2024") -> DataFrame:
@@ -98,7 +95,7 @@ def load_day_all_fields(
     loader = Loader(Dataset(spark, data_dir).staged, warehouse)
     for day in days:
         loader.load_day(PAGE_VIEWS, day)
-    return warehouse.table(PAGE_VIEWS).read().drop(EVENT_DATE)
+    return warehouse.table(PAGE_VIEWS).read().drop(EVENT_DATE, STAGED_DATE)
 
 
 def load_catch_up(
@@ -131,15 +128,15 @@ def load_late_rows_reload(
     warehouse = Warehouse.scratch(spark)
 
     def totals(when: str) -> DataFrame:
-        days = warehouse.table(LISTENS).read().groupBy(EVENT_DATE)
+        days = warehouse.table(LISTENS).read().groupBy(F.col(STAGED_DATE).alias(EVENT_DATE))
         seconds = _total("listen_duration").alias(f"seconds_{when}")
         return days.agg(F.count("*").alias(f"rows_{when}"), seconds)
 
     Loader(data.staged, warehouse).catch_up(LISTENS, through, since)
     before = checkpoint(totals("before"))
 
-    stage = Stage(spark, scratch_folder(spark, "stage"))
-    arrivals = start_ingest(data.replay, stage, LISTENS, Pace.drain(spark)).result()
+    stage = Stage(spark, scratch_folder(spark, "stage"), archive=False)
+    arrivals = start_ingest(data.replay, stage, LISTENS, DRAIN).result()
     loader = Loader(lambda topic: data.staged(topic).unionByName(arrivals), warehouse)
     reloaded = F.col(EVENT_DATE).isin(loader.reload_late_days(LISTENS, since, through))
 
@@ -157,12 +154,63 @@ def topics_to_marts(
 ) -> DataFrame:
     """Take the raw listen messages through the stage and the warehouse to the song mart."""
     source = Dataset(spark, data_dir).replay
-    stage = Stage(spark, scratch_folder(spark, "stage"))
+    stage = Stage(spark, scratch_folder(spark, "stage"), archive=False)
     warehouse = Warehouse.scratch(spark)
     marts = run_flow(source, stage, warehouse, since, through, [LISTENS], warehouse.database)
     return spark.table(marts["v_top_songs"])
 
 
+def warehouse_migration(
+    spark: SparkSession, data_dir: str, file_format: str = "orc", day: str = "29.02.2024"
+) -> DataFrame:
+    """Move the warehouse to another file format, load a day there, and summarise each date."""
+    data, target = Dataset(spark, data_dir), Warehouse.scratch(spark, file_format=file_format)
+    migrate(_restored(data, TOPICS), target)
+    publish(target, f"{target.database}_marts")
+
+    def per_date(*measures: Column) -> DataFrame:
+        rows = _keys_and_times(lambda topic: target.table(topic).read())
+        return rows.groupBy(F.struct("table_name", EVENT_DATE).alias("date")).agg(*measures)
+
+    copied = checkpoint(per_date(F.count("*").alias("copied_rows")))
+    run_concurrently(spark, lambda topic: Loader(data.staged, target).load_day(topic, day), TOPICS)
+    loaded = per_date(
+        F.count("*").alias("row_count"),
+        F.count_distinct("sk").alias("distinct_keys"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return copied.join(loaded, "date", "right").fillna(0).select("date.*", "*").drop("date")
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str, day: str = "29.02.2024") -> DataFrame:
+    """Create, load and query a warehouse in three jobs that share nothing but its folder."""
+    data = Dataset(spark, data_dir)
+    created = _restored(data, TOPICS)
+    unpublish(created, publish(created, f"{created.database}_marts"))
+
+    names, opened = reopen(spark, created.root), Warehouse.open(spark, created.root)
+    Loader(data.staged, opened).load_day(LISTENS, day)
+    unpublish(opened, names)
+
+    def daily_totals(object_name: str, name: str) -> DataFrame:
+        rows, is_view = spark.sql(f"SELECT * FROM {name}"), object_name in VIEWS
+        return rows.groupBy(
+            F.lit(object_name).alias("object_name"),
+            F.lit("view" if is_view else "table").alias("kind"),
+            F.col("t_date" if is_view else EVENT_DATE).alias("t_date"),
+        ).agg((F.sum(rows.columns[-1]) if is_view else F.count("*")).alias("total"))
+
+    return union_all(daily_totals(*item) for item in reopen(spark, created.root).items())
+
+
+def _keys_and_times(table: Callable[[Topic], DataFrame]) -> DataFrame:
+    def of_topic(topic: Topic) -> DataFrame:
+        return table(topic).select(EVENT_DATE, "sk", F.col(topic.time_column).alias("ts"))
+
+    return across_topics(of_topic, label="table_name")
+
+
 def _restored(data: Dataset, topics: Sequence[Topic]) -> Warehouse:
     """A scratch warehouse whose tables start out as the dataset's."""
     warehouse = Warehouse.scratch(data.spark)
@@ -175,7 +223,7 @@ def _restored(data: Dataset, topics: Sequence[Topic]) -> Warehouse:
 def _added_by_load(data: Dataset, topic: Topic, day: str) -> DataFrame:
     warehouse = _restored(data, [topic])
     result = Loader(data.staged, warehouse).load_day(topic, day)
-    rows = warehouse.table(topic).read_day(result.load_date).drop(EVENT_DATE)
+    rows = warehouse.table(topic).read_day(result.load_date).drop(EVENT_DATE, STAGED_DATE)
     return rows if result.loaded else rows.limit(0)
 
 

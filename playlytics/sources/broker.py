@@ -6,9 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.topics import Topic
+from playlytics.operators.skew import shuffle_tasks
+from playlytics.topics import MESSAGE_COLUMNS, Topic
 
-MESSAGE_SCHEMA = "msg_offset bigint, broker_ts timestamp, value binary"
+MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
+
+_MESSAGES_PER_TASK = 500_000
 
 MessageSource = Callable[[Topic], DataFrame]
 """Opens a topic as a stream of rows with the columns of :data:`MESSAGE_SCHEMA`."""
@@ -22,8 +25,7 @@ class KafkaBroker:
         spark: The session that reads.
         servers: Bootstrap servers as ``host:port``, separated by commas.
         starting_offsets: Where a stream without a checkpoint starts.
-        extra_options: Further source options. ``minPartitions`` spreads a topic with few
-            partitions over more tasks, and ``maxOffsetsPerTrigger`` bounds a batch.
+        extra_options: Source options that add to the defaults or replace them.
     """
 
     spark: SparkSession
@@ -32,21 +34,32 @@ class KafkaBroker:
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self, topic: Topic) -> dict[str, str]:
-        """The source options. Offsets that the broker has already dropped are skipped."""
+        """The source options. Offsets that the broker has already dropped are skipped.
+
+        Even a topic with one partition is read by as many tasks as the session gives a shuffle,
+        and a backlog comes in batches of half a million messages per task.
+        """
+        tasks = shuffle_tasks(self.spark)
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": "false",
+            "minPartitions": str(tasks),
+            "maxOffsetsPerTrigger": str(tasks * _MESSAGES_PER_TASK),
             **self.extra_options,
         }
 
     def subscribe(self, topic: Topic) -> DataFrame:
         """The messages of ``topic`` as a stream."""
         records = self.spark.readStream.format("kafka").options(**self.options(topic)).load()
-        return records.select(
-            F.col("offset").alias("msg_offset"), F.col("timestamp").alias("broker_ts"), "value"
-        )
+        renamed = records.withColumnsRenamed({"offset": "msg_offset", "timestamp": "broker_ts"})
+        return renamed.select(*MESSAGE_COLUMNS)
+
+
+def with_known_partition(messages: DataFrame) -> DataFrame:
+    """Put messages that were archived without a ``partition`` in the first."""
+    return messages.fillna({"partition": 0})
 
 
 def replay_messages(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
@@ -55,7 +68,8 @@ def replay_messages(spark: SparkSession, path: str, **options: str | int) -> Dat
     ``options`` go to the file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bound a
     batch.
     """
-    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
+    return with_known_partition(reader.parquet(path).select(*MESSAGE_COLUMNS))
 
 
 def follow_json_lines(spark: SparkSession, root: str, topic: Topic) -> DataFrame:
@@ -67,4 +81,5 @@ def follow_json_lines(spark: SparkSession, root: str, topic: Topic) -> DataFrame
         F.lit(None).cast("long").alias("msg_offset"),
         F.col("_metadata.file_modification_time").alias("broker_ts"),
         F.col("value").cast("binary"),
+        F.lit(0).alias("partition"),
     )

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.functions import utc
-from playlytics.sources.broker import MESSAGE_SCHEMA, replay_messages
+from playlytics.sources.broker import MESSAGE_SCHEMA, replay_messages, with_known_partition
 from playlytics.sources.files import Location
+from playlytics.sources.literals import literal_rows
 from playlytics.sources.stage import Stage
-from playlytics.sources.warehouse import Warehouse
-from playlytics.topics import EVENT_DATE, Topic
+from playlytics.sources.warehouse import Warehouse, high_water_mark
+from playlytics.topics import EVENT_DATE, STAGED_DATE, Topic
 
 STAGE_FOLDER = "stage"
 WAREHOUSE_FOLDER = "warehouse"
@@ -24,6 +25,7 @@ class Dataset:
     The tables are named ``topic_listens.parquet``, ``stage_page_views.parquet``,
     ``core_auth.parquet`` and so on. Where one is absent, the folders ``stage`` and ``warehouse`` of
     a running deployment take its place, so every query runs on snapshots and on live data alike.
+    The raw messages of a deployment are those that its ingest has archived.
     """
 
     spark: SparkSession
@@ -31,32 +33,57 @@ class Dataset:
 
     def messages(self, topic: Topic) -> DataFrame:
         """The archived raw messages of ``topic``."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._snapshot("topic", topic))
+        if self._is_deployed("topic", topic, STAGE_FOLDER):
+            return self._stage.messages(topic)
+        stored = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._snapshot("topic", topic))
+        return with_known_partition(stored)
 
     def replay(self, topic: Topic) -> DataFrame:
         """The archived raw messages of ``topic`` as a stream, in batches sized to the cluster."""
-        if not self._exists(self._snapshot("topic", topic)):
+        if self._is_deployed("topic", topic, STAGE_FOLDER):
+            path = self._stage.data_path(topic)
+        elif self._exists(self._snapshot("topic", topic)):
+            # The file source refuses the path of a single file, but takes a glob that matches one.
+            path = f"{self.folder}/{{topic_{topic.short_name}.parquet}}"
+        else:
             raise FileNotFoundError(self._snapshot("topic", topic))
-        # The file source refuses the path of a single file, but takes a glob that matches one.
-        glob = f"{self.folder}/{{topic_{topic.short_name}.parquet}}"
         batch_bytes = _REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return replay_messages(self.spark, glob, maxBytesPerTrigger=batch_bytes)
+        return replay_messages(self.spark, path, maxBytesPerTrigger=batch_bytes)
 
-    def staged(self, topic: Topic) -> DataFrame:
-        """The staged events of ``topic``."""
-        snapshot, deployed = self._snapshot("stage", topic), f"{self.folder}/{STAGE_FOLDER}"
-        if not self._exists(snapshot) and self._exists(deployed):
-            return Stage(self.spark, deployed).read(topic)
-        return self.spark.read.schema(topic.stage_schema).parquet(snapshot)
+    def staged(self, topic: Topic, with_origin: bool = False) -> DataFrame:
+        """The staged events of ``topic``; ``with_origin``, with their files in ``_metadata``."""
+        if self._is_deployed("stage", topic, STAGE_FOLDER):
+            snapshot = self._stage.snapshot(topic)
+            return snapshot.events_with_origin() if with_origin else snapshot.events()
+        events = self.spark.read.schema(topic.stage_schema).parquet(self._snapshot("stage", topic))
+        return events.select("*", "_metadata") if with_origin else events
 
     def core(self, topic: Topic) -> DataFrame:
         """The warehouse rows of ``topic``, with the partition column of a warehouse table."""
-        snapshot, deployed = self._snapshot("core", topic), f"{self.folder}/{WAREHOUSE_FOLDER}"
-        if not self._exists(snapshot) and self._exists(deployed):
-            return Warehouse(self.spark, deployed).table(topic).read()
-        rows = self.spark.read.schema(topic.core_schema).parquet(snapshot)
+        if self._is_deployed("core", topic, WAREHOUSE_FOLDER):
+            return self._warehouse.table(topic).read().drop(STAGED_DATE)
+        rows = self.spark.read.schema(topic.core_schema).parquet(self._snapshot("core", topic))
         return rows.withColumn(EVENT_DATE, utc.date(topic.time_column))
 
+    def high_water_mark(self, topic: Topic) -> DataFrame:
+        """One row with ``max_date``. Only a snapshot, which has no partitions, is scanned."""
+        if self._is_deployed("core", topic, WAREHOUSE_FOLDER):
+            mark = self._warehouse.table(topic).high_water_mark()
+            return literal_rows(self.spark, [[mark]], "max_date date")
+        return high_water_mark(self.core(topic), topic.time_column)
+
+    @property
+    def _stage(self) -> Stage:
+        return Stage(self.spark, f"{self.folder}/{STAGE_FOLDER}")
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse.open(self.spark, f"{self.folder}/{WAREHOUSE_FOLDER}")
+
+    def _is_deployed(self, layer: str, topic: Topic, folder: str) -> bool:
+        has_snapshot = self._exists(self._snapshot(layer, topic))
+        return not has_snapshot and self._exists(f"{self.folder}/{folder}")
+
     def _snapshot(self, layer: str, topic: Topic) -> str:
         return f"{self.folder}/{layer}_{topic.short_name}.parquet"
 

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import copy
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,13 +42,25 @@ class Location:
         """Create an empty marker file, and its parent folders, unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
-    def write(self, content: bytes) -> None:
-        """Create a small file that did not exist."""
-        stream = self._file_system.create(self._hadoop_path, False)
-        try:
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths below this folder that match the glob ``pattern``, sorted."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(each.getPath().toString().split("/")[-depth:]) for each in matches)
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, name: str, content: bytes) -> "Location":
+        """Add a small file to this folder, such that nobody sees it half written."""
+        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+        if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+        return target
 
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist, and have it removed when the application exits."""

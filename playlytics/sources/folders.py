@@ -1,8 +1,9 @@
-"""Parquet folders with a known schema, usually partitioned by day."""
+"""Folders of columnar files with a known schema, usually partitioned by day."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics.sources.files import Location
@@ -11,24 +12,35 @@ from playlytics.sources.literals import no_rows
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 """How Spark spells a null partition value in a folder name."""
 
+STREAM_LOG = "_spark_metadata"
+"""The folder in which a stream lists the files that it has committed."""
+
+_ORIGIN = "struct<file_path: string, file_size: long, row_index: long>"
+
 Partition = Row | Mapping[str, object]
 """The values of the partition columns, by name."""
 
 
-class ParquetFolder:
-    """A table stored as a folder of Parquet files. One writer at a time is assumed.
+class TableFolder:
+    """A table stored as a folder of files, by default Parquet. One writer at a time is assumed.
 
     Rows are rebalanced on their way in, which gathers a small partition in one file and spreads a
     large one over many tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.file_format = file_format
 
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet.
@@ -38,9 +50,25 @@ class ParquetFolder:
         return self._read(self.location)
 
     def read_partition(self, partition: Partition) -> DataFrame:
-        """The rows of one partition, without listing the files of any other."""
+        """The rows of one partition, without listing the files of any other.
+
+        ``partition`` may leave out the inner partition columns.
+        """
         return self._read(self._locate(partition), basePath=self.location.path)
 
+    def read_paths(self, paths: Sequence[str], with_origin: bool = False) -> DataFrame:
+        """The rows of some files or partition folders, given by their paths from this folder.
+
+        ``with_origin`` adds each row's file and place in it, as the column ``_metadata``.
+        """
+        if not paths:
+            origin = [F.lit(None).cast(_ORIGIN).alias("_metadata")] * with_origin
+            return no_rows(self.spark, self.schema).select("*", *origin)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
+        stored = reader.load([f"{self.location.path}/{path}" for path in paths], self.file_format)
+        origin = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+        return stored.select(*self.schema.names, *[origin.alias("_metadata")] * with_origin)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -60,14 +88,18 @@ class ParquetFolder:
             rebalance: Turn it off to save the shuffle if each task holds few partitions anyway.
         """
         self._write(rows, "overwrite", rebalance, partitionOverwriteMode="dynamic")
-        for partition in vacated:
+        self.vacate(self._locate(partition) for partition in vacated)
+
+    def vacate(self, partition_folders: Iterable[Location]) -> None:
+        """Replace the rows of innermost partitions by none."""
+        for folder in partition_folders:
             nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet(self._locate(partition).path)
+            nothing.write.save(folder.path, self.file_format, "overwrite")
 
     def _read(self, folder: Location, **options: str) -> DataFrame:
         if not folder.exists():
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).options(**options).parquet(folder.path)
+        stored = self.spark.read.load(folder.path, self.file_format, self.schema, **options)
         return stored.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, rebalance: bool = True, **options: str) -> None:
@@ -76,12 +108,12 @@ class ParquetFolder:
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode(mode).options(**options).partitionBy(*self.partition_by)
-        writer.parquet(self.location.path)
+        writer.save(self.location.path, self.file_format)
 
     def _refuse_foreign_content(self) -> None:
         """Make sure that a wrong path cannot cost anyone their files, or a stream its log."""
         names = self.location.names()
-        if "_spark_metadata" in names:
+        if STREAM_LOG in names:
             raise ValueError(f"{self.location.path} belongs to a stream; work on a copy of it")
         own_prefix = f"{self.partition_by[0]}=" if self.partition_by else "part-"
         for name in names:
@@ -92,12 +124,13 @@ class ParquetFolder:
         folders = (
             f"{name}={NULL_PARTITION if partition[name] is None else partition[name]}"
             for name in self.partition_by
+            if name in partition
         )
         return self.location / "/".join(folders)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> ParquetFolder:
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> TableFolder:
     """Store ``rows`` as the table at ``path``, in place of any earlier version."""
-    folder = ParquetFolder(rows.sparkSession, path, rows.schema, partition_by)
+    folder = TableFolder(rows.sparkSession, path, rows.schema, partition_by)
     folder.overwrite(rows)
     return folder

@@ -1,44 +1,196 @@
 """The stage: decoded events as Parquet, one folder per topic, partitioned by event day."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.broker import MESSAGE_SCHEMA
+from playlytics.sources.files import Location
+from playlytics.sources.folders import STREAM_LOG, TableFolder
+from playlytics.sources.literals import no_rows
+from playlytics.sources.manifest import Manifest
 from playlytics.topics import DAY_COLUMNS, Topic
 
 StagedSource = Callable[[Topic], DataFrame]
 """Reads a topic's staged events, such as :meth:`Stage.read`."""
 
+VERSION = "version"
+"""The outer partition column of the rewritten days."""
+
+_FILES = StructType().add("file", "string")
+
 
 @dataclass(frozen=True)
 class Stage:
-    """The layout below ``root``: ``TOPIC/data`` and the stream's ``TOPIC/checkpoints``.
+    """The events below ``root``.
 
-    The ingest logs every file that it writes, and readers go by that log. Where storage expires old
-    files, a ``retention`` no longer than that, such as ``"30d"``, makes the log forget them too.
+    The ingest appends to ``TOPIC/data``, and nothing else ever changes that folder. Upkeep writes
+    new versions of whole days to ``TOPIC/compacted``. Readers get each day's latest version plus
+    the stream's files that it does not cover, less the events of closed accounts.
+
+    Attributes:
+        spark: The session that reads and writes.
+        root: The stage's folder.
+        retention: The ingest logs every file that it writes, and readers go by that log. Where
+            storage expires old files, a span no longer than that, such as ``"30d"``, makes the log
+            forget them too.
+        archive: Whether the ingest keeps each raw message, in further columns beside its event. The
+            two are then committed together, and readers of either never scan the other.
     """
 
     spark: SparkSession
     root: str
     retention: str | None = None
+    archive: bool = True
 
     def data_path(self, topic: Topic) -> str:
-        """Where the events of ``topic`` lie."""
+        """Where the ingest writes the events of ``topic``."""
         return f"{self.root}/{topic.name}/data"
 
     def checkpoint_path(self, topic: Topic) -> str:
         """Where the ingest of ``topic`` keeps its progress."""
         return f"{self.root}/{topic.name}/checkpoints"
 
-    def folder(self, topic: Topic) -> ParquetFolder:
-        """The table of ``topic``."""
-        return ParquetFolder(self.spark, self.data_path(topic), topic.stage_schema, DAY_COLUMNS)
+    def holds(self, topic: Topic) -> bool:
+        """Whether ``topic`` was ever staged here."""
+        return Location(self.spark, f"{self.root}/{topic.name}").exists()
+
+    def add_fields(self, topic: Topic, fields: str) -> None:
+        """Declare further fields, such as ``"appBuild int"``, for the ingest's next start.
+
+        Events that were staged without them show nulls until they are backfilled.
+        """
+        added = self.declared(topic).with_fields(fields).event_schema[len(topic.event_schema) :]
+        self.manifest(topic).update(fields=added.toDDL())
+
+    def declared(self, topic: Topic) -> Topic:
+        """``topic`` with the fields that were added to it here."""
+        fields = self.manifest(topic).read().get("fields")
+        return topic.with_fields(fields) if fields else topic
+
+    def folder(self, topic: Topic) -> TableFolder:
+        """The table that the ingest appends to."""
+        schema = self.declared(topic).stage_schema
+        return TableFolder(self.spark, self.data_path(topic), schema, DAY_COLUMNS)
+
+    def versions(self, topic: Topic) -> TableFolder:
+        """All rewritten days, superseded versions included."""
+        schema = StructType(list(self.declared(topic).stage_schema)).add(VERSION, "string")
+        path = f"{self.root}/{topic.name}/compacted"
+        return TableFolder(self.spark, path, schema, [VERSION, *DAY_COLUMNS])
+
+    def closed_accounts(self) -> TableFolder:
+        """The register of the accounts whose events no reader gets."""
+        schema = StructType().add("userId", "long")
+        return TableFolder(self.spark, f"{self.root}/closed_accounts", schema)
 
     def read(self, topic: Topic) -> DataFrame:
-        """Every committed event of ``topic``. A wrong root must not pass for a quiet day."""
-        folder = self.folder(topic)
-        if not folder.location.exists():
-            raise FileNotFoundError(f"nothing was ever staged in {folder.location.path}")
-        return folder.read()
+        """Every committed event of ``topic``, once."""
+        return self.snapshot(topic).events()
+
+    def messages(self, topic: Topic) -> DataFrame:
+        """The archived raw messages of ``topic``."""
+        return _archived(self.folder(topic)).read().where(F.col("broker_ts").isNotNull())
+
+    def snapshot(self, topic: Topic) -> "StageSnapshot":
+        """``topic`` as it stands now. A wrong root must not pass for a quiet day."""
+        if not self.holds(topic):
+            raise FileNotFoundError(f"nothing was ever staged in {self.data_path(topic)}")
+        return StageSnapshot(self, topic)
+
+    def manifest(self, topic: Topic) -> Manifest:
+        """The added fields of ``topic``, and the current version of each rewritten day."""
+        return Manifest(Location(self.spark, f"{self.root}/{topic.name}/manifest"))
+
+
+class StageSnapshot:
+    """A topic's rewritten days and the stream's further files, which a running ingest cannot shift.
+
+    One job at a time may replace days.
+    """
+
+    def __init__(self, stage: Stage, topic: Topic):
+        self._stage, self._manifest = stage, stage.manifest(topic)
+        self._stream, self._versions = stage.folder(topic), stage.versions(topic)
+        state = self._manifest.read()
+        self._days: dict[str, str] = state.get("days", {})
+        self._latest: str | None = state.get("latest")
+        self._log_files = _current_log_files(self._stream.location / STREAM_LOG)
+
+    def events(self) -> DataFrame:
+        """Each event once."""
+        if self._latest is None:
+            return self.of_open_accounts(self._stream.read())
+        return self.events_with_origin().drop("_metadata")
+
+    def events_with_origin(self) -> DataFrame:
+        """Each event once, with its file in ``_metadata``.
+
+        The stream's log is read by Spark, and only the files that no version covers are listed, so
+        the planning of a maintained stage does not grow with the number of past batches.
+        """
+        fresh = self._logged().join(self._covered(self._latest).read(), "file", "left_anti")
+        recent = self._stream.read_paths([file for (file,) in fresh.collect()], with_origin=True)
+        folders = [f"{VERSION}={version}/{day}" for day, version in self._days.items()]
+        settled = self._versions.read_paths(folders, with_origin=True).drop(VERSION)
+        return self.of_open_accounts(recent.union(settled))
+
+    def messages(self) -> DataFrame:
+        """The archived raw messages."""
+        stored = _archived(self._stream).read_paths([file for (file,) in self._logged().collect()])
+        return stored.where(F.col("broker_ts").isNotNull())
+
+    def of_open_accounts(self, events: DataFrame) -> DataFrame:
+        """``events`` without those of the accounts that are registered as closed."""
+        register = self._stage.closed_accounts()
+        if not register.location.exists():
+            return events
+        return events.join(register.read(), "userId", "left_anti").select(*events.columns)
+
+    def replace_days(self, write: Callable[[TableFolder], object]) -> None:
+        """Have ``write`` fill a new version, and switch readers to the days in it at one stroke.
+
+        Each such day takes the place of all that this snapshot holds of it.
+        """
+        version = f"v{uuid.uuid4().hex}"
+        path = f"{self._versions.location.path}/{VERSION}={version}"
+        target = TableFolder(self._stage.spark, path, self._stream.schema, DAY_COLUMNS)
+        write(target)
+        days = target.location.find("/".join(f"{name}=*" for name in DAY_COLUMNS))
+        self._covered(version).overwrite(self._covered_with(days))
+        self._manifest.update(days=self._days | dict.fromkeys(days, version), latest=version)
+
+    def _covered_with(self, days: Collection[str]) -> DataFrame:
+        is_replaced = F.substring_index("file", "/", len(DAY_COLUMNS)).isin(list(days))
+        earlier = self._logged().join(self._covered(self._latest).read(), "file", "left_semi")
+        return self._logged().where(is_replaced).union(earlier.where(~is_replaced))
+
+    def _covered(self, version: str | None) -> TableFolder:
+        """The stream's files whose events are in ``version`` or an earlier one."""
+        path = f"{self._versions.location.path}/_covered/{version}"
+        return TableFolder(self._stage.spark, path, _FILES)
+
+    def _logged(self) -> DataFrame:
+        """Each committed ``file`` of the stream, as a path from its folder."""
+        spark = self._stage.spark
+        if not self._log_files:
+            return no_rows(spark, _FILES)
+        # Spark's file sources pass over anything in a stream's log, even if it is named outright.
+        lines = spark.sparkContext.textFile(",".join(self._log_files), 1)
+        entries = spark.read.schema("path string").json(lines).dropna()
+        return entries.select(F.substring_index("path", "/", -len(DAY_COLUMNS) - 1).alias("file"))
+
+
+def _archived(stream: TableFolder) -> TableFolder:
+    return TableFolder(stream.spark, stream.location.path, StructType.fromDDL(MESSAGE_SCHEMA))
+
+
+def _current_log_files(log: Location) -> list[str]:
+    """A file sink logs each batch as JSON lines. A file ``N.compact`` sums up all before it."""
+    batches = {int(name.partition(".")[0]): name for name in log.names() if name[0].isdigit()}
+    first = max((batch for batch, name in batches.items() if name.endswith(".compact")), default=0)
+    return [(log / name).path for batch, name in batches.items() if batch >= first]

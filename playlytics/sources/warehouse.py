@@ -1,10 +1,11 @@
-"""The warehouse: one day-partitioned Parquet table per topic, registered in Spark's catalog."""
+"""The warehouse: one day-partitioned table per topic, registered in Spark's catalog."""
 
 import datetime as dt
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from playlytics.functions import utc
 from playlytics.session import scratch_folder
 from playlytics.sources.files import Location
-from playlytics.sources.folders import NULL_PARTITION, ParquetFolder
+from playlytics.sources.folders import NULL_PARTITION, TableFolder
 from playlytics.sources.journal import LoadJournal
 from playlytics.sources.literals import no_rows
-from playlytics.topics import EVENT_DATE, Topic
+from playlytics.sources.manifest import Manifest
+from playlytics.topics import EVENT_DATE, STAGED_DATE, Topic
 
 CORE_DATABASE = "music_core"
 
+_SETTINGS = ("database", "all_fields", "file_format")
+
 
 def high_water_mark(rows: DataFrame, time_column: str) -> DataFrame:
     """One row with ``max_date``, the latest UTC date in ``time_column``; null if there is none."""
@@ -27,9 +31,13 @@ def high_water_mark(rows: DataFrame, time_column: str) -> DataFrame:
 
 
 class CoreTable:
-    """The warehouse table of one topic. SQL reads it under :attr:`name`."""
+    """The warehouse table of one topic. SQL reads it under :attr:`name`.
+
+    A row lies under the date of its own time, and within that under the staged day that it was
+    loaded from. So a load can be replaced as a whole even if some of its rows belong to other days.
+    """
 
-    def __init__(self, warehouse: "Warehouse", topic: Topic, folder: ParquetFolder):
+    def __init__(self, warehouse: "Warehouse", topic: Topic, folder: TableFolder):
         self.name = f"{warehouse.database}.{topic.name}"
         self.journal = LoadJournal(folder.location / "_loads")
         self._warehouse = warehouse
@@ -38,38 +46,45 @@ class CoreTable:
         self._spark = folder.spark
 
     def read(self) -> DataFrame:
-        """All rows with their ``event_date``; none if the table does not exist yet."""
+        """All rows with their two partition columns; none if the table does not exist yet."""
         return self._folder.read()
 
     def read_day(self, day: dt.date) -> DataFrame:
-        """The rows of one partition."""
-        return self._folder.read_partition({EVENT_DATE: day})
+        """The rows that were loaded from one staged day."""
+        folders = self._folder.location.find(f"{EVENT_DATE}=*/{STAGED_DATE}={day}")
+        return self._folder.read_paths(folders)
 
     def high_water_mark(self) -> dt.date | None:
-        """The latest date of any event in the table, or ``None``.
-
-        Only the newest partition is read, unless it turns out to hold no event of its day.
-        """
-        newest = max(filter(None, self._partitions()), default=None)
-        if newest is None:
-            return None
-        mark = high_water_mark(self.read_day(newest), self._time_column).first().max_date
-        if mark is None or mark < newest:
-            mark = high_water_mark(self.read(), self._time_column).first().max_date
-        return mark
+        """The latest date of any event, or ``None``. One row of the newest partition is read."""
+        names = (name for name in self._folder.location.names() if name.startswith(EVENT_DATE))
+        for day in sorted(filter(None, map(_folder_date, names)), reverse=True):
+            if not self._folder.read_partition({EVENT_DATE: day}).isEmpty():
+                return day
+        return None
 
     def create_or_replace(self, history: DataFrame | None = None) -> None:
         """Start the table afresh, empty or with the warehouse rows ``history``."""
         rows = no_rows(self._spark, self._folder.schema) if history is None else history
+        dates = [EVENT_DATE] if STAGED_DATE in rows.columns else [EVENT_DATE, STAGED_DATE]
         was_registered = self._is_registered()
-        self._folder.overwrite(rows.withColumn(EVENT_DATE, utc.date(self._time_column)))
+        self._folder.overwrite(rows.withColumns(dict.fromkeys(dates, utc.date(self._time_column))))
         if was_registered:
             self._spark.sql(f"DROP TABLE {self.name}")
         self.register()
 
     def write_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
-        """Store all ``rows`` of ``days``. A day written again is replaced, and never doubled."""
+        """Store all ``rows`` of the staged ``days``. One written again is replaced, never doubled.
+
+        A day of which ``rows`` has none is left as it is.
+        """
+        location = self._folder.location
+        pattern = f"{EVENT_DATE}=*/{STAGED_DATE}={{{','.join(map(str, days))}}}/part-*"
+        before = set(location.find(pattern))
         self._folder.replace_partitions(rows, rebalance=len(days) > 1)
+        after = set(location.find(pattern)) if before else set()
+        rewritten = {file.split("/")[1] for file in after - before}
+        left_over = {dirname(file) for file in after & before if file.split("/")[1] in rewritten}
+        self._folder.vacate(location / folder for folder in left_over)
         self.register()
 
     def register(self) -> None:
@@ -80,13 +95,13 @@ class CoreTable:
             self._warehouse.create_database()
             self._spark.sql(
                 f"CREATE TABLE {self.name} ({self._folder.schema.toDDL()}) "
-                f"USING parquet PARTITIONED BY ({EVENT_DATE}) LOCATION {{location}}",
+                f"USING {self._folder.file_format} PARTITIONED BY ({EVENT_DATE}, {STAGED_DATE}) "
+                "LOCATION {location}",
                 location=self._folder.location.uri,
             )
         # Naming the day folders spares the catalog a search through all files in them.
-        days = [f"'{day}'" if day else "NULL" for day in self._partitions()]
-        if days:
-            partitions = " ".join(f"PARTITION ({EVENT_DATE} = {day})" for day in days)
+        if folders := self._folder.location.find(f"{EVENT_DATE}=*/{STAGED_DATE}=*"):
+            partitions = " ".join(map(_partition_clause, folders))
             self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
     def _is_registered(self) -> bool:
@@ -99,30 +114,41 @@ class CoreTable:
             raise ValueError(f"{self.name} is the table at {registered.uri}; use another database")
         return True
 
-    def _partitions(self) -> Iterator[dt.date | None]:
-        for name in self._folder.location.names():
-            column, _, value = name.partition("=")
-            if column == EVENT_DATE:
-                yield None if value == NULL_PARTITION else dt.date.fromisoformat(value)
-
 
 @dataclass(frozen=True)
 class Warehouse:
     """The core tables, stored in ``root/TOPIC`` and named ``database.TOPIC``.
 
     With ``all_fields``, a table keeps every field of its events instead of its declared columns.
+    ``file_format`` is one of Spark's file sources that keeps types, such as ``parquet`` or ``orc``.
     """
 
     spark: SparkSession
     root: str
     database: str = CORE_DATABASE
     all_fields: bool = False
+    file_format: str = "parquet"
 
     @classmethod
-    def scratch(cls, spark: SparkSession, all_fields: bool = False) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, **settings: object) -> "Warehouse":
         """An empty warehouse in the scratch space, under a database name of its own."""
         database = f"scratch_{uuid.uuid4().hex}"
-        return cls(spark, scratch_folder(spark, "warehouse"), database, all_fields)
+        return cls(spark, scratch_folder(spark, "warehouse"), database, **settings)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at ``root`` with the settings recorded there, or else the defaults."""
+        recorded = cls(spark, root).manifest.read()
+        return cls(spark, root, **{name: recorded[name] for name in _SETTINGS if name in recorded})
+
+    @property
+    def manifest(self) -> Manifest:
+        """What later jobs need to know beyond ``root``."""
+        return Manifest(Location(self.spark, f"{self.root}/_manifest"))
+
+    def record(self, **further: str) -> None:
+        """Leave the settings, and ``further`` entries, for :meth:`open`."""
+        self.manifest.update(**{name: getattr(self, name) for name in _SETTINGS}, **further)
 
     def create_database(self) -> None:
         """Add the database to the catalog, unless it is there."""
@@ -134,11 +160,22 @@ class Warehouse:
     def table(self, topic: Topic) -> CoreTable:
         """The table of ``topic``, which need not exist yet."""
         columns = _all_fields(topic) if self.all_fields else topic.core_schema.fields
-        schema = StructType([*columns, StructField(EVENT_DATE, DateType())])
-        folder = ParquetFolder(self.spark, f"{self.root}/{topic.name}", schema, [EVENT_DATE])
+        dates, path = [EVENT_DATE, STAGED_DATE], f"{self.root}/{topic.name}"
+        schema = StructType([*columns, *(StructField(name, DateType()) for name in dates)])
+        folder = TableFolder(self.spark, path, schema, dates, self.file_format)
         return CoreTable(self, topic, folder)
 
 
+def _folder_date(name: str) -> dt.date | None:
+    value = name.partition("=")[2]
+    return None if value == NULL_PARTITION else dt.date.fromisoformat(value)
+
+
+def _partition_clause(folder: str) -> str:
+    event, staged = (f"'{day}'" if day else "NULL" for day in map(_folder_date, folder.split("/")))
+    return f"PARTITION ({EVENT_DATE} = {event}, {STAGED_DATE} = {staged})"
+
+
 def _all_fields(topic: Topic) -> list[StructField]:
     renamed = [
         StructField(topic.time_column, column.dataType) if column.name == "ts" else column

@@ -1,7 +1,7 @@
 """The three event topics and the columns that each has in the stage and in the warehouse."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -18,8 +18,19 @@ from pyspark.sql.types import (
 DAY_COLUMNS = ("year", "month", "day")
 """The partition columns of the stage: the UTC calendar parts of the event time."""
 
+MESSAGE_COLUMNS = {
+    "msg_offset": "bigint",
+    "broker_ts": "timestamp",
+    "value": "binary",
+    "partition": "int",
+}
+"""The columns of a raw message and their types. An offset is unique only within its partition."""
+
 EVENT_DATE = "event_date"
-"""The partition column of the warehouse tables."""
+"""The partition column of the warehouse tables: the UTC date of the event time."""
+
+STAGED_DATE = "staged_date"
+"""Their inner partition column: the staged day that a row was loaded from."""
 
 # A column has the same type wherever it occurs. Those not listed here are text.
 _TYPES: dict[str, DataType] = {
@@ -67,6 +78,16 @@ class Topic:
         """Every JSON key that decoding looks at."""
         return [*self.event_schema.names, *self.fallback_keys.values()]
 
+    def with_fields(self, fields: str) -> "Topic":
+        """This topic with further ``fields``, given as DDL. Repeating a field changes nothing."""
+        added = [
+            column for column in StructType.fromDDL(fields) if column not in list(self.event_schema)
+        ]
+        taken = {name.lower() for name in (*self.stage_schema.names, *MESSAGE_COLUMNS)}
+        if clashes := [column.name for column in added if column.name.lower() in taken]:
+            raise ValueError(f"{self.name} already has another column named {clashes[0]}")
+        return replace(self, event_schema=StructType([*self.event_schema, *added]))
+
 
 # The JSON fields that the producers send and the columns of the warehouse tables, in their order.
 LISTENS = Topic(

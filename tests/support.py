@@ -21,6 +21,14 @@ from playlytics.sources.literals import literal_rows
 from playlytics.topics import EVENT_DATE, Topic
 from tests.datasets import TABLES
 
+TINY_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+"""Settings under which Spark treats a few thousand rows as it would a few billion."""
+
 
 def at(text: str) -> dt.datetime:
     """A UTC instant; a bare time such as ``10:30`` is on 2024-03-01."""
@@ -68,7 +76,7 @@ def payload(message: dict | bytes | None) -> bytes | None:
 
 def messages(spark: SparkSession, values: Iterable[dict | bytes | None]) -> DataFrame:
     """Broker messages with offsets from 0, which all arrived at noon."""
-    rows = ((offset, at("12:00"), payload(value)) for offset, value in enumerate(values))
+    rows = ((offset, at("12:00"), payload(value), 0) for offset, value in enumerate(values))
     return literal_rows(spark, rows, MESSAGE_SCHEMA)
 
 
@@ -136,6 +144,12 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def files_in(folder: Path | str, pattern: str = "*") -> dict[Path, int]:
+    """The files at any depth of a local folder, with the times of their last change."""
+    found = Path(str(folder).removeprefix("file:")).rglob(pattern)
+    return {path: path.stat().st_mtime_ns for path in found if path.is_file()}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as far as it has been run."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -7,12 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from playlytics.operators.conform import day_slice
+from playlytics.marts.views import publish_views
+from playlytics.operators.conform import day_slice, period_slice
 from playlytics.plans import queries
 from playlytics.plans.load import Loader
+from playlytics.sources.dataset import Dataset
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CoreTable, Warehouse
-from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS
+from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, STAGED_DATE
 from tests.support import assert_same, at, core, march, plan_of, rows_of, run_sql, staged
 
 
@@ -88,6 +90,46 @@ def test_mark_follows_event_times_where_a_folder_disagrees(warehouse):
     assert warehouse.table(AUTH).high_water_mark() == march(1)
 
 
+def test_views_date_rows_by_their_time_and_reloads_go_by_the_staged_day(spark, warehouse):
+    listen = {"year": 2024, "month": 3, "day": 2, "duration": 100.0, "firstName": "Ada"}
+    events = [listen | {"ts": at("10:00"), "day": 1}, listen | {"ts": None}]
+    events += [listen | event for event in on_days(1, 2)]
+    loader = loader_of(warehouse, events)
+    assert [loader.load_day(LISTENS, march(day)).rows_added for day in (1, 2, 2)] == [1, 3, 0]
+    assert loader.load_day(LISTENS, march(2), reload=True).rows_added == 3
+    views = publish_views(spark, warehouse.table(LISTENS).name, warehouse.database)
+    for view, name in views.items():
+        rows = [(day, counted) for day, *_, counted in rows_of(spark.table(name))]
+        assert rows == [(march(1), 1 if view == "v_users" else 2), (march(2), 1), (None, 1)]
+    assert rows_of(spark.table(views["v_streams_permutation"]))[-1] == (None, None, 1)
+
+    del events[1:3]
+    loader.load_day(LISTENS, march(2), reload=True)
+    assert rows_per_day(warehouse, LISTENS) == {1: 1, 2: 1}
+
+
+def test_marks_of_a_deployment_come_from_its_newest_day_alone(spark, tmp_path):
+    deployed = Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    loader_of(deployed, on_days(1, 2)).catch_up(AUTH, march(2))
+    for topic in (AUTH, LISTENS, PAGE_VIEWS):
+        stage = Stage(spark, str(tmp_path / "stage"))
+        stage.folder(topic).overwrite(staged(spark, topic, on_days(2)))
+    (older_day,) = tmp_path.rglob("event_date=2024-03-01/*/*.parquet")
+    # Garbage made up for the test: reading this file would fail.
+    older_day.write_bytes(b"not parquet")
+    assert rows_of(queries.high_water_marks(spark, str(tmp_path)))[0] == (AUTH.name, march(2))
+    backlog = queries.load_backlog(spark, str(tmp_path))
+    assert rows_of(backlog, "should_load") == [(False,), (True,), (True,)]
+
+
+def test_period_reaches_the_scan_of_a_flat_table(spark, hostile):
+    events = Dataset(spark, hostile).staged(AUTH)
+    period = period_slice(events, dt.date(2024, 2, 29), march(3))
+    in_period = "year = 2024 AND 100 * month + day BETWEEN 229 AND 303"
+    assert_same(period, run_sql(hostile, f"SELECT * FROM stage_auth WHERE {in_period}"))
+    assert "GreaterThanOrEqual(year,2024)" in plan_of(period)
+
+
 def test_interrupted_day_is_completed_exactly_once(warehouse, monkeypatch):
     loader = loader_of(warehouse, on_days(1, 1, 1, 2))
     crash_after_writing(monkeypatch, lambda rows: rows.limit(1))
@@ -149,7 +191,7 @@ def test_replacing_a_table_discards_its_days(spark, warehouse):
     assert rows_per_day(warehouse) == {1: 2}
     table.create_or_replace()
     assert rows_per_day(warehouse) == {}
-    assert spark.table(table.name).drop(EVENT_DATE).schema == AUTH.core_schema
+    assert spark.table(table.name).drop(EVENT_DATE, STAGED_DATE).schema == AUTH.core_schema
 
 
 def test_two_warehouses_cannot_share_a_database(spark, warehouse, tmp_path):

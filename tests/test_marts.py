@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from playlytics.marts import views
 from playlytics.marts.artist_days import ArtistDayMart
+from playlytics.marts.queries import listen_star_schema
 from playlytics.operators.plays import qualified_plays
 from playlytics.plans.load import Loader
 from playlytics.sources.dataset import Dataset
 from playlytics.sources.warehouse import Warehouse
 from playlytics.topics import EVENT_DATE, LISTENS
-from tests.support import at, core, march, plan_of, rows_of, staged
+from tests.support import assert_same, at, core, march, plan_of, rows_of, run_sql, staged
 
 
 def test_play_qualifies_strictly_above_three_tenths(spark):
@@ -96,3 +97,22 @@ def test_refresh_rewrites_only_the_days_that_received_rows(spark, tmp_path):
         mart.refresh(loaded.union(arrived), arrived)
         assert rows_of(mart.read()) == [(march(1), None, 1, 0, False), (march(2), None, 2, 1, True)]
     assert sorted(tmp_path.glob("t_date=2024-03-01/*")) == first_day_files
+
+
+@pytest.mark.parametrize("dataset", ["usual", "hostile"])
+def test_each_listen_is_one_fact_with_its_song_place_and_level(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    facts = listen_star_schema(spark, data_dir)
+    expected = """
+        SELECT ts, sessionId, itemInSession, s.artist, s.song, s.duration, a.userId, version,
+               a.level, state, city, zip
+        FROM stage_listens l
+        LEFT JOIN song_catalog s ON s.artist = l.artist AND s.song = l.song
+        LEFT JOIN user_level_history a
+          ON a.userId = l.userId AND valid_from <= ts AND ts < coalesce(valid_to, 'infinity')
+    """
+    assert_same(facts.drop("song_key", "account_key", "place_key"), run_sql(data_dir, expected))
+    natural_keys = {"song": "artist song", "account": "userId version", "place": "state city zip"}
+    for name, natural in natural_keys.items():
+        members = set(rows_of(facts, f"{name}_key", *natural.split()))
+        assert len(members) == len({row[0] for row in members}) == len({row[1:] for row in members})
