@@ -14,9 +14,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_topics(lambda topic: messages.schema_drift(data.messages(topic), topic))
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(
+    spark: SparkSession, data_dir: str, with_partition: bool = False
+) -> DataFrame:
     """The ranges of offsets that are missing from each topic."""
-    return messages.offset_gaps(across_topics(Dataset(spark, data_dir).messages))
+    gaps = messages.offset_gaps(across_topics(Dataset(spark, data_dir).messages))
+    return gaps if with_partition else gaps.drop("partition")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live tables about accounts: their visits, their latest profile and the artists they discover."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,9 +8,11 @@ from playlytics.functions import utc
 from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
 from playlytics.operators.runs import merge_into_runs
-from playlytics.sources.folders import ParquetFolder, save_table
+from playlytics.operators.skew import join_per_key
+from playlytics.sources.folders import TableFolder
+from playlytics.sources.literals import no_rows
+from playlytics.streaming.delta_table import DeltaTable
 from playlytics.streaming.events import timed_events
-from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
 from playlytics.topics import LISTENS, PAGE_VIEWS
 
@@ -18,9 +20,6 @@ VISIT_IDLE_SECONDS = 30 * utc.MINUTE
 
 PROFILE_FIELDS = ("level", "state", "city", "firstName", "lastName", "gender")
 
-DEFAULT_BUCKETS = 8
-"""Folders over which a table is spread by account. The number is fixed once a table exists."""
-
 
 def start_user_visits(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Group each account's page views into visits that end after 30 idle minutes.
@@ -35,17 +34,12 @@ def start_user_visits(messages: DataFrame, root: str, pace: Pace = Pace()) -> Li
         F.lit(1).cast("long").alias("page_views"),
         F.col("page").eqNullSafe("Play").cast("long").alias("plays"),
     )
-    by_span = {"first_day": utc.date("started"), "last_day": utc.date("ended")}
-    visits = _Visits(messages.sparkSession, root, single_view_visits.schema, by_span)
-    return visits.follow(single_view_visits, pace)
+    visits = Visits(messages.sparkSession, root)
+    return visits.follow(single_view_visits, pace.without_horizon())
 
 
 def start_user_profiles(
-    messages: DataFrame,
-    staged_views: DataFrame,
-    root: str,
-    pace: Pace = Pace(),
-    buckets: int = DEFAULT_BUCKETS,
+    messages: DataFrame, staged_views: DataFrame, root: str, pace: Pace = Pace()
 ) -> LiveJob:
     """Keep each account's latest profile: built from ``staged_views``, then upserted per batch.
 
@@ -53,97 +47,84 @@ def start_user_profiles(
     """
     fields = ["userId", "ts", *PROFILE_FIELDS]
     views = _single_view_profiles(timed_events(messages, PAGE_VIEWS, fields))
-    profiles = _Profiles(messages.sparkSession, root, views.schema, _by_account(buckets))
-    profiles.seed(_merge_profiles(_single_view_profiles(staged_views)))
-    return profiles.follow(views, pace)
+    profiles = Profiles(messages.sparkSession, root)
+    profiles.seed(_single_view_profiles(staged_views))
+    return profiles.follow(views, pace.without_horizon())
 
 
 def start_artist_discoveries(
-    messages: DataFrame,
-    history: DataFrame,
-    root: str,
-    pace: Pace = Pace(),
-    buckets: int = DEFAULT_BUCKETS,
+    messages: DataFrame, history: DataFrame, root: str, pace: Pace = Pace()
 ) -> LiveJob:
     """Keep the artists that an account plays and never played in the staged listens ``history``.
 
-    The history is fixed when the job first starts.
+    The history is fixed when the job first starts. Its distinct pairs enter Spark's state with the
+    first batch, so later batches look up their own pairs and scan nothing. A pair with a null
+    artist stands for the account itself.
     """
-    fields = ["userId", "artist", "ts"]
+    spark, fields, pace = messages.sparkSession, ["userId", "artist", "ts"], pace.without_horizon()
+    artist_and_account = F.explode(F.array("artist", F.lit(None))).alias("artist")
+    known = history.where(present("userId")).select("userId", artist_and_account)
+    stored = TableFolder(spark, f"{root}/known", known.schema)
+    if not (complete := stored.location / "_complete").exists():
+        stored.overwrite(known.distinct())
+        complete.touch()
     listens = timed_events(messages, LISTENS, fields).where(present(*fields))
-    return _Discoveries(messages.sparkSession, root, history, buckets).follow(listens, pace)
-
-
-class _Visits(LiveTable):
-    """Partitioned by first and last day, so that a batch reads only the visits within its reach."""
-
-    vacates_partitions = True
-
-    def scope(self, changes: DataFrame) -> Column:
-        # Days are numbered, because the reach of a wrong clock can leave Python's calendar.
-        reach = (
-            F.floor((F.unix_seconds("started") + offset) / utc.DAY)
-            for offset in (-VISIT_IDLE_SECONDS, VISIT_IDLE_SECONDS)
-        )
-        days = changes.select(F.explode(F.array(*reach))).distinct().collect()
-        return F.exists(
-            F.lit([day for (day,) in days]).cast("array<int>"),
-            lambda day: day.between(F.unix_date("first_day"), F.unix_date("last_day")),
+    pairs = (
+        listens.select("userId", artist_and_account, "ts")
+        .unionByName(spark.readStream.schema(known.schema).parquet(stored.location.path), True)
+        .groupBy("userId", "artist")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.count("ts").alias("listens"),
+            F.bool_and(present("ts")).alias("is_new"),
         )
+    )
+    return Discoveries(spark, root).follow(pairs.where("is_new").drop("is_new"), pace)
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        visits = stored.unionByName(changes)
-        return merge_into_runs(visits, ["userId"], VISIT_IDLE_SECONDS, ["page_views", "plays"])
 
+class Visits(DeltaTable):
+    """The stored visits. Those of different batches that touch each other are read as one."""
 
-class _Profiles(LiveTable):
-    """A view is a profile of its own, so inserts and updates are one and the same aggregate."""
+    def __init__(self, spark: SparkSession, root: str):
+        schema = "userId long, started timestamp, ended timestamp, page_views long, plays long"
+        super().__init__(spark, root, StructType.fromDDL(schema), _merge_visits)
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _merge_profiles(stored.unionByName(changes))
 
+class Profiles(DeltaTable):
+    """The stored profiles. A view is a profile too, so inserts and updates are one aggregate."""
 
-class _Discoveries(LiveTable):
-    """Checks each batch against the history's distinct pairs, which are stored once.
+    def __init__(self, spark: SparkSession, root: str):
+        schema = _single_view_profiles(no_rows(spark, PAGE_VIEWS.event_schema)).schema
+        super().__init__(spark, root, schema, _merge_profiles)
 
-    A pair with a null artist stands for the account itself.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, buckets: int):
-        schema = "userId long, artist string, first_ts timestamp, listens long, new_account boolean"
-        super().__init__(spark, root, StructType.fromDDL(schema), _by_account(buckets))
-        artist_and_account = F.explode(F.array("artist", F.lit(None))).alias("artist")
-        known = history.where(present("userId")).select("userId", artist_and_account)
-        self._known = ParquetFolder(spark, f"{root}/known", known.schema)
-        complete = self._known.location / "_complete"
-        if not complete.exists():
-            self._known.overwrite(known.distinct())
-            complete.touch()
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        first_plays = [F.min("ts").alias("first_ts"), F.count("*").alias("listens")]
-        # Spark knows the size of a stored batch, and broadcasts a small one to the history.
-        pairs = batch.groupBy("userId", "artist").agg(*first_plays)
-        pairs = save_table(pairs, f"{self.root}/batch").read()
-        known = self._known.read().join(pairs, "userId", "left_semi")
-        accounts = known.where(F.isnull("artist")).select("userId", F.lit(True).alias("known"))
-        return (
-            pairs.join(known, ["userId", "artist"], "left_anti")
-            .join(accounts, "userId", "left")
-            .withColumn("new_account", F.isnull("known"))
-            .drop("known")
-        )
+class Discoveries(DeltaTable):
+    """The stored discoveries. A batch brings the running totals of its new pairs and accounts."""
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy("userId", "artist", "new_account")
-            .agg(F.min("first_ts").alias("first_ts"), F.sum("listens").alias("listens"))
-        )
+    def __init__(self, spark: SparkSession, root: str):
+        schema = "userId long, artist string, first_ts timestamp, listens long, new_account boolean"
+        super().__init__(spark, root, StructType.fromDDL(schema), _latest_totals)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            accounts = batch.where(F.isnull("artist")).selectExpr("userId", "true AS new_account")
+            pairs = join_per_key(batch.where(present("artist")), accounts, ["userId"], "left")
+            super().apply(pairs.fillna({"new_account": False}), batch_id)
+        finally:
+            batch.unpersist()
+
+
+def _latest_totals(discoveries: DataFrame) -> DataFrame:
+    return discoveries.groupBy("userId", "artist").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("listens").alias("listens"),
+        F.bool_or("new_account").alias("new_account"),
+    )
 
 
-def _by_account(buckets: int) -> dict[str, Column]:
-    return {"bucket": F.pmod(F.xxhash64("userId"), F.lit(buckets))}
+def _merge_visits(visits: DataFrame) -> DataFrame:
+    return merge_into_runs(visits, ["userId"], VISIT_IDLE_SECONDS, ["page_views", "plays"])
 
 
 def _single_view_profiles(views: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from playlytics.functions.nulls import present
 from playlytics.operators.conform import LISTEN_ORDER, SESSION_DAY, with_durations
 from playlytics.operators.ranking import top_n_per_group
 from playlytics.operators.skew import join_per_key
-from playlytics.streaming.events import ALLOWED_CLOCK_LEAD_SECONDS, timed_events
+from playlytics.sources.literals import no_rows
+from playlytics.streaming.delta_table import DeltaTable
+from playlytics.streaming.events import ALLOWED_CLOCK_LEAD_SECONDS, first_sightings, timed_events
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import LiveJob, Pace
-from playlytics.topics import EVENT_DATE, LISTENS
+from playlytics.topics import LISTENS, STAGED_DATE
 
 ALLOWED_LATENESS_SECONDS = 2 * utc.HOUR
 
@@ -24,26 +26,19 @@ CHART_WINDOW = "1 hour"
 CHART_STEP = "15 minutes"
 CHART_SIZE = 5
 
-_LEDGER_SHELVES = 32
+_LEDGER_FIELDS = ["userId", "sessionId", *LISTEN_ORDER]
 
 
 def start_daily_users(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the exact number of distinct listeners per day, gender and account type."""
     fields = ["ts", "gender", "level", "firstName", "lastName"]
-    # A listener is new while only one batch has seen them. Unlike dropDuplicates, an aggregate
-    # combines a shared account's listens before the shuffle.
-    new_listeners = (
-        timed_events(messages, LISTENS, fields, pace.horizon)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(F.window("ts", "1 day"), "gender", "level", full_name().alias("username"))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(
-            utc.date("window.start").alias("t_date"),
-            "gender",
-            F.col("level").alias("type"),
-            present("username").cast("long").alias("amount"),
-        )
+    listens = timed_events(messages, LISTENS, fields, pace.horizon)
+    listener = [F.window("ts", "1 day"), "gender", "level", full_name().alias("username")]
+    new_listeners = first_sightings(listens, listener).select(
+        utc.date("window.start").alias("t_date"),
+        "gender",
+        F.col("level").alias("type"),
+        present("username").cast("long").alias("amount"),
     )
     key = "t_date date, gender string, type string"
     amounts = _Totals(messages.sparkSession, root, key, ["amount"], F.col("t_date"))
@@ -69,7 +64,7 @@ def start_hourly_state_listens(messages: DataFrame, root: str, pace: Pace = Pace
     )
     key, totals = "hour_start timestamp, state_code string", ["listens", "paid_listens"]
     counts = _Totals(messages.sparkSession, root, key, totals, utc.date("hour_start"))
-    return counts.follow(on_time, pace)
+    return counts.follow(on_time, pace.without_horizon())
 
 
 def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
@@ -86,10 +81,8 @@ def start_sliding_artist_chart(messages: DataFrame, root: str, pace: Pace = Pace
 
 def start_artist_streams(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
     """Keep the number of listens, and of those that qualify as streams, per day and artist."""
-    fields = ["userId", "sessionId", *LISTEN_ORDER]
-    events = timed_events(messages, LISTENS, fields)
-    listens = events.select(*fields, utc.date("ts").alias(EVENT_DATE))
-    return _ArtistStreams(listens, root).follow(listens, pace)
+    listens = _ledger_rows(timed_events(messages, LISTENS, _LEDGER_FIELDS))
+    return ArtistStreams(messages.sparkSession, root).follow(listens, pace.without_horizon())
 
 
 class _Totals(LiveTable):
@@ -121,48 +114,53 @@ class _Charts(LiveTable):
         return top_n_per_group(unchanged.unionByName(changes), ["window_start"], order, CHART_SIZE)
 
 
-class _Ledger(LiveTable):
-    """Every row of every batch."""
-
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes)
-
-
-class _ArtistStreams(_Totals):
+class ArtistStreams(DeltaTable):
     """A listen can cut short the one before it, however long ago that one arrived.
 
-    The listens seen so far are therefore kept in a ledger. Each batch recounts only the sessions
-    that it adds to, once without its own listens and once with them, and books the difference.
+    The listens seen so far are therefore kept in a ledger by day. Each batch recounts only the
+    sessions that it adds to, once without its own listens and once with them, and books the
+    difference.
     """
 
-    def __init__(self, listens: DataFrame, root: str):
-        spark, key = listens.sparkSession, "t_date date, artist string"
-        super().__init__(spark, root, key, ["listens", "streams"], F.col("t_date"))
-        ledger_schema = StructType(list(listens.schema)).add("batch", "long")
-        # Batches take turns at a day's shelves, which bounds both its files and what is rewritten.
-        shelves = {EVENT_DATE: F.col(EVENT_DATE), "shelf": F.col("batch") % _LEDGER_SHELVES}
-        self._ledger = _Ledger(spark, f"{root}/ledger", ledger_schema, shelves)
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self._ledger.apply(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        ledger = self._ledger.read()
-        new = ledger.where(F.col("batch") == batch_id)
-        entries = new.withColumn("sign", F.lit(1))
+    def __init__(self, spark: SparkSession, root: str):
+        schema = StructType.fromDDL("t_date date, artist string, listens long, streams long")
+        super().__init__(spark, root, schema, _sum_artist_days)
+        entries = _ledger_rows(no_rows(spark, LISTENS.event_schema)).schema
+        self._ledger = DeltaTable(spark, f"{root}/ledger", entries, partition_by=[STAGED_DATE])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._ledger.apply(batch, batch_id)
+            super().apply(self._bookings(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _bookings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        entries, sign = batch.withColumn("sign", F.lit(1)), F.col("sign")
         if batch_id > 0:
-            affected = _in_sessions_of(ledger.where(F.col("batch") < batch_id), new)
+            affected = self._earlier_in_sessions(batch, batch_id)
             entries = entries.unionByName(affected.withColumn("sign", F.explode(F.lit([-1, 1]))))
-        sign = F.col("sign")
         return with_durations(entries, (*SESSION_DAY, "sign")).select(
-            F.col(EVENT_DATE).alias("t_date"),
+            F.col(STAGED_DATE).alias("t_date"),
             "artist",
             sign.alias("listens"),
             F.when(is_qualified(), sign).otherwise(0).alias("streams"),
         )
 
+    def _earlier_in_sessions(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ledger's listens that share a session and day with one of ``batch``."""
+        per_day = dict(batch.groupBy(STAGED_DATE).count().collect())
+        day_folders = f"{STAGED_DATE}={{{','.join(map(str, per_day))}}}"
+        same_days = self._ledger.read_before(batch_id, day_folders)
+        sessions = batch.select(*SESSION_DAY).distinct()
+        return join_per_key(same_days, sessions, SESSION_DAY, key_count=sum(per_day.values()))
+
+
+def _ledger_rows(listens: DataFrame) -> DataFrame:
+    return listens.select(*_LEDGER_FIELDS, utc.date("ts").alias(STAGED_DATE))
+
 
-def _in_sessions_of(ledger: DataFrame, new: DataFrame) -> DataFrame:
-    """The listens of ``ledger`` that share a session and day with a ``new`` one."""
-    per_day = dict(new.groupBy(EVENT_DATE).count().collect())
-    same_days = ledger.where(F.col(EVENT_DATE).isin(list(per_day)))
-    sessions = new.select(*SESSION_DAY).distinct()
-    return join_per_key(same_days, sessions, SESSION_DAY, key_count=sum(per_day.values()))
+def _sum_artist_days(bookings: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("listens", "streams"))
+    return bookings.groupBy("t_date", "artist").agg(*sums)

@@ -1,36 +1,33 @@
 """An ingest of listens that drops redelivered messages."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlytics.streaming.events import timed_events
-from playlytics.streaming.live_table import append_by_day
-from playlytics.streaming.runner import LiveJob, Pace
-from playlytics.topics import LISTENS
+from playlytics.functions import utc
+from playlytics.sources.folders import TableFolder
+from playlytics.streaming.events import first_sightings, timed_events
+from playlytics.streaming.runner import LiveJob, Pace, for_each_batch
+from playlytics.topics import DAY_COLUMNS, LISTENS
 
 LISTEN_IDENTITY = ["sessionId", "itemInSession", "ts", "userId", "artist", "song"]
 """Two messages that agree in these fields, nulls included, report the same listen."""
 
 
 def start_deduplicated_listens(messages: DataFrame, root: str, pace: Pace = Pace()) -> LiveJob:
-    """Stage each listen that has a time exactly once, across batches and restarts."""
-    fields = LISTENS.event_schema.names
-    listens = timed_events(_thinned(messages), LISTENS, fields, pace.horizon).select(*fields)
-    return append_by_day(listens.dropDuplicates(LISTEN_IDENTITY), root, "ts", pace)
-
-
-def _thinned(messages: DataFrame) -> DataFrame:
-    """Drop byte-for-byte copies that lie close together, before they are parsed or shuffled.
+    """Stage each listen that has a time exactly once, across batches and restarts.
 
-    On a stream, ``dropDuplicates`` does not combine rows ahead of its shuffle, so a flood of copies
-    would all meet in one task.
+    Within its day, each batch has a folder of its own, which a replay of the batch replaces.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["value"]), batch["value"]))
-
-    return messages.mapInArrow(first_of_each, messages.schema)
+    fields = LISTENS.event_schema.names
+    others = F.struct(*(name for name in fields if name not in LISTEN_IDENTITY))
+    events = timed_events(messages, LISTENS, fields, pace.horizon)
+    new = first_sightings(events, LISTEN_IDENTITY, F.first(others).alias("others"))
+    listens = new.select(*LISTEN_IDENTITY, "others.*").withColumns(utc.calendar_parts("ts"))
+    schema = LISTENS.stage_schema.add("batch", "long")
+    folder = TableFolder(messages.sparkSession, f"{root}/data", schema, [*DAY_COLUMNS, "batch"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        folder.replace_partitions(batch.withColumn("batch", F.lit(batch_id)))
+
+    query = for_each_batch(listens, append, f"{root}/checkpoints", pace)
+    return LiveJob(query, lambda: folder.read().select(*fields))

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
@@ -16,14 +17,25 @@ ALLOWED_CLOCK_LEAD_SECONDS = 5 * utc.MINUTE
 def timed_events(
     messages: DataFrame, topic: Topic, fields: Sequence[str], horizon: str | None = None
 ) -> DataFrame:
-    """The ``fields``, offset and broker time of each message that has an event time ``ts``.
+    """The ``fields``, partition, offset and broker time of each message with an event time.
 
     Without a ``horizon`` every event counts, however late, and Spark never releases its state. With
     one, it becomes the watermark. Events from the future are then dropped too, because a single
     wrong clock would move the watermark years ahead and silence all the others.
     """
-    events = decode(messages, topic, fields, keep=["msg_offset", "broker_ts"]).where(present("ts"))
+    origin = ["partition", "msg_offset", "broker_ts"]
+    events = decode(messages, topic, fields, keep=origin).where(present("ts"))
     if horizon is None:
         return events
     is_plausible = utc.seconds_between("broker_ts", "ts") <= ALLOWED_CLOCK_LEAD_SECONDS
     return events.where(is_plausible).withWatermark("ts", horizon)
+
+
+def first_sightings(events: DataFrame, key: Sequence[Column | str], *values: Column) -> DataFrame:
+    """Each ``key`` once, with the aggregates ``values``, in the batch in which it first occurs.
+
+    Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    sighted = events.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
+    return sighted.agg(is_new, *values).where("is_new").drop("is_new")

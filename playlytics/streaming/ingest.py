@@ -1,8 +1,7 @@
 """The ingest: broker topics into the stage.
 
-It holds no state and needs no shuffle, so it scales with the source's partitions. There is no
-watermark either: a late event is appended to the folder of its own day, and a message without a
-usable time to the folder of the null day.
+It holds no state and has no watermark: a late event is appended to the folder of its own day, and a
+message without a usable time to the folder of the null day.
 """
 
 from collections.abc import Sequence
@@ -12,15 +11,16 @@ from playlytics.operators.decode import to_staged
 from playlytics.sources.broker import MessageSource
 from playlytics.sources.stage import Stage
 from playlytics.streaming.runner import LiveJob, Pace, append_parquet, await_all
-from playlytics.topics import TOPICS, Topic
+from playlytics.topics import MESSAGE_COLUMNS, TOPICS, Topic
 
 
 def start_ingest(source: MessageSource, stage: Stage, topic: Topic, pace: Pace = Pace()) -> LiveJob:
     """Start staging one topic, from its checkpoint if it has one."""
-    events, folder = to_staged(source(topic), topic), stage.folder(topic)
+    raw = list(MESSAGE_COLUMNS) if stage.archive else []
+    events, folder = to_staged(source(topic), stage.declared(topic), raw), stage.folder(topic)
     options = {"retention": stage.retention} if stage.retention else {}
     query = append_parquet(events, folder, stage.checkpoint_path(topic), pace, **options)
-    return LiveJob(query, folder.read)
+    return LiveJob(query, lambda: stage.read(topic))
 
 
 def ingest(

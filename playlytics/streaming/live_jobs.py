@@ -18,9 +18,12 @@ class LiveJobSpec:
     topics: Sequence[Topic]
     history: Sequence[Topic] = ()
 
-    def start(self, source: MessageSource, staged: StagedSource, root: str, pace: Pace) -> LiveJob:
+    def start(
+        self, source: MessageSource, staged: StagedSource, root: str, pace: Pace, **options: int
+    ) -> LiveJob:
         """Start the job in the folder ``root``, from its checkpoint if it has one."""
-        return self.starter(*map(source, self.topics), *map(staged, self.history), root, pace)
+        inputs = [*map(source, self.topics), *map(staged, self.history)]
+        return self.starter(*inputs, root, pace, **options)
 
 
 LIVE_JOBS = {
@@ -35,3 +38,11 @@ LIVE_JOBS = {
     "user_profile_upsert": LiveJobSpec(accounts.start_user_profiles, [PAGE_VIEWS], [PAGE_VIEWS]),
     "user_visits": LiveJobSpec(accounts.start_user_visits, [PAGE_VIEWS]),
 }
+
+DELTA_TABLES = {
+    "artist_discoveries": accounts.Discoveries,
+    "artist_streams": counts.ArtistStreams,
+    "user_profile_upsert": accounts.Profiles,
+    "user_visits": accounts.Visits,
+}
+"""How to open, with a session and a folder, the tables that are merged on reading."""

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.folders import TableFolder
 from playlytics.sources.literals import no_rows
 from playlytics.streaming.runner import LiveJob, Pace, append_parquet, for_each_batch
 from playlytics.topics import DAY_COLUMNS
@@ -19,6 +19,8 @@ from playlytics.topics import DAY_COLUMNS
 class LiveTable(ABC):
     """Readers find the current rows in ``root/data``. A batch rewrites only what it touches.
 
+    That suits small daily summaries. Tables with a row per account are a ``DeltaTable`` instead.
+
     The revised partitions are first written aside, to ``root/pending``, and only then published.
     If the stream stops in between, the replayed batch publishes the same rows again rather than
     merging itself into a table that already holds part of it.
@@ -31,9 +33,6 @@ class LiveTable(ABC):
         partitions: The partition columns, as expressions over those columns that are never null.
     """
 
-    vacates_partitions = False
-    """Whether a merge can take the last row out of a partition."""
-
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, partitions: Mapping[str, Column]
     ):
@@ -42,37 +41,17 @@ class LiveTable(ABC):
         self._schema = schema
         self._partitions = dict(partitions)
         stored_schema = no_rows(spark, schema).withColumns(self._partitions).schema
-        self._data = ParquetFolder(spark, f"{root}/data", stored_schema, list(partitions))
-        self._pending = ParquetFolder(spark, f"{root}/pending", stored_schema)
-        self._seeded = self._data.location / "_seeded"
+        self._data = TableFolder(spark, f"{root}/data", stored_schema, list(partitions))
+        self._pending = TableFolder(spark, f"{root}/pending", stored_schema)
 
     @abstractmethod
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The new rows of the touched partitions, given their ``stored`` rows."""
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch contributes to :meth:`merge`; by default the batch itself."""
-        return batch
-
-    def scope(self, changes: DataFrame) -> Column:
-        """A condition on the partition columns that covers everything ``changes`` can affect.
-
-        By default these are the partitions that the changed rows themselves belong to.
-        """
-        touched = changes.agg(*map(F.collect_set, self._partitions.values())).first()
-        conditions = (F.col(name).isin(values) for name, values in zip(self._partitions, touched))
-        return reduce(and_, conditions)
-
     def read(self) -> DataFrame:
         """The current rows."""
         return self._data.read().select(*self._schema.names)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``. After a restart this does nothing."""
-        if not self._seeded.exists():
-            self._data.overwrite(self._partitioned(rows))
-            self._seeded.touch()
-
     def follow(self, stream: DataFrame, pace: Pace) -> LiveJob:
         """Start revising the table after each batch of ``stream``."""
         query = for_each_batch(stream, self.apply, f"{self.root}/checkpoints", pace)
@@ -80,33 +59,27 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table. Applying the latest batch again changes nothing."""
-        changes = self.changes(batch, batch_id)
-        if batch_id == 0 and not self._seeded.exists():
+        if batch_id == 0:
             # The first batch is often a large backlog, and there is nothing stored to protect.
             nothing = no_rows(self.spark, self._schema)
-            self._data.overwrite(self._partitioned(self.merge(nothing, changes)))
+            self._data.overwrite(self._partitioned(self.merge(nothing, batch)))
             return
-        changes.persist()
+        batch.persist()
         try:
-            self._revise(changes, batch_id)
+            self._revise(batch, batch_id)
         finally:
-            changes.unpersist()
+            batch.unpersist()
 
     def _revise(self, changes: DataFrame, batch_id: int) -> None:
-        scope = self.scope(changes)
+        touched = changes.agg(*map(F.collect_set, self._partitions.values())).first()
+        conditions = (F.col(name).isin(values) for name, values in zip(self._partitions, touched))
+        scope = reduce(and_, conditions)
         prepared = self._pending.location / f"_batch_{batch_id}"
         if not prepared.exists():
             stored = self._data.read().where(scope).select(*self._schema.names)
             self._pending.overwrite(self._partitioned(self.merge(stored, changes)))
             prepared.touch()
-        revised = self._pending.read()
-        self._data.replace_partitions(revised, self._vacated(revised, scope))
-
-    def _vacated(self, revised: DataFrame, scope: Column) -> list[Row]:
-        if not self.vacates_partitions:
-            return []
-        before = self._data.read().where(scope).select(*self._partitions).distinct()
-        return before.subtract(revised.select(*self._partitions).distinct()).collect()
+        self._data.replace_partitions(self._pending.read())
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._partitions)
@@ -115,6 +88,6 @@ class LiveTable(ABC):
 def append_by_day(rows: DataFrame, root: str, time: str, pace: Pace) -> LiveJob:
     """Append a stream to ``root/data``, partitioned like the stage by the day of ``time``."""
     dated = rows.withColumns(utc.calendar_parts(time))
-    folder = ParquetFolder(rows.sparkSession, f"{root}/data", dated.schema, DAY_COLUMNS)
+    folder = TableFolder(rows.sparkSession, f"{root}/data", dated.schema, DAY_COLUMNS)
     query = append_parquet(dated, folder, f"{root}/checkpoints", pace)
     return LiveJob(query, lambda: folder.read().drop(*DAY_COLUMNS))

@@ -14,6 +14,10 @@ ALERT_WINDOW = "10 minutes"
 ALERT_FAILURES = 5
 
 LISTEN_WITHIN_SECONDS = 10 * utc.MINUTE
+DEFAULT_SALTS = 4
+
+PAIR_PARTITIONS = ("login_partition", "listen_partition")
+"""With the two offsets, the key of a pair where topics have several partitions."""
 
 _JOIN_PERIOD_SECONDS = 30 * utc.MINUTE
 
@@ -48,7 +52,7 @@ def start_login_listens(
     listen_messages: DataFrame,
     root: str,
     pace: Pace = Pace(),
-    salts: int = 4,
+    salts: int = DEFAULT_SALTS,
 ) -> LiveJob:
     """Append each pair of a login and a listen of its session within the next ten minutes.
 
@@ -61,24 +65,27 @@ def start_login_listens(
     allowance = F.make_dt_interval(secs=F.lit(LISTEN_WITHIN_SECONDS))
     period = utc.slot("ts", _JOIN_PERIOD_SECONDS)
     last_period = utc.slot(F.col("ts") + allowance, _JOIN_PERIOD_SECONDS)
+    # The input split stands in for the offset where a source has none. Both survive a retry.
+    salt = F.pmod(F.hash("msg_offset", F.spark_partition_id()), F.lit(salts))
     logins = (
         timed_events(auth_messages, AUTH, [*session, "ts", "success"], pace.horizon)
         .where(present(*session) & F.col("success"))
         .withColumn("period", F.explode(F.sequence(period, last_period)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .withColumnsRenamed({"msg_offset": "login_offset", "ts": "login_ts"})
+        .withColumnRenamed("partition", "login_partition")
     )
     listens = (
         timed_events(listen_messages, LISTENS, [*session, "ts", "artist", "song"], pace.horizon)
         .where(present(*session))
-        .withColumns({"period": period, "salt": F.pmod(F.hash("msg_offset"), F.lit(salts))})
+        .withColumns({"period": period, "salt": salt, "listen_partition": F.col("partition")})
         .withColumnsRenamed({"msg_offset": "listen_offset", "ts": "listen_ts"})
     )
-    login_ts = F.col("login_ts")
+    login_ts, offsets = F.col("login_ts"), ["login_offset", "listen_offset"]
     pairs = (
         logins.join(listens, [*session, "period", "salt"])
         .where(F.col("listen_ts").between(login_ts, login_ts + allowance))
-        .select("login_offset", "listen_offset", *session, login_ts, "listen_ts", "artist", "song")
+        .select(*offsets, *session, login_ts, "listen_ts", "artist", "song", *PAIR_PARTITIONS)
     )
     return append_by_day(pairs, root, "listen_ts", pace)
 

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from playlytics.operators.combine import across_topics
 from playlytics.session import scratch_folder
 from playlytics.sources.broker import KafkaBroker, MessageSource
-from playlytics.sources.dataset import Dataset
+from playlytics.sources.dataset import STAGE_FOLDER, Dataset
 from playlytics.sources.stage import Stage
 from playlytics.streaming import accounts, counts, deduplicate, logins
 from playlytics.streaming.ingest import ingest
-from playlytics.streaming.runner import LiveJob, Pace
+from playlytics.streaming.runner import DRAIN, LiveJob, Pace
 from playlytics.topics import AUTH, DAY_COLUMNS, LISTENS, PAGE_VIEWS, TOPICS, Topic
 
 BROKER_SETTING = "spark.playlytics.brokers"
 """Session setting: the Kafka bootstrap servers for :func:`ingest_live_broker`."""
 
+ROOT_SETTING = "spark.playlytics.root"
+"""Session setting: the deployment's folder for :func:`ingest_live_broker`."""
+
 
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all three topics at once and count the staged rows per topic and day."""
@@ -42,15 +45,23 @@ def ingest_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged(spark, data_dir, AUTH)
 
 
-def ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage all that the broker still holds and count the staged rows per topic and day.
+def ingest_live_broker(
+    spark: SparkSession, data_dir: str, root: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Stage what the broker holds beyond the last run, and count the rows per topic and day.
 
-    The broker is named by the setting ``spark.playlytics.brokers``. Without one, the dataset's
-    archived messages take its place.
+    The broker is named by the setting ``spark.playlytics.brokers``. The stage, with its checkpoints
+    and the raw messages, lies below ``root``, by default the setting ``spark.playlytics.root``.
+    With an interval in ``pace``, staging goes on until the streams are stopped. Without a broker,
+    the dataset's archived messages take its place, and then a scratch folder will do as the root.
     """
-    servers = spark.conf.get(BROKER_SETTING, None)
+    servers, root = spark.conf.get(BROKER_SETTING, None), root or spark.conf.get(ROOT_SETTING, None)
+    if servers and not root:
+        raise ValueError(f"set {ROOT_SETTING}, so that the next run can resume from this one")
     source = KafkaBroker(spark, servers).subscribe if servers else Dataset(spark, data_dir).replay
-    return _rows_per_day(_drain_to_stage(spark, source, TOPICS))
+    stage = Stage(spark, f"{root or scratch_folder(spark, 'root')}/{STAGE_FOLDER}")
+    ingest(source, stage, TOPICS, pace)
+    return _rows_per_day(stage)
 
 
 def stream_dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +116,18 @@ def stream_login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_login_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each login with the listens that follow in its session within ten minutes."""
     data = Dataset(spark, data_dir)
-    return _drain(logins.start_login_listens, data.replay(AUTH), data.replay(LISTENS))
+    pairs = _drain(logins.start_login_listens, data.replay(AUTH), data.replay(LISTENS))
+    return pairs.drop(*logins.PAIR_PARTITIONS)
 
 
 def _drain(start: Callable[..., LiveJob], *inputs: DataFrame) -> DataFrame:
     spark = inputs[0].sparkSession
-    return start(*inputs, scratch_folder(spark, "stream"), Pace.drain(spark)).result()
+    return start(*inputs, scratch_folder(spark, "stream"), DRAIN).result()
 
 
 def _drain_to_stage(spark: SparkSession, source: MessageSource, topics: Sequence[Topic]) -> Stage:
-    stage = Stage(spark, scratch_folder(spark, "stage"))
-    ingest(source, stage, topics, Pace.drain(spark))
+    stage = Stage(spark, scratch_folder(spark, "stage"), archive=False)
+    ingest(source, stage, topics, DRAIN)
     return stage
 
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playlytics.operators.skew import shuffle_tasks
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.folders import TableFolder
 
 DEFAULT_INTERVAL = "120 seconds"
 
@@ -41,10 +40,15 @@ class Pace:
     partitions: int | None = None
     horizon: str | None = None
 
-    @classmethod
-    def drain(cls, spark: SparkSession) -> "Pace":
-        """A bounded run. Each state partition costs a commit, so there is at most one per core."""
-        return cls(None, min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+    def without_horizon(self) -> "Pace":
+        """This pace, for a job that can release nothing; ``ValueError`` if it has a horizon."""
+        if self.horizon is not None:
+            raise ValueError("this job has no state that a horizon could release; leave it out")
+        return self
+
+
+DRAIN = Pace(interval=None)
+"""A bounded run over what the source holds now."""
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,14 @@ class LiveJob:
 
 
 def append_parquet(
-    rows: DataFrame, folder: ParquetFolder, checkpoint: str, pace: Pace, **options: str
+    rows: DataFrame, folder: TableFolder, checkpoint: str, pace: Pace, **options: str
 ) -> StreamingQuery:
-    """Append a stream to a partitioned Parquet folder. Readers see only committed batches."""
-    writer = rows.writeStream.format("parquet").outputMode("append")
+    """Append a stream to a partitioned Parquet folder. Readers see only committed batches.
+
+    Rows are rebalanced first, so a day with a few late rows gets one file and not one per task.
+    """
+    gathered = rows.hint("rebalance", *folder.partition_by)
+    writer = gathered.writeStream.format("parquet").outputMode("append")
     writer = writer.partitionBy(*folder.partition_by).options(path=folder.location.path, **options)
     return _start(rows.sparkSession, writer, checkpoint, pace)
 

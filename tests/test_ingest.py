@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playlytics.plans.flow import run_flow
-from playlytics.sources.broker import KafkaBroker
+from playlytics.sources.broker import KafkaBroker, replay_messages
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import Warehouse
+from playlytics.streaming import queries
 from playlytics.streaming.ingest import ingest, start_ingest
-from playlytics.streaming.runner import Pace
+from playlytics.streaming.runner import DRAIN, Pace
 from playlytics.topics import AUTH, LISTENS, TOPICS
 from tests.support import Inbox, at, march, messages, millis, rows_of, settings
 
@@ -30,7 +31,7 @@ def stage(spark, tmp_path) -> Stage:
 
 def test_restart_stages_each_message_once_and_late_ones_in_their_day(spark, inbox, stage, tmp_path):
     def staged_days() -> list:
-        ingest(inbox.stream, stage, [AUTH], Pace.drain(spark))
+        ingest(inbox.stream, stage, [AUTH], DRAIN)
         return [day for (day,) in rows_of(stage.read(AUTH), "day")]
 
     repeated = {"ts": millis("2024-03-05 10:00")}
@@ -45,7 +46,7 @@ def test_restart_stages_each_message_once_and_late_ones_in_their_day(spark, inbo
 
 def test_readers_do_not_see_files_of_an_uncommitted_batch(spark, inbox, stage, tmp_path):
     inbox.deliver({"ts": millis("10:00")})
-    ingest(inbox.stream, stage, [AUTH], Pace.drain(spark))
+    ingest(inbox.stream, stage, [AUTH], DRAIN)
     (committed,) = (tmp_path / "stage").rglob("*.parquet")
     shutil.copy(committed, committed.with_name("part-of-a-lost-task.parquet"))
     assert stage.read(AUTH).count() == 1
@@ -56,7 +57,7 @@ def test_log_forgets_files_beyond_the_retention_but_deletes_none(spark, inbox, t
     for city in ("first", "second"):
         inbox.deliver({"city": city})
     with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
-        ingest(inbox.stream, stage, [AUTH], Pace.drain(spark))
+        ingest(inbox.stream, stage, [AUTH], DRAIN)
     assert ("first",) not in rows_of(stage.read(AUTH), "city")
     assert len(list((tmp_path / "stage").rglob("*.parquet"))) == 2
 
@@ -101,8 +102,8 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, inbox, stage
 
 
 def test_broker_subscribes_from_the_start_and_tolerates_lost_offsets(spark):
-    records = messages(spark, [b"{}"]).toDF("offset", "timestamp", "value")
-    session = mock.Mock()
+    records = messages(spark, [b"{}"]).toDF("offset", "timestamp", "value", "partition")
+    session = mock.Mock(conf=spark.conf)
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = records.withColumn("key", F.lit(None))
     broker = KafkaBroker(session, "broker.example:9092", extra_options={"minPartitions": "64"})
@@ -116,8 +117,40 @@ def test_broker_subscribes_from_the_start_and_tolerates_lost_offsets(spark):
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": "4000000",
     }
-    assert rows_of(subscribed, "msg_offset", "broker_ts", "value") == [(0, at("12:00"), b"{}")]
+    assert KafkaBroker(spark, "broker.example:9092").options(AUTH)["minPartitions"] == "8"
+    assert rows_of(subscribed) == [(0, at("12:00"), b"{}", 0)]
+
+
+def test_live_broker_ingest_resumes_from_its_root(spark, inbox, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(queries.BROKER_SETTING, "broker.example:9092")
+    monkeypatch.setattr(KafkaBroker, "subscribe", lambda broker, topic: inbox.stream())
+    with pytest.raises(ValueError, match="resume"):
+        queries.ingest_live_broker(session, "unused")
+    session.conf.set(queries.ROOT_SETTING, str(tmp_path))
+    for delivered in (1, 2):
+        inbox.deliver({"ts": millis("10:00")})
+        counted = queries.ingest_live_broker(session, "unused")
+        assert rows_of(counted, "staged_rows") == [(delivered,)] * len(TOPICS)
+
+
+def test_a_batch_writes_one_file_per_small_day_however_many_tasks_read_it(
+    spark, inbox, stage, tmp_path
+):
+    for _ in range(4):
+        inbox.deliver({"ts": millis("10:00")}, {"ts": millis("2024-02-27")})
+    ingest(lambda topic: replay_messages(spark, str(tmp_path / "inbox")), stage, [AUTH], DRAIN)
+    assert len(stage.read(AUTH).inputFiles()) == 2
+
+
+def test_a_large_day_is_written_by_many_tasks(spark, inbox, stage, tmp_path):
+    for part in range(4):
+        inbox.deliver(*({"ts": millis("10:00") + 4 * step + part} for step in range(500)))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        ingest(lambda topic: replay_messages(spark, str(tmp_path / "inbox")), stage, [AUTH], DRAIN)
+    assert len(stage.read(AUTH).inputFiles()) > 1
 
 
 def test_running_the_flow_again_changes_nothing(spark, inbox, stage):

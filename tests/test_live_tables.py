@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlytics.sources.dataset import Dataset
-from playlytics.streaming import accounts, counts, logins
-from playlytics.streaming.live_jobs import LIVE_JOBS
+from playlytics.streaming import accounts, counts, delta_table, logins
+from playlytics.streaming.delta_table import DeltaTable
+from playlytics.streaming.live_jobs import DELTA_TABLES, LIVE_JOBS
 from playlytics.streaming.live_table import LiveTable
 from playlytics.streaming.runner import Pace
 from playlytics.topics import PAGE_VIEWS
@@ -51,13 +52,15 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, hostile, tm
     [
         ("user_profile_upsert", "page_views"),
         ("artist_streams", "listens"),
+        ("artist_discoveries", "listens"),
         ("daily_users", "amount"),
     ],
 )
 def test_batch_replayed_after_a_crash_counts_once(
     spark, inbox, root, monkeypatch, name, counter, crashing_batch
 ):
-    apply = LiveTable.apply
+    kind = DeltaTable if name in DELTA_TABLES else LiveTable
+    apply = kind.apply
 
     def apply_and_crash(table, batch, batch_id):
         apply(table, batch, batch_id)
@@ -68,10 +71,11 @@ def test_batch_replayed_after_a_crash_counts_once(
         no_history = partial(staged, spark, rows=[])
         return LIVE_JOBS[name].start(inbox.stream, no_history, root, DRAIN).result()
 
-    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:00"), "firstName": "Ada"})
-    inbox.deliver({"userId": 1, "sessionId": 1, "ts": millis("11:01"), "firstName": "Bo"})
+    event = {"userId": 1, "sessionId": 1, "artist": "A"}
+    inbox.deliver(event | {"ts": millis("11:00"), "firstName": "Ada"})
+    inbox.deliver(event | {"ts": millis("11:01"), "firstName": "Bo"})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(LiveTable, "apply", apply_and_crash)
+        patch.setattr(kind, "apply", apply_and_crash)
         run()
     assert rows_of(run(), counter) == [(2,)]
 
@@ -113,15 +117,44 @@ def test_late_view_joins_two_visits_across_midnight(inbox, root):
     ]
 
 
-def test_batch_does_not_read_visits_out_of_its_reach(inbox, root):
-    inbox.deliver({"userId": 1, "ts": millis("10:00")})
-    accounts.start_user_visits(inbox.stream(), root, DRAIN).result()
-    (first_day,) = Path(root).glob("data/*/*/*.parquet")
-    # Garbage made up for the test: reading this file would fail.
-    first_day.write_bytes(b"not parquet")
-    inbox.deliver({"userId": 1, "ts": 0}, {"userId": 1, "ts": millis("2024-03-02 00:31")})
-    stored = accounts.start_user_visits(inbox.stream(), root, DRAIN).result()
-    assert len(stored.inputFiles()) == 3
+@pytest.mark.parametrize("name", DELTA_TABLES)
+def test_small_batch_neither_reads_nor_rewrites_a_table_of_any_size(spark, tmp_path, name):
+    def rows_written(accounts_before: int) -> int:
+        folder = tmp_path / str(accounts_before)
+        inbox = Inbox(spark, tmp_path / f"inbox-{accounts_before}")
+        event = {"sessionId": 1, "ts": millis("10:00")}
+        backlog = [event | {"userId": n, "artist": str(n)} for n in range(accounts_before)]
+        history = partial(staged, spark, rows=[{"userId": 1, "ts": at("09:00"), "artist": "known"}])
+        inbox.deliver(*backlog)
+        LIVE_JOBS[name].start(inbox.stream, history, str(folder), DRAIN).result()
+        stored = set(folder.rglob("*.parquet"))
+        for file in stored:
+            # Garbage made up for the test: reading this file would fail.
+            file.write_bytes(b"not parquet")
+        inbox.deliver(*(event | {"ts": millis("2024-03-02")} for event in backlog[:3]))
+        LIVE_JOBS[name].start(inbox.stream, history, str(folder), DRAIN).result()
+        return sum(
+            pq.read_metadata(new).num_rows for new in set(folder.rglob("*.parquet")) - stored
+        )
+
+    assert 3 <= rows_written(100) == rows_written(1000) <= 6
+
+
+def test_segments_are_gathered_so_that_readers_open_few(spark, root, monkeypatch):
+    monkeypatch.setattr(delta_table, "SEGMENT_SPANS", (4, 2, 1))
+    table = DeltaTable(spark, root, spark.range(0).schema)
+    table.seed(spark.range(-1, 0))
+    for batch_id, segments in enumerate([1, 1, 2, 1, 2, 2, 3, 2, 3]):
+        table.apply(spark.range(batch_id, batch_id + 1), batch_id)
+        assert rows_of(table.read()) == list(zip(range(-1, batch_id + 1)))
+        assert len(table.read().inputFiles()) == 1 + segments
+
+
+@pytest.mark.parametrize("name", [*DELTA_TABLES, "hourly_state_listens"])
+def test_horizon_is_refused_where_it_would_release_nothing(spark, inbox, root, name):
+    no_history = partial(staged, spark, rows=[])
+    with pytest.raises(ValueError, match="horizon"):
+        LIVE_JOBS[name].start(inbox.stream, no_history, root, replace(DRAIN, horizon="1 day"))
 
 
 def test_older_view_does_not_overwrite_the_profile(spark, inbox, root):

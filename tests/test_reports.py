@@ -1,13 +1,17 @@
 """Boundary cases of the reports that sampled traffic hardly ever hits. All input is made up."""
 
+import datetime as dt
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from playlytics.analytics import abuse, activity, audience, catalog, logins, traffic
 from playlytics.quality import messages as message_checks
 from playlytics.quality.names import artist_spelling_variants
 from playlytics.sources.literals import literal_rows
 from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS
-from tests.support import at, core, march, messages, rows_of, staged
+from tests.support import at, core, march, messages, plan_of, rows_of, staged
 
 
 def test_json_types_follow_the_text_of_a_value(spark):
@@ -87,6 +91,26 @@ def test_first_listen_may_come_at_once_or_after_exactly_half_an_hour(spark):
     assert rows_of(found, "wait_ms", "artist") == [(0, "A"), (1_800_000, "A"), (None, None)]
 
 
+def test_flooded_half_hour_is_sorted_second_by_second(spark):
+    def events(millis: range) -> list[dict]:
+        times = (at("10:00") + dt.timedelta(milliseconds=offset) for offset in millis)
+        return [{"userId": 1, "success": True, "ts": time} for time in times]
+
+    tried, heard = range(0, 150_000, 350), range(0, 140_001, 700)
+    found = logins.login_to_first_listen(
+        staged(spark, AUTH, events(tried)), staged(spark, LISTENS, events(heard))
+    )
+    waits = [wait for _, wait in rows_of(found, "login_ts", "wait_ms")]
+    assert waits == [-time % 700 if time <= heard[-1] else None for time in tried]
+    assert re.search(r"windowspecdefinition\(userId\S+ period\S+ second", plan_of(found))
+
+
+def test_offsets_are_followed_within_each_partition(spark):
+    sent = messages(spark, [None] * 4).withColumn("topic", F.lit("t"))
+    gaps = message_checks.offset_gaps(sent.withColumn("partition", F.col("msg_offset") % 2))
+    assert rows_of(gaps, "partition", "first_missing") == [(0, 1), (1, 2)]
+
+
 @pytest.mark.parametrize(
     ("success_at", "got_in"),
     [("09:59:59.999", False), ("10:00", True), ("10:25", True), ("10:25:00.001", False)],
