@@ -5,16 +5,19 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlytics.functions import utc
-from playlytics.maintenance.compaction import DEFAULT_TARGET_BYTES, compact
+from playlytics.maintenance.backfill import backfill_fields
+from playlytics.maintenance.compaction import DEFAULT_TARGET_BYTES, compact_stage
 from playlytics.maintenance.erasure import erase_closed_accounts
-from playlytics.marts.views import MART_DATABASE, publish_views
+from playlytics.marts.views import MART_DATABASE
+from playlytics.plans.catalog import publish
 from playlytics.plans.load import Loader, parse_day
+from playlytics.plans.migration import migrate
 from playlytics.reports import QUERIES
 from playlytics.session import build_session
 from playlytics.sources.broker import KafkaBroker, MessageSource, follow_json_lines
@@ -23,13 +26,16 @@ from playlytics.sources.files import Location
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CORE_DATABASE, Warehouse
 from playlytics.streaming.ingest import ingest
-from playlytics.streaming.live_jobs import LIVE_JOBS
+from playlytics.streaming.live_jobs import DELTA_TABLES, LIVE_JOBS
 from playlytics.streaming.runner import DEFAULT_INTERVAL, Pace
-from playlytics.topics import LISTENS, TOPICS, topic_named
+from playlytics.topics import TOPICS, topic_named
 
-COMPACTED_FOLDER = "compacted"
 LIVE_FOLDER = "live"
 
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
+
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 Parsed = TypeVar("Parsed")
 
@@ -44,15 +50,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topics into the stage."""
-    stage = Stage(spark, f"{args.root}/{STAGE_FOLDER}", args.retention)
+    stage = replace(_stage(spark, args), retention=args.retention, archive=args.archive)
     ingest(_source(spark, args), stage, args.topic or TOPICS, _pace(args))
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live table current in ROOT/live/TABLE/data."""
+    """Keep a live table current in ROOT/live/TABLE. With --drain, show it in the end."""
+    if args.salts and args.table != "login_listens":
+        raise SystemExit("only login_listens takes --salts")
     folder, pace = f"{args.root}/{LIVE_FOLDER}/{args.table}", _pace(args, args.horizon)
-    job = LIVE_JOBS[args.table].start(_source(spark, args), _stage(spark, args).read, folder, pace)
-    job.query.awaitTermination()
+    inputs, options = (_source(spark, args), _stage(spark, args).read), _given(salts=args.salts)
+    _deliver(LIVE_JOBS[args.table].start(*inputs, folder, pace, **options).result(), args)
+
+
+def _read_live(spark: SparkSession, args: Arguments) -> None:
+    """Read a live table that is stored as deltas, while its job goes on."""
+    table = DELTA_TABLES[args.table](spark, f"{args.root}/{LIVE_FOLDER}/{args.table}")
+    _deliver(table.read(), args)
 
 
 def _create_tables(spark: SparkSession, args: Arguments) -> None:
@@ -60,8 +74,15 @@ def _create_tables(spark: SparkSession, args: Arguments) -> None:
     root = Location(spark, args.root).uri
     if args.replace_with and Location(spark, args.replace_with).uri == root:
         raise SystemExit("the tables cannot be replaced with themselves")
+    _warn_if_catalog_is_in_memory(spark)
+    warehouse = _warehouse(spark, args)
+    if args.format and args.format != warehouse.file_format:
+        if Location(spark, warehouse.root).exists():
+            raise SystemExit(f"the warehouse is stored as {warehouse.file_format}; use migrate")
+        warehouse = replace(warehouse, file_format=args.format)
+    warehouse.record()
     for topic in TOPICS:
-        table = _warehouse(spark, args).table(topic)
+        table = warehouse.table(topic)
         if args.replace_with:
             table.create_or_replace(Dataset(spark, args.replace_with).core(topic))
         elif args.replace:
@@ -92,28 +113,41 @@ def _reload_late(spark: SparkSession, args: Arguments) -> None:
 
 def _publish_views(spark: SparkSession, args: Arguments) -> None:
     """Create or replace the five mart views."""
-    warehouse = _warehouse(spark, args)
-    for topic in TOPICS:
-        warehouse.table(topic).register()
-    publish_views(spark, warehouse.table(LISTENS).name, args.mart_database)
+    _warn_if_catalog_is_in_memory(spark)
+    _publish(spark, args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Query the warehouse tables and the mart views."""
-    _publish_views(spark, args)
+    _publish(spark, args)
     _deliver(spark.sql(args.statement), args)
 
 
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Copy the warehouse to that of another root, in another format, and verify the copy."""
+    source, root = _warehouse(spark, args), f"{args.target_root}/{WAREHOUSE_FOLDER}"
+    migrate(source, replace(source, root=root, database=args.database, file_format=args.format))
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Copy a period of the stage to ROOT/compacted, in large files."""
-    in_period = utc.staged_date().between(args.since, args.through)
-    days = _stage(spark, args).read(args.topic).where(in_period)
-    compact(days, _stage(spark, args, COMPACTED_FOLDER).data_path(args.topic), args.target_bytes)
+    """Rewrite a period of the stage in large files, which loads and queries then read."""
+    compact_stage(_stage(spark, args), args.topic, (args.since, args.through), args.target_bytes)
 
 
 def _erase_closed_accounts(spark: SparkSession, args: Arguments) -> None:
-    """Erase the events of closed accounts from ROOT/compacted."""
-    erase_closed_accounts(_stage(spark, args, COMPACTED_FOLDER))
+    """Erase the events of closed accounts from the stage."""
+    erase_closed_accounts(_stage(spark, args))
+
+
+def _add_fields(spark: SparkSession, args: Arguments) -> None:
+    """Declare further fields of a topic, which the ingest decodes from its next start."""
+    _stage(spark, args).add_fields(args.topic, args.fields)
+
+
+def _backfill_fields(spark: SparkSession, args: Arguments) -> None:
+    """Fill in added fields for the staged history, from the archived raw messages."""
+    if left := backfill_fields(_stage(spark, args), args.topic):
+        log.warning("the archive does not cover these days, which stay as they are: %s", left)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -130,15 +164,35 @@ def _source(spark: SparkSession, args: Arguments) -> MessageSource:
 
 
 def _pace(args: Arguments, horizon: str | None = None) -> Pace:
-    return Pace(None if args.drain else args.interval, horizon=horizon)
+    return Pace(None if args.drain else args.interval, args.partitions, horizon)
 
 
-def _stage(spark: SparkSession, args: Arguments, folder: str = STAGE_FOLDER) -> Stage:
-    return Stage(spark, f"{args.root}/{folder}")
+def _stage(spark: SparkSession, args: Arguments) -> Stage:
+    return Stage(spark, f"{args.root}/{STAGE_FOLDER}")
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, f"{args.root}/{WAREHOUSE_FOLDER}", args.core_database)
+    recorded = Warehouse.open(spark, f"{args.root}/{WAREHOUSE_FOLDER}")
+    return replace(recorded, **_given(database=args.core_database))
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    warehouse = _warehouse(spark, args)
+    recorded = warehouse.manifest.read().get("mart_database", MART_DATABASE)
+    publish(warehouse, args.mart_database or recorded)
+
+
+def _warn_if_catalog_is_in_memory(spark: SparkSession) -> None:
+    if spark.conf.get(_CATALOG_SETTING) == "in-memory":
+        log.warning(
+            "Spark's catalog is in memory, so other programs will not find these names. Set %s to "
+            "hive, or have them call playlytics.plans.catalog.reopen after publish-views.",
+            _CATALOG_SETTING,
+        )
+
+
+def _given(**options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if value is not None}
 
 
 def _loader(spark: SparkSession, args: Arguments) -> Loader:
@@ -173,11 +227,18 @@ def _parser() -> argparse.ArgumentParser:
     ingesting = command(_ingest, stream)
     ingesting.add_argument("--topic", type=topic, action="append", help="default: all three")
     ingesting.add_argument("--retention", help="forget staged files older than e.g. 30d")
-    live = command(_live, stream)
+    ingesting.add_argument(
+        "--no-archive", dest="archive", action="store_false", help="keep no raw messages"
+    )
+    command(_read_live, result).add_argument("table", choices=DELTA_TABLES)
+    live = command(_live, stream, result)
+    live.add_argument("--salts", type=int, help="keys over which a session's half hour is spread")
     live.add_argument("table", choices=LIVE_JOBS)
     live.add_argument("--horizon", help="release state, and drop events, older than e.g. '7 days'")
 
-    replacing = command(_create_tables).add_mutually_exclusive_group()
+    creating = command(_create_tables)
+    creating.add_argument("--format", help="of a new warehouse's files; default: parquet")
+    replacing = creating.add_mutually_exclusive_group()
     replacing.add_argument("--replace", action="store_true", help="discard all rows")
     replacing.add_argument("--replace-with", metavar="DATASET", help="restore this history")
 
@@ -193,6 +254,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, result).add_argument("statement")
     command(_compact, period).add_argument("--target-bytes", type=int, default=DEFAULT_TARGET_BYTES)
     command(_erase_closed_accounts)
+    adding = command(_add_fields)
+    adding.add_argument("topic", type=topic)
+    adding.add_argument("fields", help="such as 'appBuild int'")
+    command(_backfill_fields).add_argument("topic", type=topic)
+    migrating = command(_migrate)
+    migrating.add_argument("target_root")
+    migrating.add_argument("--format", required=True, help="of the copy's files, such as orc")
+    migrating.add_argument("--database", required=True, help="of the copy's tables")
 
     query = command(_query, result)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those below")
@@ -204,8 +273,8 @@ def _parser() -> argparse.ArgumentParser:
 def _place_options() -> argparse.ArgumentParser:
     place = argparse.ArgumentParser(add_help=False)
     place.add_argument("--root", required=True, help="the folder with the stage and the warehouse")
-    place.add_argument("--core-database", default=CORE_DATABASE, help="database of the tables")
-    place.add_argument("--mart-database", default=MART_DATABASE, help="database of the views")
+    place.add_argument("--core-database", help=f"of the tables; at first {CORE_DATABASE}")
+    place.add_argument("--mart-database", help=f"of the views; at first {MART_DATABASE}")
     return place
 
 
@@ -225,6 +294,7 @@ def _stream_options() -> argparse.ArgumentParser:
         help="an option of the Kafka source, such as minPartitions 64",
     )
     stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
+    stream.add_argument("--partitions", type=int, help="of shuffles and state; fixed at first")
     stream.add_argument("--drain", action="store_true", help="stop once the source is drained")
     return stream
 

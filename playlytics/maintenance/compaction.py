@@ -1,21 +1,49 @@
 """Rewriting the many small files that micro-batches leave into a few large ones per day."""
 
+import datetime as dt
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc
-from playlytics.sources.folders import ParquetFolder
+from playlytics.operators.conform import period_slice
+from playlytics.sources.folders import TableFolder
 from playlytics.sources.literals import literal_rows
-from playlytics.topics import DAY_COLUMNS
+from playlytics.sources.stage import Stage, StageSnapshot
+from playlytics.topics import DAY_COLUMNS, Topic
 
 DEFAULT_TARGET_BYTES = 128 * 2**20
 
 
+def compact_stage(
+    stage: Stage,
+    topic: Topic,
+    period: tuple[dt.date, dt.date] | None = None,
+    target_bytes: int = DEFAULT_TARGET_BYTES,
+) -> None:
+    """Rewrite the days of a first and last date, or all, and switch the stage's readers to them.
+
+    The ingest may run meanwhile. What it adds to such a day is read along with the compacted rows,
+    and taken in by the day's next compaction.
+    """
+    snapshot = stage.snapshot(topic)
+    events = snapshot.events_with_origin()
+    chosen = period_slice(events, *period) if period else events
+    snapshot.replace_days(lambda version: compact(chosen, version.location.path, target_bytes))
+
+
+def restore_stage(stage: Stage, topic: Topic, history: DataFrame) -> None:
+    """Start a topic from ``history``, a scan of staged events, compacted. A rerun does nothing."""
+    if not stage.manifest(topic).read().get("latest"):
+        if stage.folder(topic).location.exists():
+            raise ValueError(f"{stage.data_path(topic)} is in use; restore before the first ingest")
+        StageSnapshot(stage, topic).replace_days(lambda new: compact(history, new.location.path))
+
+
 def compact(
     staged: DataFrame, path: str, target_bytes: int = DEFAULT_TARGET_BYTES
-) -> ParquetFolder:
+) -> TableFolder:
     """Copy the days of ``staged``, a scan of Parquet files, to ``path`` in files of a target size.
 
     A day smaller than ``target_bytes`` becomes one file. A larger one is dealt out evenly over as
@@ -36,7 +64,7 @@ def compact(
             max(1, sum(files.values())), F.col("_first_file") + F.pmod("_origin", "_files")
         )
     )
-    copy = ParquetFolder(spark, path, staged.schema, DAY_COLUMNS)
+    copy = TableFolder(spark, path, staged.drop("_metadata").schema, DAY_COLUMNS)
     copy.replace_partitions(arranged, rebalance=False)
     return copy
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlytics.functions.nulls import present
 from playlytics.functions.ordering import first_by
 from playlytics.operators.skew import apply_by_key
-from playlytics.sources.folders import ParquetFolder, save_table
+from playlytics.sources.folders import TableFolder, save_table
 from playlytics.topics import DAY_COLUMNS
 
 _STEP = ("sessionId", "itemInSession")
@@ -23,7 +23,7 @@ def distinct_listens(staged: DataFrame) -> DataFrame:
     return matched.unionByName(staged.where(~has_step).withColumn("copies", F.lit(1)))
 
 
-def write_distinct_listens(staged: DataFrame, path: str) -> ParquetFolder:
+def write_distinct_listens(staged: DataFrame, path: str) -> TableFolder:
     """Store :func:`distinct_listens` at ``path``, partitioned like the stage."""
     return save_table(distinct_listens(staged), path, DAY_COLUMNS)
 

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
 from playlytics.operators.skew import fits_broadcast
 from playlytics.session import run_concurrently
-from playlytics.sources.folders import ParquetFolder
-from playlytics.sources.stage import Stage
-from playlytics.topics import DAY_COLUMNS, PAGE_VIEWS, TOPICS
+from playlytics.sources.folders import TableFolder
+from playlytics.sources.stage import VERSION, Stage
+from playlytics.topics import PAGE_VIEWS, TOPICS
 
 CLOSING_PAGE = "Close Account"
 
@@ -18,38 +17,38 @@ CLOSING_PAGE = "Close Account"
 def erase_closed_accounts(stage: Stage) -> None:
     """Remove every event of every account that ever viewed the closing page, from all topics.
 
-    Only day folders that hold such an event are rewritten. The closing views are erased too, so the
-    accounts' ids are first added to a register, from which a stopped run can be repeated.
-
-    ``stage`` must be a copy, such as a compacted one, and not the folder that a stream writes to.
+    The accounts' ids are first added to a register, by which all readers of the stage pass over
+    their events from then on, also over those that arrive later. The events are then erased from
+    every compacted day that holds any. The stream's own files stay untouched until they expire. A
+    stopped run can be repeated.
     """
     closed = _register_closed_accounts(stage)
     is_small = fits_broadcast(closed.count())
-    folders = [stage.folder(topic) for topic in TOPICS]
+    folders = [stage.versions(topic) for topic in TOPICS]
     run_concurrently(stage.spark, lambda folder: _erase(folder, closed, is_small), folders)
 
 
 def _register_closed_accounts(stage: Stage) -> DataFrame:
-    path = f"{stage.root}/closed_accounts"
-    register = ParquetFolder(stage.spark, path, StructType.fromDDL("userId bigint"))
+    register = stage.closed_accounts()
     closing = stage.read(PAGE_VIEWS).where(F.col("page") == CLOSING_PAGE)
     register.append(closing.where(present("userId")).select("userId").subtract(register.read()))
     return register.read()
 
 
-def _erase(folder: ParquetFolder, closed: DataFrame, broadcast: bool) -> None:
+def _erase(folder: TableFolder, closed: DataFrame, broadcast: bool) -> None:
     closed = F.broadcast(closed) if broadcast else closed
     events, is_closed = folder.read(), present("is_closed")
+    name = F.concat_ws("/", VERSION, utc.staged_day_name())
     affected_days = (
         events.join(closed.withColumn("is_closed", F.lit(True)), "userId", "left")
-        .groupBy(*DAY_COLUMNS)
+        .groupBy(*folder.partition_by)
         .agg(F.bool_or(is_closed).alias("loses_any"), F.bool_and(is_closed).alias("loses_all"))
         .where("loses_any")
-        .withColumn("name", utc.staged_day_name())
+        .withColumn("name", name)
         .collect()
     )
     if affected_days:
-        affected = events.where(utc.staged_day_name().isin([day.name for day in affected_days]))
+        affected = events.where(name.isin([day.name for day in affected_days]))
         kept = affected.join(closed, "userId", "left_anti")
         vacated = [day for day in affected_days if day.loses_all]
         # With a broadcast register the events never leave the task that read their day.

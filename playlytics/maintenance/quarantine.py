@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.combine import across_topics
 from playlytics.quality.messages import with_rejection_reason
-from playlytics.sources.folders import ParquetFolder
+from playlytics.sources.folders import TableFolder
 from playlytics.topics import Topic
 
 
@@ -18,12 +18,18 @@ def validate(messages: Callable[[Topic], DataFrame]) -> tuple[DataFrame, DataFra
     return checked.where(passes).drop("reason"), checked.where(~passes)
 
 
-def quarantine(messages: Callable[[Topic], DataFrame], path: str) -> ParquetFolder:
+def quarantine(messages: Callable[[Topic], DataFrame], path: str) -> TableFolder:
     """Add the rejected messages to the table at ``path``, with their bytes and the reason.
 
     A message that is already there is not added again, and stays after the broker has dropped it.
+    Messages are told apart by partition and offset, or without an offset by their time and bytes.
     """
     _, rejected = validate(messages)
-    folder = ParquetFolder(rejected.sparkSession, path, rejected.schema, ["topic"])
-    folder.append(rejected.join(folder.read(), ["topic", "msg_offset"], "left_anti"))
+    folder = TableFolder(rejected.sparkSession, path, rejected.schema, ["topic"])
+    content = F.when(
+        F.isnull("msg_offset"), F.struct("broker_ts", F.sha2("value", 256).alias("digest"))
+    )
+    identity = F.struct("topic", "partition", "msg_offset", content.alias("content"))
+    known = folder.read().select(identity.alias("identity"))
+    folder.append(rejected.withColumn("identity", identity).join(known, "identity", "left_anti"))
     return folder

@@ -1,17 +1,23 @@
 """The housekeeping jobs over a dataset. Each writes to a scratch folder and reads that back."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.maintenance.compaction import DEFAULT_TARGET_BYTES, compact
+from playlytics.maintenance.compaction import DEFAULT_TARGET_BYTES, compact, restore_stage
 from playlytics.maintenance.deduplicate import write_distinct_listens
 from playlytics.maintenance.erasure import erase_closed_accounts
 from playlytics.maintenance.quarantine import quarantine
 from playlytics.operators.combine import across_topics, union_all
+from playlytics.plans.load import Loader
 from playlytics.session import run_concurrently, scratch_folder
 from playlytics.sources.dataset import Dataset
 from playlytics.sources.stage import Stage
-from playlytics.topics import DAY_COLUMNS, LISTENS, PAGE_VIEWS, TOPICS, Topic
+from playlytics.sources.warehouse import Warehouse
+from playlytics.streaming.ingest import ingest
+from playlytics.streaming.runner import DRAIN
+from playlytics.topics import DAY_COLUMNS, EVENT_DATE, LISTENS, PAGE_VIEWS, TOPICS, Topic
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +31,7 @@ def stage_compaction(
     spark: SparkSession, data_dir: str, target_bytes: int = DEFAULT_TARGET_BYTES
 ) -> DataFrame:
     """Write a compacted copy of the staged page views and describe each day of the copy."""
-    staged = Dataset(spark, data_dir).staged(PAGE_VIEWS)
+    staged = Dataset(spark, data_dir).staged(PAGE_VIEWS, with_origin=True)
     copy = compact(staged, scratch_folder(spark, "compacted"), target_bytes)
     return (
         copy.read()
@@ -53,8 +59,7 @@ def stage_deduplicate_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts from a copy of the stage and count what each day lost."""
     data = Dataset(spark, data_dir)
-    stage = Stage(spark, scratch_folder(spark, "stage"))
-    run_concurrently(spark, lambda topic: stage.folder(topic).overwrite(data.staged(topic)), TOPICS)
+    stage = _compacted_copy(data)
     erase_closed_accounts(stage)
 
     def before_and_after(topic: Topic) -> DataFrame:
@@ -71,3 +76,37 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("after").alias("rows_after"),
         )
     )
+
+
+def stage_upkeep_to_core(
+    spark: SparkSession,
+    data_dir: str,
+    since: dt.date = dt.date(2024, 2, 29),
+    through: dt.date = dt.date(2024, 4, 5),
+) -> DataFrame:
+    """Compact a stage, erase, ingest and erase again; then load it and summarise each date."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    stage = _compacted_copy(data)
+    erase_closed_accounts(stage)
+    ingest(data.replay, stage, pace=DRAIN)
+    erase_closed_accounts(stage)
+    loader = Loader(stage.read, warehouse)
+    run_concurrently(spark, lambda topic: loader.catch_up(topic, through, since), TOPICS)
+
+    def per_date(topic: Topic) -> DataFrame:
+        dates, time = warehouse.table(topic).read().groupBy(EVENT_DATE), topic.time_column
+        times = F.min(time).alias("first_ts"), F.max(time).alias("last_ts")
+        return dates.agg(F.count("*").alias("row_count"), *times)
+
+    return across_topics(per_date)
+
+
+def _compacted_copy(data: Dataset) -> Stage:
+    """A scratch stage that starts out as the dataset's."""
+    stage = Stage(data.spark, scratch_folder(data.spark, "stage"), archive=False)
+
+    def restore(topic: Topic) -> None:
+        restore_stage(stage, topic, data.staged(topic, with_origin=True))
+
+    run_concurrently(data.spark, restore, TOPICS)
+    return stage

@@ -60,7 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package, whether it is installed there or not."""
+    """Let the executors' Python workers import this package, installed there or not."""
     package = Path(__file__).parent
     with _SHIPPING:
         shipped = any(name.endswith(_PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles)
@@ -71,9 +71,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = Location(spark, scratch_folder(spark, "code")) / _PACKAGE_ARCHIVE
-        target.write(content.getvalue())
-        spark.sparkContext.addPyFile(target.uri)
+        folder = Location(spark, scratch_folder(spark, "code"))
+        spark.sparkContext.addPyFile(folder.publish(_PACKAGE_ARCHIVE, content.getvalue()).uri)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 
 from playlytics.cli import main
 from playlytics.reports import QUERIES
+from playlytics.sources.dataset import Dataset
 from playlytics.sources.stage import Stage
 from playlytics.topics import PAGE_VIEWS
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, files_in, rows_of, run_sql
 
 
 @pytest.fixture
@@ -54,17 +55,45 @@ def test_commands_take_messages_to_the_marts(spark, run, usual, tmp_path, capsys
     assert spark.table("music_dm.v_top_songs").isEmpty()
 
 
-def test_compacted_copy_can_be_erased_from(spark, run, usual, tmp_path):
+def test_no_query_sees_a_closed_account_after_an_erasure(spark, run, usual, tmp_path):
     run("ingest", "--replay", usual, "--drain", "--topic", "page_view_events")
-    run("compact", "page_view_events", "01.01.1970", "31.12.9999")
+    streamed = files_in(tmp_path, "data/**/*")
+    run("compact", "page_view_events", "01.01.1970", "01.04.2024")
     run("erase-closed-accounts")
     kept = """
-        SELECT * FROM ingest_page_views v WHERE ts IS NOT NULL AND NOT EXISTS (
+        SELECT * FROM ingest_page_views v WHERE NOT EXISTS (
             SELECT 1 FROM ingest_page_views c
-            WHERE c.userId = v.userId AND c.page = 'Close Account' AND c.ts IS NOT NULL
+            WHERE c.userId = v.userId AND c.page = 'Close Account'
         )
     """
-    assert_same(Stage(spark, str(tmp_path / "compacted")).read(PAGE_VIEWS), run_sql(usual, kept))
+    assert_same(Dataset(spark, str(tmp_path)).staged(PAGE_VIEWS), run_sql(usual, kept))
+    assert not Stage(spark, str(tmp_path / "stage")).closed_accounts().read().isEmpty()
+    assert files_in(tmp_path, "data/**/*") == streamed
+    days = rows_of(QUERIES["stage_compaction"](spark, str(tmp_path)), "row_count")
+    assert sum(rows for (rows,) in days) == len(run_sql(usual, kept))
+
+
+def test_reports_on_raw_messages_run_on_what_the_ingest_archived(spark, run, usual, tmp_path):
+    run("ingest", "--replay", usual, "--drain")
+    reports = ["message_quarantine", "schema_drift_report", "topic_offset_gaps", "ingest_auth"]
+    for name in [*reports, "late_arrival_report", "topic_redeliveries"]:
+        assert_same(QUERIES[name](spark, str(tmp_path)), run_sql(usual, f"SELECT * FROM {name}"))
+
+
+def test_format_is_remembered_and_a_catalog_in_memory_is_pointed_out(run, usual, tmp_path, caplog):
+    run("create-tables", "--format", "orc", "--core-database", "in_orc", "--replace-with", usual)
+    assert "catalog is in memory" in caplog.text
+    run("migrate", tmp_path / "moved", "--format", "parquet", "--database", "in_parquet")
+    assert len(files_in(tmp_path, "*.orc")) == len(files_in(tmp_path / "moved", "*.parquet")) > 50
+    with pytest.raises(SystemExit, match="stored as orc"):
+        run("create-tables", "--format", "parquet")
+
+
+def test_delta_table_is_read_without_its_stream(spark, run, usual, tmp_path):
+    run("live", "user_visits", "--replay", usual, "--drain", "--partitions", "3")
+    run("read-live", "user_visits", "--output", tmp_path / "visits")
+    expected = run_sql(usual, "SELECT * FROM stream_user_visits")
+    assert_same(spark.read.parquet(str(tmp_path / "visits")), expected)
 
 
 def test_live_table_is_plain_parquet(spark, run, usual, tmp_path):

@@ -1,24 +1,22 @@
 """Quarantine, compaction, deduplication and erasure. Broken messages are made up for the tests."""
 
 import random
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from playlytics.maintenance.compaction import compact
+from playlytics.maintenance.backfill import backfill_fields
+from playlytics.maintenance.compaction import compact, compact_stage, restore_stage
 from playlytics.maintenance.deduplicate import write_distinct_listens
 from playlytics.maintenance.erasure import erase_closed_accounts
 from playlytics.maintenance.quarantine import quarantine, validate
-from playlytics.sources.folders import ParquetFolder, save_table
+from playlytics.sources.folders import TableFolder, save_table
+from playlytics.sources.manifest import Manifest
 from playlytics.sources.stage import Stage
 from playlytics.streaming.ingest import ingest
-from playlytics.streaming.runner import Pace
+from playlytics.streaming.runner import DRAIN
 from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS, TOPICS
-from tests.support import Inbox, at, messages, millis, rows_of, staged
-
-
-def files_in(folder: Path, pattern: str = "*") -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
+from tests.support import Inbox, at, files_in, messages, millis, rows_of, settings, staged
 
 
 @pytest.fixture
@@ -31,9 +29,10 @@ def stage_with_a_closed_account(spark, tmp_path) -> Stage:
         {"userId": 1, "ts": None},
         *[{"userId": 2, "ts": at("2024-03-03"), "page": "close account"}] * 2,
     ]
-    stage = Stage(spark, str(tmp_path))
+    stage = Stage(spark, str(tmp_path / "stage"))
     for topic in TOPICS:
-        stage.folder(topic).overwrite(staged(spark, topic, events))
+        history = save_table(staged(spark, topic, events), str(tmp_path / topic.name))
+        restore_stage(stage, topic, history.read())
     return stage
 
 
@@ -51,11 +50,77 @@ def test_quarantine_keeps_the_bytes_and_the_first_reason(spark, tmp_path):
     assert passed.count() + stored.count() == len(TOPICS) * sent.count()
 
 
+def test_quarantine_tells_partitions_apart_and_copes_without_offsets(spark, tmp_path):
+    first = messages(spark, [b"bad"])
+    elsewhere = first.withColumn("partition", F.lit(1))
+    unnumbered = first.withColumn("msg_offset", F.lit(None).cast("long"))
+    quarantine(lambda topic: first.union(unnumbered), str(tmp_path))
+    stored = quarantine(lambda topic: first.union(elsewhere).union(unnumbered), str(tmp_path))
+    found = rows_of(stored.read().where("topic = 'auth_events'"), "partition", "msg_offset")
+    assert found == [(0, 0), (0, None), (1, 0)]
+
+
+def test_readers_get_the_compacted_days_and_what_was_staged_since(spark, tmp_path):
+    inbox, stage, sent = Inbox(spark, tmp_path / "inbox"), Stage(spark, str(tmp_path / "stage")), []
+
+    def stage_more() -> None:
+        times = [millis("10:00"), millis("2024-03-02"), None]
+        sent.extend({"userId": len(sent), "ts": time} for time in times)
+        inbox.deliver(*sent[-3:])
+        with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+            ingest(inbox.stream, stage, [AUTH], DRAIN)
+
+    def files_read() -> int:
+        assert rows_of(stage.read(AUTH), "userId") == [(event["userId"],) for event in sent]
+        return len(stage.read(AUTH).inputFiles())
+
+    stage_more()
+    stage_more()
+    compact_stage(stage, AUTH, (at("10:00").date(),) * 2)
+    assert files_read() == 5
+    stage_more()
+    assert files_read() == 8
+    streamed = files_in(stage.data_path(AUTH))
+    for _ in range(2):
+        compact_stage(stage, AUTH)
+        assert files_read() == 3
+    assert files_in(stage.data_path(AUTH)) == streamed
+
+
+def test_added_field_is_backfilled_at_one_stroke_where_the_archive_is_whole(
+    spark, tmp_path, monkeypatch
+):
+    inbox, stage = Inbox(spark, tmp_path / "inbox"), Stage(spark, str(tmp_path / "stage"))
+
+    def stage_build(build: int, time: str = "10:00", archive: bool = True) -> None:
+        inbox.deliver({"userId": build, "appBuild": build, "ts": millis(time)})
+        ingest(inbox.stream, Stage(spark, stage.root, archive=archive), [AUTH], DRAIN)
+
+    def builds() -> list:
+        return [build for _, build in rows_of(stage.read(AUTH), "userId", "appBuild")]
+
+    stage_build(1, "2024-02-01", archive=False)
+    stage_build(2)
+    stage.add_fields(AUTH, "appBuild int")
+    stage_build(3)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Manifest, "update", None)
+        backfill_fields(stage, AUTH)
+    assert builds() == [None, None, 3]
+    assert backfill_fields(stage, AUTH) == backfill_fields(stage, AUTH) == ["2024/2/1"]
+    stage_build(4)
+    assert builds() == [None, 2, 3, 4]
+    compact_stage(stage, AUTH)
+    assert builds() == [None, 2, 3, 4]
+    with pytest.raises(ValueError, match="another column"):
+        stage.add_fields(AUTH, "appbuild string")
+
+
 def test_compaction_copies_a_streams_files_and_leaves_them_alone(spark, tmp_path):
     inbox, stage = Inbox(spark, tmp_path / "inbox"), Stage(spark, str(tmp_path / "stage"))
     for _ in range(3):
         inbox.deliver({"ts": millis("10:00")}, {"ts": millis("2024-03-02")}, None)
-    ingest(inbox.stream, stage, [AUTH], Pace.drain(spark))
+    ingest(inbox.stream, stage, [AUTH], DRAIN)
     before = files_in(tmp_path / "stage")
     assert len(files_in(tmp_path / "stage", "*.parquet")) == 9
     for _ in range(2):
@@ -100,24 +165,27 @@ def test_erasure_rewrites_only_the_days_of_closed_accounts(stage_with_a_closed_a
     third_day = files_in(tmp_path, "day=3/*")
     erase_closed_accounts(stage)
     for topic in TOPICS:
-        assert rows_of(stage.read(topic), "userId", "day") == [(2, 3), (2, 3), (None, 1)]
+        for events in (stage.read(topic), stage.versions(topic).read()):
+            assert rows_of(events, "userId", "day") == [(2, 3), (2, 3), (None, 1)]
     assert files_in(tmp_path, "day=3/*") == third_day
 
 
 def test_erasure_resumes_after_the_closing_view_is_gone(stage_with_a_closed_account, monkeypatch):
-    stage, replace_partitions = stage_with_a_closed_account, ParquetFolder.replace_partitions
+    stage, replace_partitions = stage_with_a_closed_account, TableFolder.replace_partitions
 
     def only_page_views(folder, *arguments, **options):
-        if folder.location.path != stage.data_path(PAGE_VIEWS):
+        if folder.location.path != stage.versions(PAGE_VIEWS).location.path:
             raise OSError("lost the cluster")
         replace_partitions(folder, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
-        patch.setattr(ParquetFolder, "replace_partitions", only_page_views)
+        patch.setattr(TableFolder, "replace_partitions", only_page_views)
         erase_closed_accounts(stage)
-    assert [stage.read(topic).where("userId = 1").count() for topic in TOPICS] == [3, 0, 3]
+    folders = [stage.versions(topic) for topic in TOPICS]
+    assert [folder.read().where("userId = 1").count() for folder in folders] == [3, 0, 3]
+    assert stage.read(AUTH).where("userId = 1").isEmpty()
     erase_closed_accounts(stage)
-    assert [stage.read(topic).where("userId = 1").count() for topic in TOPICS] == [0, 0, 0]
+    assert [folder.read().where("userId = 1").count() for folder in folders] == [0, 0, 0]
 
 
 def test_saving_a_table_replaces_its_old_version_but_never_other_files(spark, tmp_path):
