@@ -23,7 +23,7 @@ from playlytics.llm import arrays
 from playlytics.llm.batches import slices, whole_text, with_computed
 from playlytics.llm.words import BEFORE_WORDS, Words, window_hashes
 from playlytics.operators.skew import shuffle_tasks
-from playlytics.session import checkpoint_measuring, ship_package
+from playlytics.session import checkpoint, checkpoint_measuring, ship_package
 
 # Where a super-k-mer is from. One that is known to be a repeat travels without its words.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("is_repeat", "?")])
@@ -48,8 +48,11 @@ def remove_repeated_passages(
     """
     spans = repeated_spans(documents, window_words, bucket_windows)
     cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    stored = checkpoint(cuts)
+    # Free the super-k-mers' shuffle now, so that it and that of the texts never share the disks.
+    cuts.rdd.cleanShuffleDependencies(blocking=True)
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    joined = rows.join(cuts.hint("rebalance"), "doc_id", "left")
+    joined = rows.join(stored, "doc_id", "left")
     outputs = "rest string, n_words long, n_removed long"
     cut = with_computed(joined, _cut_spans, [whole_text(), F.col("spans")], outputs)
     row = F.col("row").withField("text", F.coalesce("rest", "text"))
@@ -72,8 +75,8 @@ def repeated_spans(documents: DataFrame, window_words: int, bucket_windows: int)
     def compare(parcels: pa.Table) -> pa.Table:
         return _repeats_in_bucket(parcels, window_words)
 
-    parcels = texts.mapInArrow(pack, "bucket long, origins binary, words binary")
-    dealt = parcels.repartition(shuffle_tasks(spark), "bucket")
+    parcels = texts.mapInArrow(pack, "bucket int, origins binary, words binary")
+    dealt = parcels.repartitionById(shuffle_tasks(spark), "bucket")
     return dealt.groupBy("bucket").applyInArrow(compare, _SPAN_SCHEMA)
 
 
@@ -179,7 +182,7 @@ def _compress_by_bucket(
     planes = origin.view(np.uint8).reshape(-1, _ORIGIN.itemsize)
     return pa.record_batch(
         {
-            "bucket": bucket[firsts],
+            "bucket": bucket[firsts].astype(np.int32),
             "origins": pa.array([compress(planes[a:b].T.tobytes()) for a, b in runs], pa.binary()),
             "words": pa.array([compress(data[offsets[a] : offsets[b]]) for a, b in runs], pa.binary()),
         }
