@@ -55,8 +55,8 @@ def test_commands_take_messages_to_the_marts(spark, run, usual, tmp_path, capsys
     assert spark.table("music_dm.v_top_songs").isEmpty()
 
 
-def test_no_query_sees_a_closed_account_after_an_erasure(spark, run, usual, tmp_path):
-    run("ingest", "--replay", usual, "--drain", "--topic", "page_view_events")
+def test_no_query_sees_a_closed_account_after_an_erasure(spark, run, large, tmp_path):
+    run("ingest", "--replay", large, "--drain", "--topic", "page_view_events")
     streamed = files_in(tmp_path, "data/**/*")
     run("compact", "page_view_events", "01.01.1970", "01.04.2024")
     run("erase-closed-accounts")
@@ -66,11 +66,11 @@ def test_no_query_sees_a_closed_account_after_an_erasure(spark, run, usual, tmp_
             WHERE c.userId = v.userId AND c.page = 'Close Account'
         )
     """
-    assert_same(Dataset(spark, str(tmp_path)).staged(PAGE_VIEWS), run_sql(usual, kept))
+    assert_same(Dataset(spark, str(tmp_path)).staged(PAGE_VIEWS), run_sql(large, kept))
     assert not Stage(spark, str(tmp_path / "stage")).closed_accounts().read().isEmpty()
     assert files_in(tmp_path, "data/**/*") == streamed
     days = rows_of(QUERIES["stage_compaction"](spark, str(tmp_path)), "row_count")
-    assert sum(rows for (rows,) in days) == len(run_sql(usual, kept))
+    assert sum(rows for (rows,) in days) == len(run_sql(large, kept))
 
 
 def test_reports_on_raw_messages_run_on_what_the_ingest_archived(spark, run, usual, tmp_path):

@@ -125,13 +125,15 @@ def test_chance_of_reaching_the_goal(spark):
 def test_thousands_of_sticky_states_in_a_line_and_around_a_hub_take_few_passes(spark, monkeypatch):
     line = [None, *map(str, range(1, 2000)), "goal"]
     spokes = [f"spoke {number}" for number in range(1000)]
-    moves = [(line[at], line[at + step], 1 if step else 10**6) for at in range(1, 2000) for step in (-1, 0, 1)]
+    counts = {-1: 1, 0: 10**6, 1: 1}
+    moves = [(line[at], line[at + step], counts[step]) for at in range(1, 2000) for step in counts]
     moves += [move for spoke in spokes for move in (("hub", spoke, 9), (spoke, "hub", 9))]
     moves += [("hub", "goal", 1), ("hub", None, 3), ("goal", None, 1)]
     monkeypatch.setattr(markov, "keep_pass", passes := mock.Mock(wraps=markov.keep_pass))
     chain = literal_rows(spark, moves, "state string, successor string, count long")
     found = dict(rows_of(reach_probabilities(chain, "goal"), "state", "probability"))
-    expected = {line[at]: at / 2000 for at in range(1, 2001)} | dict.fromkeys(["hub", *spokes], 0.25)
+    expected = {line[at]: at / 2000 for at in range(1, 2001)}
+    expected |= dict.fromkeys(["hub", *spokes], 0.25)
     assert found == pytest.approx(expected, rel=1e-9)
     assert passes.call_count < 20
 
