@@ -43,8 +43,9 @@ class LanguageModel:
         logits = np.concatenate([self.network.logits(step) for step in steps])
         letters = np.count_nonzero(windows >= ord("a"), axis=1, keepdims=True) + 1e-6
         firsts = arrays.offsets_of(counts)[:-1]
-        chances = softmax(np.add.reduceat(logits * letters, firsts) / np.add.reduceat(letters, firsts))
-        return names[np.where(has_letter, chances.argmax(axis=1), -1)], chances.max(axis=1) * has_letter
+        mean_logits = np.add.reduceat(logits * letters, firsts) / np.add.reduceat(letters, firsts)
+        chances = softmax(mean_logits) * has_letter[:, None]
+        return names[np.where(has_letter, chances.argmax(axis=1), -1)], chances.max(axis=1)
 
 
 def fit_language_model(
@@ -88,7 +89,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     outputs = "lang_pred string, score double"
-    return with_computed(documents, lambda texts: shared.value.predict(texts), [whole_text()], outputs)
+    return with_computed(
+        documents, lambda texts: shared.value.predict(texts), [whole_text()], outputs
+    )
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

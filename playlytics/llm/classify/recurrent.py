@@ -67,7 +67,7 @@ class AttentiveGru:
         return gradients, (d_inputs[:, 0] + d_inputs[::-1, 1]).mT
 
     def _run(self, inputs: np.ndarray, tape: list | None) -> np.ndarray:
-        """The states of both directions at each step. ``tape`` receives what backpropagation needs."""
+        """The states of both directions at each step. ``tape`` gets what the gradients need."""
         weights, size = self.weights, self._hidden
         states = np.zeros((len(inputs) + 1, 2, size, inputs.shape[3]), inputs.dtype)
         for step, before in enumerate(states[:-1]):

@@ -30,6 +30,7 @@ _WINDOWS_PER_UPDATE = 96
 _UPDATES_PER_SEARCH = 80
 _MAX_FEATURES = 8192
 _MIN_G_STATISTIC = 10.8
+_MIN_RATE_RATIO = 4
 _SLICE_BYTES = 2**21
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -39,7 +40,8 @@ class _Reading:
 
     def __init__(self, texts: pa.Array):
         data, offsets = arrays.string_bytes(pc.utf8_lower(texts))
-        self.words = Words.of(arrays.strings_from(data.tobytes().translate(_BLANK_PUNCTUATION), offsets))
+        plain = data.tobytes().translate(_BLANK_PUNCTUATION)
+        self.words = Words.of(arrays.strings_from(plain, offsets))
         distinct, self.numbers = arrays.factorize(self.words.items)
         self.padding = len(distinct)
         self.codes = {
@@ -62,7 +64,8 @@ class _Bags:
         rows = pc.index_in(codes, pa.array(features)).fill_null(-1).to_numpy()
         words, rows = words[rows >= 0], rows[rows >= 0]
         self.counts = np.bincount(words, minlength=reading.padding + 1)
-        self._rows, self._starts = rows[np.argsort(words, kind="stable")], arrays.offsets_of(self.counts)
+        self._rows = rows[np.argsort(words, kind="stable")]
+        self._starts = arrays.offsets_of(self.counts)
 
     def entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a place in ``words`` and a table row of the word there."""
@@ -107,8 +110,9 @@ class ToxicityModel:
 
     def _window_logits(self, reading: _Reading, bags: dict[str, _Bags]) -> np.ndarray:
         words = np.arange(reading.padding + 1)
-        vectors = self._vectors({kind: bag.entries(words) for kind, bag in bags.items()}, len(words))
-        passes = np.array_split(reading.windows, len(reading.owners) // _WINDOWS_PER_PASS + 1, axis=1)
+        entries = {kind: bag.entries(words) for kind, bag in bags.items()}
+        vectors, count = self._vectors(entries, len(words)), len(reading.owners)
+        passes = np.array_split(reading.windows, count // _WINDOWS_PER_PASS + 1, axis=1)
         return np.concatenate([self.network.logits(vectors.take(part, axis=0)) for part in passes])
 
     def _vectors(self, entries: dict[str, tuple], count: int) -> np.ndarray:
@@ -202,5 +206,7 @@ def _telling_features(reading: _Reading, kind: str, is_toxic: np.ndarray) -> np.
     share, total = in_toxic.mean(), toxic + clean
     statistic = 2 * toxic * np.log(np.maximum(toxic, 1) / (total * share))
     statistic += 2 * clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
-    telling = np.flatnonzero((statistic >= _MIN_G_STATISTIC) & (toxic * (1 - share) > 4 * clean * share))
-    return distinct.to_numpy()[telling[np.argsort(-statistic[telling], kind="stable")[:_MAX_FEATURES]]]
+    is_likelier = toxic * (1 - share) > _MIN_RATE_RATIO * clean * share
+    telling = np.flatnonzero(is_likelier & (statistic >= _MIN_G_STATISTIC))
+    clearest = np.argsort(-statistic[telling], kind="stable")[:_MAX_FEATURES]
+    return distinct.to_numpy()[telling[clearest]]

@@ -64,7 +64,8 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     sketches = checkpoint(_sketch(documents, rule))
     linkable = sketches.where(F.col("fingerprint").isNotNull())
     first = F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first")
-    originals = checkpoint(linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
+    firsts = linkable.groupBy("fingerprint").agg(first)
+    originals = checkpoint(firsts.select("fingerprint", "first.*"))
     links = _links(documents, originals, rule)
     nodes = originals.select("fingerprint", F.col("doc_id").alias("node"))
     classes = connected_components(nodes, links).drop("node")
@@ -106,7 +107,9 @@ def _sketch(documents: DataFrame, rule: Similarity) -> DataFrame:
 def _links(documents: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     """Verified links that connect all originals which any chain of candidates could connect."""
     followers = checkpoint(_bucket_followers(originals, rule))
-    suspects, found = checkpoint_measuring(_suspects(originals, followers, rule), count=F.count("*"))
+    suspects, found = checkpoint_measuring(
+        _suspects(originals, followers, rule), count=F.count("*")
+    )
     texts = documents.select("doc_id", whole_text().alias("text"))
     texts = join_per_key(texts, suspects.select("doc_id"), ["doc_id"], "left_semi", found["count"])
     texts = checkpoint(texts)
@@ -124,7 +127,9 @@ def _bucket_followers(originals: DataFrame, rule: Similarity) -> DataFrame:
     bucket = F.xxhash64(band, F.substring("registers", band * width + 1, F.lit(width)))
     banded = originals.withColumn("band", F.explode(F.lit(list(range(rule.bands)))))
     members = banded.select("doc_id", bucket.alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    ends = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    )
     shared = ends.where(F.col("leader") < F.col("last")).drop("last")
     shared, found = checkpoint_measuring(shared, count=F.count("*"))
     led = join_per_key(members, shared, ["bucket"], key_count=found["count"])
@@ -141,14 +146,18 @@ def _suspects(originals: DataFrame, followers: DataFrame, rule: Similarity) -> D
     return join_per_key(led, blocks, ["leader"]).select("doc_id", "n_shingles", "registers", block)
 
 
-def _meetings_with_leaders(followers: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
+def _meetings_with_leaders(
+    followers: DataFrame, suspects: DataFrame, rule: Similarity
+) -> DataFrame:
     pairs = followers.select("doc_id", "leader").distinct()
     ends = F.posexplode(F.array("doc_id", "leader")).alias("side", "doc_id")
     seats = pairs.select(F.array("doc_id", "leader").alias("tile"), ends).join(suspects, "doc_id")
     return _likely_meetings(seats.withColumn("component", F.col("doc_id")), rule)
 
 
-def _meetings_across_classes(followers: DataFrame, classed: DataFrame, rule: Similarity) -> DataFrame:
+def _meetings_across_classes(
+    followers: DataFrame, classed: DataFrame, rule: Similarity
+) -> DataFrame:
     """Cut each bucket into groups, and let the groups outside its largest class meet all groups."""
     members = followers.join(classed.select("doc_id", "component"), "doc_id")
     sizes = members.groupBy("bucket", "component").count()

@@ -98,7 +98,7 @@ class _Windows:
 
 @dataclass(frozen=True)
 class _Router:
-    """Sends windows to buckets: by their minimiser or, if that is too common, by all their words."""
+    """Sends windows to buckets by their minimiser or, if that is too common, by all words."""
 
     window_words: int
     buckets: int
@@ -143,13 +143,16 @@ def _plan_routes(texts: DataFrame, window_words: int, bucket_windows: int) -> _R
             minimisers = _Windows(rows["text"], window_words).minimisers
             yield pa.record_batch({"minimiser": minimisers[::stride]})
 
-    counts = texts.select("text").mapInArrow(readings, "minimiser long").groupBy("minimiser").count()
+    read = texts.select("text").mapInArrow(readings, "minimiser long")
+    counts = read.groupBy("minimiser").count()
     is_hot = F.col("count") * stride * 8 > bucket_windows
     slot = F.when(is_hot, F.pmod("minimiser", F.lit(_HOT_SLOTS)).cast("int")).alias("slot")
     loads = counts.groupBy(slot).agg((F.sum("count") * stride).alias("windows"))
     loads, total = checkpoint_measuring(loads, windows=F.coalesce(F.sum("windows"), F.lit(0)))
     hot_slots = np.sort(loads.select("slot").dropna().toArrow()["slot"].to_numpy())
-    buckets = max(math.ceil(total["windows"] / bucket_windows), 4 * shuffle_tasks(texts.sparkSession))
+    buckets = max(
+        math.ceil(total["windows"] / bucket_windows), 4 * shuffle_tasks(texts.sparkSession)
+    )
     return _Router(window_words, buckets, hot_slots)
 
 
@@ -179,12 +182,13 @@ def _compress_by_bucket(
     compress = zstandard.ZstdCompressor(level=1).compress
     firsts = arrays.run_starts(bucket)
     runs = list(pairwise([*firsts.tolist(), len(bucket)]))
+    texts = [compress(data[offsets[a] : offsets[b]]) for a, b in runs]
     planes = origin.view(np.uint8).reshape(-1, _ORIGIN.itemsize)
     return pa.record_batch(
         {
             "bucket": bucket[firsts].astype(np.int32),
             "origins": pa.array([compress(planes[a:b].T.tobytes()) for a, b in runs], pa.binary()),
-            "words": pa.array([compress(data[offsets[a] : offsets[b]]) for a, b in runs], pa.binary()),
+            "words": pa.array(texts, pa.binary()),
         }
     )
 
@@ -212,7 +216,7 @@ def _repeats_in_bucket(parcels: pa.Table, window_words: int) -> pa.Table:
 
 
 def _repeated_windows(words: Words, starts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    """The windows whose words also occur under a smaller id. A unique hash proves a window unique."""
+    """The windows whose words also occur under a smaller id. One with a unique hash is not."""
     hashes = window_hashes(arrays.hash_strings(words.items), size)[starts]
     order = np.argsort(hashes)
     sizes = np.diff(arrays.run_starts(hashes[order]), append=len(order))
@@ -225,7 +229,7 @@ def _repeated_windows(words: Words, starts: np.ndarray, ids: np.ndarray, size: i
 
 
 def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> list:
-    """What is left of each text, null if that is all, and the counts of its words and its losses."""
+    """What is left of each text, null if that is all, and how many words it had and lost."""
     words = Words.cut(pc.ascii_ltrim_whitespace(texts), BEFORE_WORDS)
     owner = arrays.owners(pc.list_value_length(spans).fill_null(0).to_numpy())
     starts, ends = (

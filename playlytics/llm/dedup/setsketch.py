@@ -53,7 +53,8 @@ class JointLikelihood:
     def best_similarity(self) -> np.ndarray:
         """The Jaccard similarity of maximum likelihood, in the closed form for a base near 1."""
         left, right = self._left_share, 1 - self._left_share
-        first, second = left**2 * (self._equal + self._below), right**2 * (self._equal + self._above)
+        first = left**2 * (self._equal + self._below)
+        second = right**2 * (self._equal + self._above)
         root = np.sqrt((first - second) ** 2 + 4 * self._above * self._below * (left * right) ** 2)
         registers = self._equal + self._above + self._below
         return (first + second - root) / (2 * registers * left * right)

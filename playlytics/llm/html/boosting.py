@@ -15,7 +15,7 @@ _ROWS_PER_TREE = 12_000
 
 @dataclass(frozen=True)
 class _Tree:
-    """A complete binary tree in arrays. The root is node 1, and ``n`` leads to ``2n`` or ``2n + 1``."""
+    """A complete binary tree. The root is node 1, and ``n`` leads to ``2n`` or ``2n + 1``."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -37,7 +37,9 @@ class BoostedTrees:
     trees: list[_Tree]
 
     @classmethod
-    def fit(cls, columns: np.ndarray, labels: np.ndarray, trees: int, depth: int, seed: int) -> Self:
+    def fit(
+        cls, columns: np.ndarray, labels: np.ndarray, trees: int, depth: int, seed: int
+    ) -> Self:
         """Each tree takes a Newton step on a random part of the examples."""
         rng, model, logits = np.random.default_rng(seed), cls([]), np.zeros(len(labels))
         edges = np.quantile(columns, np.arange(_BINS - 1) / (_BINS - 1), axis=1, method="lower").T
@@ -68,10 +70,12 @@ def _grow(
             .cumsum(axis=2)
             for weights in (slopes, curvatures)
         )
-        gains = _worth(slope, curvature) + _worth(slope[..., -1:] - slope, curvature[..., -1:] - curvature)
+        gains = _worth(slope, curvature)
+        gains += _worth(slope[..., -1:] - slope, curvature[..., -1:] - curvature)
         best = gains[..., :-1].swapaxes(0, 1).reshape(width, -1).argmax(axis=1)
         feature, last_bin = np.divmod(best, _BINS - 1)
-        features[width : 2 * width], thresholds[width : 2 * width] = feature, edges[feature, last_bin]
+        features[width : 2 * width] = feature
+        thresholds[width : 2 * width] = edges[feature, last_bin]
         nodes = 2 * nodes + (bins[feature[nodes], examples] > last_bin[nodes])
     slope, curvature = (np.bincount(nodes, weights, 2**depth) for weights in (slopes, curvatures))
     return _Tree(features, thresholds, -_LEARNING_RATE * slope / (curvature + _LEAF_PENALTY))

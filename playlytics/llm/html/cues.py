@@ -9,7 +9,8 @@ _CUES = {
     "main": ("main", "main content body text primary"),
     "menu": (
         "nav menu",
-        "nav navbar navigation menu menubar breadcrumb crumb pagination pager toc tags toolbar skip",
+        "nav navbar navigation menu menubar breadcrumb crumb pagination pager "
+        "toc tags toolbar skip",
     ),
     "header": ("header", "header masthead topbar hdr logo brand"),
     "footer": ("footer", "footer foot ftr colophon copyright contentinfo legal imprint"),
@@ -20,7 +21,8 @@ _CUES = {
     ),
     "notice": (
         "dialog",
-        "notice cookie consent gdpr alert modal popup overlay dialog disclaimer paywall announcement",
+        "notice cookie consent gdpr alert modal popup overlay dialog "
+        "disclaimer paywall announcement",
     ),
     "advert": ("", "ad advert advertisement advertising sponsor sponsored promo promotion banner"),
     "form": ("form fieldset", "form search newsletter subscribe signup login"),

@@ -1,4 +1,4 @@
-"""The main text of web pages: boosted trees score each node, and the best consistent set is kept."""
+"""The main text of web pages: boosted trees score each node; the best consistent set stays."""
 
 from collections.abc import Iterable
 from functools import cache
@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 def fit_extractor(
     examples: Iterable[tuple[str, str]], trees: int = 50, depth: int = 6, seed: int = 0
 ) -> BoostedTrees:
-    """Learn which nodes hold main text, from pairs of a page and its main text that fit in memory."""
+    """Learn which nodes hold main text, in memory, from pairs of a page and its main text."""
     pages, wanted = zip(*examples)
     forest, is_main = Forest(pages), []
     for text, (start, end) in zip(wanted, _page_spans(forest)):

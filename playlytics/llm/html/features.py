@@ -84,7 +84,7 @@ def node_features(forest: Forest) -> np.ndarray:
 
 
 def _sibling_statistics(outline: Outline, chars: np.ndarray, cues: np.ndarray) -> list[np.ndarray]:
-    """How many siblings there are, how many are paragraphs, and the node's place and size in them."""
+    """The number of siblings, their share of paragraphs, and the node's place and size in them."""
     family = 2 * outline.parents + outline.is_root
     sizes = np.bincount(family)
     count, rank = sizes[family], np.empty(len(family))

@@ -151,7 +151,9 @@ class _Layout:
         return f"<div>{self._nest(inner)}</div>" if self._chance(0.2) else inner
 
     def _some(self, chance: float, *parts) -> str:
-        return "".join(part() for part in self._rng.sample(parts, len(parts)) if self._chance(chance))
+        return "".join(
+            part() for part in self._rng.sample(parts, len(parts)) if self._chance(chance)
+        )
 
     def _chance(self, chance: float) -> bool:
         return self._rng.random() < chance

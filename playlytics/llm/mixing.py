@@ -161,7 +161,9 @@ def _block_passages(sized: DataFrame, max_epochs: int, block_words: int, seed: i
     )
 
 
-def _with_offset(rows: DataFrame, shard: Column, order: Sequence[Column], size: Column) -> DataFrame:
+def _with_offset(
+    rows: DataFrame, shard: Column, order: Sequence[Column], size: Column
+) -> DataFrame:
     """Add ``offset``: the summed ``size`` of the source's earlier rows.
 
     ``shard`` ascends with ``order``. Shards are summed first, so no task sorts a whole source.

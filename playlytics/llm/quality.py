@@ -83,21 +83,23 @@ def judge_quality(
 
 
 def measure_texts(documents: DataFrame, vocabulary_paths: Sequence[str]) -> DataFrame:
-    """``doc_id``, ``lang``, the base counts, the ``script``, and fertility over all vocabularies."""
-    vocabularies = documents.sparkSession.sparkContext.broadcast([*map(Vocabulary, vocabulary_paths)])
+    """``doc_id``, ``lang``, the base counts, the ``script``, and the mean fertility."""
+    shared = documents.sparkSession.sparkContext.broadcast([*map(Vocabulary, vocabulary_paths)])
 
     def measure(texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(texts)
         distinct, numbers = arrays.factorize(words.items)
         counts, spelt = base_counts(texts, words, numbers), distinct.to_numpy(False)
-        each = [vocabulary.measure(spelt, numbers, words.offsets) for vocabulary in vocabularies.value]
+        each = [vocabulary.measure(spelt, numbers, words.offsets) for vocabulary in shared.value]
         tokens, fallbacks, entropy = np.mean(each, axis=0)
         ratios = np.array([counts[1], fallbacks, entropy]) / np.maximum(tokens, 1)
         return [*counts, _main_scripts(distinct, numbers, words.counts), *ratios]
 
     lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
     rows = documents.select("doc_id", lang.cast("string").alias("lang"), "text")
-    outputs = ", ".join([BASE_COUNTS, "script string", *(f"{name} double" for name in _MIN_MARGINS)])
+    outputs = ", ".join(
+        [BASE_COUNTS, "script string", *(f"{name} double" for name in _MIN_MARGINS)]
+    )
     return with_computed(rows, measure, [whole_text()], outputs, WORD_SLICE_BYTES).drop("text")
 
 
@@ -112,18 +114,26 @@ def rejection_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     histogram = Window.partitionBy("group", "measure")
     share = F.sum("count").over(histogram.orderBy("value")) / F.sum("count").over(histogram)
     counted = values.groupBy("group", "measure", "value").count().withColumn("share", share)
-    lower, median, upper = (F.min(F.when(F.col("share") >= q / 4, F.col("value"))) for q in (1, 2, 3))
+    lower, median, upper = (
+        F.min(F.when(F.col("share") >= q / 4, F.col("value"))) for q in (1, 2, 3)
+    )
     least = F.create_map(*(F.lit(part) for item in _MIN_MARGINS.items() for part in item))
     margin = F.greatest(rules.interquartile_ranges * (upper - lower), least[F.col("measure")])
     band = F.struct((median - margin).alias("low"), (median + margin).alias("high"))
-    ends = counted.groupBy("group", "measure").agg(band.alias("band"), F.sum("count").alias("count"))
+    ends = counted.groupBy("group", "measure").agg(
+        band.alias("band"), F.sum("count").alias("count")
+    )
     learnt = ends.where(F.col("count") >= rules.min_group_documents).groupBy("group")
-    return learnt.agg(F.map_from_entries(F.collect_list(F.struct("measure", "band"))).alias("bands"))
+    return learnt.agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "band"))).alias("bands")
+    )
 
 
 def _is_inside(measure: str) -> Column:
     """Little fallback and high entropy are never faults, so those bands are open on one side."""
-    by_script = F.create_map(*(F.lit(x) for key, row in _SCRIPT_LIMITS.items() for x in (key, [*row])))
+    by_script = F.create_map(
+        *(F.lit(x) for key, row in _SCRIPT_LIMITS.items() for x in (key, [*row]))
+    )
     limits, band, value = by_script[F.col("script")], F.col("bands")[measure], F.col(measure)
     if measure == "byte_fallback_share":
         return value <= F.coalesce(band["high"], limits[1])

@@ -48,7 +48,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on every page, as plain text."""
     extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

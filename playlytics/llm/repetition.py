@@ -37,7 +37,8 @@ def _repeated_words(words: Words, numbers: np.ndarray) -> np.ndarray:
     """How many words lie in a run of three that their text has more than once."""
     starts, texts = words.windows(3)
     distinct = numbers.max(initial=0) + 1
-    _, pairs = arrays.factorize((texts * distinct + numbers[starts]) * distinct + numbers[starts + 1])
+    singles = texts * distinct + numbers[starts]
+    _, pairs = arrays.factorize(singles * distinct + numbers[starts + 1])
     again = np.bincount(pairs)[pairs] > 1
     starts = starts[again]
     _, triples = arrays.factorize(pairs[again] * distinct + numbers[starts + 2])

@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playlytics.llm import queries
 from playlytics.llm.classify.language import fit_language_model, identify_language

@@ -77,15 +77,21 @@ def test_language_is_judged_by_the_whole_text_and_undetermined_without_letters(s
     model = fit_language_model(literal_rows(spark, known + useless, schema), steps=100)
     mostly_later = f"{text('aa', 1, 2000)} {text('bb', 2, 200_000)}"
     texts = [text("cc", 99, 3), text("aa", 99, 9).upper(), mostly_later, "12 + 3 😀", *ODD_TEXTS]
-    found = rows_of(identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    found = rows_of(
+        identify_language(documents(spark, texts), model), "doc_id", "lang_pred", "score"
+    )
     assert [lang for _, lang, _ in found[:7]] == ["cc", "aa", "bb", *["und"] * 4]
     assert all(lang in SYLLABLES for _, lang, _ in found[7:])
     assert all(score == 0 if lang == "und" else 0 < score <= 1 for _, lang, score in found)
 
 
 def test_an_insult_is_found_anywhere_in_a_very_long_text(spark):
-    texts = [" ".join(prose(n, 30) + [INSULTS[n % 3]] * (n % 2) + prose(-n, 50)) for n in range(200)]
-    labels = literal_rows(spark, [*((n, n % 2) for n in range(198)), (199, None)], "doc_id long, toxic int")
+    texts = [
+        " ".join(prose(n, 30) + [INSULTS[n % 3]] * (n % 2) + prose(-n, 50)) for n in range(200)
+    ]
+    labels = literal_rows(
+        spark, [*((n, n % 2) for n in range(198)), (199, None)], "doc_id long, toxic int"
+    )
     model = fit_toxicity_model(documents(spark, texts), labels)
     long = " ".join(prose(1000, 350_000))
     rude = [f"{long} zorblax", f"GRUMFITZ!! {long}", "ka,snarkwads"]
@@ -99,7 +105,9 @@ def test_an_insult_is_found_anywhere_in_a_very_long_text(spark):
 
 
 def test_languages_of_held_out_documents(spark, usual):
-    known = queries.document_languages(spark, usual).join(read_table(spark, usual, "documents"), "doc_id")
+    known = queries.document_languages(spark, usual).join(
+        read_table(spark, usual, "documents"), "doc_id"
+    )
     found = rows_of(known, "doc_id", "held_out", "lang", "lang_pred")
     assert all(held == (zlib.crc32(b"%d" % number) % 4 == 2) for number, held, _, _ in found)
     assert np.mean([lang == predicted for _, held, lang, predicted in found if held]) > 0.96

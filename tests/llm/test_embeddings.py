@@ -49,7 +49,9 @@ def test_crowds_copies_and_borderline_pairs_get_their_exact_links(spark, cell_ve
 
 def test_unusable_vectors_and_missing_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    lonely = [*((1, vector) for vector in unusable), (None, [1.0]), (None, [1.0]), (1, [1.0, 1.0, 0.0])]
+    lonely = [
+        *((1, vector) for vector in unusable), (None, [1.0]), (None, [1.0]), (1, [1.0, 1.0, 0.0])
+    ]
     linked = [(-1, 1, [3e38, 3e38]), (-2, 1, [1e-40, 1e-40]), (-2, 1, [1e-40, 1e-40])]
     rows = [*((number, *row) for number, row in enumerate(lonely)), *linked, (None, 1, [1.0, 1.0])]
     assert rows_of(embedding_classes(literal_rows(spark, rows, SCHEMA))) == [

@@ -27,14 +27,15 @@ STORY = [
 ]
 BODY = """<h1>{}</h1><p>{}</p><div class="ad-slot">Buy two anchors, and get a third one free.</div>
     <h2>{}</h2><ul><li>{}<li>{}</ul><p>{}</p>""".format(*STORY)
-OPINION = "<p>I have sailed from there for twenty years, and it was about time that they did it.</p>"
+OPINION = "<p>I have sailed there for twenty years, and it was high time that they did it.</p>"
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport</a>'
 PAGES = [
     f"""<header><h1>Coast Post</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
     <section id="comments"><h2>Comments</h2>{OPINION * 30}</section></main><aside>{OPINION}</aside>
     <div class="cookieBanner">We use cookies.</div><footer>All rights reserved.</footer>""",
-    f"""<div id="menu">{LINKS}</div><div class="wrap has-sidebar"><div class="post-body">{BODY}</div>
-    <div class="sidebar">{OPINION}</div></div><form><p>Join our list.</p><input></form>""",
+    f"""<div id="menu">{LINKS}</div><div class="wrap has-sidebar">
+    <div class="post-body">{BODY}</div><div class="sidebar">{OPINION}</div></div>
+    <form><p>Join our list.</p><input></form>""",
     f"""<form><div role="navigation">{LINKS}</div><article>{BODY}<div class="share">{LINKS}</div>
     <div class="comment">{OPINION}</div><footer>Filed under ports.</footer></article></form>""",
     f"<div>{LINKS}</div><div>{BODY}</div><div>Copyright Coast Post. {LINKS}</div>",
@@ -86,7 +87,9 @@ def test_decoding_finds_the_best_choice_without_contradictions(seed):
 def test_missing_huge_and_deeply_nested_pages(spark):
     many = [f"This is paragraph {number}." for number in range(40_000)]
     deep = "<div>" * 20_000 + f"<article><p>{STORY[1]}"
-    pages = [None, "", f"<nav>{LINKS}</nav>", "<!--" * 99_999, deep, "<article><p>" + "<p>".join(many)]
+    pages = [
+        None, "", f"<nav>{LINKS}</nav>", "<!--" * 99_999, deep, "<article><p>" + "<p>".join(many)
+    ]
     rows = literal_rows(spark, enumerate(pages), "page_id long, html string")
     texts = in_id_order(extract_main_text(rows), "text", "page_id")
     assert texts == ["", "", "", "", STORY[1], "\n\n".join(many)]

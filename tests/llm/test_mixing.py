@@ -48,7 +48,9 @@ def test_query_takes_each_source_to_its_target_without_python(spark, usual):
     planned = queries.source_mix(spark, usual)
     rows = rows_of(read_table(spark, usual, "documents"), "doc_id", "source", "text")
     assert_meets_targets(planned, rows)
-    assert not any(word in plan_of(planned) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan_of(planned) for word in ("Python", "Arrow", "Cartesian", "NestedLoop")
+    )
 
 
 def test_odd_sources_and_texts_meet_their_targets_however_they_are_partitioned(spark):
@@ -78,7 +80,9 @@ def test_every_stretch_of_the_schedule_has_full_blocks_in_proportion(spark):
 
 
 def test_mixed_rows_are_whole_documents_repeated_or_left_out(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "p q r s"), (3, "b", "no"), (4, "a", None)]
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (None, None, "p q r s"), (3, "b", "no"), (4, "a", None)
+    ]
     given = literal_rows(spark, rows, SCHEMA)
     mix = plan_mix(given, F.when(F.col("source") == "b", 0).otherwise(1), volume=9)
     assert rows_of(mixed_documents(given, mix)) == [rows[0]] * 4 + [rows[2]] * 2

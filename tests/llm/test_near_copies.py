@@ -8,7 +8,11 @@ import pytest
 
 from playlytics.llm import queries
 from playlytics.llm.dedup import setsketch
-from playlytics.llm.dedup.near_copies import Similarity, drop_near_duplicates, near_duplicate_classes
+from playlytics.llm.dedup.near_copies import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from playlytics.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, documents, expected_rows, lowest_reachable, prose, words_of
 from tests.support import assert_same, rows_of
@@ -23,7 +27,7 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     pairs = itertools.combinations(enumerate(sets), 2)
     close = [(a, b) for (a, x), (b, y) in pairs if x and 9 * len(x & y) >= 4 * (len(x) + len(y))]
     lowest = lowest_reachable(range(len(texts)), close)
-    return [(number, len(own), lowest[number], lowest[number] == number) for number, own in enumerate(sets)]
+    return [(number, len(sets[number]), root, root == number) for number, root in lowest.items()]
 
 
 def edited(words: list[str], changes: int, rng: random.Random) -> list[str]:
@@ -41,8 +45,12 @@ def test_sketch_of_a_union_is_the_maximum_of_the_sketches():
     assert (np.maximum.reduce([one, left, right]) == whole).all()
 
 
-@pytest.mark.parametrize("shared, only_left, only_right", [(8, 1, 1), (400, 100, 0), (250, 150, 100)])
-def test_likelihood_estimates_the_similarity_and_spares_the_threshold(shared, only_left, only_right):
+@pytest.mark.parametrize(
+    "shared, only_left, only_right", [(8, 1, 1), (400, 100, 0), (250, 150, 100)]
+)
+def test_likelihood_estimates_the_similarity_and_spares_the_threshold(
+    shared, only_left, only_right
+):
     total = shared + only_left + only_right
     unions = np.random.default_rng(1).integers(2**64, size=(300, total), dtype=np.uint64)
     left, right = sketches(*unions[:, : shared + only_left]), sketches(*unions[:, only_left:])
@@ -56,18 +64,23 @@ def test_likelihood_estimates_the_similarity_and_spares_the_threshold(shared, on
 def test_crowds_chains_and_odd_texts_get_their_exact_classes(spark, size, block_documents):
     rng, base, long = random.Random(size), prose(1, 150), prose(2, 200_000)
     crowd = [edited(base, rng.randint(0, 30 // size), rng) for _ in range(200)]
-    chain = itertools.accumulate(range(30), lambda words, _: edited(words, 2, rng), initial=prose(3, 120))
+    chain = itertools.accumulate(
+        range(30), lambda words, _: edited(words, 2, rng), initial=prose(3, 120)
+    )
     numbers = [str(number) for number in range(size + 10)]
     at_threshold = [numbers[:-3], numbers[:-1], [*numbers[4:], "a", "b"]]
     all_words = [*crowd, *chain, *at_threshold, *[prose(4, 40)] * 150, long, edited(long, 99, rng)]
     texts = [*map(" ".join, all_words), *ODD_TEXTS, *ODD_TEXTS, "X", "É", "é"]
     rng.shuffle(texts)
     rule = Similarity(shingle_words=size, block_documents=block_documents)
-    assert rows_of(near_duplicate_classes(documents(spark, texts), rule)) == brute_force(texts, size)
+    found = near_duplicate_classes(documents(spark, texts), rule)
+    assert rows_of(found) == brute_force(texts, size)
 
 
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
-    rows = [(2, "a b", "x"), (1, "A  b", "y"), (1, "A  b", "y"), (3, None, None), (None, "a b", "z")]
+    rows = [
+        (2, "a b", "x"), (1, "A  b", "y"), (1, "A  b", "y"), (3, None, None), (None, "a b", "z")
+    ]
     kept = drop_near_duplicates(literal_rows(spark, rows, "doc_id long, text string, kept string"))
     assert rows_of(kept) == [(1, "A  b", "y"), (3, None, None), (None, "a b", "z")]
 

@@ -17,7 +17,9 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     seen, results = set(), []
     for words in map(words_of, texts):
         windows = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
-        gone = {at + step for at, window in enumerate(windows) if window in seen for step in range(size)}
+        gone = {
+            at + step for at, window in enumerate(windows) if window in seen for step in range(size)
+        }
         results.append(([w for at, w in enumerate(words) if at not in gone], len(words), len(gone)))
         seen.update(windows)
     return results
@@ -26,20 +28,24 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
 @pytest.mark.parametrize("size, bucket_windows", [(13, 2**18), (13, 500), (2, 5000)])
 def test_exactly_the_windows_of_earlier_documents_go(spark, size, bucket_windows):
     rng, shared, long = random.Random(0), prose(0, 60), prose(1, 200_000)
-    quoting = [
-        prose(n, rng.randint(0, 20)) + shared[rng.randint(0, 20) : rng.randint(25, 60)] + prose(-n, 9)
-        for n in range(10, 300)
-    ]
+    quotes = [shared[rng.randint(0, 20) : rng.randint(25, 60)] for _ in range(290)]
+    quoting = [prose(n, n % 20) + quote + prose(1000 + n, 9) for n, quote in enumerate(quotes, 10)]
     monotonous = [rng.choices("ab", k=400) for _ in range(5)] + [["la"] * 12, ["la"] * 99] * 2
     all_words = [*quoting, *monotonous, long, long[150_000:150_100], prose(2, 20) * 3]
-    texts = [*ODD_TEXTS, *(rng.choice([" ", "\n", " \t"]).join(words) for words in all_words), *ODD_TEXTS]
-    cut = passages.remove_repeated_passages(documents(spark, texts).repartition(3), size, bucket_windows)
+    texts = [
+        *ODD_TEXTS, *(rng.choice([" ", "\n", " \t"]).join(words) for words in all_words), *ODD_TEXTS
+    ]
+    cut = passages.remove_repeated_passages(
+        documents(spark, texts).repartition(3), size, bucket_windows
+    )
     found = [(words_of(text), total, removed) for _, text, total, removed in rows_of(cut)]
     assert found == brute_force(texts, size)
 
 
 def test_layout_is_kept_and_ties_and_missing_ids_lose_nothing(spark):
-    rows = [(1, " a b  c "), (1, " a b  c "), (2, "x\n\ny a\tb c z\nA b c"), (3, None), (None, "a b c")]
+    rows = [
+        (1, " a b  c "), (1, " a b  c "), (2, "x\n\ny a\tb c z\nA b c"), (3, None), (None, "a b c")
+    ]
     cut = passages.remove_repeated_passages(literal_rows(spark, rows, "doc_id int, text string"), 3)
     assert rows_of(cut) == [
         (1, " a b  c ", 3, 0),

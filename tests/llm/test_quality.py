@@ -28,7 +28,9 @@ def brute_force(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(3)
+    }
     chars = "".join(words)
     symbols = sum(map(chars.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
@@ -65,14 +67,20 @@ def test_a_text_is_held_against_its_own_language_or_script(spark, pieces):
         " | | ".join(prose(2, 99)),
     ]
     usual = [(" ".join(prose(number, 99)), "xx") for number in range(40)]
-    rows = [*usual, (greek, None), (greek, "el"), (greek, "xx"), *((text, "xx") for text in garbled)]
+    rows = [
+        *usual, (greek, None), (greek, "el"), (greek, "xx"), *((text, "xx") for text in garbled)
+    ]
     numbered = ((number, *row) for number, row in enumerate(rows))
-    judged = judge_quality(literal_rows(spark, numbered, "doc_id long, text string, lang string"), pieces)
+    judged = judge_quality(
+        literal_rows(spark, numbered, "doc_id long, text string, lang string"), pieces
+    )
     assert in_id_order(judged, "kept") == [True] * 42 + [False] * 4
 
 
 def test_query_counts_exactly_keeps_good_documents_and_drops_junk(spark, usual):
-    known = queries.quality_verdicts(spark, usual).join(read_table(spark, usual, "documents"), "doc_id")
+    known = queries.quality_verdicts(spark, usual).join(
+        read_table(spark, usual, "documents"), "doc_id"
+    )
     rows = known.join(read_table(spark, usual, "labels"), "doc_id", "left").collect()
     assert all(tuple(row[name] for name in COUNTS) == brute_force(row.text) for row in rows)
     assert np.mean([row.kept for row in rows if row.quality == 1 and not row.base_failed]) > 0.99

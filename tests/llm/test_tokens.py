@@ -27,7 +27,9 @@ WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.
 
 TEXTS = [*ODD_TEXTS, " ".join(prose(0, 400_000))]
 FRAGMENTS = [*" \n\t'.!1éßİΣ▁ ́", "  ", "the", "ing", "'s", "LL", "<|endoftext|>", "<s>"]
-ANY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+ANY_TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1
+)
 
 
 @cache
@@ -111,7 +113,8 @@ def test_odd_and_very_long_texts_are_encoded_and_counted_whole(spark):
 def test_missing_and_unknown_ids_decode_to_nothing(spark):
     lists = [None, [], [320, None, -1, 10**9, 321]]
     rows = literal_rows(spark, enumerate(lists), "doc_id long, token_ids array<int>")
-    assert in_id_order(bpe.decode(rows, vocabulary_path(WORDS)), "decoded") == ["", "", "a</w> b</w>"]
+    decoded = bpe.decode(rows, vocabulary_path(WORDS))
+    assert in_id_order(decoded, "decoded") == ["", "", "a</w> b</w>"]
 
 
 def test_malformed_bytes_count_as_replacement_characters(spark):
