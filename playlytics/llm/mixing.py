@@ -54,8 +54,8 @@ def plan_mix(
     equal its rounded target, and the result depends only on the rows and the seed.
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Rows
-    with the same ``doc_id`` and ``source`` are one document of their summed size. Other columns are
-    ignored. Only the table of one row per source is sorted in a single task.
+    with the same ``doc_id`` and ``source``, nulls being equal, are one document of their summed
+    size. Other columns are ignored. Only the table of one row per source is sorted in one task.
     """
     # Unlike a null, a struct that holds one equals itself in joins.
     origin = F.struct("source").alias("origin")
@@ -69,9 +69,11 @@ def plan_mix(
     described = join_per_key(sized, sources, ["origin"], key_count=totals["sources"])
     passages = _block_passages(described, max_epochs, block_words, seed)
     schedule = _ranked_slots(sources, totals["slots"]).join(passages, ["origin", "block"])
-    taken = schedule.groupBy("doc_id", "origin").agg(F.sum("words").alias("taken"))
+    document = F.struct("doc_id", "origin").alias("document")
+    taken = schedule.groupBy(document).agg(F.sum("words").alias("taken"))
     return Mix(
-        described.join(taken, ["doc_id", "origin"], "left")
+        described.select("*", document)
+        .join(taken, "document", "left")
         .select("doc_id", "origin.source", "size", "source_size", "target", "taken")
         .fillna({"taken": 0}),
         schedule.select("slot", "place", "origin.source", "doc_id", "first_word", "words"),
@@ -85,7 +87,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     copies = F.round(F.try_divide("taken", "size")).cast("int")
     chosen = mix.documents.where(copies > 0).select("doc_id", "source", copies.alias("copies"))
-    same = F.expr("given.doc_id = chosen.doc_id AND given.source <=> chosen.source")
+    same = F.expr("given.doc_id <=> chosen.doc_id AND given.source <=> chosen.source")
     joined = documents.alias("given").join(chosen.alias("chosen"), same)
     return joined.select(F.inline(F.array_repeat(F.struct("given.*"), F.col("chosen.copies"))))
 

@@ -33,7 +33,8 @@ def assert_is_gradient(loss, values: np.ndarray, gradient: np.ndarray) -> None:
 
 def test_recurrent_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    network, sequences, labels = AttentiveGru(3, 4, rng), rng.normal(size=(6, 5, 3)), np.arange(5) % 2
+    network = AttentiveGru(3, 4, rng)
+    sequences, labels = rng.normal(size=(6, 5, 3)), np.arange(5) % 2
     network.weights = {name: rng.normal(size=w.shape) for name, w in network.weights.items()}
 
     def loss() -> float:
