@@ -21,6 +21,7 @@ StagedSource = Callable[[Topic], DataFrame]
 VERSION = "version"
 """The outer partition column of the rewritten days."""
 
+_DAY_FOLDERS = "/".join(f"{name}=*" for name in DAY_COLUMNS)
 _FILES = StructType().add("file", "string")
 
 
@@ -135,7 +136,9 @@ class StageSnapshot:
         """
         fresh = self._logged().join(self._covered(self._latest).read(), "file", "left_anti")
         recent = self._stream.read_paths([file for (file,) in fresh.collect()], with_origin=True)
-        folders = [f"{VERSION}={version}/{day}" for day, version in self._days.items()]
+        current = {f"{VERSION}={version}/{day}" for day, version in self._days.items()}
+        unexpired = self._versions.location.find(f"{VERSION}=*/{_DAY_FOLDERS}")
+        folders = [folder for folder in unexpired if folder in current]
         settled = self._versions.read_paths(folders, with_origin=True).drop(VERSION)
         return self.of_open_accounts(recent.union(settled))
 
@@ -160,7 +163,7 @@ class StageSnapshot:
         path = f"{self._versions.location.path}/{VERSION}={version}"
         target = TableFolder(self._stage.spark, path, self._stream.schema, DAY_COLUMNS)
         write(target)
-        days = target.location.find("/".join(f"{name}=*" for name in DAY_COLUMNS))
+        days = target.location.find(_DAY_FOLDERS)
         self._covered(version).overwrite(self._covered_with(days))
         self._manifest.update(days=self._days | dict.fromkeys(days, version), latest=version)
 

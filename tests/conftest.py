@@ -1,6 +1,7 @@
 """The session and the datasets that the tests share."""
 
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -62,3 +63,24 @@ def hostile(usual: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(usual: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A dataset whose tables have no rows."""
     return datasets.write_variant(usual, tmp_path_factory.mktemp("empty"), lambda rows: [])
+
+
+@pytest.fixture
+def losing_executors(spark) -> Iterator[None]:
+    """Twice a second, forget what an executor would take with it: shuffle output and caches."""
+    environment, stopped = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def keep_losing() -> None:
+        # The losses come to an end, so that even a slow machine gets through.
+        for _ in range(12):
+            if stopped.wait(0.5):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs():
+                environment.blockManager().removeRdd(cached)
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    yield
+    stopped.set()
+    saboteur.join()

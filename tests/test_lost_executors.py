@@ -1,35 +1,11 @@
 """Jobs that salt, number, iterate or write give the same result if executors keep getting lost."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from playlytics.reports import QUERIES
 from tests.support import assert_same, rows_of, run_sql
 
 
-@pytest.fixture
-def losing_executors(spark) -> Iterator[None]:
-    """Twice a second, forget what an executor would take with it: shuffle output and caches."""
-    environment, stopped = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def keep_losing() -> None:
-        # The losses come to an end, so that even a slow machine gets through.
-        for _ in range(12):
-            if stopped.wait(0.5):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark._jsc.getPersistentRDDs():
-                environment.blockManager().removeRdd(cached)
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    stopped.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
     "name",
     [
