@@ -75,7 +75,9 @@ def repeated_spans(documents: DataFrame, window_words: int, bucket_windows: int)
     def compare(parcels: pa.Table) -> pa.Table:
         return _repeats_in_bucket(parcels, window_words)
 
-    parcels = texts.mapInArrow(pack, "bucket int, origins binary, words binary")
+    # A route depends on the texts nearby, so a repeated task must meet them in the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    parcels = ordered.mapInArrow(pack, "bucket int, origins binary, words binary")
     dealt = parcels.repartitionById(shuffle_tasks(spark), "bucket")
     return dealt.groupBy("bucket").applyInArrow(compare, _SPAN_SCHEMA)
 

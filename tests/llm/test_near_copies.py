@@ -85,6 +85,6 @@ def test_one_row_of_each_class_stays_with_its_own_columns(spark):
     assert rows_of(kept) == [(1, "A  b", "y"), (3, None, None), (None, "a b", "z")]
 
 
-def test_query_equals_its_sql(spark, usual):
-    expected = expected_rows(usual, "near_duplicate_documents")
-    assert_same(queries.near_duplicate_documents(spark, usual), expected)
+def test_query_equals_its_sql_while_executors_get_lost(spark, usual, losing_executors):
+    classes = queries.near_duplicate_documents(spark, usual)
+    assert_same(classes, expected_rows(usual, "near_duplicate_documents"))

@@ -63,5 +63,5 @@ def test_a_phrase_in_every_window_does_not_fill_one_bucket(spark):
     assert np.bincount(buckets, origins["length"] - 12).max() < 1500
 
 
-def test_query_equals_its_sql(spark, usual):
+def test_query_equals_its_sql_while_executors_get_lost(spark, usual, losing_executors):
     assert_same(queries.repeated_passages(spark, usual), expected_rows(usual, "repeated_passages"))
