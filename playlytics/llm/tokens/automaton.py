@@ -13,6 +13,7 @@ gadget clears one range of bits. Rows are cut into pages, which a copy shares wi
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ WORD_END = b"\xc0"
 _NO_ARC = -1
 _PAGE_BITS = 9
 _PAGE = 2**_PAGE_BITS
+_FEWEST_IN_STEP = 8
+_UNSPELLABLE = "the vocabulary lacks a base symbol of the text"
 
 
 class TokenAutomaton:
@@ -53,8 +56,8 @@ class TokenAutomaton:
     def has_arc(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Whether the state that each token ``before`` leads to, -1 for the start, has the arc."""
         columns = self._columns[tokens]
-        cells = self._targets[before] * self._rows.shape[1] + (columns >> _PAGE_BITS)
-        bits = (self._rows.take(cells).astype(np.int64) << _PAGE_BITS) | (columns & (_PAGE - 1))
+        pages = self._rows[self._targets[before], columns >> _PAGE_BITS]
+        bits = (pages << _PAGE_BITS) | (columns & (_PAGE - 1))
         return (self._bits[bits >> 3] >> (bits & 7)) & 1 == 1
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +75,12 @@ class TokenAutomaton:
         arcs, last_arcs = np.full(len(data), _NO_ARC), np.full(len(data), _NO_ARC)
         place, end = offsets[:-1].copy(), offsets[1:]
         token = longest[place]
-        while len(place):
+        while len(place) > _FEWEST_IN_STEP:
             while len(stuck := np.flatnonzero(token == _NO_ARC)):
                 behind = place[stuck] - 1
                 undone = arcs[behind]
                 if (undone == _NO_ARC).any():
-                    raise ValueError("the vocabulary lacks a base symbol of the text")
+                    raise ValueError(_UNSPELLABLE)
                 arcs[behind], token[stuck] = _NO_ARC, self._trie.shorter[undone]
                 place[stuck] -= self._lengths[undone]
             moving = np.flatnonzero(self.has_arc(arcs[place - 1], token))
@@ -88,10 +91,32 @@ class TokenAutomaton:
                 last_arcs[done], arcs[done] = arcs[done], _NO_ARC
                 going = np.flatnonzero(place < end)
                 place, end, token = place[going], end[going], token[going]
+        for straggler in zip(place.tolist(), end.tolist(), token.tolist()):
+            self._finish_alone(*straggler, longest, arcs)
+            last = straggler[1] - 1
+            last_arcs[last], arcs[last] = arcs[last], _NO_ARC
         arcs = np.maximum(arcs, last_arcs)
         token_ends = np.flatnonzero(arcs != _NO_ARC)
         return arcs[token_ends].astype(np.int32), np.searchsorted(token_ends, offsets)
 
+    def _finish_alone(
+        self, place: int, end: int, token: int, longest: np.ndarray, arcs: np.ndarray
+    ) -> None:
+        """Take a word that outlasts the others to its end; array steps no longer pay for it."""
+        has_arc, shorter, length = cache(self.has_arc), self._trie.shorter.item, self._lengths.item
+        while place < end:
+            before = arcs.item(place - 1)
+            if token == _NO_ARC:
+                if before == _NO_ARC:
+                    raise ValueError(_UNSPELLABLE)
+                arcs[place - 1] = _NO_ARC
+                place, token = place - length(before), shorter(before)
+            elif has_arc(before, token):
+                place += length(token)
+                arcs[place - 1], token = token, longest.item(place)
+            else:
+                token = shorter(token)
+
 
 class _LabelTrie:
     """Finds the labels that a text continues with. Its rows lie interleaved in one table."""

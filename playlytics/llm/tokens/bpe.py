@@ -4,7 +4,7 @@ import json
 import re
 import string
 from collections.abc import Callable, Iterable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -18,11 +18,10 @@ from tokenizers import Tokenizer
 from playlytics.llm import arrays
 from playlytics.llm.batches import whole_text, with_computed
 from playlytics.llm.tokens.automaton import WORD_END, TokenAutomaton
-from playlytics.llm.tokens.vocabularies import WORD_SLICE_BYTES
+from playlytics.llm.tokens.vocabularies import WORD_SLICE_BYTES, remembering
 from playlytics.llm.words import Words
 
 _DECODED_IDS_PER_SLICE = 2**18
-_CACHED_STRETCHES = 100_000
 _ID_BYTES = 4
 _END_OF_CYRILLIC = 0x530
 _PROBE = "It's a well-known camelCase café,\n\n  I'LL pay 12345€ (x2)!\nA\tnew_line."
@@ -134,7 +133,7 @@ class Encoder:
 
     @cached_property
     def _cached_split(self) -> Callable[[str], list[str]]:
-        return lru_cache(_CACHED_STRETCHES)(self._split)
+        return remembering(self._split)
 
 
 class Decoder:

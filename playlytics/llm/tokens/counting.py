@@ -1,7 +1,7 @@
 """Token counts, by byte-pair merging on a heap and a linked list. No token ids are produced."""
 
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from playlytics.llm import arrays
 from playlytics.llm.batches import whole_text, with_computed
-from playlytics.llm.tokens.vocabularies import CACHED_WORDS, WORD_SLICE_BYTES
+from playlytics.llm.tokens.vocabularies import WORD_SLICE_BYTES, remembering
 from playlytics.llm.words import Words
 
 _SPACE_MARK = "▁"
@@ -99,7 +99,7 @@ class PieceCounter:
 
     @cached_property
     def _cached(self) -> Callable[[str], int]:
-        return lru_cache(CACHED_WORDS)(self.count_segment)
+        return remembering(self.count_segment)
 
 
 def _unbridged_byte_pairs(pieces: list[str]) -> np.ndarray:

@@ -3,7 +3,7 @@
 import base64
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 
 from playlytics.llm import arrays
-from playlytics.llm.tokens.vocabularies import CACHED_WORDS
+from playlytics.llm.tokens.vocabularies import remembering
 
 # The split pattern that the public byte-level rank files were made with.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,14 +46,13 @@ class Vocabulary:
         """A function from a word to its packed ids, and which ids are fragments of characters."""
         encode, is_fallback = self._load(self._content)
 
-        @lru_cache(CACHED_WORDS)
         def packed_ids(word: str) -> bytes:
             if len(word) <= _LONGEST_WORD:
                 return array("i", encode(word)).tobytes()
             starts = range(0, len(word), _LONGEST_WORD)
             return b"".join(packed_ids(word[start : start + _LONGEST_WORD]) for start in starts)
 
-        return packed_ids, np.array(is_fallback)
+        return remembering(packed_ids), np.array(is_fallback)
 
 
 def _load_pieces(content: bytes) -> tuple[Callable[[str], list[int]], list[bool]]:

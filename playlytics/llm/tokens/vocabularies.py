@@ -1,18 +1,29 @@
-"""Where the vocabulary files are."""
+"""Where the vocabulary files are, and how much is worked out and remembered at a time."""
 
 import os
+from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-CACHED_WORDS = 400_000
-"""How many words a Python worker remembers the tokens of; about 100 MB."""
-
 WORD_SLICE_BYTES = 2**21
 """The text whose distinct words are looked up together."""
 
+_REMEMBERED_WORDS = 400_000
+_LONGEST_REMEMBERED = 24
+
+Result = TypeVar("Result")
+
 
 def vocabulary_path(name: str) -> str:
     """The file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
     if FOLDER_VARIABLE not in os.environ:
         raise RuntimeError(f"set {FOLDER_VARIABLE} to the folder that holds {name}")
     return os.path.join(os.environ[FOLDER_VARIABLE], name)
+
+
+def remembering(function: Callable[[str], Result]) -> Callable[[str], Result]:
+    """``function`` with a memory of about 100 MB for recent short words. Long ones rarely recur."""
+    cached = lru_cache(_REMEMBERED_WORDS)(function)
+    return lambda word: cached(word) if len(word) <= _LONGEST_REMEMBERED else function(word)

@@ -25,7 +25,7 @@ from tests.support import plan_of, rows_of
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-TEXTS = [*ODD_TEXTS, " ".join(prose(0, 400_000))]
+TEXTS = [*ODD_TEXTS, " ".join(prose(0, 400_000)), "".join(prose(1, 40_000))]
 FRAGMENTS = [*" \n\t'.!1éßİΣ▁ ́", "  ", "the", "ing", "'s", "LL", "<|endoftext|>", "<s>"]
 ANY_TEXTS = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1
