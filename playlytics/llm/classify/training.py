@@ -19,7 +19,7 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that is collected per class. The text that crosses ``text_bytes`` is the last."""
+    """The most that is collected per class. Beyond ``text_bytes``, the longest texts give way."""
 
     rows: int
     text_bytes: int
@@ -30,7 +30,8 @@ def labelled_sample(
 ) -> pa.Table:
     """Distinct whole texts and their ``label``, drawn by a hash of ``doc_id`` within each class.
 
-    ``labels`` has ``doc_id`` and ``label``. Ids are drawn first, so no other text is shuffled.
+    ``labels`` has ``doc_id`` and ``label``. Ids are drawn first, so no other text is shuffled. A
+    class's shortest text is taken even if it exceeds the bound on its own.
     """
     labelled = labels.select("doc_id", "label").dropna()
     sizes, found = checkpoint_measuring(labelled.groupBy("label").count(), classes=F.count("*"))
@@ -47,8 +48,9 @@ def labelled_sample(
     drawn = join_per_key(texts, chosen, ["doc_id"], key_count=found["classes"] * bound.rows)
     distinct = drawn.groupBy("label", "text").agg(F.min("rank").alias("rank"))
     size = F.octet_length("text")
-    before = F.sum(size).over(Window.partitionBy("label").orderBy("rank", "text")) - size
-    sample = distinct.withColumn("before", before).where(F.col("before") < bound.text_bytes)
+    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(size, "rank", "text"))
+    fitting = distinct.withColumn("fits", so_far <= F.greatest(size, F.lit(bound.text_bytes)))
+    sample = fitting.where("fits")
     return sample.toArrow().sort_by([(name, "ascending") for name in ("label", "rank", "text")])
 
 
