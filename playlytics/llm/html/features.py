@@ -37,50 +37,86 @@ class Outline:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row for each feature, with a column for each node."""
-    outline, cues = Outline(forest), np.array(forest.cues)
-    parent, page = outline.parents, outline.nearest(outline.is_root)
-    own_chars = np.fromiter(map(len, forest.texts), np.int64)
-    data, offsets = arrays.string_bytes(pa.array(forest.texts, pa.string()))
-    marks = np.diff(np.flatnonzero(_IS_PUNCTUATION.take(data)).searchsorted(offsets))
-    is_text, is_title = own_chars > 0, (cues & CUE_BITS["title"]) > 0
-    chars, runs = outline.subtree_sums(own_chars), outline.subtree_sums(is_text)
-    link_density = _ratio(outline.subtree_sums(np.array(forest.link_chars)), chars)
-    chars_per_run = _ratio(chars, runs)
-
-    is_clutter = (cues & CLUTTER_CUES) > 0
-    is_content = ((cues & CONTENT_CUES) > 0) & ~is_clutter
-    is_article = is_content & ((cues & CUE_BITS["article"]) > 0)
-    clutter, content, article = map(outline.nearest, (is_clutter, is_content, is_article))
-    is_plain = clutter <= content
-    plain_chars = outline.subtree_sums((own_chars - np.array(forest.link_chars)) * is_plain)
-    plain_share = _ratio(plain_chars, plain_chars[page])
-    has_title, has_content, has_article = (
-        outline.subtree_sums(marked) > 0 for marked in (is_title, is_content, is_article)
-    )
-    titles = np.cumsum(is_title)
-    around_content = clutter[content]
-
-    subtree = [chars, runs, chars_per_run, link_density, _ratio(chars, chars[page]), plain_share]
-    subtree += [_ratio(chars, outline.subtree_sums(np.array(forest.tags))), is_text]
-    subtree += [_ratio(outline.subtree_sums(marks), chars), has_title, has_content, has_article]
-    tokens = [is_clutter, *((cues & bit) > 0 for bit in CUE_BITS.values())]
-    tokens += [(cues[clutter] & CUE_BITS[name]) > 0 for name in ("header", "form", "sidebar")]
-    tokens += [is_plain, is_content[content], is_article[article]]
-    for wrapper in (clutter, around_content):
-        tokens += [is_clutter[wrapper], is_clutter[wrapper] & ~has_title[wrapper]]
-    tokens += [is_clutter[clutter] * _ratio(chars[clutter], chars[page])]
-    place = [outline.depths(), has_title[page] & (titles == titles[page]) & ~has_title]
-    place += [has_article[page] & ~is_article[article] & ~has_article]
-    place += [has_content[page] & ~is_content[content] & ~has_content]
-    holds_body = (plain_share > 0.5) & (runs > 1)
-    for holds in (holds_body, holds_body & has_title):
-        is_tightest = holds & (outline.subtree_sums(holds) == 1)
-        place += [holds[page] & ~holds & ~is_tightest[outline.nearest(is_tightest)]]
-    for above in (parent, parent[parent]):
-        place += [link_density[above], plain_share[above], chars_per_run[above], has_title[above]]
-    element = np.where(is_text, parent, np.arange(len(parent)))
-    siblings = [values[element] for values in _sibling_statistics(outline, chars, cues)]
-    return np.array([*subtree, *tokens, *place, *siblings], np.float32)
+    nodes = _Nodes(forest)
+    groups = (nodes.densities(), nodes.attribute_tokens(), nodes.places(), nodes.siblings())
+    return np.array([feature for group in groups for feature in group], np.float32)
+
+
+class _Nodes:
+    """The measures that several groups of features rest on.
+
+    *Clutter* and *content* are what the cues suggest. Text is *plain* if it is in no link, and no
+    closer to an ancestor that is clutter than to one that is content.
+    """
+
+    def __init__(self, forest: Forest):
+        self.forest, self.outline, self.cues = forest, Outline(forest), np.array(forest.cues)
+        sums, nearest = self.outline.subtree_sums, self.outline.nearest
+        own_chars, links = np.fromiter(map(len, forest.texts), int), np.array(forest.link_chars)
+        self.page, self.is_text = nearest(self.outline.is_root), own_chars > 0
+        self.chars, self.runs = sums(own_chars), sums(self.is_text)
+        self.link_density = _ratio(sums(links), self.chars)
+        self.chars_per_run = _ratio(self.chars, self.runs)
+        self.has_title = sums(self.has_cue(CUE_BITS["title"])) > 0
+        is_titled_content = self.has_cue(CONTENT_CUES) & self.has_title
+        self.is_clutter = self.has_cue(CLUTTER_CUES) & ~is_titled_content
+        self.is_content = self.has_cue(CONTENT_CUES) & ~self.is_clutter
+        self.clutter, self.content = nearest(self.is_clutter), nearest(self.is_content)
+        plain_chars = sums((own_chars - links) * (self.clutter <= self.content))
+        self.plain_share = _ratio(plain_chars, plain_chars[self.page])
+
+    def has_cue(self, bits: int) -> np.ndarray:
+        return (self.cues & bits) > 0
+
+    def densities(self) -> list[np.ndarray]:
+        """How much text a subtree has, also per link, per tag and per punctuation mark."""
+        data, offsets = arrays.string_bytes(pa.array(self.forest.texts, pa.string()))
+        marks = np.diff(np.flatnonzero(_IS_PUNCTUATION.take(data)).searchsorted(offsets))
+        return [
+            self.is_text,
+            self.chars,
+            self.runs,
+            self.chars_per_run,
+            self.link_density,
+            self.plain_share,
+            _ratio(self.chars, self.chars[self.page]),
+            _ratio(self.chars, self.outline.subtree_sums(np.array(self.forest.tags))),
+            _ratio(self.outline.subtree_sums(marks), self.chars),
+        ]
+
+    def attribute_tokens(self) -> list[np.ndarray]:
+        """A node's own cues, those of the clutter around it, and its relation to the content."""
+        clutter, is_clutter = self.clutter, self.is_clutter
+        features = [is_clutter, self.has_title, *map(self.has_cue, CUE_BITS.values())]
+        features += [self.has_cue(CUE_BITS[cue])[clutter] for cue in ("header", "form", "sidebar")]
+        features += [clutter <= self.content]
+        features += [is_clutter[clutter] * _ratio(self.chars[clutter], self.chars[self.page])]
+        for wrapper in (clutter, clutter[self.content]):
+            features += [is_clutter[wrapper], is_clutter[wrapper] & ~self.has_title[wrapper]]
+        for marked in (self.is_content, self.is_content & self.has_cue(CUE_BITS["article"])):
+            features += self._relations(marked)
+        return features
+
+    def places(self) -> list[np.ndarray]:
+        """The depth, the side of the title, the two ancestors, and the relation to the bulk."""
+        titles, parent = np.cumsum(self.has_cue(CUE_BITS["title"])), self.outline.parents
+        precedes_title = self.has_title[self.page] & ~self.has_title & (titles == titles[self.page])
+        features = [self.outline.depths(), precedes_title]
+        holds_bulk = (self.plain_share > 0.5) & (self.runs > 1)
+        for holds in (holds_bulk, holds_bulk & self.has_title):
+            features += self._relations(holds & (self.outline.subtree_sums(holds) == 1))
+        inherited = (self.link_density, self.plain_share, self.chars_per_run, self.has_title)
+        return features + [each[above] for each in inherited for above in (parent, parent[parent])]
+
+    def siblings(self) -> list[np.ndarray]:
+        """The statistics of an element's siblings; for a run of text, those of its element."""
+        element = np.where(self.is_text, self.outline.parents, np.arange(len(self.cues)))
+        return [each[element] for each in _sibling_statistics(self.outline, self.chars, self.cues)]
+
+    def _relations(self, marked: np.ndarray) -> list[np.ndarray]:
+        """Whether a node holds a marked one, lies in one, or is apart from those of its page."""
+        holds, lies_in = self.outline.subtree_sums(marked) > 0, marked[self.outline.nearest(marked)]
+        return [holds, lies_in, holds[self.page] & ~holds & ~lies_in]
 
 
 def _sibling_statistics(outline: Outline, chars: np.ndarray, cues: np.ndarray) -> list[np.ndarray]:

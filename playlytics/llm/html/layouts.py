@@ -62,8 +62,10 @@ class _Layout:
             title = f"<header>{title}</header>"
         body = "".join(self._passage() for _ in range(self._rng.choice([1, 1, 2, 3, 5, 8, 14, 40])))
         body = self._mark("article", body) if self._chance(0.2) else body
-        ending = self._some(0.07, self._sidebar, self._footer, self._comments, self._form)
-        return self._mark("article", title + body + (ending if self._named else ""))
+        cluttered = 0.2 if self._named == 1 else 0.04 * self._named
+        opening = self._some(cluttered / 2, self._sidebar, self._menu, self._advert)
+        ending = self._some(cluttered, self._sidebar, self._footer, self._comments, self._form)
+        return self._mark("article", title + opening + body + ending)
 
     def _passage(self) -> str:
         rng, kind = self._rng, self._rng.random()
@@ -101,6 +103,8 @@ class _Layout:
 
     def _sidebar(self) -> str:
         parts = self._some(0.6, lambda: self._links(9), lambda: self._remark(60))
+        for _ in range(self._rng.choice([0, 0, 0, 1, 3])):
+            parts += f"<article><h4>{self._link(9)}</h4>{self._remark(20)}</article>"
         return self._mark("sidebar", f"<h3>{self._prose(3)}</h3>{parts}")
 
     def _notice(self) -> str:
@@ -116,11 +120,12 @@ class _Layout:
         tag = self._rng.choice(["div", "li", "p", "article" if self._named == 1 else "div"])
         name = ' class="comment"' if self._chance(0.5 * self._named) else ""
         is_signed, words = self._chance(0.6), self._rng.choice([20, 80])
+        action = self._some(0.4, lambda: self._link(2))
         comments = [self._some(0.7, lambda: f"<h3>{self._prose(2)}</h3>")]
         for _ in range(self._rng.choice([1, 2, 4, 12, 40] if self._named == 1 else [1, 2, 4])):
             author = f"<b>{self._prose(2)}</b> " if is_signed else ""
             opinion = self._prose(words) if tag == "p" else self._remark(words)
-            comments.append(f"<{tag}{name}>{author}{opinion}</{tag}>")
+            comments.append(f"<{tag}{name}>{author}{opinion} {action}</{tag}>")
         return self._mark("comments", "".join(comments))
 
     def _links(self, most_words: int) -> str:
@@ -132,7 +137,8 @@ class _Layout:
 
     def _remark(self, most_words: int) -> str:
         text = self._prose(most_words * (5 if self._named == 1 and self._chance(0.2) else 1))
-        return f"<p>{text}</p>" if self._chance(0.5) else text
+        forms = ["{}", "<p>{}</p>", '<div class="text">{}</div>']
+        return self._rng.choices(forms, [0.45, 0.45, 0.1])[0].format(text)
 
     def _prose(self, most_words: int) -> str:
         words = self._rng.choices(_WORDS, k=self._rng.randint(1, most_words))
@@ -142,10 +148,11 @@ class _Layout:
 
     def _mark(self, part: str, inner: str) -> str:
         tags, names = ([], ["box"]) if part in self._unmarked else _MARKINGS[part]
+        misleading = "with-comments" if part == "article" and self._chance(0.08) else ""
         if tags and self._chance(self._semantic):
-            return f"<{tags[0]}>{self._nest(inner)}</{tags[0]}>"
+            return f"<{tags[0]} class='{misleading}'>{self._nest(inner)}</{tags[0]}>"
         name = self._rng.choice(names) if self._chance(self._named) else "box"
-        return f'<div class="{name}">{self._nest(inner)}</div>'
+        return f'<div class="{name} {misleading}">{self._nest(inner)}</div>'
 
     def _nest(self, inner: str) -> str:
         return f"<div>{self._nest(inner)}</div>" if self._chance(0.2) else inner

@@ -40,6 +40,10 @@ PAGES = [
     <div class="comment">{OPINION}</div><footer>Filed under ports.</footer></article></form>""",
     f"<div>{LINKS}</div><div>{BODY}</div><div>Copyright Coast Post. {LINKS}</div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td colspan=2>Copyright Coast Post.</table>",
+    f"""<nav>{LINKS}</nav><div id="content">{BODY}</div>
+    <aside><article><h3><a href="/x">Another story</a></h3>{OPINION}</article></aside>""",
+    f"""<div class="a1">{LINKS}</div><article class="tag-social">{BODY}</article>
+    <div class="a2"><h3>Your views</h3><div><b>Kim</b>{OPINION}</div></div>""",
 ]
 
 
