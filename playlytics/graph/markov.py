@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from playlytics.graph.passes import keep_pass
 from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint
+from playlytics.sources.literals import literal_rows
 
-_TOLERANCE = 1e-15
+_TOLERANCE = 1e-13
 _NEGLIGIBLE_SHARE = 1e-30
 _WIDE_OVER_MEAN = 4
+_SPARSE_WIDTH = 8
+_CHEAP_STEPS = 5_000_000
 
 
 def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """Each ``state``, its ``visits`` and the ``probability`` of getting from it to ``goal``.
 
-    Each pass replaces the moves to a state by that state's own moves, which doubles the steps that
-    they cover, and folds the loops that this closes into the remaining moves. It ends once next to
-    no probability is still under way. A hub with far more successors than usual waits until those
-    have been bypassed, so that it does not connect every state with every other.
+    Each pass carries the chances of having won and of having lost one move further back. What is
+    still under way will split between the two in a ratio within those of that pass's arrivals. The
+    passes end once this leaves no doubt: because little is under way, or because walks have mixed.
+
+    In between, each move is extended by the next, which doubles its reach, for as long as that does
+    not fill the chain in. Long thin chains thus take logarithmically many passes, and chains that
+    would fill in are those that mix fast.
 
     Args:
         moves: The ``count`` of observed moves from each text ``state`` to each ``successor``, which
@@ -29,18 +35,57 @@ def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """
     moves = checkpoint(moves)
     steps = moves.where(F.col("state") != goal).withColumnRenamed("count", "share")
+    steps = checkpoint(_without_loops(steps, goal))
+    fates = literal_rows(moves.sparkSession, [], "state string, won double, lost double")
+    under_way = 1 - F.col("won") - F.col("lost")
     for number in count(1):
-        steps = keep_pass(_without_loops(steps, goal), number)
-        arrivals = steps.groupBy("successor").max("share").toDF("state", "mass")
-        ahead = arrivals.join(steps.select("state", "width").distinct(), "state")
-        under_way, mean_width = ahead.agg(F.sum("mass"), F.avg("width")).first()
-        if (under_way or 0) < _TOLERANCE:
+        fates = keep_pass(_advance(steps, fates, goal), number)
+        most, low, high = fates.agg(F.max(under_way), F.min("ratio"), F.max("ratio")).first()
+        if low is None or most * (high - low) <= _TOLERANCE:
             break
-        steps = _bypass(steps, steps.where(F.col("width") <= _WIDE_OVER_MEAN * mean_width))
-    reached = steps.where(F.col("successor") == goal).select("state", "share")
+        steps = _doubled(steps, goal, number)
+    rest = F.when(under_way > _TOLERANCE, under_way * (low or 0)).otherwise(0)
+    probability = F.coalesce(F.col("won") + rest, (F.col("state") == goal).cast("double"))
     visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
-    probability = F.coalesce("share", (F.col("state") == goal).cast("double")).alias("probability")
-    return visits.join(reached, "state", "left").select("state", "visits", probability)
+    solved = visits.join(fates, "state", "left")
+    return solved.select("state", "visits", F.least(probability, F.lit(1.0)).alias("probability"))
+
+
+def _advance(steps: DataFrame, fates: DataFrame, goal: str) -> DataFrame:
+    """The chances ``won`` and ``lost`` one move earlier, and the won ``ratio`` of the increase."""
+    successor, share = F.col("successor"), F.col("share")
+    known = fates.select("state", "won", "lost")
+    ahead = join_per_key(
+        steps, known.withColumnRenamed("state", "successor"), ["successor"], "left"
+    )
+    by_state = ahead.fillna(0.0).groupBy("state")
+    advanced = by_state.agg(
+        F.sum(F.when(successor == goal, share).otherwise(share * F.col("won"))).alias("won"),
+        F.sum(F.when(successor.isNull(), share).otherwise(share * F.col("lost"))).alias("lost"),
+    )
+    compared = advanced.join(
+        known.toDF("state", "had_won", "had_lost"), "state", "left"
+    ).fillna(0.0)
+    had_ended = F.col("had_won") + F.col("had_lost")
+    increase = F.col("won") + F.col("lost") - had_ended
+    gained = F.least(F.greatest(F.col("won") - F.col("had_won"), F.lit(0.0)), increase)
+    ratio = F.when((increase > 0) & (1 - had_ended > _TOLERANCE), gained / increase)
+    return compared.select("state", "won", "lost", ratio.alias("ratio"))
+
+
+def _doubled(steps: DataFrame, goal: str, number: int) -> DataFrame:
+    """Replace the moves to a state by that state's own moves, unless that makes far more of them.
+
+    A hub with many more successors than usual waits until those have been bypassed, so that it does
+    not connect every state with every other.
+    """
+    arrivals = steps.groupBy(F.col("successor").alias("state")).count()
+    ahead = arrivals.join(steps.select("state", "width").distinct(), "state")
+    continuing, width = ahead.agg(F.sum("count"), F.avg("width")).first()
+    if width is None or (width > _SPARSE_WIDTH and continuing * width > _CHEAP_STEPS):
+        return steps
+    bypassed = _bypass(steps, steps.where(F.col("width") <= _WIDE_OVER_MEAN * width))
+    return keep_pass(_without_loops(bypassed, goal), number)
 
 
 def _without_loops(steps: DataFrame, goal: str) -> DataFrame:

@@ -129,7 +129,7 @@ def test_thousands_of_sticky_states_in_a_line_and_around_a_hub_take_few_passes(s
     moves = [(line[at], line[at + step], counts[step]) for at in range(1, 2000) for step in counts]
     moves += [move for spoke in spokes for move in (("hub", spoke, 9), (spoke, "hub", 9))]
     moves += [("hub", "goal", 1), ("hub", None, 3), ("goal", None, 1)]
-    monkeypatch.setattr(markov, "keep_pass", passes := mock.Mock(wraps=markov.keep_pass))
+    monkeypatch.setattr(markov, "_advance", passes := mock.Mock(wraps=markov._advance))
     chain = literal_rows(spark, moves, "state string, successor string, count long")
     found = dict(rows_of(reach_probabilities(chain, "goal"), "state", "probability"))
     expected = {line[at]: at / 2000 for at in range(1, 2001)}
@@ -138,6 +138,22 @@ def test_thousands_of_sticky_states_in_a_line_and_around_a_hub_take_few_passes(s
     assert passes.call_count < 20
 
 
+def test_long_walks_over_thousands_of_randomly_linked_states_take_few_passes(spark, monkeypatch):
+    chance, counts = np.random.default_rng(0), np.zeros((2000, 2002), np.int64)
+    for state, row in enumerate(counts):
+        row[chance.choice(2000, 3)] = 1000
+        row[[state, chance.choice([2000, 2001])]] = 10**6, 1
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(2000) - shares[:, :2000], shares[:, 2000])
+    names = [*(f"{state:04}" for state in range(2000)), "goal", None]
+    moves = [(names[a], names[b], counts[a, b]) for a, b in np.argwhere(counts)]
+    monkeypatch.setattr(markov, "_advance", passes := mock.Mock(wraps=markov._advance))
+    chain = literal_rows(spark, moves, "state string, successor string, count long")
+    found = rows_of(reach_probabilities(chain, "goal"))
+    assert [probability for *_, probability in found] == pytest.approx(expected, rel=1e-9)
+    assert passes.call_count < 30
+
+
 @pytest.mark.parametrize("dataset", ["usual", "hostile"])
 def test_upgrade_probability_is_the_mean_over_each_pages_successors(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
