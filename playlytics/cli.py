@@ -51,7 +51,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream the topics into the stage."""
     stage = replace(_stage(spark, args), retention=args.retention, archive=args.archive)
-    ingest(_source(spark, args), stage, args.topic or TOPICS, _pace(args))
+    replayed = args.replay and Dataset(spark, args.replay).source_for(args.root)
+    ingest(replayed or _source(spark, args), stage, args.topic or TOPICS, _pace(args))
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:

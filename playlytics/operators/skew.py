@@ -76,7 +76,8 @@ def join_per_key(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. An aggregate is already partitioned by its key and would be joined in place, so it is
-    rebalanced first. If it turns out to be small, Spark broadcasts it instead.
+    rebalanced first. If it turns out to be small, Spark broadcasts it instead. Spark does not split
+    a join whose partitioning the next step reuses, so do not aggregate by ``keys`` right after it.
 
     A caller whose aggregate is numeric, and has at most ``key_count`` rows, can say so. If those
     fit a broadcast, ``rows`` is not shuffled at all.

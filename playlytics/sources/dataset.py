@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.functions import utc
-from playlytics.sources.broker import MESSAGE_SCHEMA, replay_messages, with_known_partition
+from playlytics.functions.nulls import present
+from playlytics.sources.broker import (
+    MESSAGE_SCHEMA,
+    MessageSource,
+    replay_messages,
+    with_known_partition,
+)
 from playlytics.sources.files import Location
 from playlytics.sources.literals import literal_rows
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import Warehouse, high_water_mark
-from playlytics.topics import EVENT_DATE, STAGED_DATE, Topic
+from playlytics.topics import EVENT_DATE, STAGED_DATE, TOPICS, Topic
 
 STAGE_FOLDER = "stage"
 WAREHOUSE_FOLDER = "warehouse"
@@ -48,7 +54,15 @@ class Dataset:
         else:
             raise FileNotFoundError(self._snapshot("topic", topic))
         batch_bytes = _REPLAY_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return replay_messages(self.spark, path, maxBytesPerTrigger=batch_bytes)
+        replayed = replay_messages(self.spark, path, maxBytesPerTrigger=batch_bytes)
+        return replayed.where(present("broker_ts"))
+
+    def source_for(self, root: str) -> MessageSource:
+        """:meth:`replay`, for an ingest into the deployment ``root``, which must be another one."""
+        is_own = Location(self.spark, root).uri == Location(self.spark, self.folder).uri
+        if is_own and any(self._is_deployed("topic", topic, STAGE_FOLDER) for topic in TOPICS):
+            raise ValueError(f"{root} cannot ingest its own archive")
+        return self.replay
 
     def staged(self, topic: Topic, with_origin: bool = False) -> DataFrame:
         """The staged events of ``topic``; ``with_origin``, with their files in ``_metadata``."""

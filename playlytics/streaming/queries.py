@@ -58,8 +58,9 @@ def ingest_live_broker(
     servers, root = spark.conf.get(BROKER_SETTING, None), root or spark.conf.get(ROOT_SETTING, None)
     if servers and not root:
         raise ValueError(f"set {ROOT_SETTING}, so that the next run can resume from this one")
-    source = KafkaBroker(spark, servers).subscribe if servers else Dataset(spark, data_dir).replay
-    stage = Stage(spark, f"{root or scratch_folder(spark, 'root')}/{STAGE_FOLDER}")
+    root, data = root or scratch_folder(spark, "root"), Dataset(spark, data_dir)
+    source = KafkaBroker(spark, servers).subscribe if servers else data.source_for(root)
+    stage = Stage(spark, f"{root}/{STAGE_FOLDER}")
     ingest(source, stage, TOPICS, pace)
     return _rows_per_day(stage)
 

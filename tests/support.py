@@ -19,7 +19,6 @@ from playlytics.functions import utc
 from playlytics.sources.broker import MESSAGE_SCHEMA, replay_messages
 from playlytics.sources.literals import literal_rows
 from playlytics.topics import EVENT_DATE, Topic
-from tests.datasets import TABLES
 
 TINY_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -159,10 +158,9 @@ def plan_of(result: DataFrame) -> str:
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

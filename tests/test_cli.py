@@ -78,6 +78,8 @@ def test_reports_on_raw_messages_run_on_what_the_ingest_archived(spark, run, usu
     reports = ["message_quarantine", "schema_drift_report", "topic_offset_gaps", "ingest_auth"]
     for name in [*reports, "late_arrival_report", "topic_redeliveries"]:
         assert_same(QUERIES[name](spark, str(tmp_path)), run_sql(usual, f"SELECT * FROM {name}"))
+    with pytest.raises(ValueError, match="its own archive"):
+        run("ingest", "--replay", tmp_path, "--drain")
 
 
 def test_format_is_remembered_and_a_catalog_in_memory_is_pointed_out(run, usual, tmp_path, caplog):
