@@ -3,14 +3,10 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.expected_sql import expected_sql
 from playlytics.sources.literals import literal_rows
 
 ODD_TEXTS = [
@@ -66,13 +62,3 @@ def lowest_reachable(ids: Iterable[int], links: Sequence[tuple[int, int]]) -> di
         for a, b in apart:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
-
-
-def expected_rows(data_dir: str, query: str) -> pa.Table:
-    """What DuckDB makes of the SQL of ``query``."""
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
-        path = Path(data_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
-    return connection.sql(expected_sql(query)).to_arrow_table()

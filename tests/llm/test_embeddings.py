@@ -9,8 +9,8 @@ from playlytics.llm import queries
 from playlytics.llm.dedup.embeddings import embedding_classes
 from playlytics.llm.dedup.projections import CollisionSearch, unit_rows
 from playlytics.sources.literals import literal_rows
-from tests.llm.corpus import expected_rows, lowest_reachable
-from tests.support import assert_same, rows_of
+from tests.llm.corpus import lowest_reachable
+from tests.support import assert_same, rows_of, run_sql
 
 SCHEMA = "vec_id long, label int, embedding array<float>"
 
@@ -62,5 +62,5 @@ def test_unusable_vectors_and_missing_labels_link_with_nothing(spark):
 
 
 def test_query_equals_its_sql(spark, usual):
-    expected = expected_rows(usual, "near_duplicate_embeddings")
+    expected = run_sql(usual, "SELECT * FROM near_duplicate_embeddings")
     assert_same(queries.near_duplicate_embeddings(spark, usual), expected)

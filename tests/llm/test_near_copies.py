@@ -14,8 +14,8 @@ from playlytics.llm.dedup.near_copies import (
     near_duplicate_classes,
 )
 from playlytics.sources.literals import literal_rows
-from tests.llm.corpus import ODD_TEXTS, documents, expected_rows, lowest_reachable, prose, words_of
-from tests.support import assert_same, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, words_of
+from tests.support import assert_same, rows_of, run_sql
 
 
 def brute_force(texts: list[str | None], size: int) -> list[tuple]:
@@ -87,4 +87,4 @@ def test_one_row_of_each_class_stays_with_its_own_columns(spark):
 
 def test_query_equals_its_sql_while_executors_get_lost(spark, usual, losing_executors):
     classes = queries.near_duplicate_documents(spark, usual)
-    assert_same(classes, expected_rows(usual, "near_duplicate_documents"))
+    assert_same(classes, run_sql(usual, "SELECT * FROM near_duplicate_documents"))

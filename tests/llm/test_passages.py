@@ -9,8 +9,8 @@ import pytest
 from playlytics.llm import queries
 from playlytics.llm.dedup import passages
 from playlytics.sources.literals import literal_rows
-from tests.llm.corpus import ODD_TEXTS, documents, expected_rows, prose, words_of
-from tests.support import assert_same, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.support import assert_same, rows_of, run_sql
 
 
 def brute_force(texts: list[str | None], size: int) -> list[tuple]:
@@ -64,4 +64,6 @@ def test_a_phrase_in_every_window_does_not_fill_one_bucket(spark):
 
 
 def test_query_equals_its_sql_while_executors_get_lost(spark, usual, losing_executors):
-    assert_same(queries.repeated_passages(spark, usual), expected_rows(usual, "repeated_passages"))
+    assert_same(
+        queries.repeated_passages(spark, usual), run_sql(usual, "SELECT * FROM repeated_passages")
+    )
