@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.conform import conform, core_auth, core_listens, core_page_views
 from playlytics.sources.dataset import Dataset
-from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, TOPICS
+from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, STAGED_DATE, TOPICS
 from tests.support import assert_same, at, millis, rows_of, run_sql, staged
 
 
@@ -81,7 +81,9 @@ def test_login_is_dated_by_the_attempt_and_has_no_artist(spark):
 def test_whole_stage_conforms_like_its_sql_with_distinct_keys(spark, request, dataset, topic):
     data_dir = request.getfixturevalue(dataset)
     conformed = conform(Dataset(spark, data_dir).staged(topic), topic)
-    assert conformed.columns == [*topic.core_schema.names, EVENT_DATE]
-    expected = run_sql(data_dir, f"SELECT * FROM conformed_{topic.short_name}")
-    assert_same(conformed.drop("sk").withColumnRenamed(EVENT_DATE, "staged_date"), expected)
+    assert conformed.columns == [*topic.core_schema.names, EVENT_DATE, STAGED_DATE]
+    dates = f"timezone('UTC', {topic.time_column})::DATE AS event_date, staged_date"
+    statement = f"SELECT * EXCLUDE (staged_date), {dates} FROM conformed_{topic.short_name}"
+    expected = run_sql(data_dir, statement)
+    assert_same(conformed.drop("sk"), expected)
     assert len({uuid.UUID(key) for (key,) in rows_of(conformed, "sk")}) == len(expected)

@@ -71,7 +71,7 @@ def test_missing_artist_of_the_genre_is_recommended_first(spark, playlists):
 
 def test_songs_of_a_genre_get_the_nearest_vectors(spark, playlists):
     vectors = recommendations.song_embeddings(sessions(spark, [*playlists, "m"]), dimensions=4)
-    nearest = rows_of(recommendations.similar_songs(vectors, vectors, n=3), "song", "similar_song")
+    nearest = rows_of(recommendations.similar_songs(vectors, n=3), "song", "similar_song")
     assert nearest == [(a, b) for genre in GENRES for a, b in product(genre, genre) if a != b]
 
 

@@ -38,7 +38,7 @@ def test_offset_gaps_are_found_across_blocks(spark):
     rows = [("a", offset, at("12:00")) for offset in offsets] + [("b", 5, at("12:00"))]
     sent = literal_rows(spark, rows, "topic string, msg_offset bigint, broker_ts timestamp")
     expected = [(a + 1, b - 1, b - a - 1) for a, b in zip(offsets, offsets[1:]) if b - a > 1]
-    gaps = message_checks.offset_gaps(sent)
+    gaps = message_checks.offset_gaps(sent.withColumn("partition", F.lit(0)))
     assert rows_of(gaps, "first_missing", "last_missing", "missing") == expected
 
 
