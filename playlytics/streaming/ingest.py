@@ -11,7 +11,7 @@ from playlytics.operators.decode import to_staged
 from playlytics.sources.broker import MessageSource
 from playlytics.sources.stage import Stage
 from playlytics.streaming.runner import LiveJob, Pace, append_parquet, await_all
-from playlytics.topics import MESSAGE_COLUMNS, TOPICS, Topic
+from playlytics.topics import DAY_COLUMNS, MESSAGE_COLUMNS, TOPICS, Topic
 
 
 def start_ingest(source: MessageSource, stage: Stage, topic: Topic, pace: Pace = Pace()) -> LiveJob:
@@ -19,7 +19,9 @@ def start_ingest(source: MessageSource, stage: Stage, topic: Topic, pace: Pace =
     raw = list(MESSAGE_COLUMNS) if stage.archive else []
     events, folder = to_staged(source(topic), stage.declared(topic), raw), stage.folder(topic)
     options = {"retention": stage.retention} if stage.retention else {}
-    query = append_parquet(events, folder, stage.checkpoint_path(topic), pace, **options)
+    # A day with a few late rows gets one file and not one per task; a busy day is split up again.
+    gathered = events.hint("rebalance", *DAY_COLUMNS)
+    query = append_parquet(gathered, folder, stage.checkpoint_path(topic), pace, **options)
     return LiveJob(query, lambda: stage.read(topic))
 
 

@@ -3,19 +3,23 @@
 Each query works in a scratch folder and returns what the job stored there.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators.combine import across_topics
+from playlytics.operators.skew import shuffle_tasks, stored_bytes
 from playlytics.session import scratch_folder
 from playlytics.sources.broker import KafkaBroker, MessageSource
 from playlytics.sources.dataset import STAGE_FOLDER, Dataset
 from playlytics.sources.stage import Stage
-from playlytics.streaming import accounts, counts, deduplicate, logins
+from playlytics.streaming.deduplicate import LISTEN_IDENTITY
 from playlytics.streaming.ingest import ingest
-from playlytics.streaming.runner import DRAIN, LiveJob, Pace
+from playlytics.streaming.live_jobs import LIVE_JOBS
+from playlytics.streaming.logins import PAIR_PARTITIONS
+from playlytics.streaming.runner import DRAIN, Pace
 from playlytics.topics import AUTH, DAY_COLUMNS, LISTENS, PAGE_VIEWS, TOPICS, Topic
 
 BROKER_SETTING = "spark.playlytics.brokers"
@@ -24,6 +28,8 @@ BROKER_SETTING = "spark.playlytics.brokers"
 ROOT_SETTING = "spark.playlytics.root"
 """Session setting: the deployment's folder for :func:`ingest_live_broker`."""
 
+_BYTES_PER_PARTITION = 64 * 2**20
+
 
 def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all three topics at once and count the staged rows per topic and day."""
@@ -67,63 +73,62 @@ def ingest_live_broker(
 
 def stream_dedup_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each listen once, however often it was delivered."""
-    messages = Dataset(spark, data_dir).replay(LISTENS)
-    staged = _drain(deduplicate.start_deduplicated_listens, messages)
-    return staged.select(*deduplicate.LISTEN_IDENTITY)
+    return _drain(spark, data_dir, "dedup_listens").select(*LISTEN_IDENTITY)
 
 
 def stream_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users mart, kept current straight from the listen topic."""
-    return _drain(counts.start_daily_users, Dataset(spark, data_dir).replay(LISTENS))
+    return _drain(spark, data_dir, "daily_users")
 
 
 def stream_hourly_state_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listens per hour and state, of those that reached the broker within two hours."""
-    return _drain(counts.start_hourly_state_listens, Dataset(spark, data_dir).replay(LISTENS))
+    return _drain(spark, data_dir, "hourly_state_listens")
 
 
 def stream_top_artists_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists of the last hour, every 15 minutes."""
-    return _drain(counts.start_sliding_artist_chart, Dataset(spark, data_dir).replay(LISTENS))
+    return _drain(spark, data_dir, "top_artists_sliding")
 
 
 def stream_artist_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listens and qualified streams per day and artist, without waiting for the daily load."""
-    return _drain(counts.start_artist_streams, Dataset(spark, data_dir).replay(LISTENS))
+    return _drain(spark, data_dir, "artist_streams")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's visits, which end after 30 minutes without a page view."""
-    return _drain(accounts.start_user_visits, Dataset(spark, data_dir).replay(PAGE_VIEWS))
+    return _drain(spark, data_dir, "user_visits")
 
 
 def stream_user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's latest profile, from the staged page views and those that arrive after."""
-    data = Dataset(spark, data_dir)
-    return _drain(accounts.start_user_profiles, data.replay(PAGE_VIEWS), data.staged(PAGE_VIEWS))
+    return _drain(spark, data_dir, "user_profile_upsert")
 
 
 def stream_artist_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists that accounts play now and never played in the staged history."""
-    data = Dataset(spark, data_dir)
-    return _drain(accounts.start_artist_discoveries, data.replay(LISTENS), data.staged(LISTENS))
+    return _drain(spark, data_dir, "artist_discoveries")
 
 
 def stream_login_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions with five or more failed logins in a ten-minute window."""
-    return _drain(logins.start_login_failure_alerts, Dataset(spark, data_dir).replay(AUTH))
+    return _drain(spark, data_dir, "login_failure_alerts")
 
 
 def stream_login_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each login with the listens that follow in its session within ten minutes."""
-    data = Dataset(spark, data_dir)
-    pairs = _drain(logins.start_login_listens, data.replay(AUTH), data.replay(LISTENS))
-    return pairs.drop(*logins.PAIR_PARTITIONS)
+    return _drain(spark, data_dir, "login_listens").drop(*PAIR_PARTITIONS)
 
 
-def _drain(start: Callable[..., LiveJob], *inputs: DataFrame) -> DataFrame:
-    spark = inputs[0].sparkSession
-    return start(*inputs, scratch_folder(spark, "stream"), DRAIN).result()
+def _drain(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Each state partition costs a commit, so beyond the cores there are only as many as needed."""
+    data, job = Dataset(spark, data_dir), LIVE_JOBS[table]
+    size = sum(stored_bytes(data.messages(topic)) for topic in job.topics)
+    size += sum(stored_bytes(data.staged(topic)) for topic in job.history)
+    needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    pace = replace(DRAIN, partitions=min(needed, shuffle_tasks(spark)))
+    return job.start(data.replay, data.staged, scratch_folder(spark, "stream"), pace).result()
 
 
 def _drain_to_stage(spark: SparkSession, source: MessageSource, topics: Sequence[Topic]) -> Stage:
