@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlytics.operators.skew import stored_bytes
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as it is stored."""
@@ -14,8 +16,7 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     Only a table of a few small files is shuffled for that, by its first column.
     """
     rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    stored_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if len(rows.inputFiles()) >= cores or stored_bytes >= cores * split_bytes:
+    if len(rows.inputFiles()) >= cores or stored_bytes(rows) >= cores * split_bytes:
         return rows
     return rows.repartition(cores, rows.columns[0])
