@@ -128,9 +128,23 @@ class _Router:
         earliest = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(earliest, kinds, ids)
         origins["is_repeat"] = is_repeat = ids > earliest[kinds]
-        routes = np.where(is_repeat, arrays.mix(ids.view(np.uint64)).view(np.int64), routes[runs])
-        separated = pc.binary_join_element_wise(pc.if_else(is_repeat, "", packed), "", " ")
-        return routes % self.buckets, origins, separated
+        known = _merged(origins[is_repeat], starts[is_repeat], texts[is_repeat])
+        scattered = arrays.mix(known["doc_id"].astype(np.uint64)).view(np.int64)
+        separated = pc.binary_join_element_wise(packed.filter(~is_repeat), "", " ")
+        return (
+            np.append(routes[runs[~is_repeat]], scattered) % self.buckets,
+            np.append(origins[~is_repeat], known),
+            pa.concat_arrays([separated, pa.repeat("", len(known))]),
+        )
+
+
+def _merged(origins: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """One origin for each stretch of a text that these consecutive ones cover without a gap."""
+    ends = starts + origins["length"]
+    firsts = arrays.run_starts(texts, np.cumsum(starts > np.roll(ends, 1)))
+    merged = origins[firsts]
+    merged["length"] = np.maximum.reduceat(ends, firsts) - starts[firsts]
+    return merged
 
 
 def _plan_routes(texts: DataFrame, window_words: int, bucket_windows: int) -> _Router:
