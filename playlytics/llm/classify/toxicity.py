@@ -5,16 +5,18 @@ inflections and compounds are recognised. A text scores as its worst window. Lab
 not passages, so training alternates between finding each text's worst window and fitting on those.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm import arrays
-from playlytics.llm.batches import whole_text, with_computed
+from playlytics.llm.batches import slices, whole_text, with_computed
 from playlytics.llm.classify.recurrent import AttentiveGru
 from playlytics.llm.classify.training import Adam, SampleBound, Weights, labelled_sample, sigmoid
 from playlytics.llm.words import Words
@@ -31,38 +33,46 @@ _UPDATES_PER_SEARCH = 80
 _MAX_FEATURES = 8192
 _MIN_G_STATISTIC = 10.8
 _MIN_RATE_RATIO = 4
+_WORDS_PER_PORTION = 2**14
 _SLICE_BYTES = 2**21
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
 class _Reading:
-    """Some texts as windows of word numbers, and the feature codes of each distinct word."""
+    """Some texts as windows of word numbers. The number ``padding`` stands for no word."""
 
     def __init__(self, texts: pa.Array):
-        data, offsets = arrays.string_bytes(pc.utf8_lower(texts))
-        plain = data.tobytes().translate(_BLANK_PUNCTUATION)
-        self.words = Words.of(arrays.strings_from(plain, offsets))
-        distinct, self.numbers = arrays.factorize(self.words.items)
-        self.padding = len(distinct)
-        self.codes = {
-            "word": (np.arange(len(distinct)), arrays.hash_strings(distinct)),
-            "grams": _gram_codes(distinct),
-        }
-        counts = -(-np.maximum(self.words.counts - _WINDOW_WORDS, 0) // _STRIDE_WORDS) + 1
+        parts = [_plain_words(texts[part]) for part in [slice(0), *slices(texts)]]
+        encoded = pa.chunked_array([words.items for words in parts]).dictionary_encode()
+        encoded = encoded.combine_chunks()
+        self._distinct, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
+        self.lengths = np.concatenate([words.counts for words in parts])
+        self.padding, offsets = len(self._distinct), arrays.offsets_of(self.lengths)
+
+        counts = -(-np.maximum(self.lengths - _WINDOW_WORDS, 0) // _STRIDE_WORDS) + 1
         self.owners, self.first_windows = arrays.owners(counts), arrays.offsets_of(counts)[:-1]
-        starts = self.words.offsets[self.owners] + _STRIDE_WORDS * arrays.ranges(0, counts)
-        places = starts + np.arange(_WINDOW_WORDS)[:, None]
-        places[places >= self.words.offsets[self.owners + 1]] = -1
-        self.windows = np.append(self.numbers, self.padding)[places]
+        starts = offsets[self.owners] + _STRIDE_WORDS * arrays.ranges(0, counts)
+        windows = sliding_window_view(np.pad(self.numbers, (0, _WINDOW_WORDS)), _WINDOW_WORDS)
+        is_inside = np.arange(_WINDOW_WORDS) < (offsets[self.owners + 1] - starts)[:, None]
+        self.windows = np.where(is_inside, windows[starts], self.padding).T
+
+    def codes(self, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a distinct word's number and the code of one of its features, in portions."""
+        for first in range(0, self.padding + 1, _WORDS_PER_PORTION):
+            words = self._distinct[first : first + _WORDS_PER_PORTION]
+            numbers, codes = _gram_codes(words) if kind == "grams" else _word_codes(words)
+            yield first + numbers, codes
 
 
 class _Bags:
     """The rows of an embedding table that make up each distinct word of a reading."""
 
     def __init__(self, reading: _Reading, kind: str, features: np.ndarray):
-        words, codes = reading.codes[kind]
-        rows = pc.index_in(codes, pa.array(features)).fill_null(-1).to_numpy()
-        words, rows = words[rows >= 0], rows[rows >= 0]
+        known = []
+        for words, codes in reading.codes(kind):
+            rows = pc.index_in(codes, pa.array(features)).fill_null(-1).to_numpy()
+            known.append([words[rows >= 0], rows[rows >= 0]])
+        words, rows = np.concatenate(known, axis=1)
         self.counts = np.bincount(words, minlength=reading.padding + 1)
         self._rows = rows[np.argsort(words, kind="stable")]
         self._starts = arrays.offsets_of(self.counts)
@@ -181,6 +191,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(rows, model, threshold).where(F.col("predicted") == 0).select("row.*")
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    data, offsets = arrays.string_bytes(pc.utf8_lower(texts))
+    return Words.of(arrays.strings_from(data.tobytes().translate(_BLANK_PUNCTUATION), offsets))
+
+
+def _word_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(words)), arrays.hash_strings(words)
+
+
 def _gram_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and the bytes of one of its n-grams, a space at each of its ends."""
     data, offsets = arrays.string_bytes(pc.binary_join_element_wise("", words, "", " "))
@@ -194,19 +213,20 @@ def _gram_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _telling_features(reading: _Reading, kind: str, is_toxic: np.ndarray) -> np.ndarray:
     """The codes that toxic texts use most clearly more often than others, by the G-test."""
-    in_toxic = np.repeat(is_toxic, reading.words.counts)
-    words, codes = reading.codes[kind]
+    in_toxic = np.repeat(is_toxic, reading.lengths)
     if in_toxic.all() or not in_toxic.any():
-        return codes[:0]
-    distinct, places = arrays.factorize(codes)
-    toxic, clean = (
-        np.bincount(places, np.bincount(numbers, minlength=reading.padding)[words])
-        for numbers in (reading.numbers[in_toxic], reading.numbers[~in_toxic])
-    )
+        return np.empty(0, np.uint64)
+    classes = (reading.numbers[in_toxic], reading.numbers[~in_toxic])
+    word_uses = np.array([np.bincount(numbers, minlength=reading.padding) for numbers in classes])
+    distinct, uses = np.empty(0, np.uint64), np.empty((2, 0))
+    for words, codes in reading.codes(kind):
+        distinct, places = np.unique(np.append(distinct, codes), return_inverse=True)
+        uses = [np.bincount(places, each) for each in np.append(uses, word_uses[:, words], axis=1)]
+    toxic, clean = uses
     share, total = in_toxic.mean(), toxic + clean
     statistic = 2 * toxic * np.log(np.maximum(toxic, 1) / (total * share))
     statistic += 2 * clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
     is_likelier = toxic * (1 - share) > _MIN_RATE_RATIO * clean * share
     telling = np.flatnonzero(is_likelier & (statistic >= _MIN_G_STATISTIC))
     clearest = np.argsort(-statistic[telling], kind="stable")[:_MAX_FEATURES]
-    return distinct.to_numpy()[telling[clearest]]
+    return distinct[telling[clearest]]
