@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and the text that they decode to."""
-    tokenizer = vocabulary_path(WORD_VOCABULARY)
-    encoded = bpe.encode(docs, tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = bpe.encode_and_decode(docs, vocabulary_path(WORD_VOCABULARY))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [

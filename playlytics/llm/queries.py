@@ -25,7 +25,7 @@ CONTEXT_TOKENS = 4096
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     tokenizer = vocabulary_path(WORD_VOCABULARY)
-    decoded = bpe.decode(bpe.encode(read_texts(spark, data_dir), tokenizer), tokenizer)
+    decoded = bpe.encode_and_decode(read_texts(spark, data_dir), tokenizer)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

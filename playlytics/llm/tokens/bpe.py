@@ -61,6 +61,20 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast((Encoder(tokenizer_path), Decoder(tokenizer_path)))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = shared.value
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    outputs = "token_ids array<int>, decoded string"
+    return with_computed(documents, there_and_back, [whole_text()], outputs, WORD_SLICE_BYTES)
+
+
 class Encoder:
     """Splits texts into words by the file's rules, and runs distinct words through the automaton.
 
