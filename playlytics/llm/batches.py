@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,15 @@ from playlytics.session import ship_package
 SLICE_BYTES = 2**20
 """The input that is worked on at once. Intermediate arrays are some tens of times as large."""
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen, keep Arrow batches of texts small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as valid UTF-8. Null becomes empty, and a malformed byte becomes U+FFFD."""
@@ -42,7 +51,7 @@ def with_computed(
     ``compute`` gets an Arrow array for each input, in slices sized by the first, and returns an
     array for each output. Only the inputs travel to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm import arrays
-from playlytics.llm.batches import slices, whole_text, with_computed
+from playlytics.llm.batches import prepare_workers, slices, whole_text, with_computed
 from playlytics.llm.words import BEFORE_WORDS, Words, window_hashes
 from playlytics.operators.skew import shuffle_tasks
-from playlytics.session import checkpoint, checkpoint_measuring, ship_package
+from playlytics.session import checkpoint, checkpoint_measuring
 
 # Where a super-k-mer is from. One that is known to be a repeat travels without its words.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("is_repeat", "?")])
@@ -63,7 +63,7 @@ def remove_repeated_passages(
 def repeated_spans(documents: DataFrame, window_words: int, bucket_windows: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of half-open runs of repeated words, which may overlap."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), whole_text().alias("text")
     )
