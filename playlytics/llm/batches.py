@@ -1,13 +1,15 @@
 """Running NumPy code over the columns of a DataFrame, a bounded slice at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from playlytics.llm import arrays
@@ -18,6 +20,8 @@ SLICE_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Model = TypeVar("Model")
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package and, unless the session has chosen, keep Arrow batches of texts small."""
@@ -26,6 +30,20 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
 
 
+def build_in_task(rows: DataFrame, build: Callable[[pa.Table], Model]) -> Model:
+    """Have one executor turn a bounded table into a model, so that only the model comes back."""
+    prepare_workers(rows.sparkSession)
+    nothing = to_arrow_schema(rows.schema).empty_table()
+
+    def pickled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(batches)
+        model = build(pa.Table.from_batches(received) if received else nothing)
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    built = rows.repartition(1).mapInArrow(pickled, "model binary").collect()
+    return pickle.loads(built[0].model) if built else build(nothing)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as valid UTF-8. Null becomes empty, and a malformed byte becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from playlytics.llm import arrays
 from playlytics.llm.batches import whole_text, with_computed
 from playlytics.llm.classify.convolution import ByteConvolution
-from playlytics.llm.classify.training import Adam, SampleBound, labelled_sample, softmax
+from playlytics.llm.classify.training import (
+    Adam,
+    SampleBound,
+    fit_on_sample,
+    labelled_sample,
+    softmax,
+)
 
 UNDETERMINED = "und"
 
@@ -61,23 +67,17 @@ def fit_language_model(
     Rows without an id, a language or a letter teach nothing. Languages are drawn equally often, and
     some windows are cropped, so that short texts are learnt too.
     """
+
+    def fit(texts: pa.Array, labels: pa.Array) -> LanguageModel:
+        usable, rng = _has_letter(texts), np.random.default_rng(seed)
+        languages, classes = arrays.factorize(labels.filter(usable))
+        network = ByteConvolution(len(languages), widths, filters_per_width, rng)
+        if len(languages) > 1:
+            _train(network, texts.filter(usable), np.bincount(classes), steps, rng)
+        return LanguageModel(languages.to_pylist(), network)
+
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(documents, labels, bound, seed)
-    sample = sample.filter(_has_letter(sample["text"].combine_chunks()))
-    languages, classes = arrays.factorize(sample["label"].combine_chunks())
-    rng = np.random.default_rng(seed)
-    network = ByteConvolution(len(languages), widths, filters_per_width, rng)
-    data, offsets = _padded_bytes(sample["text"].combine_chunks())
-    firsts, optimiser = arrays.offsets_of(np.bincount(classes)), Adam(network.weights, 0.03, steps)
-    for _ in range(steps if len(languages) > 1 else 0):
-        wanted = rng.integers(len(languages), size=_WINDOWS_PER_STEP)
-        texts = rng.integers(firsts[wanted], firsts[wanted + 1])
-        low, high = offsets[texts], offsets[texts + 1]
-        starts = rng.integers(low, np.maximum(high - _SHORTEST_CROP, low + 1))
-        crops = rng.integers(_SHORTEST_CROP, 3 * _WINDOW_BYTES // 2, len(starts))
-        windows = _cut(data, starts, np.minimum(starts + crops, high))
-        optimiser.update(network.gradients(windows, wanted))
-    return LanguageModel(languages.to_pylist(), network)
+    return fit_on_sample(labelled_sample(documents, labels, bound, seed), fit)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,6 +94,26 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _train(
+    network: ByteConvolution,
+    texts: pa.Array,
+    class_sizes: np.ndarray,
+    steps: int,
+    rng: np.random.Generator,
+) -> None:
+    """Fit on random windows of ``texts``, which are sorted by class."""
+    data, offsets = _padded_bytes(texts)
+    firsts, optimiser = arrays.offsets_of(class_sizes), Adam(network.weights, 0.03, steps)
+    for _ in range(steps):
+        wanted = rng.integers(len(class_sizes), size=_WINDOWS_PER_STEP)
+        drawn = rng.integers(firsts[wanted], firsts[wanted + 1])
+        low, high = offsets[drawn], offsets[drawn + 1]
+        starts = rng.integers(low, np.maximum(high - _SHORTEST_CROP, low + 1))
+        crops = rng.integers(_SHORTEST_CROP, 3 * _WINDOW_BYTES // 2, len(starts))
+        windows = _cut(data, starts, np.minimum(starts + crops, high))
+        optimiser.update(network.gradients(windows, wanted))
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
 

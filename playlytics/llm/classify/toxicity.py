@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from playlytics.llm import arrays
 from playlytics.llm.batches import slices, whole_text, with_computed
 from playlytics.llm.classify.recurrent import AttentiveGru
-from playlytics.llm.classify.training import Adam, SampleBound, Weights, labelled_sample, sigmoid
+from playlytics.llm.classify.training import (
+    Adam,
+    SampleBound,
+    Weights,
+    fit_on_sample,
+    labelled_sample,
+    sigmoid,
+)
 from playlytics.llm.words import Words
 
 _WINDOW_WORDS = 40
@@ -154,7 +161,9 @@ def fit_toxicity_model(
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("label"))
     sample = labelled_sample(documents, marks, bound, seed)
-    return fit_on_texts(sample["text"].combine_chunks(), sample["label"].to_numpy(), searches, seed)
+    return fit_on_sample(
+        sample, lambda texts, toxic: fit_on_texts(texts, toxic.to_numpy(False), searches, seed)
+    )
 
 
 def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, searches: int, seed: int) -> ToxicityModel:

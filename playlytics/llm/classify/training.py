@@ -1,6 +1,6 @@
 """What the classifiers' training has in common: a bounded sample, and an optimiser."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlytics.llm.batches import whole_text
+from playlytics.llm.batches import Model, build_in_task, whole_text
 from playlytics.operators.skew import join_per_key
 from playlytics.session import checkpoint_measuring
 
@@ -19,7 +19,7 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that is collected per class. Beyond ``text_bytes``, the longest texts give way."""
+    """The most that is drawn per class. Beyond ``text_bytes``, the longest texts give way."""
 
     rows: int
     text_bytes: int
@@ -27,7 +27,7 @@ class SampleBound:
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, bound: SampleBound, seed: int
-) -> pa.Table:
+) -> DataFrame:
     """Distinct whole texts and their ``label``, drawn by a hash of ``doc_id`` within each class.
 
     ``labels`` has ``doc_id`` and ``label``. Ids are drawn first, so no other text is shuffled. A
@@ -50,8 +50,17 @@ def labelled_sample(
     size = F.octet_length("text")
     so_far = F.sum(size).over(Window.partitionBy("label").orderBy(size, "rank", "text"))
     fitting = distinct.withColumn("fits", so_far <= F.greatest(size, F.lit(bound.text_bytes)))
-    sample = fitting.where("fits")
-    return sample.toArrow().sort_by([(name, "ascending") for name in ("label", "rank", "text")])
+    return fitting.where("fits").select("label", "rank", "text")
+
+
+def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], Model]) -> Model:
+    """Call ``fit`` on an executor, with the texts and the labels of ``sample`` in a fixed order."""
+
+    def in_order(rows: pa.Table) -> Model:
+        ordered = rows.sort_by([(name, "ascending") for name in rows.column_names])
+        return fit(ordered["text"].combine_chunks(), ordered["label"].combine_chunks())
+
+    return build_in_task(sample, in_order)
 
 
 class Adam:

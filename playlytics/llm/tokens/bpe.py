@@ -83,8 +83,10 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_path: str):
-        settings, library = _read_settings(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+        settings = _read_settings(tokenizer_path)
         self._automaton = _compile(settings["model"])
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         specials = sorted(settings["added_tokens"], key=lambda token: -len(token["content"]))
         self._specials = {token["content"]: token["id"] for token in specials}
@@ -97,9 +99,8 @@ class Encoder:
         plain = "".join(text[1] for text, word in zip(trials, words) if self._split(text) == [word])
         self._plain_pattern = f"^ ?[{plain}]+$"
         self._cuts = _word_bounds(self._drops_white_space, self._specials)
-        library.no_padding()
-        library.no_truncation()
-        expected = library.encode(_PROBE, add_special_tokens=False).ids
+        uncut, _ = arrays.string_bytes(self._packed_ids(pa.array(self._split(_PROBE))))
+        expected = uncut.view(np.int32).tolist()
         if not plain or self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
             raise ValueError(f"{tokenizer_path} splits words by rules that are not supported")
         del self._cached_split  # A cache cannot be pickled; each worker starts its own.

@@ -65,7 +65,7 @@ def test_sample_is_bounded_per_class_by_rows_and_by_bytes(spark):
     rows = documents(spark, texts)
     labels = rows.select("doc_id", (F.col("doc_id") < 500).alias("label"))
     sample = labelled_sample(rows, labels, SampleBound(rows=20, text_bytes=1000), seed=0)
-    assert sample["label"].to_pylist() == [False] * 3 + [True] * 20
+    assert rows_of(sample, "label") == [(False,)] * 3 + [(True,)] * 20
 
 
 def test_language_is_judged_by_the_whole_text_and_undetermined_without_letters(spark):
