@@ -72,7 +72,10 @@ def test_missing_artist_of_the_genre_is_recommended_first(spark, playlists):
 def test_songs_of_a_genre_get_the_nearest_vectors(spark, playlists):
     vectors = recommendations.song_embeddings(sessions(spark, [*playlists, "m"]), dimensions=4)
     nearest = rows_of(recommendations.similar_songs(vectors, n=3), "song", "similar_song")
-    assert nearest == [(a, b) for genre in GENRES for a, b in product(genre, genre) if a != b]
+    alone = [song for song, _ in nearest if song in ("m", "odd")]
+    assert alone == ["m"] * 3 + ["odd"] * 3
+    learnt = [pair for pair in nearest if pair[0] not in alone]
+    assert learnt == [(a, b) for genre in GENRES for a, b in product(genre, genre) if a != b]
 
 
 def test_accounts_need_five_songs_to_be_similar(spark):
