@@ -5,26 +5,38 @@ be quadratic. Random hyperplanes first cut each label into cells, more of them t
 do so several times over. A pair is handled in the first table in which it shares a cell. A cell
 that is still too large, a crowd of near copies, is cut into tiles. A tile returns a count and one
 link per vector, never its pairs.
+
+Tiles are searched in passes, each of which frees its shuffle, so the disks hold a fixed number of
+copies of the vectors however many tables there are. All other steps move only ids and hashes.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.graph.components import connected_components
 from playlytics.llm import arrays
 from playlytics.llm.batches import with_computed
 from playlytics.llm.dedup.projections import CollisionSearch, unit_rows
+from playlytics.llm.tables import checkpoint_freeing
 from playlytics.operators.skew import join_per_key, shuffle_tasks
 from playlytics.session import checkpoint, checkpoint_measuring
 
-_CELL = ["label", "dimensions", "table", "cell"]
+_GROUP = ["label", "dimensions"]
+_CELL = [*_GROUP, "table", "cell"]
+_TILE = [*_CELL, "low", "high"]
 
 
 def embedding_classes(
-    embeddings: DataFrame, search: CollisionSearch = CollisionSearch(), cell_vectors: int = 1024
+    embeddings: DataFrame,
+    search: CollisionSearch = CollisionSearch(),
+    cell_vectors: int = 8192,
+    copies_per_pass: float = 2,
 ) -> DataFrame:
     """For each ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -32,23 +44,30 @@ def embedding_classes(
     ``embedding`` reaches the threshold. ``component_id`` is the smallest id that links lead to, and
     only that row is ``kept``. A vector that is null, empty or zero, or has a null or non-finite
     component, is linked with nothing, nor are vectors of different lengths. Of rows that share a
-    ``vec_id`` the least counts; rows without one are left out. Other columns are ignored.
-    ``cell_vectors`` trades a task's work against the number of copies that are shuffled.
+    ``vec_id`` one counts, the same in every run, and one that can link if there is any; rows
+    without an id are left out. Other columns are ignored.
+
+    Args:
+        embeddings: The rows to compare.
+        search: The threshold, and the recall at it.
+        cell_vectors: Trades a task's work and memory against the copies that are shuffled.
+        copies_per_pass: How many times the size of the vectors one pass may shuffle.
     """
-    identified = embeddings.where(F.col("vec_id").isNotNull())
-    least = identified.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row"))
-    rows = least.select(F.col("vec_id").cast("long"), "row.*")
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    distinct = rows.where(is_usable).groupBy("label", "embedding")
-    points = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = checkpoint(_with_cells(points, search, cell_vectors))
-
-    found = checkpoint(_search_tiles(_tiles(points, cell_vectors), search))
+    given = embeddings.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"), _fingerprint().alias("fingerprint"), "embedding"
+    )
+    rows = checkpoint(given.groupBy("vec_id").agg(F.min("fingerprint").alias("fingerprint")))
+    equal = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
+    nodes = equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    vectors = given.drop("vec_id").dropDuplicates(["fingerprint"])
+    points = checkpoint_freeing(_points(nodes, vectors, search, cell_vectors))
+
+    passes = _tile_passes(points, cell_vectors, copies_per_pass)
+    found = reduce(DataFrame.union, [checkpoint_freeing(_links(tiles, search)) for tiles in passes])
     degrees = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    classes = connected_components(points.drop("cells").join(degrees, "node", "left"), found)
+    classes = connected_components(nodes.join(degrees, "node", "left"), found)
     component = F.coalesce("component", "vec_id")
-    classed = join_per_key(rows, classes, ["label", "embedding"], "left")
+    classed = join_per_key(rows, classes, ["fingerprint"], "left")
     return classed.fillna({"links": 0, "copies": 1}).select(
         "vec_id",
         (F.col("links") + F.col("copies") - 1).alias("n_links"),
@@ -57,7 +76,19 @@ def embedding_classes(
     )
 
 
-def _with_cells(points: DataFrame, search: CollisionSearch, cell_vectors: int) -> DataFrame:
+def _fingerprint() -> Column:
+    """The label, the length and a 128-bit hash of a vector; null if it can link with nothing."""
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    halves = (F.xxhash64(F.lit(half), "embedding").alias(f"hash{half}") for half in range(2))
+    return F.when(is_usable, F.struct("label", F.size("embedding").alias("dimensions"), *halves))
+
+
+def _points(
+    nodes: DataFrame, vectors: DataFrame, search: CollisionSearch, cell_vectors: int
+) -> DataFrame:
+    """Each node with its vector, the hyperplanes (``bits``) of its group, and its ``cells``."""
+
     def cells(vectors: pa.ListArray, bits: pa.Array) -> list:
         shapes = np.stack([pc.list_value_length(vectors).to_numpy(), bits.to_numpy()], axis=1)
         found = [None] * len(vectors)
@@ -67,60 +98,74 @@ def _with_cells(points: DataFrame, search: CollisionSearch, cell_vectors: int) -
                 found[row] = own
         return [found]
 
-    measured = points.withColumn("dimensions", F.size("embedding"))
-    bits = F.greatest(F.ceil(F.log2(F.count("*") / cell_vectors)), F.lit(0))
-    groups = measured.groupBy("label", "dimensions").agg(bits.alias("bits"))
-    sized = join_per_key(measured, groups, ["label", "dimensions"])
-    return with_computed(sized, cells, [F.col("embedding"), F.col("bits")], "cells array<long>")
+    grouped = nodes.withColumns({name: F.col("fingerprint")[name] for name in _GROUP})
+    wanted = F.ceil(F.log2(F.count("*") / cell_vectors))
+    bits = F.when(wanted >= search.min_bits, wanted).otherwise(0).alias("bits")
+    groups, found = checkpoint_measuring(grouped.groupBy(*_GROUP).agg(bits), count=F.count("*"))
+    sized = join_per_key(grouped, groups, _GROUP, key_count=found["count"])
+    points = sized.join(vectors, "fingerprint").drop("fingerprint")
+    return with_computed(points, cells, [F.col("embedding"), F.col("bits")], "cells array<long>")
 
 
-def _tiles(points: DataFrame, cell_vectors: int) -> DataFrame:
-    """A copy of each point for each table and, in a crowded cell, for each block of that cell."""
+def _tile_passes(points: DataFrame, cell_vectors: int, copies_per_pass: float) -> list[DataFrame]:
+    """A copy of each point for each table and each block of its cell, dealt to passes by tile."""
     placed = points.select("*", F.posexplode("cells").alias("table", "cell"))
     placed = placed.withColumn("crowd", F.xxhash64(*_CELL))
-    sizes = placed.groupBy("crowd").agg(F.round(F.count("*") / cell_vectors).alias("blocks"))
-    crowded, found = checkpoint_measuring(sizes.where(F.col("blocks") > 1), count=F.count("*"))
-    cut = join_per_key(placed, crowded, ["crowd"], "left", found["count"])
-    blocks = F.coalesce("blocks", F.lit(1)).cast("long")
+    size, blocks = F.col("size"), F.greatest("blocks", F.lit(1))
+    sizes, found = checkpoint_measuring(
+        placed.groupBy("table", "crowd")
+        .agg(F.count("*").alias("size"))
+        .withColumn("blocks", F.round(size / cell_vectors).cast("long")),
+        crowded=F.count_if(blocks > 1),
+        copies=F.try_divide(F.sum(size * blocks), F.sum(F.when(F.col("table") == 0, size))),
+    )
+    crowded = sizes.where(blocks > 1).select("crowd", "blocks")
+    cut = join_per_key(placed, crowded, ["crowd"], "left", found["crowded"])
     block = F.pmod(F.xxhash64("node"), blocks)
-    return cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    tiles = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         *_CELL,
         F.least(block, "other").alias("low"),
         F.greatest(block, "other").alias("high"),
-        block.alias("block"),
-        F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
+        (block > F.col("other")).alias("is_high"),
+        "bits",
         "node",
         "copies",
         "embedding",
     )
+    passes = math.ceil((found["copies"] or 1) / copies_per_pass)
+    turn = F.pmod(F.xxhash64(*_TILE), F.lit(passes))
+    return [tiles.where(turn == number) for number in range(passes)]
 
 
-def _search_tiles(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
+def _links(tiles: DataFrame, search: CollisionSearch) -> DataFrame:
     """Per tile and linked point: the rows that it links with, and the lowest point it reaches."""
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        names = ("node", "copies", "block", "low", "high")
-        nodes, copies, block, low, high = (tile[name].to_numpy() for name in names)
-        units = _units(tile["embedding"].combine_chunks())
-        queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        close = search.candidates(units[queries], units[others])
-        rows, columns = np.nonzero(np.triu(close, 1) if low[0] == high[0] else close)
+        return _search_tile(tile.sort_by("node"), search)
+
+    dealt = tiles.repartition(shuffle_tasks(tiles.sparkSession), *_TILE)
+    return dealt.groupBy(*_TILE).applyInArrow(link, "source long, target long, links long")
+
+
+def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
+    nodes, copies, is_high = (tile[name].to_numpy() for name in ("node", "copies", "is_high"))
+    table, bits, low, high = (tile[name][0].as_py() for name in ("table", "bits", "low", "high"))
+    units = _units(tile["embedding"].combine_chunks())
+    earlier_cells = search.cells(units, bits).T[:table]
+    queries = np.flatnonzero(~is_high)
+    others = queries if low == high else np.flatnonzero(is_high)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, columns in search.candidates(units[queries], None if low == high else units[others]):
         a, b = queries[rows], others[columns]
-        earlier = tile["earlier_cells"].combine_chunks().flatten().to_numpy()
-        for cells in earlier.reshape(len(tile), -1).T:
+        for cells in earlier_cells:
             unmet = cells[a] != cells[b]
             a, b = a[unmet], b[unmet]
         linked = search.verify(units, a, b)
         a, b = a[linked], b[linked]
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, np.append(a, b), copies[np.append(b, a)])
-        lowest = nodes[arrays.component_roots(len(tile), a, b)]
-        return pa.table({"source": nodes, "target": lowest, "links": links}).filter(links > 0)
-
-    keys = [*_CELL, "low", "high"]
-    dealt = tiles.repartition(shuffle_tasks(tiles.sparkSession), *keys)
-    return dealt.groupBy(*keys).applyInArrow(link, "source long, target long, links long")
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        roots = arrays.component_roots(len(tile), roots[a], roots[b])[roots]
+    return pa.table({"source": nodes, "target": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _units(vectors: pa.ListArray) -> np.ndarray:

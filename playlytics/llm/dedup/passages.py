@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from playlytics.llm import arrays
 from playlytics.llm.batches import prepare_workers, slices, whole_text, with_computed
+from playlytics.llm.tables import checkpoint_freeing
 from playlytics.llm.words import BEFORE_WORDS, Words, window_hashes
 from playlytics.operators.skew import shuffle_tasks
-from playlytics.session import checkpoint, checkpoint_measuring
+from playlytics.session import checkpoint_measuring
 
 # Where a super-k-mer is from. One that is known to be a repeat travels without its words.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("is_repeat", "?")])
@@ -48,11 +49,8 @@ def remove_repeated_passages(
     """
     spans = repeated_spans(documents, window_words, bucket_windows)
     cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    stored = checkpoint(cuts)
-    # Free the super-k-mers' shuffle now, so that it and that of the texts never share the disks.
-    cuts.rdd.cleanShuffleDependencies(blocking=True)
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    joined = rows.join(stored, "doc_id", "left")
+    joined = rows.join(checkpoint_freeing(cuts), "doc_id", "left")
     outputs = "rest string, n_words long, n_removed long"
     cut = with_computed(joined, _cut_spans, [whole_text(), F.col("spans")], outputs)
     row = F.col("row").withField("text", F.coalesce("rest", "text"))

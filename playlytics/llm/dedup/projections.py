@@ -4,16 +4,24 @@ See Huang et al., "Query-Aware Locality-Sensitive Hashing" (2015). On a Gaussian
 vectors at distance ``d`` differ by a normal variate of deviation ``d``. Close pairs therefore fall
 within a window around each other on many more directions than distant ones, and the binomial
 distribution says which count keeps a given share of the pairs at the threshold.
+
+A window is the difference of two prefixes of the sorted projection. Prefixes are held as bit sets,
+so one machine word counts for 64 pairs at once.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
 import numpy as np
 
 _WINDOW_DEVIATIONS = 1.7
 _PAIRS_PER_STEP = 2**13
+_STRIP_VECTORS = 256
+_MAX_BITS = 62
+_SINGLETONS = np.packbits(np.eye(_STRIP_VECTORS, dtype=bool), axis=1).view(np.uint64)
+_NO_BITS = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -40,31 +48,47 @@ class CollisionSearch:
         chances = (math.comb(total, n) * hit**n * (1 - hit) ** (total - n) for n in range(total))
         return sum(lost <= (1 - self.recall) / 2 for lost in accumulate(chances))
 
-    def cells(self, units: np.ndarray, bits: int) -> np.ndarray:
-        """For each vector, its side of ``bits`` hyperplanes in each of several independent tables.
+    @property
+    def min_bits(self) -> int:
+        """The fewest hyperplanes that are worth using: they make more cells than copies."""
+        worthwhile = (bits for bits in range(1, _MAX_BITS) if self.tables(bits) < 2**bits)
+        return next(worthwhile, _MAX_BITS)
 
-        There are just enough tables for a pair at the threshold to share a cell in one of them.
-        """
+    def tables(self, bits: int) -> int:
+        """How many cuts by ``bits`` hyperplanes a pair at the threshold needs to survive one."""
         together = (1 - math.acos(self.threshold) / math.pi) ** bits
-        tables = math.ceil(math.log((1 - self.recall) / 2, 1 - together)) if bits else 1
+        return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if bits else 1
+
+    def cells(self, units: np.ndarray, bits: int) -> np.ndarray:
+        """For each vector, its side of ``bits`` hyperplanes in each of the independent tables."""
+        tables = self.tables(bits)
         planes = np.random.default_rng([self.seed, 1]).normal(size=(units.shape[1], tables * bits))
         return (units @ planes > 0).reshape(len(units), tables, bits) @ 2 ** np.arange(bits)
 
-    def candidates(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which others lie in a window around each query on enough of the sorted projections."""
+    def candidates(
+        self, queries: np.ndarray, others: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and another vector that lies in its window on enough projections.
+
+        They come as row numbers, for a strip of the others at a time. Without ``others``, the
+        queries are paired among themselves, the lower number first.
+        """
         shape = (self.projections, queries.shape[1])
         directions = np.random.default_rng([self.seed, 0]).normal(size=shape)
-        reach = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
-        counts = np.zeros((len(queries), len(others)), np.uint8)
-        ranks = np.empty(len(others), np.min_scalar_type(len(others)))
-        for centres, line in zip(directions @ queries.T, directions @ others.T):
-            order = np.argsort(line)
-            ranks[order] = np.arange(len(others))
-            ends = np.searchsorted(line[order], [centres - reach, centres + reach])
-            low, high = ends.astype(ranks.dtype)[:, :, None]
-            # Unsigned ranks below the window wrap around, so one comparison tests both of its ends.
-            counts += (ranks - low < high - low).view(np.uint8)
-        return counts >= self.min_collisions
+        centres = directions @ queries.T
+        lines = centres if others is None else directions @ others.T
+        windows = _Windows(centres, lines, _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold))
+        too_many = self.projections - self.min_collisions + 1
+        for start in range(0, lines.shape[1], _STRIP_VECTORS):
+            end = min(start + _STRIP_VECTORS, lines.shape[1])
+            misses = windows.misses(slice(end if others is None else None), slice(start, end))
+            passed = ~_at_least(misses, too_many)
+            asking = np.flatnonzero(passed.any(axis=1))
+            close = np.unpackbits(passed[asking].view(np.uint8), axis=1, count=end - start)
+            if others is None:
+                close &= asking[:, None] < np.arange(start, end)
+            rows, columns = np.nonzero(close)
+            yield asking[rows], start + columns
 
     def verify(self, units: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the cosine of each pair, in double precision, reaches the threshold."""
@@ -79,3 +103,44 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Scale finite, non-zero rows to length 1, without overflow."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+class _Windows:
+    """Each query's window on each projection, as a range of ranks among the sorted others."""
+
+    def __init__(self, centres: np.ndarray, lines: np.ndarray, reach: float):
+        order = np.argsort(lines, axis=1)
+        self._ranks = np.argsort(order, axis=1)
+        ascending = np.take_along_axis(lines, order, axis=1)
+        self._ends = [
+            line.searchsorted([centre - reach, centre + reach])
+            for line, centre in zip(ascending, centres)
+        ]
+
+    def misses(self, queries: slice, strip: slice) -> Iterator[np.ndarray]:
+        """Per projection, a bit set for each query of the strip's vectors outside its window."""
+        ranks = self._ranks[:, strip]
+        members = np.pad(_SINGLETONS[np.argsort(ranks, axis=1)], [(0, 0), (1, 0), (0, 0)])
+        prefixes = np.bitwise_or.accumulate(members, axis=1)
+        gaps = np.diff(np.sort(ranks, axis=1), prepend=-1, append=self._ranks.shape[1])
+        for prefix, gap, (low, high) in zip(prefixes, gaps, self._ends):
+            below = prefix.repeat(gap, axis=0)
+            yield below.take(low[queries], axis=0) | ~below.take(high[queries], axis=0)
+
+
+def _at_least(bit_sets: Iterator[np.ndarray], times: int) -> np.ndarray:
+    """The bits that are set ``times`` or more often in fewer than 256 bit sets.
+
+    An eight-bit counter that starts at ``256 - times`` overflows for just those.
+    """
+    for digit in range(8):
+        bit_sets = _carries(bit_sets, ~_NO_BITS if (256 - times) >> digit & 1 else _NO_BITS)
+    return next(bit_sets)
+
+
+def _carries(bit_sets: Iterator[np.ndarray], digit: np.ndarray) -> Iterator[np.ndarray]:
+    """Add bit sets, two at a time, to one binary digit of the counters, and give the carries."""
+    for first, second in zip_longest(bit_sets, bit_sets, fillvalue=_NO_BITS):
+        one = first ^ second
+        yield (first & second) | (one & digit)
+        digit = digit ^ one

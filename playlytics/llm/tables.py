@@ -1,8 +1,9 @@
-"""The tables of a corpus, each a Parquet file or folder in one folder."""
+"""The tables of a corpus, each a Parquet file or folder in one folder, and intermediate ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators.skew import stored_bytes
+from playlytics.session import checkpoint
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     if len(rows.inputFiles()) >= cores or stored_bytes(rows) >= cores * split_bytes:
         return rows
     return rows.repartition(cores, rows.columns[0])
+
+
+def checkpoint_freeing(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and free the shuffles behind them, before a next one needs the disks."""
+    stored = checkpoint(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored

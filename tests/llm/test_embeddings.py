@@ -21,18 +21,38 @@ def turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.nda
     return cosine * units + math.sqrt(1 - cosine**2) * across
 
 
+def candidate_matrix(search: CollisionSearch, queries: np.ndarray, others=None) -> np.ndarray:
+    found = np.zeros((len(queries), len(queries if others is None else others)), bool)
+    for pairs in search.candidates(queries, others):
+        found[pairs] = True
+    return found
+
+
+@pytest.mark.parametrize("projections", [1, 7, 64, 255])
+def test_bit_sets_count_collisions_like_a_plain_comparison(projections):
+    rng, search = np.random.default_rng(2), CollisionSearch(projections=projections)
+    units = unit_rows(rng.normal(size=(600, 4)))
+    lines = np.random.default_rng([search.seed, 0]).normal(size=(projections, 4)) @ units.T
+    reach = 1.7 * math.sqrt(2 - 2 * search.threshold)
+    expected = sum(abs(line[:, None] - line) < reach for line in lines) >= search.min_collisions
+    assert (candidate_matrix(search, units) == np.triu(expected, 1)).all()
+    assert (candidate_matrix(search, units[:70], units[70:]) == expected[:70, 70:]).all()
+    assert candidate_matrix(search, units[:0], units).size == 0
+    assert candidate_matrix(search, units, units[:0]).size == 0
+
+
 def test_pairs_right_at_the_threshold_are_recalled_and_strangers_are_not_verified():
     rng, search = np.random.default_rng(0), CollisionSearch()
     left = unit_rows(rng.normal(size=(2000, 64)))
     right = turned(left, 0.93, rng)
     share_a_cell = (search.cells(left, 12) == search.cells(right, 12)).any(axis=1)
-    candidates = search.candidates(left, right)
+    candidates = candidate_matrix(search, left, right)
     assert (share_a_cell & candidates.diagonal()).mean() >= 0.998
     assert candidates.mean() < 0.001
 
 
-@pytest.mark.parametrize("cell_vectors", [1024, 50])
-def test_crowds_copies_and_borderline_pairs_get_their_exact_links(spark, cell_vectors):
+@pytest.mark.parametrize("cell_vectors, copies", [(1024, 2), (150, 2), (50, 8)])
+def test_crowds_copies_and_borderline_pairs_get_their_exact_links(spark, cell_vectors, copies):
     rng = np.random.default_rng(1)
     base = unit_rows(rng.normal(size=(150, 32)))
     crowd = turned(np.repeat(base[:1], 200, axis=0), 0.96, rng)
@@ -42,7 +62,7 @@ def test_crowds_copies_and_borderline_pairs_get_their_exact_links(spark, cell_ve
     close = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & (labels[:, None] == labels)
     lowest = lowest_reachable(range(len(vectors)), np.argwhere(close).tolist())
     rows = literal_rows(spark, zip(lowest, labels.tolist(), vectors.tolist()), SCHEMA)
-    assert rows_of(embedding_classes(rows, cell_vectors=cell_vectors)) == [
+    assert rows_of(embedding_classes(rows, cell_vectors=cell_vectors, copies_per_pass=copies)) == [
         (number, close[number].sum() - 1, root, root == number) for number, root in lowest.items()
     ]
 
@@ -61,6 +81,16 @@ def test_unusable_vectors_and_missing_labels_link_with_nothing(spark):
     ]
 
 
+def test_a_repeated_id_counts_once_with_a_usable_vector_whatever_the_order(spark):
+    rows = [(1, 1, None), (1, 1, [1.0, 0.0]), (1, 1, [0.0, 1.0]), (2, 1, [2.0, 0.0])]
+    rows.append((3, 1, [0.0, 2.0]))
+    forwards, backwards = (
+        rows_of(embedding_classes(literal_rows(spark, each, SCHEMA))) for each in (rows, rows[::-1])
+    )
+    assert forwards == backwards
+    assert [row[1] for row in forwards] in ([1, 1, 0], [1, 0, 1])
+
+
 def test_query_equals_its_sql(spark, usual):
     expected = run_sql(usual, "SELECT * FROM near_duplicate_embeddings")
     assert_same(queries.near_duplicate_embeddings(spark, usual), expected)
