@@ -10,6 +10,7 @@ Only the classes are wanted, so a bucket's documents are never paired off in ful
 
 No candidate is skipped unless its two documents are known to be connected. For verification,
 documents that are likely to meet share a block, and a text travels once per block that it meets.
+Each step frees its shuffles, so sketches, bands and texts do not pile up on the disks.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,9 @@ from playlytics.llm import arrays
 from playlytics.llm.batches import slices, whole_text, with_computed
 from playlytics.llm.dedup import setsketch
 from playlytics.llm.dedup.shingles import Shingles
+from playlytics.llm.tables import checkpoint_freeing
 from playlytics.operators.skew import join_per_key, shuffle_tasks
-from playlytics.session import checkpoint, checkpoint_measuring
+from playlytics.session import checkpoint
 
 _SEATS_PER_SLICE = 2**12
 _PAIRS_PER_STEP = 2**14
@@ -65,7 +67,7 @@ def near_duplicate_classes(documents: DataFrame, rule: Similarity = Similarity()
     linkable = sketches.where(F.col("fingerprint").isNotNull())
     first = F.min(F.struct("doc_id", "n_shingles", "registers")).alias("first")
     firsts = linkable.groupBy("fingerprint").agg(first)
-    originals = checkpoint(firsts.select("fingerprint", "first.*"))
+    originals = checkpoint_freeing(firsts.select("fingerprint", "first.*"))
     links = _links(documents, originals, rule)
     nodes = originals.select("fingerprint", F.col("doc_id").alias("node"))
     classes = connected_components(nodes, links).drop("node")
@@ -106,13 +108,10 @@ def _sketch(documents: DataFrame, rule: Similarity) -> DataFrame:
 
 def _links(documents: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     """Verified links that connect all originals which any chain of candidates could connect."""
-    followers = checkpoint(_bucket_followers(originals, rule))
-    suspects, found = checkpoint_measuring(
-        _suspects(originals, followers, rule), count=F.count("*")
-    )
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    texts = join_per_key(texts, suspects.select("doc_id"), ["doc_id"], "left_semi", found["count"])
-    texts = checkpoint(texts)
+    followers = checkpoint_freeing(_bucket_followers(originals, rule))
+    suspects = checkpoint_freeing(_suspects(originals, followers, rule))
+    texts, ids = documents.select("doc_id", whole_text().alias("text")), suspects.select("doc_id")
+    texts = checkpoint_freeing(join_per_key(texts, ids, ["doc_id"], "left_semi", ids.count()))
 
     stars = _verify(_meetings_with_leaders(followers, suspects, rule), texts, rule)
     classed = connected_components(suspects.withColumn("node", F.col("doc_id")), stars)
@@ -130,9 +129,8 @@ def _bucket_followers(originals: DataFrame, rule: Similarity) -> DataFrame:
     ends = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
-    shared = ends.where(F.col("leader") < F.col("last")).drop("last")
-    shared, found = checkpoint_measuring(shared, count=F.count("*"))
-    led = join_per_key(members, shared, ["bucket"], key_count=found["count"])
+    shared = checkpoint_freeing(ends.where(F.col("leader") < F.col("last")).drop("last"))
+    led = join_per_key(members, shared, ["bucket"], key_count=shared.count())
     return led.where(F.col("doc_id") != F.col("leader"))
 
 
@@ -248,7 +246,8 @@ def _verify(meetings: DataFrame, texts: DataFrame, rule: Similarity) -> DataFram
     threshold = Fraction(rule.threshold).limit_denominator(10**6)
     seated = meetings.join(texts, "doc_id")
     dealt = seated.repartition(shuffle_tasks(texts.sparkSession), "low", "high")
-    return dealt.groupBy("low", "high").applyInArrow(forest, "source long, target long")
+    forests = dealt.groupBy("low", "high").applyInArrow(forest, "source long, target long")
+    return checkpoint_freeing(forests.where(F.col("source") != F.col("target")))
 
 
 def _row_bytes(matrix: np.ndarray) -> pa.Array:

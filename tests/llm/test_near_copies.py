@@ -13,9 +13,10 @@ from playlytics.llm.dedup.near_copies import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from playlytics.operators import skew
 from playlytics.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose, words_of
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, rows_of, run_sql, settings
 
 
 def brute_force(texts: list[str | None], size: int) -> list[tuple]:
@@ -77,6 +78,14 @@ def test_crowds_chains_and_odd_texts_get_their_exact_classes(spark, size, block_
     assert rows_of(found) == brute_force(texts, size)
 
 
+def test_classes_are_exact_where_nothing_fits_a_broadcast(spark, monkeypatch):
+    rng = random.Random(0)
+    texts = [" ".join(edited(prose(number % 9, 150), number % 6, rng)) for number in range(90)]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(near_duplicate_classes(documents(spark, texts))) == brute_force(texts, 5)
+
+
 def test_one_row_of_each_class_stays_with_its_own_columns(spark):
     rows = [
         (2, "a b", "x"), (1, "A  b", "y"), (1, "A  b", "y"), (3, None, None), (None, "a b", "z")
