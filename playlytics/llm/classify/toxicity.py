@@ -1,12 +1,13 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
 A word enters as its own embedding beside the sum of those of its character n-grams, so unseen
-inflections and compounds are recognised. A text scores as its worst window. Labels mark documents,
-not passages, so training alternates between finding each text's worst window and fitting on those.
+inflections and compounds are recognised. Labels mark documents, not passages, so training
+alternates between finding each text's worst window and fitting on those, with features dropped at
+random so that it cannot memorise them. A last layer weighs the worst window against the others.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playlytics.llm import arrays
 from playlytics.llm.batches import slices, whole_text, with_computed
+from playlytics.llm.classify.pooling import WindowPooling
 from playlytics.llm.classify.recurrent import AttentiveGru
 from playlytics.llm.classify.training import (
     Adam,
@@ -37,8 +39,9 @@ _HIDDEN = 8
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_UPDATE = 96
 _UPDATES_PER_SEARCH = 80
+_FEATURE_DROPOUT = 0.3
 _MAX_FEATURES = 8192
-_MIN_G_STATISTIC = 10.8
+_MIN_G_STATISTIC = 19.5
 _MIN_RATE_RATIO = 4
 _WORDS_PER_PORTION = 2**14
 _SLICE_BYTES = 2**21
@@ -97,30 +100,35 @@ class ToxicityModel:
     features: dict[str, np.ndarray]
     embeddings: Weights
     network: AttentiveGru
+    pooling: WindowPooling = WindowPooling()
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each text's worst window."""
+        """The probability that each text is toxic."""
         reading = _Reading(texts)
         logits = self._window_logits(reading, self._bags(reading))
-        return sigmoid(np.maximum.reduceat(logits, reading.first_windows).astype(np.float64))
+        return sigmoid(self.pooling.text_logits(logits, reading.first_windows))
 
-    def _fit(self, reading: _Reading, labels: np.ndarray, searches: int, rng: np.random.Generator):
+    def _fit(
+        self, reading: _Reading, labels: np.ndarray, searches: int, rng: np.random.Generator
+    ) -> np.ndarray:
+        """Train the network and the embeddings in place, and give each window's final logit."""
         bags, updates = self._bags(reading), searches * _UPDATES_PER_SEARCH
         dense = Adam(self.network.weights, 0.02, updates)
         sparse = Adam(self.embeddings, 0.3, updates, pooled=_KINDS)
         suspicion = sum(bag.counts[reading.windows].sum(axis=0) for bag in bags.values())
-        for search in range(searches):
-            if search:
-                suspicion = self._window_logits(reading, bags)
+        for _ in range(searches):
             worst = np.lexsort((-suspicion, reading.owners))[reading.first_windows]
             for _ in range(_UPDATES_PER_SEARCH):
                 texts = rng.integers(len(labels), size=_WINDOWS_PER_UPDATE)
                 words = reading.windows[:, worst[texts]]
                 entries = {kind: bag.entries(words.ravel()) for kind, bag in bags.items()}
+                entries = {kind: _thinned(*pairs, rng) for kind, pairs in entries.items()}
                 inputs = self._vectors(entries, words.size).reshape(*words.shape, -1)
                 gradients, pulls = self.network.gradients(inputs, labels[texts])
                 dense.update(gradients)
                 sparse.update(self._embedding_gradients(entries, pulls.reshape(words.size, -1)))
+            suspicion = self._window_logits(reading, bags)
+        return suspicion
 
     def _bags(self, reading: _Reading) -> dict[str, _Bags]:
         return {kind: _Bags(reading, kind, self.features[kind]) for kind in _KINDS}
@@ -172,9 +180,10 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, searches: int, seed: int
     features = {kind: _telling_features(reading, kind, is_toxic) for kind in _KINDS}
     tables = {kind: np.zeros((len(features[kind]), _EMBEDDING), np.float32) for kind in _KINDS}
     model = ToxicityModel(features, tables, AttentiveGru(len(_KINDS) * _EMBEDDING, _HIDDEN, rng))
-    if any(map(len, features.values())):
-        model._fit(reading, is_toxic, searches, rng)
-    return model
+    if not any(map(len, features.values())):
+        return model
+    logits = model._fit(reading, is_toxic, searches, rng)
+    return replace(model, pooling=WindowPooling.fit(logits, reading.first_windows, is_toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -200,6 +209,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(rows, model, threshold).where(F.col("predicted") == 0).select("row.*")
 
 
+def _thinned(places: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> tuple:
+    stays = rng.random(len(places)) > _FEATURE_DROPOUT
+    return places[stays], rows[stays]
+
+
 def _plain_words(texts: pa.Array) -> Words:
     data, offsets = arrays.string_bytes(pc.utf8_lower(texts))
     return Words.of(arrays.strings_from(data.tobytes().translate(_BLANK_PUNCTUATION), offsets))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playlytics.llm import queries
 from playlytics.llm.classify.convolution import ByteConvolution
 from playlytics.llm.classify.language import fit_language_model, identify_language
+from playlytics.llm.classify.pooling import WindowPooling
 from playlytics.llm.classify.recurrent import AttentiveGru
 from playlytics.llm.classify.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from playlytics.llm.classify.training import SampleBound, labelled_sample, softmax
@@ -60,6 +61,17 @@ def test_convolution_gradients_match_finite_differences():
         assert_is_gradient(loss, network.weights[name], gradient)
 
 
+def test_pooling_condemns_many_faint_signs_or_one_clear_one_but_not_one_faint_one():
+    def windows(texts: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(texts), np.cumsum([0, *map(len, texts[:-1])])
+
+    harmless, stray, scattered = [-5.0] * 8, [1.0] + [-5.0] * 7, [0.5, -5.0] * 4
+    known = windows([harmless, stray, scattered] * 20)
+    pooling = WindowPooling.fit(*known, np.tile([False, False, True], 20))
+    texts = [harmless * 9999, stray, scattered, harmless * 9999 + [6.0]]
+    assert (pooling.text_logits(*windows(texts)) > 0).tolist() == [False, False, True, True]
+
+
 def test_sample_is_bounded_per_class_by_rows_and_by_bytes(spark):
     texts = [f"{number:03}" * (1 if number < 500 else 100) for number in range(600)]
     rows = documents(spark, texts)
