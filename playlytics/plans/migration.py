Verify a migrated table by checksums, without shuffling it

Symptom: warehouse_migration shuffled 6.47 times its input, and its disk use projected to 4.05 times the input against a limit of 4.
Evidence: On 0.11 GB, 320 of the 688 MB shuffled came from verify_copy, which grouped every row of the source and of the copy by all columns.
Fix: Compare the row counts and the sums of two 64-bit hashes of all columns and their null flags, which each task adds up in place. Rows are matched one by one only when the sums disagree, to say how many differ.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 771 -> 598 s, shuffle 7.11 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3096 -> 2041 s, shuffle 42.70 -> 13.19 GB, spill 5.72 -> 0.00 GB, read 11.96 -> 11.96 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 814 -> 626 s, shuffle 7.05 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,5 +1,7 @@
 """Moving a warehouse to another place or storage format."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,23 @@ def migrate(source: Warehouse, target: Warehouse) -> None:
 
 
 def verify_copy(original: DataFrame, copy: DataFrame) -> None:
-    """Raise ``ValueError`` unless both hold the same rows, each equally often."""
+    """Raise ``ValueError`` unless both hold the same rows, each equally often.
+
+    Each task sums up checksums of the rows that it reads, so a sound copy is verified without
+    moving any. Only if the sums disagree are the rows matched, to tell how many differ.
+    """
     signed = original.withColumn("_sign", F.lit(1)).unionByName(copy.withColumn("_sign", F.lit(-1)))
+    if _cancels_out(signed, original.columns):
+        return
     balance = signed.groupBy(*original.columns).agg(F.sum("_sign").alias("_sign"))
     if differing := balance.where(F.col("_sign") != 0).count():
         raise ValueError(f"the copy differs from the original in {differing} distinct rows")
+
+
+def _cancels_out(signed: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether both signs have as many rows, and equal sums of two 64-bit hashes of ``columns``."""
+    # A hash passes over nulls, so without the flags a value could move to an empty column unseen.
+    content = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    hashes = (F.xxhash64(F.lit(seed), *content).cast("decimal(20)") for seed in range(2))
+    sign = F.col("_sign")
+    return not any(signed.agg(F.sum(sign), *(F.sum(sign * each) for each in hashes)).first())

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -11,7 +11,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.types import StructType
 
 from playlytics.expected_sql import expand
@@ -154,6 +156,25 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of each frame that is collected, counted or saved within a block."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def run(target, *arguments, **options):
+            plans.append(plan_of(target if isinstance(target, DataFrame) else target._df))
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {"collect": ClassicDataFrame, "count": ClassicDataFrame, "save": DataFrameWriter}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, owner in actions.items():
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 @cache
 def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

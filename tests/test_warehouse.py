@@ -7,7 +7,7 @@ from playlytics.plans.load import Loader
 from playlytics.plans.migration import migrate, verify_copy
 from playlytics.sources.warehouse import CoreTable, Warehouse
 from playlytics.topics import LISTENS
-from tests.support import at, core, files_in, march, rows_of, staged
+from tests.support import at, core, files_in, march, recorded_plans, rows_of, staged
 
 
 @pytest.fixture
@@ -48,6 +48,33 @@ def test_verification_notices_one_changed_value(spark):
         verify_copy(core(spark, LISTENS, [{"city": None}]), core(spark, LISTENS, [{"city": ""}]))
 
 
+@pytest.mark.parametrize(
+    ("original", "copy"),
+    [
+        ([{}], []),
+        ([{}], [{}] * 3),
+        ([{"sk": "a"}] * 2, [{"sk": "b"}] * 2),
+        ([{"sk": "a"}, {"sk": "a"}, {"sk": None}], [{"sk": "a"}, {"sk": None}, {"sk": None}]),
+        ([{"artist": "a"}], [{"song": "a"}]),
+        ([{"artist": "ab", "song": "c"}], [{"artist": "a", "song": "bc"}]),
+        ([{"sk": "a", "city": "x"}, {"sk": "b"}], [{"sk": "a"}, {"sk": "b", "city": "x"}]),
+        ([{}], [{"event_ts": at("12:00:00.000001")}]),
+    ],
+)
+def test_verification_notices_lost_repeated_and_displaced_values(spark, original, copy):
+    with pytest.raises(ValueError, match="differs from the original"):
+        verify_copy(core(spark, LISTENS, original), core(spark, LISTENS, copy))
+
+
+@pytest.mark.parametrize("rows", [[], [{}, {}, dict.fromkeys(LISTENS.core_schema.names)]])
+def test_sound_copy_is_verified_without_shuffling_its_rows(spark, rows):
+    original, copy = core(spark, LISTENS, rows), core(spark, LISTENS, reversed(rows))
+    with recorded_plans() as plans:
+        verify_copy(original, copy.select(*reversed(copy.columns)))
+    assert len(plans) == 1
+    assert "hashpartitioning" not in plans[0]
+
+
 def test_reopening_finds_all_names_and_later_days_and_writes_nothing(spark, source):
     with pytest.raises(FileNotFoundError):
         reopen(spark, source.root)
