Copy a warehouse's days without shuffling them

Symptom: warehouse_migration still shuffled 3.46 times its input.
Evidence: On 0.11 GB, 148 of the 368 MB shuffled came from rebalancing the copied rows by day, although every source file already holds a single day.
Fix: A table that starts from another warehouse table's rows writes them in the tasks that read them. History without staged days is rebalanced as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 771 -> 598 s, shuffle 7.11 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3096 -> 2041 s, shuffle 42.70 -> 13.19 GB, spill 5.72 -> 0.00 GB, read 11.96 -> 11.96 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 814 -> 626 s, shuffle 7.05 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -73,6 +73,10 @@ class TableFolder:
         """Make ``rows`` the whole content."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
+    def copy_from(self, scan: DataFrame) -> None:
+        """:meth:`overwrite` without a shuffle, for a ``scan`` of a table partitioned like this."""
+        self._write(scan, "overwrite", rebalance=False, partitionOverwriteMode="static")
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
         self._write(rows, "append")

@@ -63,11 +63,17 @@ class CoreTable:
         return None
 
     def create_or_replace(self, history: DataFrame | None = None) -> None:
-        """Start the table afresh, empty or with the warehouse rows ``history``."""
+        """Start the table afresh, empty or with the warehouse rows ``history``.
+
+        Rows that name their staged day are taken for another table's :meth:`read`. Its files hold
+        one day each, so they are written by the tasks that read them, without a shuffle.
+        """
         rows = no_rows(self._spark, self._folder.schema) if history is None else history
-        dates = [EVENT_DATE] if STAGED_DATE in rows.columns else [EVENT_DATE, STAGED_DATE]
+        is_by_day = STAGED_DATE in rows.columns
+        dates = [EVENT_DATE] if is_by_day else [EVENT_DATE, STAGED_DATE]
+        store = self._folder.copy_from if is_by_day else self._folder.overwrite
         was_registered = self._is_registered()
-        self._folder.overwrite(rows.withColumns(dict.fromkeys(dates, utc.date(self._time_column))))
+        store(rows.withColumns(dict.fromkeys(dates, utc.date(self._time_column))))
         if was_registered:
             self._spark.sql(f"DROP TABLE {self.name}")
         self.register()

@@ -43,6 +43,18 @@ def test_migration_resumes_after_a_bad_copy_and_the_work_goes_on_in_orc(spark, s
         migrate(target, source)
 
 
+def test_migration_copies_each_day_in_the_task_that_reads_it(spark, source):
+    stray = {"ts": at("10:00"), "year": 2024, "month": 3, "day": 2}
+    listens = staged(spark, LISTENS, [stray, stray, stray | {"ts": None}])
+    Loader(lambda topic: listens, source).load_day(LISTENS, march(2))
+    target = Warehouse.scratch(spark, file_format="orc")
+    with recorded_plans() as plans:
+        migrate(source, target)
+    assert not any("hashpartitioning" in plan for plan in plans)
+    assert rows_of(target.table(LISTENS).read()) == rows_of(source.table(LISTENS).read())
+    assert len(files_in(target.root, "*.orc")) == len(files_in(source.root, "*.parquet")) == 4
+
+
 def test_verification_notices_one_changed_value(spark):
     with pytest.raises(ValueError, match="in 2 distinct rows"):
         verify_copy(core(spark, LISTENS, [{"city": None}]), core(spark, LISTENS, [{"city": ""}]))
