@@ -90,7 +90,7 @@ def stage_upkeep_to_core(
     erase_closed_accounts(stage)
     ingest(data.replay, stage, pace=DRAIN)
     erase_closed_accounts(stage)
-    loader = Loader(stage.read, warehouse)
+    loader = Loader(stage.read, warehouse, stage.days)
     run_concurrently(spark, lambda topic: loader.catch_up(topic, through, since), TOPICS)
 
     def per_date(topic: Topic) -> DataFrame:

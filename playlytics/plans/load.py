@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +57,14 @@ class Loader:
 
     Every method can be repeated, also after a crash, and leaves each day in the table exactly
     once. One loader at a time may write to a table.
+
+    ``staged_days``, such as :meth:`Stage.days`, lists at least every day that ``staged`` holds.
+    Without it, a catch-up scans the events once more to find their days.
     """
 
     staged: StagedSource
     warehouse: Warehouse
+    staged_days: Callable[[Topic], DataFrame] | None = None
 
     def load_day(self, topic: Topic | str, day: dt.date | str, reload: bool = False) -> LoadResult:
         """Load one day, unless the table has already reached it.
@@ -105,11 +109,14 @@ class Loader:
         table = self.warehouse.table(topic)
         mark, unfinished = table.high_water_mark(), table.journal.unfinished_days()
         open_since = dt.date.min if mark is None else min([mark, *unfinished])
-        staged = period_slice(self.staged(topic), max(open_since, since or dt.date.min), through)
-        day = utc.staged_date()
-        days = [date for date in _rows_per_day(staged, day) if should_load(date, mark, unfinished)]
+        period, day = (max(open_since, since or dt.date.min), through), utc.staged_date()
+        staged = period_slice(self.staged(topic), *period)
+        # Listing comes after opening the events, so it misses no day that a running ingest adds.
+        listed = period_slice(self.staged_days(topic), *period) if self.staged_days else staged
+        days = [date for date in _rows_per_day(listed, day) if should_load(date, mark, unfinished)]
         if days:
             self._write(topic, staged.where(day.isin(days)), days)
+            days = sorted(table.loaded_days().intersection(days))
         log.info("%s: caught up on %d days", topic.name, len(days))
         return days
 

@@ -10,13 +10,27 @@ from playlytics.maintenance.compaction import compact, compact_stage, restore_st
 from playlytics.maintenance.deduplicate import write_distinct_listens
 from playlytics.maintenance.erasure import erase_closed_accounts
 from playlytics.maintenance.quarantine import quarantine, validate
+from playlytics.maintenance.queries import stage_upkeep_to_core
+from playlytics.plans.load import Loader
 from playlytics.sources.folders import TableFolder, save_table
 from playlytics.sources.manifest import Manifest
 from playlytics.sources.stage import Stage
+from playlytics.sources.warehouse import Warehouse
 from playlytics.streaming.ingest import ingest
 from playlytics.streaming.runner import DRAIN
-from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS, TOPICS
-from tests.support import Inbox, at, files_in, messages, millis, rows_of, settings, staged
+from playlytics.topics import AUTH, LISTENS, PAGE_VIEWS, STAGED_DATE, TOPICS
+from tests.support import (
+    Inbox,
+    at,
+    files_in,
+    march,
+    messages,
+    millis,
+    recorded_plans,
+    rows_of,
+    settings,
+    staged,
+)
 
 
 @pytest.fixture
@@ -188,6 +202,38 @@ def test_erasure_resumes_after_the_closing_view_is_gone(stage_with_a_closed_acco
     assert [folder.read().where("userId = 1").count() for folder in folders] == [0, 0, 0]
 
 
+def test_catch_up_by_listed_days_equals_that_by_scanned_days(spark, tmp_path):
+    inbox, stage = Inbox(spark, tmp_path / "inbox"), Stage(spark, str(tmp_path / "stage"))
+    events = [{"ts": at("2024-03-01")}] * 2 + [{"ts": at("2024-03-02"), "userId": 1}, {"ts": None}]
+    events += [{"year": 2024, "month": month, "day": 3} for month in (3, 13, None)]
+    history = save_table(staged(spark, AUTH, events), str(tmp_path / "history"))
+    restore_stage(stage, AUTH, history.read())
+    inbox.deliver(*({"ts": millis(str(march(day)))} for day in (1, 4, 9)), None)
+    ingest(inbox.stream, stage, [AUTH], DRAIN)
+    stage.closed_accounts().append(staged(spark, AUTH, [{"userId": 1}]))
+
+    for staged_days in (None, stage.days):
+        loader = Loader(stage.read, Warehouse.scratch(spark), staged_days)
+        assert loader.catch_up(AUTH, march(5)) == [march(1), march(3), march(4)]
+        assert loader.catch_up(AUTH, march(5)) == []
+        loaded = rows_of(loader.warehouse.table(AUTH).read(), STAGED_DATE)
+        assert loaded == [(march(day),) for day in (1, 1, 1, 3, 4)]
+
+
+def test_upkeep_loads_logins_in_one_scan_of_their_stage(spark, data_root, monkeypatch):
+    catch_up, scans = Loader.catch_up, []
+
+    def of_logins_alone(loader, topic, *period):
+        if topic is AUTH:
+            with recorded_plans() as plans:
+                catch_up(loader, topic, *period)
+            scans.extend(plan for plan in plans if "FileScan" in plan and "userId" in plan)
+
+    monkeypatch.setattr(Loader, "catch_up", of_logins_alone)
+    assert not stage_upkeep_to_core(spark, str(data_root / "sf0.001")).isEmpty()
+    assert len(scans) == 1
+
+
 def test_saving_a_table_replaces_its_old_version_but_never_other_files(spark, tmp_path):
     save_table(spark.range(5), str(tmp_path / "table"))
     assert rows_of(save_table(spark.range(1), str(tmp_path / "table")).read()) == [(0,)]
