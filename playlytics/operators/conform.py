Load several days of listens behind one shuffle

Symptom: load_late_rows_reload shuffled 242 MB for 0.04 GB of input.
Evidence: Each load moved its listens twice: by session to derive listening time (93 MB), and then by day to write them (112 MB).
Fix: The session shuffle also keeps each day together, so its tasks write the files. Day sizes come from the scan that looks for hot keys. There are up to twice as many tasks, because each now sorts twice; hot sessions are still split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 571 s, shuffle 2.36 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1661 -> 1561 s, shuffle 13.91 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 602 -> 610 s, shuffle 2.52 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -54,14 +54,22 @@ def with_surrogate_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sk", surrogate_key())
 
 
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Bring warehouse rows of a small day into one task, and spread those of a large one."""
+    return rows.hint("rebalance", EVENT_DATE, STAGED_DATE)
+
+
 def with_durations(
-    listens: DataFrame, keys: Sequence[str] = SESSION_DAY, order: Sequence[str] = LISTEN_ORDER
+    listens: DataFrame,
+    keys: Sequence[str] = SESSION_DAY,
+    order: Sequence[str] = LISTEN_ORDER,
+    gather_by: str | None = None,
 ) -> DataFrame:
     """Add ``song_duration`` and ``listen_duration``, in whole seconds.
 
     Events say how long a song is, not how long it played. A song is taken to play to its end or
     until the next listen with the same ``keys``, whichever comes first. A listen without an
-    account, a session or a time has no next listen.
+    account, a session or a time has no next listen. ``gather_by`` is as in :func:`along_timelines`.
     """
     in_session = present("userId", "sessionId")
     # Listens outside any session are spread by their time, or they would pile up under one key.
@@ -71,6 +79,7 @@ def with_durations(
         [*keys, "_apart"],
         lambda rows, sessions: sessions.with_next(rows, order, ["ts"]),
         has_copies=True,
+        gather_by=gather_by,
     )
     length = whole_seconds(F.col("duration"))
     until_next = F.floor(utc.seconds_between("ts", "next.ts"))
@@ -79,18 +88,22 @@ def with_durations(
     return ordered.withColumns(durations).drop("_apart", "next")
 
 
-def core_listens(staged: DataFrame, username: Column | None = None) -> DataFrame:
+def core_listens(
+    staged: DataFrame, username: Column | None = None, by_day: bool = False
+) -> DataFrame:
     """Conform staged listens. A ``listen_duration`` column, if there is one, is trusted as it is.
 
-    ``username`` defaults to the full name, under which namesakes count as one listener.
+    ``username`` defaults to the full name, under which namesakes count as one listener. ``by_day``
+    is as in :func:`conform`.
     """
     listens = _with_listener(_with_dates(staged), username)
     if "listen_duration" in staged.columns:
         listens = listens.withColumn("song_duration", whole_seconds(F.col("duration")))
+        listens = gather_days(listens) if by_day else listens
     else:
         # Breaking every tie makes a repeated load give the same rows as the first.
         order = [*LISTEN_ORDER, "state", "city", "username", "user_gender", "user_type"]
-        listens = with_durations(listens, order=order)
+        listens = with_durations(listens, order=order, gather_by=STAGED_DATE if by_day else None)
     return _declared_columns(listens, LISTENS)
 
 
@@ -109,9 +122,16 @@ def core_auth(staged: DataFrame) -> DataFrame:
     return _declared_columns(_with_dates(staged).withColumn("artist", F.lit(None)), AUTH)
 
 
-def conform(staged: DataFrame, topic: Topic) -> DataFrame:
-    """The rows of ``topic``'s warehouse table, with fresh surrogate keys and their partitions."""
-    return {LISTENS: core_listens, PAGE_VIEWS: core_page_views, AUTH: core_auth}[topic](staged)
+def conform(staged: DataFrame, topic: Topic, by_day: bool = False) -> DataFrame:
+    """The rows of ``topic``'s warehouse table, with fresh surrogate keys and their partitions.
+
+    ``by_day`` gathers each day in few tasks, ready to be written. For listens, the shuffle that
+    brings each session together does that as well.
+    """
+    if topic is LISTENS:
+        return core_listens(staged, by_day=by_day)
+    rows = {PAGE_VIEWS: core_page_views, AUTH: core_auth}[topic](staged)
+    return gather_days(rows) if by_day else rows
 
 
 def _with_dates(staged: DataFrame) -> DataFrame:

@@ -1,15 +1,22 @@
 """Coping with keys that hold a large share of all rows: shared accounts, bots, hit songs."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.sources.literals import literal_rows
+
 MIN_HOT_ROWS_SETTING = "spark.playlytics.minHotKeyRows"
 """Session setting: a key with no more rows than this is never worth splitting."""
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+TASK = "_task"
+"""The column by which :func:`apply_by_key` partitions the rows that it gathers."""
+
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_TASK = 16
 
@@ -28,20 +35,27 @@ def stored_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    sizes: Mapping[int, int] | None = None,
+    tasks: int | None = None,
+) -> Column | None:
     """A condition that holds for every key with more than one task's fair share of ``rows``.
 
     Returns ``None`` if there is no such key. This runs one job over the key columns. It counts
     rows per hash bucket rather than per key, so what it shuffles and collects depends on the
     number of tasks and not on the data. The few ordinary keys that share a bucket with a hot one
     pass for hot too.
+
+    A caller that has counted the buckets saves the job by giving their ``sizes``. ``tasks``
+    defaults to the session's shuffle partitions.
     """
     spark = rows.sparkSession
-    tasks = shuffle_tasks(spark)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * tasks))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(min_hot_rows, sum(sizes.values()) / tasks)
+    bucket = _bucket(spark, keys)
+    if sizes is None:
+        sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = _fair_share(spark, sum(sizes.values()), tasks or shuffle_tasks(spark))
     hot_buckets = [number for number, size in sizes.items() if size > limit]
     return bucket.isin(hot_buckets) if hot_buckets else None
 
@@ -51,13 +65,20 @@ def apply_by_key(
     keys: Sequence[str],
     job: Callable[[DataFrame], DataFrame],
     hot_job: Callable[[DataFrame], DataFrame] | None = None,
+    gather_by: str | None = None,
 ) -> DataFrame:
     """Apply ``job``, whose steps all stay within a key, behind a single shuffle where that is safe.
 
     Ordinary keys are partitioned once, and all steps reuse that partitioning. Hot keys, if there
     are any, go to ``hot_job`` unpartitioned. It defaults to ``job``, whose aggregates then combine
     them before each shuffle. Looking for hot keys runs a Spark job straight away.
+
+    ``gather_by`` names one of the ``keys`` that has few values, such as the day. Each value then
+    ends up in as few tasks as its size allows, so the result can be written in partitions of that
+    column without another shuffle. ``job`` should count the column :data:`TASK` among its keys.
     """
+    if gather_by is not None:
+        return _apply_gathered(rows, keys, job, hot_job or job, gather_by).drop(TASK)
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return job(rows.repartition(*keys))
@@ -89,3 +110,61 @@ def join_per_key(
     """
     is_small = key_count is not None and fits_broadcast(key_count)
     return rows.join(per_key.hint("broadcast" if is_small else "rebalance"), list(keys), how)
+
+
+def _bucket(spark: SparkSession, keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * shuffle_tasks(spark)))
+
+
+def _fair_share(spark: SparkSession, row_count: int, tasks: int) -> float:
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    return max(min_hot_rows, row_count / tasks)
+
+
+def _apply_gathered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Callable[[DataFrame], DataFrame],
+    hot_job: Callable[[DataFrame], DataFrame],
+    gather_by: str,
+) -> DataFrame:
+    """One scan measures both the keys and the groups. A group goes by its hash, which null has."""
+    spark, group = rows.sparkSession, F.xxhash64(gather_by)
+    hashes = rows.select(_bucket(spark, keys).alias("bucket"), group.alias("group"))
+    counts = hashes.groupingSets([["bucket"], ["group"]], "bucket", "group").count().collect()
+    bucket_sizes = {row.bucket: row["count"] for row in counts if row.bucket is not None}
+    group_sizes = {row.group: row["count"] for row in counts if row.group is not None}
+    tasks = _gathering_tasks(spark)
+    is_hot = find_hot_keys(rows, keys, bucket_sizes, tasks)
+    if is_hot is None:
+        return job(_deal_out(rows, keys, group, group_sizes, tasks))
+    ordinary = job(_deal_out(rows.where(~is_hot), keys, group, group_sizes, tasks))
+    hot = hot_job(rows.where(is_hot).withColumn(TASK, F.lit(0)))
+    return ordinary.unionByName(hot.hint("rebalance", gather_by))
+
+
+def _gathering_tasks(spark: SparkSession) -> int:
+    """Twice the usual number, as a task sorts its rows for the job and again for the writer.
+
+    The doubling stops short of the number beyond which the scans would buffer their output too.
+    """
+    usual = shuffle_tasks(spark)
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return 2 * usual if usual > unbuffered else min(2 * usual, unbuffered)
+
+
+def _deal_out(
+    rows: DataFrame, keys: Sequence[str], group: Column, sizes: Mapping[int, int], tasks: int
+) -> DataFrame:
+    """Line the groups up, give each key a place in its group, and cut the line into even tasks."""
+    spark, total = rows.sparkSession, max(1, sum(sizes.values()))
+    share = math.ceil(_fair_share(spark, total, tasks))
+    groups = zip(sizes, sizes.values(), accumulate(sizes.values(), initial=0))
+    # One row per group, such as a calendar day, and so always small enough to broadcast.
+    layout = F.broadcast(literal_rows(spark, groups, "_group long, _size long, _start long"))
+    place = F.col("_start") + F.pmod(F.xxhash64(*keys), "_size")
+    return (
+        rows.join(layout, group == F.col("_group"))
+        .select(*rows.columns, (place / share).cast("int").alias(TASK))
+        .repartitionById(math.ceil(total / share), TASK)
+    )

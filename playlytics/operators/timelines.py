@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import utc
 from playlytics.functions.nulls import present
-from playlytics.operators.skew import apply_by_key
+from playlytics.operators.skew import TASK, apply_by_key
 
 SLICE_SECONDS = utc.MINUTE
 
@@ -110,16 +110,20 @@ def along_timelines(
     keys: Names,
     job: Callable[[DataFrame, Timelines], DataFrame],
     has_copies: bool = False,
+    gather_by: str | None = None,
 ) -> DataFrame:
     """Apply ``job`` to all ``rows``, handing it the :class:`Timelines` that suit their keys' size.
 
     ``job`` must treat each key on its own. Looking for hot keys runs a Spark job straight away.
+    ``gather_by`` is as in :func:`apply_by_key`.
     """
+    ordinary_keys = keys if gather_by is None else [*keys, TASK]
     return apply_by_key(
         rows,
         keys,
-        lambda ordinary: job(ordinary, Timelines(keys, has_copies)),
+        lambda ordinary: job(ordinary, Timelines(ordinary_keys, has_copies)),
         lambda hot: job(hot, SlicedTimelines(keys, has_copies)),
+        gather_by,
     )
 
 

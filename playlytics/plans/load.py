@@ -12,6 +12,7 @@ from playlytics.functions import utc
 from playlytics.operators.conform import (
     conform,
     day_slice,
+    gather_days,
     period_slice,
     to_core_layout,
     with_surrogate_key,
@@ -140,10 +141,12 @@ class Loader:
         return days
 
     def _write(self, topic: Topic, staged: DataFrame, days: Sequence[dt.date]) -> None:
+        by_day = len(days) > 1
         if self.warehouse.all_fields:
             rows = with_surrogate_key(to_core_layout(staged, topic))
+            rows = gather_days(rows) if by_day else rows
         else:
-            rows = conform(staged, topic)
+            rows = conform(staged, topic, by_day)
         table = self.warehouse.table(topic)
         with table.journal.recording(days):
             table.write_days(rows, days)

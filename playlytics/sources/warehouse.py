@@ -86,12 +86,13 @@ class CoreTable:
     def write_days(self, rows: DataFrame, days: Collection[dt.date]) -> None:
         """Store all ``rows`` of the staged ``days``. One written again is replaced, never doubled.
 
-        A day of which ``rows`` has none is left as it is.
+        A day of which ``rows`` has none is left as it is. Each task writes a file for every day
+        that it holds, so rows of several days should come gathered by day.
         """
         location = self._folder.location
         pattern = f"{EVENT_DATE}=*/{STAGED_DATE}={{{','.join(map(str, days))}}}/part-*"
         before = set(location.find(pattern))
-        self._folder.replace_partitions(rows, rebalance=len(days) > 1)
+        self._folder.replace_partitions(rows, rebalance=False)
         after = set(location.find(pattern)) if before else set()
         rewritten = {file.split("/")[1] for file in after - before}
         left_over = {dirname(file) for file in after & before if file.split("/")[1] in rewritten}

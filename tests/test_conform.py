@@ -87,3 +87,11 @@ def test_whole_stage_conforms_like_its_sql_with_distinct_keys(spark, request, da
     expected = run_sql(data_dir, statement)
     assert_same(conformed.drop("sk"), expected)
     assert len({uuid.UUID(key) for (key,) in rows_of(conformed, "sk")}) == len(expected)
+
+
+@pytest.mark.parametrize("dataset", ["usual", "hostile", "empty"])
+def test_gathering_listens_by_day_changes_no_row(spark, request, dataset):
+    listens = Dataset(spark, request.getfixturevalue(dataset)).staged(LISTENS)
+    gathered, expected = conform(listens, LISTENS, by_day=True), conform(listens, LISTENS)
+    assert_same(gathered.drop("sk"), expected.drop("sk").toArrow())
+    assert len(set(rows_of(gathered, "sk"))) == listens.count()

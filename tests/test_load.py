@@ -15,7 +15,18 @@ from playlytics.sources.dataset import Dataset
 from playlytics.sources.stage import Stage
 from playlytics.sources.warehouse import CoreTable, Warehouse
 from playlytics.topics import AUTH, EVENT_DATE, LISTENS, PAGE_VIEWS, STAGED_DATE
-from tests.support import assert_same, at, core, march, plan_of, rows_of, run_sql, staged
+from tests.support import (
+    assert_same,
+    at,
+    core,
+    files_in,
+    march,
+    plan_of,
+    recorded_plans,
+    rows_of,
+    run_sql,
+    staged,
+)
 
 
 @pytest.fixture
@@ -165,6 +176,27 @@ def test_late_rows_reach_the_table_only_by_a_reload_of_their_day(warehouse):
     assert rows_of(table.read_day(march(2))) == second_day
 
 
+def test_days_of_listens_are_loaded_behind_one_shuffle_in_even_files(warehouse):
+    days = on_days(*[1] * 1400, *[2, 3] * 100)
+    events = [event | {"userId": n // 2, "sessionId": 1} for n, event in enumerate(days)]
+    with recorded_plans() as plans:
+        loader_of(warehouse, events).catch_up(LISTENS, march(3))
+    (load,) = (plan for plan in plans if "Window" in plan)
+    assert load.count("- Exchange") == 1
+    assert rows_per_day(warehouse, LISTENS) == {1: 1400, 2: 100, 3: 100}
+    files = Counter(rows_of(warehouse.table(LISTENS).read().select(F.input_file_name())))
+    assert len(files) <= 18
+    assert max(files.values()) < 200
+
+
+@pytest.mark.parametrize(("topic", "all_fields"), [(AUTH, False), (LISTENS, False), (AUTH, True)])
+def test_days_without_sessions_to_follow_get_one_file_each(spark, topic, all_fields):
+    warehouse = Warehouse.scratch(spark, all_fields=all_fields)
+    events = staged(spark, topic, on_days(1, 2) * 8).withColumn("listen_duration", F.lit(1))
+    Loader(lambda topic: events, warehouse).catch_up(topic, march(2))
+    assert len(files_in(warehouse.root, "*.parquet")) == 2
+
+
 def test_day_that_expired_from_the_stage_is_only_replaced_on_request(warehouse):
     loader_of(warehouse, on_days(1, 1, 1, 2)).catch_up(AUTH, march(2))
     remnant = loader_of(warehouse, on_days(1))
